@@ -44,19 +44,18 @@ def _sql_files(*packages: str) -> dict[str, str]:
     }
 
 
-def sql_definitions() -> dict[str, str]:
-    """DuckDB SQL over a dataset's tables for each job that has it, with no regard for scale.
-
-    Each statement is preceded by those of the shared views in `sources/sql` that it uses.
-    """
+def with_shared_views(sql: str) -> str:
+    """A statement preceded by those of the views in `sources/sql` that it uses."""
     views = _sql_files("podiumflow.sources")
 
-    def views_used(sql: str) -> list[str]:
-        direct = [name for name in re.findall(r"(?:FROM|JOIN)\s+(\w+)", sql) if name in views]
+    def views_used(text: str) -> list[str]:
+        direct = [name for name in re.findall(r"(?:FROM|JOIN)\s+(\w+)", text) if name in views]
         return [used for name in direct for used in (*views_used(views[name]), name)]
 
-    def standalone(sql: str) -> str:
-        named = [f"{name} AS (\n{views[name]})" for name in dict.fromkeys(views_used(sql))]
-        return "WITH " + ",\n".join(named) + f"\nSELECT * FROM (\n{sql})" if named else sql
+    named = [f"{name} AS (\n{views[name]})" for name in dict.fromkeys(views_used(sql))]
+    return "WITH " + ",\n".join(named) + f"\nSELECT * FROM (\n{sql})" if named else sql
 
-    return {name: standalone(sql) for name, sql in _sql_files(*_JOB_PACKAGES).items()}
+
+def sql_definitions() -> dict[str, str]:
+    """DuckDB SQL over a dataset's tables for each job that has it, with no regard for scale."""
+    return {name: with_shared_views(sql) for name, sql in _sql_files(*_JOB_PACKAGES).items()}

@@ -56,9 +56,11 @@ def find_hot_keys(df: DataFrame, columns: Sequence[str], max_rows: float = math.
     if not top:
         return NO_HOT_KEYS
     (_, n_rows), *frequent = top
-    fair_share = math.ceil(n_rows / (2 * shuffle_partitions(df.sparkSession)))
-    piece = min(fair_share, max_rows)
-    return HotKeys(columns, {key: math.ceil(n / piece) for key, n in frequent if n > piece})
+    fair_share = n_rows / shuffle_partitions(df.sparkSession)
+    too_many = min(math.ceil(fair_share / 2), max_rows)
+    # Pieces are dealt to tasks by hash, which only comes out even if each task gets several.
+    piece = min(math.ceil(fair_share / 8), max_rows)
+    return HotKeys(columns, {key: math.ceil(n / piece) for key, n in frequent if n > too_many})
 
 
 def _salt(

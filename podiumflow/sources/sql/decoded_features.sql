@@ -1,11 +1,11 @@
 SELECT msg_partition, msg_offset,
-    if(json_type(doc, '$.sport') SIMILAR TO 'VARCHAR|.*INT', doc ->> 'sport', NULL)
+    if((doc -> 'sport')::VARCHAR SIMILAR TO '".*|-?\d+', doc ->> 'sport', NULL)
         AS sport,
-    if(json_type(doc, '$.medal') SIMILAR TO 'VARCHAR|.*INT', doc ->> 'medal', NULL)
+    if((doc -> 'medal')::VARCHAR SIMILAR TO '".*|-?\d+', doc ->> 'medal', NULL)
         AS medal,
-    if(json_type(doc, '$.sex') SIMILAR TO 'VARCHAR|.*INT', doc ->> 'sex', NULL)
+    if((doc -> 'sex')::VARCHAR SIMILAR TO '".*|-?\d+', doc ->> 'sex', NULL)
         AS sex,
-    if(json_type(doc, '$.country_noc') SIMILAR TO 'VARCHAR|.*INT', doc ->> 'country_noc', NULL)
+    if((doc -> 'country_noc')::VARCHAR SIMILAR TO '".*|-?\d+', doc ->> 'country_noc', NULL)
         AS country_noc,
     if(json_type(doc, '$.avg_height') != 'VARCHAR'
             OR (doc ->> 'avg_height') SIMILAR TO 'NaN|-?Infinity',

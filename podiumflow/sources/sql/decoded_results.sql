@@ -6,13 +6,13 @@ SELECT * EXCLUDE (doc),
         AS contest_id,
     if(json_type(doc, '$.athlete_id') LIKE '%INT', try_cast(doc ->> 'athlete_id' AS BIGINT), NULL)
         AS athlete_id,
-    if(json_type(doc, '$.sport') SIMILAR TO 'VARCHAR|.*INT', doc ->> 'sport', NULL)
+    if((doc -> 'sport')::VARCHAR SIMILAR TO '".*|-?\d+', doc ->> 'sport', NULL)
         AS sport,
-    if(json_type(doc, '$.medal') SIMILAR TO 'VARCHAR|.*INT', doc ->> 'medal', NULL)
+    if((doc -> 'medal')::VARCHAR SIMILAR TO '".*|-?\d+', doc ->> 'medal', NULL)
         AS medal,
-    if(json_type(doc, '$.country_noc') SIMILAR TO 'VARCHAR|.*INT', doc ->> 'country_noc', NULL)
+    if((doc -> 'country_noc')::VARCHAR SIMILAR TO '".*|-?\d+', doc ->> 'country_noc', NULL)
         AS country_noc,
-    if(json_type(doc, '$.timestamp') SIMILAR TO 'VARCHAR|.*INT', doc ->> 'timestamp', NULL)
+    if((doc -> 'timestamp')::VARCHAR SIMILAR TO '".*|-?\d+', doc ->> 'timestamp', NULL)
         AS timestamp,
     if((doc ->> 'timestamp') LIKE '____-__-__T%',
         try_cast(doc ->> 'timestamp' AS TIMESTAMPTZ), NULL) AS event_time

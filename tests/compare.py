@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from podiumflow.catalog import with_shared_views
 from podiumflow.sources.dataset import TABLE_TYPES
 
 
@@ -23,6 +24,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a statement over a dataset's tables and the shared views."""
+    return tuples(connect(data_dir).sql(with_shared_views(sql)).to_arrow_table())
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows of a table, with timestamps as aware datetimes."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
