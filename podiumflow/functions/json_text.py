@@ -46,5 +46,6 @@ def text_member(document: str, name: str) -> Column:
     """
     value = quoted(name)
     member = f"try_variant_get(try_parse_json(string({quoted(document)})), '$[\"{name}\"]')"
-    is_other_type = f"schema_of_variant({member}) != 'STRING'"
-    return F.expr(f"IF({value} RLIKE r'{_NON_TEXT_LITERAL}' AND {is_other_type}, NULL, {value})")
+    # A branch of its own: behind an AND, Spark would hoist the parse and run it for every row.
+    checked = f"IF(schema_of_variant({member}) != 'STRING', NULL, {value})"
+    return F.expr(f"IF({value} RLIKE r'{_NON_TEXT_LITERAL}', {checked}, {value})")

@@ -46,3 +46,8 @@ def as_finite(name: str) -> Column:
 def as_instant(name: str) -> Column:
     """The ISO 8601 text column as a timestamp."""
     return parsed(name, "timestamp")
+
+
+def evaluated_once(value: Column) -> Column:
+    """A costly value as a one-row generator, so that Spark copies it into no later filter."""
+    return F.explode(F.array(value))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podiumflow.functions.json_text import json_object, sole_object, text_member
-from podiumflow.functions.parsing import as_instant
+from podiumflow.functions.parsing import as_instant, evaluated_once
 from podiumflow.functions.text import quoted
 
 
@@ -27,10 +27,8 @@ def decode_messages(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame
     A value that is not exactly one JSON object is not well formed, and all its fields are null.
     """
     wire_types = {name: "string" if kind == "timestamp" else kind for name, kind in fields.items()}
-    # Filters cannot be pushed through a generator, so each value is parsed once however many
-    # of its fields later steps test.
     decoded = messages.withColumn(
-        "_object", F.explode(F.array(sole_object("msg_value", wire_types)))
+        "_object", evaluated_once(sole_object("msg_value", wire_types))
     ).selectExpr("* EXCEPT (_object)", "_object.*", "_object IS NOT NULL AS well_formed")
     return decoded.withColumns(
         {

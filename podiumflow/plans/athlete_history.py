@@ -14,9 +14,9 @@ from podiumflow.sources.dataset import CHANGE_TYPES, CHANGES, RESULT_MESSAGES, r
 from podiumflow.sources.payloads import ENTRY, decode_results
 from podiumflow.sources.replay import scratch_lake
 from podiumflow.sources.schemas import empty_table
-from podiumflow.sources.topics import MESSAGE_ID
+from podiumflow.sources.topics import ARRIVAL_ORDER, MESSAGE_ID
 from podiumflow.sources.versioned import VersionedTable
-from podiumflow.workspace import scratch_folder
+from podiumflow.workspace import materialize, scratch_folder
 
 RECORD = ("athlete_id", *PROFILE)
 
@@ -90,7 +90,7 @@ def version_history(bio: DataFrame, changes: DataFrame) -> DataFrame:
 
 def with_record_at_arrival(messages: DataFrame, bio: DataFrame, changes: DataFrame) -> DataFrame:
     """Pair result messages with their athlete's record as it stood when they arrived."""
-    entries = decode_results(messages).select(*MESSAGE_ID, "arrived_at", *ENTRY)
+    entries = materialize(decode_results(messages).select(*ARRIVAL_ORDER, *ENTRY), "entries")
     dated = as_of_join(
         entries, effective_changes(changes), "athlete_id", "arrived_at", "changed_at", MESSAGE_ID
     )

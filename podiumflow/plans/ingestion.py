@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumflow.domain import BIO, BIO_TYPES, LANDED_TYPES
+from podiumflow.functions.parsing import evaluated_once
 from podiumflow.functions.text import digest
 from podiumflow.operators.cleaning import clean_text
 from podiumflow.operators.reshaping import union_labelled
@@ -25,16 +26,15 @@ from podiumflow.sources.schemas import Types, ddl
 from podiumflow.workspace import scratch_folder
 
 _IS_RECORD = r"line_no > 1 AND line_text RLIKE r'\S'"
-# A quoted field. The quantifiers never give back, so a long field needs no deep recursion.
-_QUOTED_FIELD = r'(?s)(?<![^,])"(?:[^"\\]++|\\.)*+"?'
+# A field that opens with a quote. The quantifiers never give back, so length needs no recursion.
+_QUOTED_FIELD = r'(?s)"(?<![^,]")(?:[^"\\]++|\\.)*+"?'
 
 
 def parse_records(lines: DataFrame, table: str) -> DataFrame:
     """The lines that are records, neither header nor blank, with their fields added as text."""
     schema = ddl(dict.fromkeys(LANDED_TYPES[table], "string"))
-    fields = F.from_csv("line_text", schema, dict(BACKSLASH_CSV))
-    # As a generator, the line is parsed once even where a later filter tests a field.
-    return lines.where(_IS_RECORD).select("*", F.inline(F.array(fields)))
+    fields = evaluated_once(F.from_csv("line_text", schema, dict(BACKSLASH_CSV)))
+    return lines.where(_IS_RECORD).withColumn("record", fields).select(*lines.columns, "record.*")
 
 
 def load_with_quarantine(lake: Lake, table: str, lines: DataFrame) -> DataFrame:
@@ -43,9 +43,10 @@ def load_with_quarantine(lake: Lake, table: str, lines: DataFrame) -> DataFrame:
     A record is set aside if a lenient load would pad it, cut it or fail to join it.
     """
     header = list(LANDED_TYPES[table])
-    records = parse_records(lines, table).selectExpr(
+    n_fields = f"size(split(regexp_replace(line_text, r'{_QUOTED_FIELD}', ''), ','))"
+    counted = lines.withColumn("n_fields", evaluated_once(F.expr(n_fields)))
+    records = parse_records(counted, table).selectExpr(
         "*",
-        f"regexp_count(regexp_replace(line_text, r'{_QUOTED_FIELD}', ''), ',') + 1 AS n_fields",
         f"""CASE
             WHEN n_fields < {len(header)} THEN 'too_few_fields'
             WHEN n_fields > {len(header)} THEN 'too_many_fields'
