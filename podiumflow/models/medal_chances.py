@@ -189,6 +189,16 @@ def train_chosen(
     )
 
 
+def reliability(predicted_counts: DataFrame, n_bands: int = 10) -> DataFrame:
+    """Per sport and band of `probability`, how often a medal was foretold and how often won."""
+    band = f"least(floor(probability * {n_bands}), {n_bands - 1}) / {n_bands} AS band_start"
+    return predicted_counts.groupBy("sport", F.expr(band)).agg(
+        F.expr("sum(n) AS n_examples"),
+        F.expr("sum(n * probability) / sum(n) AS mean_probability"),
+        F.expr("sum(n_won) / sum(n) AS share_won"),
+    )
+
+
 def medal_model_per_sport(
     spark: SparkSession, data_dir: str, first_test_year: int = 2022
 ) -> DataFrame:
@@ -205,3 +215,12 @@ def medal_model_per_sport(
 def medal_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each sport's model family, features and settings by validation on later years."""
     return compare_candidates(example_counts(Silver.from_dataset(spark, data_dir)))
+
+
+def medal_model_calibration(
+    spark: SparkSession, data_dir: str, first_test_year: int = 2022
+) -> DataFrame:
+    """Show where each sport's medal chances are too high or too low in the later years."""
+    counts = materialize(example_counts(Silver.from_dataset(spark, data_dir)), "example-counts")
+    models = train(counts.where(f"held_year < {first_test_year}"))
+    return reliability(predict(counts.where(f"held_year >= {first_test_year}"), models))

@@ -9,6 +9,7 @@ join whose other side was just aggregated by the same key.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -56,7 +57,19 @@ def find_hot_keys(df: DataFrame, columns: Sequence[str], max_rows: float = math.
     if not top:
         return NO_HOT_KEYS
     (_, n_rows), *frequent = top
-    fair_share = n_rows / shuffle_partitions(df.sparkSession)
+    return _split(columns, frequent, n_rows / shuffle_partitions(df.sparkSession), max_rows)
+
+
+def peek_hot_keys(df: DataFrame, columns: Sequence[str], n_rows: int = 10_000) -> HotKeys:
+    """The hot keys among the first `n_rows`, for a table that should not be read twice."""
+    counts = Counter(key for (key,) in df.selectExpr(_hash_sql(columns)).take(n_rows))
+    fair_share = counts.total() / shuffle_partitions(df.sparkSession)
+    return _split(columns, counts.most_common(MAX_HOT_KEYS), fair_share, math.inf)
+
+
+def _split(
+    columns: Sequence[str], frequent: Sequence[tuple[int, int]], fair_share: float, max_rows: float
+) -> HotKeys:
     too_many = min(math.ceil(fair_share / 2), max_rows)
     # Pieces are dealt to tasks by hash, which only comes out even if each task gets several.
     piece = min(math.ceil(fair_share / 8), max_rows)
@@ -106,6 +119,7 @@ def salted_join(
 
     Without `hot`, they are found by a pass over `left`; pass them in when `left` is a stream or
     costly to compute twice. An inner join can split the `hot_right` keys of `right` as well.
+    A side that is split must give the very same values whenever it is computed.
     """
     if how not in ("inner", "left", "semi", "anti") or (hot_right.pieces and how != "inner"):
         raise ValueError(f"A {how} join would return the salted copies of a row.")

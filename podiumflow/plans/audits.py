@@ -65,19 +65,19 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
 def spelling_variants(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The spellings in `columns` that share their `base_value` with another spelling."""
-    keys = ["column_name", "base_value"]
-    spellings = (
+    return (
         _count_values(table.select(*columns))
         .where("value IS NOT NULL")
         .withColumns({"base_value": fully_normalized("value"), "cleaned": normalized("value")})
-    )
-    split_values = spellings.groupBy(*keys).count().where("count > 1")
-    return spellings.join(split_values, keys, "semi").selectExpr(
-        "column_name",
-        "value AS raw_value",
-        "base_value",
-        "n AS n_rows",
-        "cleaned = base_value AS fixed_by_silver",
+        .selectExpr("*", "count(*) OVER (PARTITION BY column_name, base_value) AS n_spellings")
+        .where("n_spellings > 1")
+        .selectExpr(
+            "column_name",
+            "value AS raw_value",
+            "base_value",
+            "n AS n_rows",
+            "cleaned = base_value AS fixed_by_silver",
+        )
     )
 
 

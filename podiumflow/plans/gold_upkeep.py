@@ -21,7 +21,7 @@ from podiumflow.domain import (
 from podiumflow.functions.times import utc_year
 from podiumflow.operators.cleaning import clean_text, with_doubles
 from podiumflow.operators.joins import null_safe_join, rows_missing_from, salted_join
-from podiumflow.plans.athlete_history import RECORD, last_changes
+from podiumflow.plans.athlete_history import RECORD, last_changes, surviving_ids
 from podiumflow.plans.lake import TABLES, write_silver
 from podiumflow.plans.silver import RESULT_GROUP, Silver, to_silver, with_numeric_id
 from podiumflow.sources import files
@@ -108,18 +108,18 @@ class RepairableGold:
 
     def create(self, silver: Silver) -> None:
         """Build the first version, unless there is one."""
-        starts = silver.results.groupBy("athlete_id", *RESULT_GROUP)
-        self._starts.replace(starts.agg(F.expr("count(*) AS n_starts")), version=0)
+        self._starts.replace(_start_counts(silver.results), version=0)
         self._builds.replace(_build_totals(silver.bio), version=0)
         self._gold.replace(_features(self._starts.read(), self._builds.read(1)), version=0)
 
     def repair(self, changes: DataFrame) -> DataFrame:
-        """Apply each athlete's last change and return the `action` taken on each touched group."""
+        """Apply each athlete's last change and return the `action` taken on each touched group.
+
+        An athlete's last change here must not be older than one that an earlier repair applied.
+        """
         version = self._gold.versions()[-1] + 1
         starts, gold, old_builds = self._starts.read(), self.read(), self._builds.read(version)
-        last = last_changes(changes)
-        changed_ids = last.select("athlete_id")
-        upserted = _build_totals(clean_text(last.where("change_kind = 'upsert'").select(*RECORD)))
+        changed_ids, upserted = _changed_builds(changes)
         kept = old_builds.join(changed_ids, "athlete_id", "anti")
         self._builds.replace(kept.unionByName(upserted), version)
 
@@ -141,6 +141,32 @@ class RepairableGold:
         return self._gold.read()
 
 
+def features_after_merges(silver: Silver, changes: DataFrame) -> DataFrame:
+    """Gold after all changes, with a merged athlete's results passed on to the surviving record.
+
+    Without this they would be lost, since a merge deletes the record that they point to.
+    """
+    changed_ids, upserted = _changed_builds(changes)
+    builds = _build_totals(silver.bio).join(changed_ids, "athlete_id", "anti").unionByName(upserted)
+    starts = (
+        _start_counts(silver.results)
+        .join(surviving_ids(changes), "athlete_id", "left")
+        .groupBy(F.expr("nvl(surviving_id, athlete_id) AS athlete_id"), *RESULT_GROUP)
+        .agg(F.expr("sum(n_starts) AS n_starts"))
+    )
+    return _features(starts, builds)
+
+
+def _start_counts(results: DataFrame) -> DataFrame:
+    return results.groupBy("athlete_id", *RESULT_GROUP).agg(F.expr("count(*) AS n_starts"))
+
+
+def _changed_builds(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ids that have changes, and the new build totals of those whose last is an upsert."""
+    upserts = last_changes(changes).where("change_kind = 'upsert'").select(*RECORD)
+    return changes.select("athlete_id").distinct(), _build_totals(clean_text(upserts))
+
+
 def _build_totals(bio: DataFrame) -> DataFrame:
     return with_doubles(bio, MEASURES).groupBy("athlete_id", "sex").agg(*BUILD.totals())
 
@@ -208,6 +234,12 @@ def gold_repair_after_bio_changes(spark: SparkSession, data_dir: str) -> DataFra
     return gold.repair(read_table(spark, data_dir, CHANGES))
 
 
+def gold_after_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build gold from the changed athlete table without losing the results of merged records."""
+    silver = Silver.from_dataset(spark, data_dir)
+    return features_after_merges(silver, read_table(spark, data_dir, CHANGES))
+
+
 def gold_yearly_backfill(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """Write gold per year, then rebuild one year without touching the others."""
     silver = Silver.from_dataset(spark, data_dir)

@@ -5,16 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumflow.domain import BIO, BUILD, MEASURES, PROFILE
+from podiumflow.domain import (
+    BIO,
+    BUILD,
+    GROUP,
+    MEASURES,
+    PLAUSIBLE_HEIGHT,
+    PLAUSIBLE_WEIGHT,
+    PROFILE,
+)
 from podiumflow.functions.parsing import as_double
 from podiumflow.operators.cleaning import filter_numeric, with_doubles
 from podiumflow.operators.histograms import clipped_means, percentiles
 from podiumflow.operators.joins import salted_join
-from podiumflow.plans.silver import Silver, silver_profiles
+from podiumflow.plans.silver import RESULT_GROUP, Silver, silver_profiles
 from podiumflow.sources.dataset import read_table
 from podiumflow.workspace import materialize
 
 _NUMBER = r"([0-9]+(?:\.[0-9]+)?)"
+_UNITS = {"height": "cm", "weight": "kg"}
 _IS_FINITE = "abs(value) < double('inf')"
 _MEASURE_GROUP = ("sport", "sex", "measure")
 
@@ -56,22 +65,51 @@ def find_implausible(silver_bio: DataFrame) -> DataFrame:
 
 def recover_measures(silver_bio: DataFrame) -> DataFrame:
     """The measures written with a unit, as a range or as a pair, and the number they stand for."""
-    form = rf"""CASE
-        WHEN value RLIKE r'\A{_NUMBER}-{_NUMBER}\z' THEN 'range'
-        WHEN value RLIKE r'\A{_NUMBER}, {_NUMBER}\z' THEN 'pair'
-        WHEN measure = 'height' AND value RLIKE r'\A{_NUMBER} ?cm\z' THEN 'unit'
-        WHEN measure = 'weight' AND value RLIKE r'\A{_NUMBER} ?kg\z' THEN 'unit'
-    END AS form"""
-    numbers = f"regexp_extract_all(written, r'{_NUMBER}')"
-    first, last = (f"double(element_at({numbers}, {index}))" for index in (1, -1))
+    readings = (
+        f"struct('{m}' AS measure, {m} AS written, {_form_sql(m)} AS form)" for m in MEASURES
+    )
     return (
-        _one_row_per_measure(silver_bio)
-        .selectExpr("athlete_id", "measure", "value AS written", form)
+        silver_bio.selectExpr("athlete_id", f"inline(array({', '.join(readings)}))")
         .where("form IS NOT NULL")
-        .selectExpr("*", f"({first} + {last}) / 2 AS recovered")
+        .selectExpr("*", f"{_recovered_sql('written')} AS recovered")
+    )
+
+
+def repair_measures(silver_bio: DataFrame) -> DataFrame:
+    """Height and weight as plausible numbers or null, with all that can be saved of them.
+
+    Units, ranges and pairs are read, and heights in metres or millimetres are converted.
+    """
+    numbers = {
+        m: F.expr(f"IF({_form_sql(m)} IS NULL, try_cast({m} AS DOUBLE), {_recovered_sql(m)})")
+        for m in MEASURES
+    }
+    in_centimetres = """CASE
+        WHEN height BETWEEN 1 AND 2.5 THEN height * 100
+        WHEN height BETWEEN 1000 AND 2500 THEN height / 10
+        ELSE height
+    END"""
+    return (
+        silver_bio.withColumns(numbers)
+        .withColumn("height", F.expr(in_centimetres))
+        .withColumn("height", F.expr(f"IF({PLAUSIBLE_HEIGHT}, height, NULL)"))
+        .withColumn("weight", F.expr(f"IF({PLAUSIBLE_WEIGHT}, weight, NULL)"))
     )
 
 
+def _form_sql(measure: str) -> str:
+    return rf"""CASE
+        WHEN {measure} RLIKE r'\A{_NUMBER} ?{_UNITS[measure]}\z' THEN 'unit'
+        WHEN {measure} RLIKE r'\A{_NUMBER}-{_NUMBER}\z' THEN 'range'
+        WHEN {measure} RLIKE r'\A{_NUMBER}, {_NUMBER}\z' THEN 'pair'
+    END"""
+
+
+def _recovered_sql(text: str) -> str:
+    numbers = f"regexp_extract_all({text}, r'{_NUMBER}')"
+    return f"(double({numbers}[0]) + double(element_at({numbers}, -1))) / 2"
+
+
 def measure_histogram(silver: Silver) -> DataFrame:
     """How many joined rows of each sport and sex have each finite height or weight."""
     starts = silver.results.groupBy("athlete_id", "sport").agg(F.expr("count(*) AS n_starts"))
@@ -106,6 +144,14 @@ def salvage_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return recover_measures(silver_profiles(read_table(spark, data_dir, BIO).where(may_hold_one)))
 
 
+def gold_with_repaired_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the gold means with salvaged measures taken in and absurd ones left out."""
+    silver = Silver.from_dataset(spark, data_dir)
+    bio = repair_measures(silver.bio)
+    totals = BUILD.over_join(silver.results, bio, "athlete_id", RESULT_GROUP, ["sex"])
+    return totals.select(*GROUP, "n_rows", "n_height", "n_weight", *BUILD.means())
+
+
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the median and the 5th and 95th percentile of each measure per sport and sex."""
     histogram = materialize(measure_histogram(Silver.from_dataset(spark, data_dir)), "histogram")

@@ -18,7 +18,7 @@ from podiumflow.session import java_class, runs_in_one_process
 from podiumflow.sources.database import JdbcTable
 from podiumflow.sources.dataset import CSV_LINES, read_table
 from podiumflow.sources.lake import Lake
-from podiumflow.sources.topics import ARRIVAL_ORDER, FolderTopic
+from podiumflow.sources.topics import ARRIVAL_ORDER, FolderTopic, ReadableTopic
 from podiumflow.workspace import scratch_folder, shared_folder
 
 # The session setting with the JDBC URL of a database in which replays may create tables.
@@ -86,6 +86,11 @@ def backlog_topic(
     return topic
 
 
+def capped(topic: ReadableTopic, max_per_batch: int | None) -> ReadableTopic:
+    """The topic itself, or with a cap a `backlog_topic` of the messages that it holds now."""
+    return topic if max_per_batch is None else backlog_topic(topic.read(), max_per_batch)
+
+
 def by_quarter(messages: DataFrame) -> Iterator[tuple[dt.datetime, DataFrame]]:
     """The start of each UTC quarter in which messages arrived, and those messages, in order."""
     quarters = messages.select(utc_period_start("arrived_at", "quarter")).distinct().collect()

@@ -6,10 +6,11 @@ SELECT * EXCLUDE (doc),
         AS contest_id,
     if(json_type(doc, '$.athlete_id') LIKE '%INT', try_cast(doc ->> 'athlete_id' AS BIGINT), NULL)
         AS athlete_id,
-    if((doc -> 'sport')::VARCHAR SIMILAR TO '".*|-?\d+', doc ->> 'sport', NULL)
-        AS sport,
-    if((doc -> 'medal')::VARCHAR SIMILAR TO '".*|-?\d+', doc ->> 'medal', NULL)
-        AS medal,
+    if(json_type(doc, '$.place') LIKE '%INT', try_cast(doc ->> 'place' AS INT), NULL) AS place,
+    if((doc -> 'sport')::VARCHAR SIMILAR TO '".*|-?\d+', doc ->> 'sport', NULL) AS sport,
+    if((doc -> 'event_name')::VARCHAR SIMILAR TO '".*|-?\d+', doc ->> 'event_name', NULL)
+        AS event_name,
+    if((doc -> 'medal')::VARCHAR SIMILAR TO '".*|-?\d+', doc ->> 'medal', NULL) AS medal,
     if((doc -> 'country_noc')::VARCHAR SIMILAR TO '".*|-?\d+', doc ->> 'country_noc', NULL)
         AS country_noc,
     if((doc -> 'timestamp')::VARCHAR SIMILAR TO '".*|-?\d+', doc ->> 'timestamp', NULL)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from podiumflow.domain import BIO, MEASURES, PROFILE
 from podiumflow.operators.cleaning import with_doubles
-from podiumflow.operators.joins import count_copies, restore_copies, salted_join
+from podiumflow.operators.joins import count_copies, find_hot_keys, restore_copies, salted_join
+from podiumflow.plans.athlete_history import bio_merge_changes
 from podiumflow.plans.measures import measured_athletes
 from podiumflow.sources.dataset import (
     CHANGES,
@@ -54,6 +55,15 @@ def dead_letters(results: ReadableTopic, bio: DataFrame) -> DataFrame:
     )
 
 
+def retry_dead_letters(letters: DataFrame, bio: DataFrame) -> DataFrame:
+    """The stored dead letters that today's `bio` can enrich, with their earlier `reason`."""
+    retried = letters.dropna(subset="athlete_id")
+    entries = decode_results(retried, ["sport", "medal"]).select(*MESSAGE_ID, "reason", *ENTRY)
+    hot = find_hot_keys(retried, ["athlete_id"])
+    matched = salted_join(entries, count_copies(measured_athletes(bio)), ["athlete_id"], hot=hot)
+    return restore_copies(matched).select(*MESSAGE_ID, "reason", *ENTRY, *PROFILE)
+
+
 def late_matches(
     results: ReadableTopic,
     changes: DataFrame,
@@ -134,6 +144,13 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*MESSAGE_ID, "athlete_id", "reason")
 
 
+def dead_letter_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the dropped results that can be enriched once the change log has been merged."""
+    results = archived_topic(spark, data_dir, RESULT_MESSAGES)
+    letters = caught_up(dead_letters(results, read_table(spark, data_dir, BIO)))
+    return retry_dead_letters(letters, bio_merge_changes(spark, data_dir))
+
+
 def stream_late_bio_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescue results of athletes who only register in the thirty days after them."""
     matches = late_matches(

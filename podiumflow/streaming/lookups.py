@@ -8,14 +8,11 @@ from pyspark.sql import DataFrame
 
 from podiumflow.domain import BUILD
 from podiumflow.operators.cleaning import clean_text
-from podiumflow.operators.joins import HotKeys, find_hot_keys, salted_join
+from podiumflow.operators.joins import HotKeys, peek_hot_keys, salted_join
 from podiumflow.plans.measures import measured_athletes
 from podiumflow.sources.payloads import ENTRY, decode_results
 from podiumflow.sources.topics import ARRIVAL_ORDER, ReadableTopic
 
-# Enough messages to see any key that holds one in a thousand.
-_MESSAGES_TO_PEEK_AT = 10_000
-
 
 def live_results(topic: ReadableTopic, fields: Sequence[str] = ENTRY) -> DataFrame:
     """The topic as a stream of the chosen result fields, with each message's time and position."""
@@ -28,8 +25,7 @@ def expected_hot_keys(topic: ReadableTopic, field: str) -> HotKeys:
     A stream's plan is fixed before its messages are known, so this goes by a peek at the topic.
     It is taken anew at each start and has no effect on any result or state.
     """
-    peek = decode_results(topic.read().limit(_MESSAGES_TO_PEEK_AT), [field])
-    return find_hot_keys(clean_text(peek.select(field)), [field])
+    return peek_hot_keys(clean_text(decode_results(topic.read(), [field]).select(field)), [field])
 
 
 def join_athletes(

@@ -129,9 +129,9 @@ def stream_odds_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn medal chances and live form into betting odds per contest, and publish them."""
     silver = Silver.from_dataset(spark, data_dir)
     models = trained_store(spark, example_counts(silver)).read()
-    results, odds = scratch_topic(spark), scratch_topic(spark)
+    profiles, results, odds = athlete_profiles(silver), scratch_topic(spark), scratch_topic(spark)
     book = OddsBook(spark, scratch_folder(spark, "odds"))
     for messages in in_halves(read_table(spark, data_dir, RESULT_MESSAGES)):
         results.deliver(messages)
-        book.follow(live_scores(results, athlete_profiles(silver), models), odds).drain()
+        book.follow(live_scores(results, profiles, models), odds).drain()
     return book.read()

@@ -10,17 +10,25 @@ from pyspark.sql import functions as F
 
 from podiumflow.domain import FEATURE_TYPES
 from podiumflow.functions.times import utc_date
+from podiumflow.session import shuffle_partitions
 from podiumflow.sources.dataset import FEATURE_MESSAGES, RESULT_MESSAGES, archived_topic, read_table
 from podiumflow.sources.payloads import decode_features
 from podiumflow.sources.replay import (
     DEFAULT_BREAK,
     backlog_topic,
+    capped,
     scratch_lake,
     scratch_topic,
     split_at,
 )
 from podiumflow.sources.schemas import ddl
-from podiumflow.sources.topics import MESSAGE_ID, MESSAGE_ID_TYPES, MESSAGE_TYPES, ReadableTopic
+from podiumflow.sources.topics import (
+    ARRIVAL_ORDER,
+    MESSAGE_ID,
+    MESSAGE_ID_TYPES,
+    MESSAGE_TYPES,
+    ReadableTopic,
+)
 from podiumflow.sources.versioned import BatchLog
 from podiumflow.streaming.job import StreamJob
 from podiumflow.workspace import scratch_folder
@@ -55,9 +63,7 @@ def read_feature_topic(
     spark: SparkSession, data_dir: str, max_per_batch: int | None = None
 ) -> DataFrame:
     """Drain the feature topic into typed rows, print them and stop."""
-    topic = archived_topic(spark, data_dir, FEATURE_MESSAGES)
-    if max_per_batch:
-        topic = backlog_topic(topic.read(), max_per_batch)
+    topic = capped(archived_topic(spark, data_dir, FEATURE_MESSAGES), max_per_batch)
     rows = BatchLog(spark, scratch_folder(spark, "features"), FEATURE_TYPES)
     print_features(topic, keep_in=rows)
     return rows.read()
@@ -91,7 +97,7 @@ def topic_to_bronze(
     topic, path = scratch_topic(spark), scratch_lake(spark).path("bronze", RESULT_MESSAGES)
     job = archive_by_day(topic, path, scratch_folder(spark, "checkpoint"))
     for messages in split_at(read_table(spark, data_dir, RESULT_MESSAGES), stop_at):
-        topic.deliver(messages)
+        topic.deliver(messages.repartitionByRange(shuffle_partitions(spark), *ARRIVAL_ORDER))
         job.drain()
     archive = spark.read.schema(ddl(MESSAGE_TYPES | {"arrival_day": "date"})).parquet(path)
     return archive.groupBy("arrival_day", "msg_partition").agg(

@@ -38,18 +38,15 @@ SCORE_LOG_TYPES = MESSAGE_ID_TYPES | {
 
 
 def athlete_profiles(silver: Silver) -> DataFrame:
-    """One profile per athlete, from their bio rows that have a finite height and weight."""
-    return (
-        silver.finite_bio()
-        .dropna(subset=["athlete_id", *MEASURES])
-        .groupBy("athlete_id")
-        .agg(
-            # The greatest text is never the empty one while there is another.
-            F.expr("max(sex) AS sex"),
-            F.expr("max(country_noc) AS home_country"),
-            *(F.avg(measure).alias(measure) for measure in MEASURES),
-        )
+    """A stored profile per athlete, from their bio rows that have a finite height and weight."""
+    measured = silver.finite_bio().dropna(subset=["athlete_id", *MEASURES])
+    profiles = measured.groupBy("athlete_id").agg(
+        # The greatest text is never the empty one while there is another.
+        F.expr("max(sex) AS sex"),
+        F.expr("max(country_noc) AS home_country"),
+        *(F.avg(measure).alias(measure) for measure in MEASURES),
     )
+    return materialize(profiles, "profiles")
 
 
 def live_entries(results: ReadableTopic, profiles: DataFrame) -> DataFrame:

@@ -1,10 +1,5 @@
 SELECT sport, medal, sex, country_noc,
     count(*) AS n_rows, avg(height) AS avg_height, avg(weight) AS avg_weight
-FROM (
-    SELECT msg_partition, msg_offset
-    FROM result_messages
-    QUALIFY msg_key IS NULL OR row_number() OVER (
-        PARTITION BY msg_key ORDER BY arrived_at DESC, msg_partition DESC, msg_offset DESC) = 1
-)
+FROM standing_messages
 JOIN live_rows USING (msg_partition, msg_offset)
 GROUP BY ALL

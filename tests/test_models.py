@@ -13,6 +13,7 @@ from podiumflow.models.medal_chances import (
     CANDIDATES,
     PRIOR_CHANCE,
     compare_candidates,
+    medal_model_calibration,
     medal_model_per_sport,
     medal_model_tuning,
     predict,
@@ -143,6 +144,13 @@ def test_medal_chances_hold_in_later_years_and_ignore_their_outcomes(spark, samp
     assert_rows(again.drop("won"), tuples(predicted.drop("won")))
 
 
+def test_calibration_sums_up_the_single_predictions(spark, awkward_dir):
+    predicted = medal_model_per_sport(spark, awkward_dir).select("sport", "probability", "won")
+    bands = grouped(((sport, int(p * 10) / 10, p, won) for sport, p, won in tuples(predicted)), 2)
+    expected = [(*key, len(rows), *map(float, np.mean(rows, 0))) for key, rows in bands.items()]
+    assert_rows(medal_model_calibration(spark, awkward_dir), expected)
+
+
 def test_unknown_sports_and_countries_fall_back(spark):
     counts = table(spark, COUNTS, [("judo", 2020, "male", "xaa", 175.0, 70.0, 1000, 600)])
     entries = table(
