@@ -86,8 +86,9 @@ def _salt(
             raise TypeError(f"Join key {column} must have the same type on both sides.")
     pieces = hot.pieces_sql()
     # A salt that follows from the row's content sends it to the same place when a task is rerun.
+    # It is never null; saying so keeps Spark from computing it again in a filter below the join.
     return (
-        split.selectExpr("*", f"int(pmod({_hash_sql(split.columns)}, {pieces})) AS {name}"),
+        split.selectExpr("*", f"nvl(int(pmod({_hash_sql(split.columns)}, {pieces})), 0) AS {name}"),
         copied.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS {name}"),
     )
 

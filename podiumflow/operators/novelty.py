@@ -1,0 +1,38 @@
+"""Telling what is new in a micro-batch from the state of a streaming aggregate.
+
+An aggregate in update mode gives out every group that a batch touches, new or not. Spark stamps
+each micro-batch with a time of its own and reuses it when the batch is replayed, so rows that all
+bear the current batch's time were never seen before.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+THIS_BATCH = "current_timestamp()"
+
+
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Stamp each row with its micro-batch, for `sole_batch`."""
+    return stream.selectExpr("*", f"{THIS_BATCH} AS _batch_time")
+
+
+def sole_batch(condition: str = "true") -> Column:
+    """The aggregate for the one batch that brought all rows meeting `condition`, or else null."""
+    first, last = (f"{end}(_batch_time) FILTER (WHERE {condition})" for end in ("min", "max"))
+    return F.expr(f"IF({first} = {last}, {last}, NULL)")
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it; to be run in update mode.
+
+    Unlike `dropDuplicates` on a stream, this merges a row's copies before the shuffle.
+    """
+    return (
+        with_batch_time(stream)
+        .groupBy(*stream.columns)
+        .agg(sole_batch().alias("_sole_batch"))
+        .where(f"_sole_batch = {THIS_BATCH}")
+        .drop("_sole_batch")
+    )

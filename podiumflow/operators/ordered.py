@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from podiumflow.functions.text import quoted
 from podiumflow.operators.joins import null_safe_join
+from podiumflow.session import shuffle_partitions
 from podiumflow.workspace import materialize
 
 
@@ -58,21 +59,25 @@ def _over_earlier_rows(
         "slices",
     )
     earlier = (Window.unboundedPreceding, -1)
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*earlier)
     earlier_rows = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(*earlier)
+    within_slices = sliced.repartitionById(shuffle_partitions(df.sparkSession), "_slice").select(
+        "*", fold(value).over(earlier_rows).alias("_in_slice")
+    )
+
+    # Only a slice's first and last key can reach into another slice, so both broadcasts are
+    # bounded by the number of shuffle partitions.
+    key = _struct_sql(keys)
+    ends = sliced.groupBy("_slice").agg(F.expr(f"array(min({key}), max({key})) AS _ends"))
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*earlier)
     carried = (
-        sliced.groupBy(*keys, "_slice")
+        sliced.join(F.broadcast(ends), "_slice")
+        .where(f"array_contains(_ends, {key})")
+        .groupBy(*keys, "_slice")
         .agg(summary.alias("_summary"))
         .select(*keys, "_slice", fold("_summary").over(earlier_slices).alias("_carried"))
-        .where("_carried IS NOT NULL")
     )
-    # Only the first key of a slice can have begun earlier: at most one row per shuffle partition.
-    return null_safe_join(
-        sliced.withColumn("_in_slice", fold(value).over(earlier_rows)),
-        F.broadcast(carried),
-        [*keys, "_slice"],
-        "left",
-    ).drop("_slice")
+    joined = null_safe_join(within_slices, F.broadcast(carried), [*keys, "_slice"], "left")
+    return joined.drop("_slice")
 
 
 def with_previous(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from podiumflow.domain import BIO, MEASURES, PROFILE
 from podiumflow.operators.chains import follow_links
 from podiumflow.operators.cleaning import with_finite
-from podiumflow.operators.joins import count_copies, find_hot_keys, restore_copies, salted_join
+from podiumflow.operators.joins import find_hot_keys, salted_join
 from podiumflow.operators.ordered import as_of_join, latest_per_key, with_previous
 from podiumflow.sources.dataset import CHANGE_TYPES, CHANGES, RESULT_MESSAGES, read_table
 from podiumflow.sources.payloads import ENTRY, decode_results
@@ -41,19 +41,20 @@ class AthleteTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, CHANGE_TYPES | {"n_copies": "bigint"})
+        self._table = VersionedTable(spark, path, CHANGE_TYPES | {"row_no": "bigint"})
 
     def create(self, bio: DataFrame) -> None:
         """Store the first version, unless the table has one."""
         no_changes = empty_table(bio.sparkSession, CHANGE_TYPES)
-        rows = count_copies(bio.select(*RECORD)).unionByName(no_changes, allowMissingColumns=True)
-        self._table.replace(rows, version=0)
+        # A stored number on each row lets a merge spread even a flood of exact copies.
+        rows = bio.selectExpr(*RECORD, "monotonically_increasing_id() AS row_no")
+        self._table.replace(rows.unionByName(no_changes, allowMissingColumns=True), version=0)
 
     def merge(self, changes: DataFrame) -> None:
         """Leave one row for each athlete last upserted and none for each last deleted."""
         held = self._table.read()
-        applied = held.where("change_id IS NOT NULL").drop("n_copies")
-        changed = last_changes(applied.unionByName(changes)).selectExpr("*", "1L AS n_copies")
+        applied = held.where("change_id IS NOT NULL").drop("row_no")
+        changed = last_changes(applied.unionByName(changes)).selectExpr("*", "NULL AS row_no")
         changed_ids = changes.select("athlete_id").distinct()
         original = held.where("change_id IS NULL")
         untouched = salted_join(original, changed_ids, ["athlete_id"], "anti")
@@ -62,7 +63,7 @@ class AthleteTable:
     def read(self) -> DataFrame:
         """The current records, each with the `change_id` that made it, if any."""
         present = self._table.read().where("change_kind IS DISTINCT FROM 'delete'")
-        return restore_copies(present).select(*RECORD, "change_id")
+        return present.select(*RECORD, "change_id")
 
 
 def version_history(bio: DataFrame, changes: DataFrame) -> DataFrame:

@@ -29,5 +29,6 @@ class Lake:
         rows.write.parquet(path, mode="overwrite")
         written = self.spark.read.schema(rows.schema).parquet(path)
         if self.preview_rows:
+            print(f"{layer}/{table}")
             written.show(self.preview_rows, truncate=False)
         return written

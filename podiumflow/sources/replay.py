@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumflow.functions.times import utc_date, utc_period_start
-from podiumflow.session import java_class, runs_in_one_process
+from podiumflow.session import java_class, runs_in_one_process, shuffle_partitions
 from podiumflow.sources.database import JdbcTable
 from podiumflow.sources.dataset import CSV_LINES, read_table
 from podiumflow.sources.lake import Lake
@@ -29,11 +29,14 @@ DEFAULT_BREAK = dt.datetime(2024, 7, 1, tzinfo=dt.UTC)
 _embedded_urls: dict[str, str] = {}
 
 
-def land_lines(lines: DataFrame, folder: str, lines_per_file: int = 250_000) -> None:
+def land_lines(lines: DataFrame, folder: str, lines_per_file: int | None = None) -> None:
     """Write exported CSV lines to `folder/landed_on=/landed_us=/file_id=` as headed files.
 
     A long file is cut into pieces that each repeat its header, so no task gets all of it.
     """
+    if lines_per_file is None:
+        several_per_task = lines.count() // (4 * shuffle_partitions(lines.sparkSession))
+        lines_per_file = min(max(several_per_task, 5_000), 1_000_000)
     pieces = lines.select(
         utc_date("landed_at").alias("landed_on"),
         F.expr("unix_micros(landed_at) AS landed_us"),
@@ -82,7 +85,7 @@ def backlog_topic(
     per_core = max(max_per_batch // spark.sparkContext.defaultParallelism, 1)
     per_file = min(per_core, FolderTopic.messages_per_file)
     topic = FolderTopic(spark, scratch_folder(spark, "topic"), max_per_batch, per_file)
-    topic.deliver(messages.orderBy(*order))
+    topic.deliver(messages, order)
     return topic
 
 
@@ -126,12 +129,28 @@ def scratch_database_url(spark: SparkSession) -> str | None:
         return url
     if shared not in _embedded_urls:
         folder = urlparse(scratch_folder(spark, "database")).path
-        system = java_class(spark, "java.lang.System")
-        system.setProperty("derby.stream.error.file", f"{folder}.log")
-        _embedded_urls[shared] = f"jdbc:derby:{folder};create=true"
+        _embedded_urls[shared] = _create_throwaway_derby(spark, folder)
     return _embedded_urls[shared]
 
 
+def _create_throwaway_derby(spark: SparkSession, folder: str) -> str:
+    """Derby takes its settings from the JVM's properties, which are put back once it has."""
+    url = f"jdbc:derby:{folder};create=true"
+    settings = {
+        "derby.stream.error.file": f"{folder}.log",
+        "derby.system.durability": "test",
+        "derby.storage.pageCacheSize": "4000",
+    }
+    properties = java_class(spark, "java.lang.System").getProperties()
+    added = [name for name in settings if properties.putIfAbsent(name, settings[name]) is None]
+    try:
+        java_class(spark, "java.sql.DriverManager").getConnection(url).close()
+    finally:
+        for name in added:
+            properties.remove(name)
+    return url
+
+
 def scratch_table(spark: SparkSession, label: str) -> JdbcTable:
     """A table that does not exist yet in the scratch database."""
     url = scratch_database_url(spark)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -149,16 +149,17 @@ class FolderTopic:
             )
         )
 
-    def deliver(self, messages: DataFrame) -> None:
-        """Append messages that already have all five columns, keeping their order.
+    def deliver(self, messages: DataFrame, order: Sequence[str] = ()) -> None:
+        """Append messages that already have all five columns, to be streamed in `order` if given.
 
         They are written under a name that readers skip and then appear together.
         """
         hidden = f"{self.path}/_incoming-{uuid.uuid4().hex}"
-        writer = messages.select(*MESSAGE_TYPES).write
+        writer = (messages.orderBy(*order) if order else messages).select(*MESSAGE_TYPES).write
         writer.option("maxRecordsPerFile", self.messages_per_file).parquet(hidden)
-        names = [path.rpartition("/")[2] for path in files.glob(self.spark, f"{hidden}/part-*")]
-        files.touch_in_order(self.spark, hidden, sorted(names, key=_write_order))
+        if order:
+            names = [path.rpartition("/")[2] for path in files.glob(self.spark, f"{hidden}/part-*")]
+            files.touch_in_order(self.spark, hidden, sorted(names, key=_write_order))
         files.rename(self.spark, hidden, f"{self.path}/delivery-{self._n_deliveries():09d}")
 
     def _n_deliveries(self) -> int:

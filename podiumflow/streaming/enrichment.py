@@ -2,36 +2,39 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumflow.domain import BIO, MEASURES, PROFILE
 from podiumflow.operators.cleaning import with_doubles
-from podiumflow.operators.joins import count_copies, find_hot_keys, restore_copies, salted_join
+from podiumflow.operators.joins import (
+    HotKeys,
+    count_copies,
+    find_hot_keys,
+    restore_copies,
+    salted_join,
+)
 from podiumflow.plans.athlete_history import bio_merge_changes
 from podiumflow.plans.measures import measured_athletes
-from podiumflow.sources.dataset import (
-    CHANGES,
-    RESULT_MESSAGES,
-    archived_topic,
-    read_table,
-    stream_table,
-)
+from podiumflow.sources.dataset import RESULT_MESSAGES, archived_topic, read_table
 from podiumflow.sources.payloads import ENTRY, decode_results
 from podiumflow.sources.topics import MESSAGE_ID, ReadableTopic
-from podiumflow.streaming.job import LARGE_STATE, StreamJob
+from podiumflow.streaming.job import caught_up
 from podiumflow.streaming.lookups import expected_hot_keys, join_athletes, live_results
-from podiumflow.workspace import scratch_folder
+
+
+def _with_each_record(entries: DataFrame, bio: DataFrame, hot: HotKeys) -> DataFrame:
+    records = count_copies(measured_athletes(bio))
+    hot_records = find_hot_keys(bio, ["athlete_id"])
+    return restore_copies(
+        salted_join(entries, records, ["athlete_id"], hot=hot, hot_right=hot_records)
+    )
 
 
 def enriched_results(results: ReadableTopic, bio: DataFrame) -> DataFrame:
     """The stream of results, once for every bio row of their athlete that has both measures."""
-    records = count_copies(measured_athletes(bio))
-    matched = restore_copies(join_athletes(live_results(results), records, results))
-    return matched.select(*MESSAGE_ID, *ENTRY, *PROFILE)
+    hot = expected_hot_keys(results, "athlete_id")
+    return _with_each_record(live_results(results), bio, hot).select(*MESSAGE_ID, *ENTRY, *PROFILE)
 
 
 def dead_letters(results: ReadableTopic, bio: DataFrame) -> DataFrame:
@@ -60,68 +63,7 @@ def retry_dead_letters(letters: DataFrame, bio: DataFrame) -> DataFrame:
     retried = letters.dropna(subset="athlete_id")
     entries = decode_results(retried, ["sport", "medal"]).select(*MESSAGE_ID, "reason", *ENTRY)
     hot = find_hot_keys(retried, ["athlete_id"])
-    matched = salted_join(entries, count_copies(measured_athletes(bio)), ["athlete_id"], hot=hot)
-    return restore_copies(matched).select(*MESSAGE_ID, "reason", *ENTRY, *PROFILE)
-
-
-def late_matches(
-    results: ReadableTopic,
-    changes: DataFrame,
-    bio: DataFrame,
-    wait: dt.timedelta = dt.timedelta(days=30),
-    forget_after: str | None = None,
-    n_salts: int = 8,
-) -> DataFrame:
-    """The stream of unknown athletes' results, once per upsert of theirs within `wait` after.
-
-    `changes` is a stream. Both sides wait in the state for good, since a change may be logged at
-    any time, unless `forget_after` (such as "120 days") says how late either can come.
-
-    The streams are joined on athlete, period of length `wait` and salt, so a result is only
-    compared with changes near it in time, and one athlete's results are shared by `n_salts`
-    tasks. `wait` and `n_salts` shape the state and must not change for a checkpoint.
-    """
-    registered = bio.select("athlete_id").distinct()
-    hot = expected_hot_keys(results, "athlete_id")
-    waiting, upserts = (
-        salted_join(stream.dropna(subset="athlete_id"), registered, ["athlete_id"], "anti", hot=hot)
-        for stream in (live_results(results), changes.where("change_kind = 'upsert'"))
-    )
-    if forget_after:
-        waiting = waiting.withWatermark("arrived_at", forget_after)
-        upserts = upserts.withWatermark("changed_at", forget_after)
-
-    micros = wait // dt.timedelta(microseconds=1)
-
-    def period(instant: str) -> str:
-        return f"unix_micros({instant}) DIV {micros}"
-
-    waiting = waiting.selectExpr(
-        "*",
-        f"{period('arrived_at')} AS period",
-        f"int(pmod(xxhash64(msg_partition, msg_offset), {n_salts})) AS salt",
-    )
-    upserts = (
-        upserts.dropDuplicates(["change_id", "changed_at"])
-        .selectExpr("athlete_id AS changed_id", "change_id", "changed_at", *PROFILE)
-        .selectExpr("*", f"explode(sequence({period('changed_at')} - 1, {period('changed_at')})) p")
-        .selectExpr("*", f"explode(sequence(0, {n_salts - 1})) AS s")
-    )
-    # The last condition adds nothing, but is in the form from which Spark can expire state.
-    condition = F.expr(
-        f"""athlete_id = changed_id AND period = p AND salt = s
-        AND unix_micros(changed_at) - unix_micros(arrived_at) <= {micros}
-        AND changed_at >= arrived_at AND changed_at <= arrived_at + INTERVAL {wait.days + 2} DAYS"""
-    )
-    return waiting.join(upserts, condition).select(*MESSAGE_ID, "change_id", *ENTRY, *PROFILE)
-
-
-def caught_up(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
-    """Append a stream's available rows to a new table in working storage and return the table."""
-    spark = rows.sparkSession
-    path, checkpoint = scratch_folder(spark, "output"), scratch_folder(spark, "checkpoint")
-    StreamJob.to_parquet(rows, path, checkpoint, settings=settings).drain()
-    return spark.read.schema(rows.schema).parquet(path)
+    return _with_each_record(entries, bio, hot).select(*entries.columns, *PROFILE)
 
 
 def decode_result_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,13 +91,3 @@ def dead_letter_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     results = archived_topic(spark, data_dir, RESULT_MESSAGES)
     letters = caught_up(dead_letters(results, read_table(spark, data_dir, BIO)))
     return retry_dead_letters(letters, bio_merge_changes(spark, data_dir))
-
-
-def stream_late_bio_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescue results of athletes who only register in the thirty days after them."""
-    matches = late_matches(
-        archived_topic(spark, data_dir, RESULT_MESSAGES),
-        stream_table(spark, data_dir, CHANGES),
-        read_table(spark, data_dir, BIO),
-    )
-    return caught_up(matches, LARGE_STATE)

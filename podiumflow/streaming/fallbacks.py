@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podiumflow.domain import GROUP, MEAN_TYPES
-from podiumflow.operators.joins import null_safe_join, salted_join
+from podiumflow.operators.joins import salted_join
 from podiumflow.operators.ordered import earliest_per_key
-from podiumflow.operators.reshaping import union_all
 from podiumflow.plans.group_features import subtotals
 from podiumflow.plans.silver import Silver
 from podiumflow.sources.dataset import RESULT_MESSAGES, archived_topic
@@ -33,15 +35,21 @@ def nearest_subtotals(groups: DataFrame, gold_subtotals: DataFrame, min_rows: in
 
     The country is given up first, then the sex and then the sport.
     """
-    usable = gold_subtotals.where(f"n_rows >= {min_rows}").dropna(subset=list(MEAN_TYPES))
-    candidates = []
-    for n_keys in range(len(PEERS) + 1):
-        keys = PEERS[:n_keys]
-        left_out = sum(1 << bit for bit, key in enumerate(reversed(GROUP)) if key not in keys)
-        wanted = groups.selectExpr("*", f"{left_out} AS left_out")
-        means = usable.select("left_out", *keys, "n_rows", *MEAN_TYPES)
-        candidates.append(null_safe_join(wanted, means, ["left_out", *keys]))
-    return earliest_per_key(union_all(candidates), PEERS, ["left_out"])
+    levels = ", ".join(_subtotal_sql(PEERS[:n_keys]) for n_keys in range(len(PEERS) + 1))
+    wanted = groups.selectExpr("*", f"explode(array({levels})) AS subtotal")
+    usable = (
+        gold_subtotals.where(f"n_rows >= {min_rows}")
+        .dropna(subset=list(MEAN_TYPES))
+        .select(F.struct("left_out", *PEERS).alias("subtotal"), "left_out", "n_rows", *MEAN_TYPES)
+    )
+    return earliest_per_key(wanted.join(usable, "subtotal").drop("subtotal"), PEERS, ["left_out"])
+
+
+def _subtotal_sql(kept: Sequence[str]) -> str:
+    """The key of a row's subtotal by the `kept` columns, as a struct so that nulls match."""
+    left_out = sum(1 << bit for bit, key in enumerate(reversed(GROUP)) if key not in kept)
+    keys = (key if key in kept else f"string(NULL) AS {key}" for key in PEERS)
+    return f"struct({left_out} AS left_out, {', '.join(keys)})"
 
 
 def attach_group_means(

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from podiumflow.workspace import scratch_folder
+
 BatchWriter = Callable[[DataFrame, int], None]
 
 # For state that grows with the messages rather than with the groups: keep it off the heap, and
@@ -19,6 +22,8 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 class StreamJob:
     """A stream, its sink and the folder in which it saves its progress and state.
@@ -72,7 +77,7 @@ class StreamJob:
 
     def _start(self, **trigger) -> StreamingQuery:
         # A stream copies the session's settings when it starts.
-        with _defaults(self._spark, self._settings):
+        with _STARTING, _defaults(self._spark, self._settings):
             return self._writer.trigger(**trigger).start()
 
 
@@ -96,3 +101,11 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch
     finally:
         batch.unpersist()
+
+
+def caught_up(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+    """Append a stream's available rows to a new table in working storage and return the table."""
+    spark = rows.sparkSession
+    path, checkpoint = scratch_folder(spark, "output"), scratch_folder(spark, "checkpoint")
+    StreamJob.to_parquet(rows, path, checkpoint, settings=settings).drain()
+    return spark.read.schema(rows.schema).parquet(path)

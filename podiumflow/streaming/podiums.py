@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from podiumflow.domain import MEDALS, WON
 from podiumflow.operators.cleaning import clean_text
-from podiumflow.operators.joins import rows_missing_from
+from podiumflow.operators.novelty import THIS_BATCH, sole_batch, with_batch_time
 from podiumflow.sources.dataset import RESULT_MESSAGES, read_table
 from podiumflow.sources.replay import in_halves, scratch_topic
 from podiumflow.sources.topics import ARRIVAL_ORDER, ReadableTopic
 from podiumflow.sources.versioned import BatchLog
-from podiumflow.streaming.job import LARGE_STATE, StreamJob, cached
+from podiumflow.streaming.job import LARGE_STATE, StreamJob
 from podiumflow.streaming.lookups import live_results
 from podiumflow.workspace import scratch_folder
 
@@ -30,26 +30,25 @@ def announce_podiums(results: ReadableTopic, podiums: BatchLog, checkpoint: str)
     is reduced before the shuffle. It never expires: medals may come any time apart.
     """
     first_message = f"min(struct({', '.join(ARRIVAL_ORDER)}, athlete_id))"
-    complete = (
-        clean_text(live_results(results, ["contest_id", "athlete_id", "medal"]))
+    firsts = [F.expr(f"{first_message} FILTER (WHERE medal = '{m}') AS {m}") for m in MEDALS]
+    sightings = [sole_batch(f"medal = '{medal}'") for medal in MEDALS]
+    completed = (
+        with_batch_time(clean_text(live_results(results, ["contest_id", "athlete_id", "medal"])))
         .where(f"contest_id IS NOT NULL AND {WON}")
         .groupBy("contest_id")
-        .agg(*(F.expr(f"{first_message} FILTER (WHERE medal = '{m}') AS {m}") for m in MEDALS))
-        .dropna()
+        .agg(*firsts, F.array(*sightings).alias("sole_batches"))
+        .dropna(subset=MEDALS)
+        # Without a medal that is new in this batch, the contest was complete before it.
+        .where(f"array_contains(sole_batches, {THIS_BATCH})")
         .selectExpr(
             "contest_id",
             *(f"{medal}.athlete_id AS {medal}_athlete" for medal in MEDALS),
             f"greatest({', '.join(f'{medal}.arrived_at' for medal in MEDALS)}) AS completed_at",
         )
     )
-
-    def announce(updated: DataFrame, batch_no: int) -> None:
-        # A resent or tied medal updates a contest that has been announced.
-        with cached(updated):
-            new = rows_missing_from(updated, podiums.read(before=batch_no), ["contest_id"])
-            podiums.append_once(new, batch_no)
-
-    return StreamJob.for_each_batch(complete, announce, checkpoint, "update", LARGE_STATE)
+    return StreamJob.for_each_batch(
+        completed, podiums.append_once, checkpoint, "update", LARGE_STATE
+    )
 
 
 def stream_podium_complete(spark: SparkSession, data_dir: str) -> DataFrame:

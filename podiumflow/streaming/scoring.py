@@ -16,8 +16,7 @@ from podiumflow.sources.payloads import ENTRY
 from podiumflow.sources.replay import in_halves, scratch_topic
 from podiumflow.sources.topics import ARRIVAL_ORDER, MESSAGE_ID, MESSAGE_ID_TYPES, ReadableTopic
 from podiumflow.sources.versioned import BatchLog, VersionedTable
-from podiumflow.streaming.enrichment import caught_up
-from podiumflow.streaming.job import StreamJob, cached
+from podiumflow.streaming.job import StreamJob, cached, caught_up
 from podiumflow.streaming.lookups import expected_hot_keys, join_athletes, live_results
 from podiumflow.workspace import materialize, scratch_folder
 

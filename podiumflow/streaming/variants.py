@@ -1,7 +1,8 @@
 """Running means under other rules than the feature service's.
 
-A streaming aggregate can only add to its state. The variants that start from stored history,
-look at a changing athlete table or take results back keep their totals in a versioned table.
+A streaming aggregate starts empty and can only add. These variants start from stored history,
+look at a changing athlete table, drop repeats or take results back, so they keep their totals in
+a versioned table.
 """
 
 from __future__ import annotations
@@ -18,45 +19,25 @@ from podiumflow.domain import (
     GROUP,
     GROUP_TYPES,
     MEAN_TYPES,
-    MEASURES,
     RESULTS,
 )
-from podiumflow.operators.cleaning import clean_text, with_doubles
+from podiumflow.operators.cleaning import clean_text
+from podiumflow.operators.novelty import first_sightings
 from podiumflow.operators.ordered import latest_per_key
 from podiumflow.operators.reshaping import union_all
 from podiumflow.plans.athlete_history import AthleteTable
 from podiumflow.plans.measures import totals_by_stream_rules
-from podiumflow.plans.silver import RESULT_GROUP, silver_profiles
+from podiumflow.plans.silver import RESULT_GROUP, Silver, silver_profiles
 from podiumflow.sources.dataset import CHANGES, RESULT_MESSAGES, archived_topic, read_table
 from podiumflow.sources.payloads import ENTRY, ENTRY_TYPES, decode_results
 from podiumflow.sources.replay import by_quarter, in_halves, scratch_topic, split_at
 from podiumflow.sources.topics import ARRIVAL_ORDER, MESSAGE_TYPES, ReadableTopic
 from podiumflow.sources.versioned import KeyedTable, VersionedTable
-from podiumflow.streaming.job import LARGE_STATE, StreamJob
-from podiumflow.streaming.lookups import join_athletes, live_results
+from podiumflow.streaming.job import LARGE_STATE, StreamJob, cached
+from podiumflow.streaming.lookups import live_results
 from podiumflow.workspace import scratch_folder
 
 
-def features_by_lake_rules(
-    results: ReadableTopic, bronze_bio: DataFrame, table: VersionedTable, checkpoint: str
-) -> StreamJob:
-    """Keep in `table` the features that the lake would build from the results so far.
-
-    A repeat must drop however late it comes, so every distinct result stays in the state.
-    """
-    fields = ["result_id", "athlete_id", *RESULT_GROUP]
-    entries = live_results(results, fields).select(*fields).dropna(subset="athlete_id")
-    bio = with_doubles(silver_profiles(bronze_bio), MEASURES)
-    athletes = bio.groupBy("athlete_id", "sex").agg(*BUILD.totals())
-    features = (
-        join_athletes(clean_text(entries).dropDuplicates(), athletes, results)
-        .groupBy(*GROUP)
-        .agg(*BUILD.merged())
-        .select(*GROUP, "n_rows", *BUILD.means())
-    )
-    return StreamJob.for_each_batch(features, table.replace, checkpoint, "complete", LARGE_STATE)
-
-
 class RunningTotals:
     """Running means stored as totals: version 0 holds the history, version n + 1 micro-batch n."""
 
@@ -65,32 +46,49 @@ class RunningTotals:
         self._totals = VersionedTable(spark, f"{path}/totals", types)
         self._checkpoint = f"{path}/checkpoint"
 
-    def start_from(self, history: DataFrame, bio: DataFrame) -> None:
-        """Take in stored results before the first micro-batch. Later calls do nothing."""
+    def start_from(self, history_totals: DataFrame) -> None:
+        """Take in the group totals of stored results, unless anything has been taken in."""
         if not self._totals.versions():
-            totals = totals_by_stream_rules(history, bio)
-            self._totals.replace(totals.selectExpr("*", "n_rows AS n_history"), version=0)
+            self._totals.replace(history_totals.selectExpr("*", "n_rows AS n_history"), version=0)
 
     def follow(self, results: ReadableTopic, current_bio: Callable[[], DataFrame]) -> StreamJob:
         """Add each micro-batch, joined to what `current_bio` returns at that moment."""
 
         def add(entries: DataFrame, batch_no: int) -> None:
-            added = totals_by_stream_rules(entries, current_bio())
-            totals = (
-                added.selectExpr("*", "0L AS n_history")
-                .unionByName(self._totals.read(before=batch_no + 1))
-                .groupBy(*GROUP)
-                .agg(*BUILD.merged(), F.expr("sum(n_history) AS n_history"))
-            )
-            self._totals.replace(totals, batch_no + 1)
+            self._add(totals_by_stream_rules(entries, current_bio()), batch_no)
 
         return StreamJob.for_each_batch(live_results(results), add, self._checkpoint)
 
+    def follow_by_lake_rules(self, results: ReadableTopic, silver_bio: DataFrame) -> StreamJob:
+        """Add each micro-batch the way the lake would: cleaned, and without repeats.
+
+        A repeat must drop however late it comes, so every distinct result stays in the state.
+        """
+        fields = ["result_id", "athlete_id", *RESULT_GROUP]
+        entries = live_results(results, fields).select(*fields).dropna(subset="athlete_id")
+
+        def add(new_entries: DataFrame, batch_no: int) -> None:
+            with cached(new_entries):
+                self._add(Silver(new_entries, silver_bio).gold_totals(), batch_no)
+
+        return StreamJob.for_each_batch(
+            first_sightings(clean_text(entries)), add, self._checkpoint, "update", LARGE_STATE
+        )
+
     def read(self) -> DataFrame:
         """The features, with the number of rows in all and from each source."""
         n_live = F.expr("n_rows - n_history AS n_live")
         return self._totals.read().select(*GROUP, "n_rows", "n_history", n_live, *BUILD.means())
 
+    def _add(self, batch_totals: DataFrame, batch_no: int) -> None:
+        totals = (
+            batch_totals.selectExpr("*", "0L AS n_history")
+            .unionByName(self._totals.read(before=batch_no + 1))
+            .groupBy(*GROUP)
+            .agg(*BUILD.merged(), F.expr("sum(n_history) AS n_history"))
+        )
+        self._totals.replace(totals, batch_no + 1)
+
 
 class CorrectedFeatures:
     """Running means in which only each key's latest message counts.
@@ -145,18 +143,17 @@ class CorrectedFeatures:
 
 def stream_features_lake_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute live features with cleaned keys, no repeats and the result's own country."""
-    table = VersionedTable(spark, scratch_folder(spark, "features"), COUNTED_FEATURE_TYPES)
-    results = archived_topic(spark, data_dir, RESULT_MESSAGES)
-    bio = read_table(spark, data_dir, BIO)
-    features_by_lake_rules(results, bio, table, scratch_folder(spark, "checkpoint")).drain()
-    return table.read()
+    totals = RunningTotals(spark, scratch_folder(spark, "features"))
+    bio = silver_profiles(read_table(spark, data_dir, BIO))
+    totals.follow_by_lake_rules(archived_topic(spark, data_dir, RESULT_MESSAGES), bio).drain()
+    return totals.read().select(*COUNTED_FEATURE_TYPES)
 
 
 def stream_features_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the running means from the stored results and go on with the live ones."""
     bio = read_table(spark, data_dir, BIO)
     totals = RunningTotals(spark, scratch_folder(spark, "features"))
-    totals.start_from(read_table(spark, data_dir, RESULTS), bio)
+    totals.start_from(totals_by_stream_rules(read_table(spark, data_dir, RESULTS), bio))
     totals.follow(archived_topic(spark, data_dir, RESULT_MESSAGES), lambda: bio).drain()
     return totals.read().select(*GROUP, "n_history", "n_live", *MEAN_TYPES)
 

@@ -11,12 +11,14 @@ from pyspark.errors import StreamingQueryException
 
 from podiumflow.catalog import sql_definitions
 from podiumflow.domain import BIO, COUNTED_FEATURE_TYPES, FEATURE_TYPES
+from podiumflow.plans.measures import totals_by_stream_rules
+from podiumflow.plans.silver import silver_profiles
 from podiumflow.sources.dataset import CHANGE_TYPES, FEATURE_MESSAGES, RESULT_MESSAGES, read_table
 from podiumflow.sources.replay import backlog_topic, scratch_table, scratch_topic
 from podiumflow.sources.schemas import ddl
 from podiumflow.sources.versioned import BatchLog, VersionedTable
 from podiumflow.streaming import event_time, serving
-from podiumflow.streaming.enrichment import dead_letters, late_matches
+from podiumflow.streaming.enrichment import dead_letters
 from podiumflow.streaming.features import (
     SNAPSHOT_TYPES,
     feature_service,
@@ -25,9 +27,10 @@ from podiumflow.streaming.features import (
 )
 from podiumflow.streaming.job import LARGE_STATE, StreamJob
 from podiumflow.streaming.landing import SILVER_TYPES, load_new_results
+from podiumflow.streaming.newcomers import late_matches
 from podiumflow.streaming.podiums import PODIUM_TYPES, announce_podiums
 from podiumflow.streaming.readers import read_feature_topic, topic_replay_throttled
-from podiumflow.streaming.variants import CorrectedFeatures, RunningTotals, features_by_lake_rules
+from podiumflow.streaming.variants import CorrectedFeatures, RunningTotals
 from tests.builders import Feed, at, bio, changes, results
 from tests.compare import assert_matches_sql, assert_rows, sql_rows, tuples
 
@@ -98,10 +101,15 @@ def test_serving_table_in_batches(spark, in_batches, awkward_dir, output, checkp
     assert 0 < table.read_batch(2).count() < table.read().count()
 
 
-def test_lake_rules_in_batches(spark, in_batches, awkward_dir, output, checkpoint):
-    table = VersionedTable(spark, output, COUNTED_FEATURE_TYPES)
-    features_by_lake_rules(*in_batches, table, checkpoint).drain()
-    assert_matches_sql(table.read(), SQL["stream_features_lake_rules"], awkward_dir)
+def test_lake_rules_in_batches_and_across_a_crash(spark, in_batches, awkward_dir, output):
+    topic, bronze_bio = in_batches
+    totals = RunningTotals(spark, output)
+    job = totals.follow_by_lake_rules(topic, silver_profiles(bronze_bio))
+    with crash_after_next(VersionedTable, "replace"):
+        job.drain()
+    job.drain()
+    features = totals.read().select(*COUNTED_FEATURE_TYPES)
+    assert_matches_sql(features, SQL["stream_features_lake_rules"], awkward_dir)
     assert all(spark.conf.get(name, None) is None for name in LARGE_STATE)
 
 
@@ -147,7 +155,8 @@ def test_a_running_service_sees_new_database_athletes(spark, feed, output, check
 def test_history_and_a_replayed_batch_count_once(spark, feed, athletes, output):
     def launch():
         totals = RunningTotals(spark, output)
-        totals.start_from(results(spark, "athlete_id sport", (1, "Judo"), (1, "Polo")), athletes)
+        history = results(spark, "athlete_id sport", (1, "Judo"), (1, "Polo"))
+        totals.start_from(totals_by_stream_rules(history, athletes))
         return totals, totals.follow(feed.topic, lambda: athletes)
 
     feed.send(entry(2))
@@ -184,7 +193,7 @@ def test_corrections_leave_no_trace(spark, feed, athletes, output):
 
 def test_a_podium_is_announced_once_when_it_completes(spark, feed, output, checkpoint):
     podiums = BatchLog(spark, output, PODIUM_TYPES)
-    job = announce_podiums(feed.topic, podiums, checkpoint)
+    lost = BatchLog(spark, f"{output}-lost", PODIUM_TYPES)
     deliveries = {
         "2024-01-01": [(1, "Gold"), (9, "gold"), (None, " SILVER")],
         "2024-11-01": [(3, "Bronze")],
@@ -192,7 +201,9 @@ def test_a_podium_is_announced_once_when_it_completes(spark, feed, output, check
     }
     for time, medals in deliveries.items():
         feed.send(*(entry(who, contest_id=5, medal=medal) for who, medal in medals), time=time)
-        job.drain()
+        with crash_after_next(BatchLog, "append_once"):
+            announce_podiums(feed.topic, lost, checkpoint).drain()
+        announce_podiums(feed.topic, podiums, checkpoint).drain()
     assert_rows(podiums.read(), [(5, 1, None, 3, at("2024-11-01"))])
     assert podiums.read_batch(1).count() == 1
 
