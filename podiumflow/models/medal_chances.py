@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumflow.domain import PROFILE
+from podiumflow.domain import PLAUSIBLE_HEIGHT, PLAUSIBLE_WEIGHT, PROFILE
 from podiumflow.models.build_effects import brier_sql
 from podiumflow.models.examples import as_counts, example_counts, examples, sum_counts
 from podiumflow.models.logistic import fit_logistic, probability_sql
@@ -26,9 +26,10 @@ from podiumflow.workspace import materialize, scratch_folder
 PRIOR_CHANCE = 0.2
 _PRIOR_STARTS = 5
 
-# Measures are held within human limits, so that a height of 1780 cannot tilt a whole sport.
-_HEIGHT = "least(greatest((height - 175) / 10, -4), 4)"
-_WEIGHT = "least(greatest((weight - 70) / 10, -4), 6)"
+# A missing or absurd measure, such as a height of 1780, counts as typical, and an extreme one is
+# held in, so that neither can tilt a sport's model or make a certain winner.
+_HEIGHT = f"IF({PLAUSIBLE_HEIGHT}, least(greatest((height - 175) / 10, -4), 4), 0)"
+_WEIGHT = f"IF({PLAUSIBLE_WEIGHT}, least(greatest((weight - 70) / 10, -4), 4), 0)"
 FEATURES = {
     "base": "1D",
     "female": "IF(sex = 'female', 1D, 0D)",

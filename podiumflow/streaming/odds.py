@@ -28,7 +28,8 @@ from podiumflow.workspace import scratch_folder
 CHANCE_LIMITS = (0.001, 0.99)
 SHORTEST_ODDS = 1.01
 
-_ENTRANT = ["contest_id", "athlete_id"]
+# The id for unidentified athletes can enter a contest several times, each with its own result.
+_ENTRANT = ["contest_id", "athlete_id", "result_id"]
 _TEAM = ["sport", "country_noc"]
 _ENTRANT_TYPES = {
     **dict.fromkeys(_ENTRANT, "bigint"),
@@ -44,20 +45,23 @@ PRICE_TYPES = _ENTRANT_TYPES | {
 }
 
 
+def _with_odds_times(chance: str, factor: str) -> str:
+    """A chance whose odds are multiplied; unlike a multiplied chance, it stays below 1."""
+    return f"{chance} * {factor} / ({chance} * {factor} + 1 - {chance})"
+
+
 def price_fields(entrants: DataFrame, margin: float) -> DataFrame:
     """Add `n_entrants`, `medal_chance` and `decimal_odds` to the entrants of whole contests."""
-    # Form multiplies the odds of the chance, which keeps the chance below 1.
-    in_form = entrants.selectExpr(
-        "*", "model_chance * form / (model_chance * form + 1 - model_chance) AS chance"
-    )
+    low, high = CHANCE_LIMITS
+    in_form = entrants.selectExpr("*", f"{_with_odds_times('model_chance', 'form')} AS chance")
+    fair_mean = f"least({len(MEDALS)} / count(*), {high}D)"
     fields = in_form.groupBy("contest_id").agg(
         F.expr("count(*) AS n_entrants"),
-        F.expr(f"least(count(*), {len(MEDALS)}) / sum(chance) AS scale"),
+        F.expr(f"{fair_mean} / (1 - {fair_mean}) * avg(1 - chance) / avg(chance) AS scale"),
     )
-    low, high = CHANCE_LIMITS
     return salted_join(in_form, fields, ["contest_id"]).selectExpr(
         "* EXCEPT (chance, scale)",
-        f"least(greatest(chance * scale, {low}D), {high}D) AS medal_chance",
+        f"least(greatest({_with_odds_times('chance', 'scale')}, {low}D), {high}D) AS medal_chance",
         f"greatest(round(1 / (medal_chance * {1 + margin}D), 2), {SHORTEST_ODDS}D) AS decimal_odds",
     )
 
@@ -82,7 +86,10 @@ class OddsBook:
         self._checkpoint = f"{path}/checkpoint"
 
     def follow(self, scores: DataFrame, topic: Topic) -> StreamJob:
-        """Reprice each contest that gains entrants in the stream of `scores`, and publish it."""
+        """Reprice each contest that gains entrants in the stream of `scores`, and publish it.
+
+        `scores` should cover everyone, since a rival without a profile can still take a medal.
+        """
 
         def reprice(batch: DataFrame, batch_no: int) -> None:
             entered = self._enter(batch, batch_no)
@@ -133,5 +140,5 @@ def stream_odds_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     book = OddsBook(spark, scratch_folder(spark, "odds"))
     for messages in in_halves(read_table(spark, data_dir, RESULT_MESSAGES)):
         results.deliver(messages)
-        book.follow(live_scores(results, profiles, models), odds).drain()
+        book.follow(live_scores(results, profiles, models, everyone=True), odds).drain()
     return book.read()

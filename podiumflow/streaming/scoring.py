@@ -48,20 +48,26 @@ def athlete_profiles(silver: Silver) -> DataFrame:
     return materialize(profiles, "profiles")
 
 
-def live_entries(results: ReadableTopic, profiles: DataFrame) -> DataFrame:
-    """The stream of results with a sport and a profile: what a model needs, and `won` apart."""
+def live_entries(results: ReadableTopic, profiles: DataFrame, everyone: bool = False) -> DataFrame:
+    """The stream of results with a sport: what a model needs to know, and `won` apart from that.
+
+    Results whose athlete has no profile are only kept for `everyone`.
+    """
     fields = ["result_id", "contest_id", *ENTRY, "country_noc"]
     entries = clean_text(live_results(results, fields)).dropna(subset="sport")
-    return join_athletes(entries, profiles, results).selectExpr(
+    return join_athletes(entries, profiles, results, "left" if everyone else "inner").selectExpr(
         "* EXCEPT (medal, country_noc, home_country)",
         "nvl(country_noc, home_country) AS country_noc",
         f"{WON} AS won",
     )
 
 
-def live_scores(results: ReadableTopic, profiles: DataFrame, models: DataFrame) -> DataFrame:
-    """The stream of live entries with the medal `probability` that fixed `models` give them."""
-    return predict(live_entries(results, profiles), models, expected_hot_keys(results, "sport"))
+def live_scores(
+    results: ReadableTopic, profiles: DataFrame, models: DataFrame, everyone: bool = False
+) -> DataFrame:
+    """The stream of `live_entries` with the medal `probability` that fixed `models` give them."""
+    entries = live_entries(results, profiles, everyone)
+    return predict(entries, models, expected_hot_keys(results, "sport"))
 
 
 def score_with_newest_models(

@@ -2,6 +2,7 @@
 
 import json
 
+import numpy as np
 import pytest
 
 from podiumflow.models.medal_chances import MODEL_TYPES, PRIOR_CHANCE, model_store
@@ -23,7 +24,7 @@ from tests.compare import assert_rows, sql_rows, tuples
 
 SCORABLE = """
 SELECT msg_partition, msg_offset, athlete_id, trim(lower(sport), ' '),
-    coalesce(trim(lower(medal), ' ') IN ('gold', 'silver', 'bronze'), false), contest_id
+    coalesce(trim(lower(medal), ' ') IN ('gold', 'silver', 'bronze'), false)
 FROM decoded_results
 WHERE sport IS NOT NULL
     AND athlete_id IN (SELECT athlete_id FROM finite_bio WHERE height + weight IS NOT NULL)
@@ -44,7 +45,7 @@ def profiles(spark):
 @pytest.mark.parametrize("job", [stream_medal_scoring, stream_model_retraining])
 def test_every_scorable_message_is_scored_once(spark, data_dir, sample_dir, job):
     scores = tuples(job(spark, data_dir))
-    assert_rows([row[:5] for row in scores], [row[:5] for row in sql_rows(data_dir, SCORABLE)])
+    assert_rows([row[:5] for row in scores], sql_rows(data_dir, SCORABLE))
     won, probability = zip(*(row[4:6] for row in scores))
     assert 0 < min(probability) and max(probability) < 1
     # The awkward dataset's medals are drawn at random, so only the sample has any to foresee.
@@ -93,22 +94,32 @@ def test_odds_follow_the_field_and_the_form(spark, feed, profiles, tmp_path):
     job.drain()
     form = (1 + 1) / (PRIOR_CHANCE + 1)
     chance = PRIOR_CHANCE * form / (PRIOR_CHANCE * form + 1 - PRIOR_CHANCE)
-    scale = 3 / (6 * PRIOR_CHANCE + chance)
+    total = 6 * PRIOR_CHANCE + chance
+    scale = (3 / 4) / (total / (7 - total))
+    in_form, others = (p * scale / (p * scale + 1 - p) for p in (chance, PRIOR_CHANCE))
     assert_rows(
         book.read().select("contest_id", "batch_no", "form", "medal_chance"),
-        [(1, 0, 1.0, 0.99), (2, 1, form, chance * scale), *[(2, 1, 1.0, PRIOR_CHANCE * scale)] * 6],
+        [(1, 0, 1.0, 0.99), (2, 1, form, in_form), *[(2, 1, 1.0, others)] * 6],
     )
     published = tuples(topic.read().select("msg_key", "msg_value"))
     assert len(published) == 7 + 7
     assert all(int(key) == json.loads(value)["contest_id"] for key, value in published)
 
 
-def test_every_live_entrant_ends_with_one_price(spark, data_dir):
+def test_every_live_entrant_ends_with_one_fair_price(spark, data_dir, sample_dir):
+    entrants = """SELECT contest_id, athlete_id, result_id,
+            coalesce(bool_or(trim(lower(medal), ' ') IN ('gold', 'silver', 'bronze')), false)
+        FROM decoded_results WHERE sport IS NOT NULL AND contest_id IS NOT NULL GROUP BY ALL"""
+    won = {row[:3]: row[3] for row in sql_rows(data_dir, entrants)}
     prices = stream_odds_adjustment(spark, data_dir)
-    entrants = {(row[5], row[2]) for row in sql_rows(data_dir, SCORABLE) if row[5] is not None}
-    assert_rows(prices.select("contest_id", "athlete_id"), entrants)
+    priced = tuples(prices["contest_id", "athlete_id", "result_id", "medal_chance", "model_chance"])
+    assert_rows([row[:3] for row in priced], won)
+
     fields = prices.select("contest_id", "n_entrants", "medal_chance", "decimal_odds")
     for (_, n_entrants), field in grouped(tuples(fields), 2).items():
         assert n_entrants == len(field)
-        assert sum(chance for chance, _ in field) <= 3 + 0.001 * n_entrants
         assert all(odds >= SHORTEST_ODDS and chance * odds < 1 for chance, odds in field)
+    if data_dir == sample_dir:
+        error, model_error = np.array([np.subtract(row[3:], won[row[:3]]) for row in priced]).T
+        assert abs(error.mean()) <= 0.03
+        assert (error**2).mean() < (model_error**2).mean()
