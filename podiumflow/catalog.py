@@ -13,9 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 DatasetJob = Callable[[SparkSession, str], DataFrame]
 
-# The first line of each statement whose job also returns the time at which it ran.
-WITHOUT_CALCULATION_TIME = "-- Every column but the calculation time."
-
 _JOB_PACKAGES = ("podiumflow.plans", "podiumflow.models", "podiumflow.streaming")
 
 

@@ -30,18 +30,22 @@ def silver_profiles(bronze_bio: DataFrame) -> DataFrame:
 class Silver:
     """Cleaned `results` and `bio` rows, and the ways in which features combine the two.
 
-    They join on `athlete_id`: null and unmatched ids drop and repeated ids multiply rows.
+    They join on `athlete_id`: null and unmatched ids drop and repeated ids multiply rows. If they
+    are cleaned as they are read, `bronze` gives the two tables before that, from which single
+    columns are far cheaper to get.
     """
 
-    def __init__(self, results: DataFrame, bio: DataFrame, bronze: Silver | None = None):
+    def __init__(
+        self, results: DataFrame, bio: DataFrame, bronze: tuple[DataFrame, DataFrame] | None = None
+    ):
         self.results = results
         self.bio = bio.select("athlete_id", *PROFILE)
-        self._stored = bronze or self
+        self._stored_results, self._stored_bio = bronze or (results, bio)
 
     @classmethod
     def from_bronze(cls, results: DataFrame, bio: DataFrame) -> Silver:
         """Silver tables that are cleaned as they are read."""
-        return cls(to_silver(results), silver_profiles(bio), bronze=cls(results, bio))
+        return cls(to_silver(results), silver_profiles(bio), bronze=(results, bio))
 
     @classmethod
     def from_dataset(cls, spark: SparkSession, data_dir: str) -> Silver:
@@ -55,16 +59,16 @@ class Silver:
 
     @cached_property
     def hot_athletes(self) -> HotKeys:
-        """The ids that dominate the results, counted in one stored column without cleaning."""
-        return find_hot_keys(self._stored.results, ["athlete_id"])
+        """The ids that dominate the results."""
+        return find_hot_keys(self._stored_results, ["athlete_id"])
 
     @cached_property
     def _hot_records(self) -> HotKeys:
-        return find_hot_keys(self._stored.bio, ["athlete_id"])
+        return find_hot_keys(self._stored_bio, ["athlete_id"])
 
     def distinct_results(self, *columns: str) -> DataFrame:
         """The distinct cleaned values of some result columns, without comparing whole rows."""
-        return to_silver(self._stored.results.select(*columns))
+        return to_silver(self._stored_results.select(*columns))
 
     def finite_bio(self) -> DataFrame:
         """The bio rows with height and weight as finite numbers or null."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumflow.functions.parsing import READINGS
@@ -28,12 +28,9 @@ RFC_4180_CSV: Dialect = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A failed cast raises and catches an exception, so text is only cast if it looks like a number.
-_LOOKS_LIKE = {
-    "int": r"^\s*[+-]?\d+\s*$",
-    "bigint": r"^\s*[+-]?\d+\s*$",
-    "double": r"(?i)^\s*[+-]?([\d.]+(e[+-]?\d+)?[df]?|nan|inf|infinity)\s*$",
-}
+_NUMERIC_TYPES = ("int", "bigint", "double")
+_WHOLE_NUMBER = r"^\s*[+-]?\d+\s*$"
+_NUMBER = r"(?i)^\s*(nan|[+-]?(inf|infinity|(\d+\.?\d*|\.\d+)(e[+-]?\d+)?[df]?))\s*$"
 
 
 def read_landed(
@@ -55,19 +52,35 @@ def infer_types(records: DataFrame) -> dict[str, str]:
     Spark's `inferSchema` can depend on the order of the records: "2019-05-03" followed by "2019"
     is a timestamp, the reverse a string. One aggregate over all values has no such luck in it.
     """
-
-    def fits_all(column: str, type_name: str) -> str:
-        fits = f"{READINGS[type_name].format(column)} IS NOT NULL"
-        if type_name in _LOOKS_LIKE:
-            fits = f"IF({column} RLIKE r'{_LOOKS_LIKE[type_name]}', {fits}, false)"
-        return f"every({fits}) FILTER (WHERE {column} IS NOT NULL)"
-
-    def narrowest(column: str) -> str:
-        cases = " ".join(f"WHEN {fits_all(column, kind)} THEN '{kind}'" for kind in READINGS)
-        return f"CASE {cases} ELSE 'string' END"
-
-    types = records.agg(*(F.expr(narrowest(quoted(name))) for name in records.columns)).first()
-    return dict(zip(records.columns, types))
+    found = records.agg(*(F.collect_set(_type_of_value(name)) for name in records.columns)).first()
+    return {name: _common_type(set(types)) for name, types in zip(records.columns, found)}
+
+
+def _type_of_value(name: str) -> Column:
+    """Numbers are recognised by their looks, since every failed cast costs an exception."""
+    text = quoted(name)
+    whole = READINGS["bigint"].format(text)
+    other_types = " ".join(
+        f"WHEN {READINGS[type_name].format(text)} IS NOT NULL THEN '{type_name}'"
+        for type_name in ("boolean", "date", "timestamp", "string")
+    )
+    return F.expr(
+        f"""CASE
+            WHEN {text} RLIKE r'{_WHOLE_NUMBER}' THEN CASE
+                WHEN {whole} BETWEEN {-(2**31)} AND {2**31 - 1} THEN 'int'
+                WHEN {whole} IS NOT NULL THEN 'bigint'
+                ELSE 'double'
+            END
+            WHEN {text} RLIKE r'{_NUMBER}' THEN 'double'
+            {other_types}
+        END"""
+    )
+
+
+def _common_type(types: set[str]) -> str:
+    if types and types.issubset(_NUMERIC_TYPES):
+        return max(types, key=_NUMERIC_TYPES.index)
+    return types.pop() if len(types) == 1 else "string"
 
 
 def write_csv(

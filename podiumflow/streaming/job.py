@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from podiumflow.session import runs_in_one_process
 from podiumflow.workspace import scratch_folder
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -37,7 +38,11 @@ class StreamJob:
     ):
         self._spark = spark
         self._writer = writer
-        self._settings = settings or {}
+        self._settings = dict(settings or {})
+        if runs_in_one_process(spark):
+            # Nothing merges a stream's partitions, and Spark's 200 would each keep a state store.
+            cores = spark.sparkContext.defaultParallelism
+            self._settings.setdefault("spark.sql.shuffle.partitions", str(cores))
 
     @classmethod
     def for_each_batch(

@@ -30,7 +30,7 @@ def spark() -> Iterator[SparkSession]:
     session = build_session(
         "tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",
@@ -43,6 +43,15 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def unfriendly_session(spark) -> SparkSession:
+    """A second session that has `UNFRIENDLY_SETTINGS` throughout."""
+    session = spark.newSession()
+    for name, value in UNFRIENDLY_SETTINGS.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture
 def unfriendly(spark) -> Iterator[None]:
     """Apply `UNFRIENDLY_SETTINGS` for one test."""

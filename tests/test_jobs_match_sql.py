@@ -1,5 +1,7 @@
 """Every job that has a plain SQL definition returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from podiumflow.catalog import dataset_jobs, sql_definitions
@@ -9,9 +11,28 @@ JOBS = dataset_jobs()
 DEFINITIONS = sql_definitions()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, unfriendly_session, awkward_dir):
+    """The selected comparisons, run side by side, since one job this small leaves cores idle."""
+    setups = {"sample": (spark, sample_dir), "awkward": (unfriendly_session, awkward_dir)}
+
+    def compare(name: str, dataset: str) -> None:
+        session, data_dir = setups[dataset]
+        assert_matches_sql(JOBS[name](session, data_dir), DEFINITIONS[name], data_dir)
+
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["dataset"])
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(compare, *case) for case in selected}
+
+
+@pytest.mark.parametrize("dataset", ["sample", "awkward"])
 @pytest.mark.parametrize("name", sorted(DEFINITIONS))
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), DEFINITIONS[name], data_dir)
+def test_job_matches_its_sql(comparisons, name, dataset):
+    comparisons[name, dataset].result()
 
 
 def test_every_job_says_what_it_does():
