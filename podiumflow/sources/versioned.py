@@ -3,7 +3,7 @@
 Every write goes to a folder of its own and counts once Spark has put its `_SUCCESS` marker there.
 A failed write therefore leaves the table as it was, and a repeated one changes nothing, which is
 what a replayed micro-batch or a rerun load needs. Each table has one writer at a time. Outdated
-folders are left for the storage's own retention rules to remove.
+versions are kept, since a reader may still be on one.
 """
 
 from __future__ import annotations

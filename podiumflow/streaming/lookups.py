@@ -23,7 +23,7 @@ def expected_hot_keys(topic: ReadableTopic, field: str) -> HotKeys:
     """The values of a cleaned result field that a join on the stream should be ready to split.
 
     A stream's plan is fixed before its messages are known, so this goes by a peek at the topic.
-    It is taken anew at each start and has no effect on any result or state.
+    It has no effect on any result or state, so a later launch can go by a new one.
     """
     return peek_hot_keys(clean_text(decode_results(topic.read(), [field]).select(field)), [field])
 

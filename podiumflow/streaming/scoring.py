@@ -80,7 +80,7 @@ def score_with_newest_models(
     """Append to `scores` each micro-batch as scored by the newest models in `store` at the time."""
 
     def score(entries: DataFrame, batch_no: int) -> None:
-        version = store.versions()[-1]
+        version = max(store.versions(), default=-1)
         with cached(entries):
             scored = predict(entries, store.read(before=version + 1))
             scores.append_once(scored.withColumn("model_version", F.lit(version)), batch_no)
