@@ -69,10 +69,16 @@ def walk_forward(counts: DataFrame) -> DataFrame:
 
 
 def medal_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each sport how much height, weight and sex change the odds of a medal."""
+    """Show for each sport how much height, weight and sex change the odds of a medal.
+
+    A `height_odds` of 1.2 means that ten more centimetres raise the odds by a fifth.
+    """
     return odds_ratios(example_counts(Silver.from_dataset(spark, data_dir)))
 
 
 def medal_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest the per-sport models year by year, each trained only on earlier years."""
+    """Backtest the per-sport models year by year, each trained only on earlier years.
+
+    A model is worth having where its `brier` score is below `baseline_brier`.
+    """
     return walk_forward(example_counts(Silver.from_dataset(spark, data_dir)))

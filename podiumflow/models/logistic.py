@@ -99,7 +99,7 @@ def _fit_share(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
         hessian = (x.T * (n * p * (1 - p))) @ x + penalty * np.eye(len(trial))
         step = np.linalg.solve(hessian, x.T @ (n * p - won) + penalty * trial)
         best, best_loss, trial = trial, loss, trial - step
-        if np.abs(step).max() < STEP_TOLERANCE:
+        if max(np.abs(step).max(), np.abs(x @ step).max()) < STEP_TOLERANCE:
             break
     return pd.DataFrame([(*key, trial)])
 

@@ -214,7 +214,11 @@ def medal_model_per_sport(
 
 
 def medal_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose each sport's model family, features and settings by validation on later years."""
+    """Choose each sport's model family, features and settings by validation on later years.
+
+    Returns a row per sport and candidate with its settings, the sizes of the two periods, its
+    `log_loss` and `brier` score on the last two years, and whether it is `chosen`.
+    """
     return compare_candidates(example_counts(Silver.from_dataset(spark, data_dir)))
 
 

@@ -168,6 +168,10 @@ def batch_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the athlete ids, sports and countries that would skew joins and groups."""
+    """Find the athlete ids, sports and countries that would skew joins and groups.
+
+    The line is drawn at 1.5% of the rows, so that even with the estimate's error every value with
+    2% is reported and none with under 1%.
+    """
     results = read_table(spark, data_dir, RESULTS)
     return heavy_values(results, ["athlete_id", "sport", "country_noc"], min_share=0.015)

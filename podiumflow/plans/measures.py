@@ -153,7 +153,10 @@ def gold_with_repaired_measures(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the median and the 5th and 95th percentile of each measure per sport and sex."""
+    """Give the median and the 5th and 95th percentile of each measure per sport and sex.
+
+    They come out exact: counting equal values is cheaper here than sketching the joined rows.
+    """
     histogram = materialize(measure_histogram(Silver.from_dataset(spark, data_dir)), "histogram")
     return percentiles(histogram, _MEASURE_GROUP, {"p05": 5, "p50": 50, "p95": 95})
 

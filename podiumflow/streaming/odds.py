@@ -133,7 +133,11 @@ class OddsBook:
 
 
 def stream_odds_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn medal chances and live form into betting odds per contest, and publish them."""
+    """Turn medal chances and live form into betting odds per contest, and publish them.
+
+    Returns each entrant's last price: the `model_chance` and `form` that it starts from, the
+    `medal_chance` within the field, and the `decimal_odds` on offer.
+    """
     silver = Silver.from_dataset(spark, data_dir)
     models = trained_store(spark, example_counts(silver)).read()
     profiles, results, odds = athlete_profiles(silver), scratch_topic(spark), scratch_topic(spark)

@@ -174,6 +174,15 @@ def test_kafka_is_read_from_the_start_with_the_callers_login(spark):
     assert "reader" not in repr(topic)
 
 
+def test_kafka_is_written_with_the_callers_settings(spark):
+    messages = mock.Mock()
+    KafkaTopic(spark, "features", {"bootstrap.servers": "broker.example.com"}).publish(messages)
+    writer = messages.select.return_value.write
+    options = {"kafka.bootstrap.servers": "broker.example.com", "topic": "features"}
+    expected = mock.call.format("kafka").mode("append").options(**options).save()
+    assert writer.mock_calls == expected.call_list()
+
+
 def test_connections_take_secrets_from_the_environment(spark, tmp_path, monkeypatch):
     # The hosts and the password are made up.
     monkeypatch.setenv("TEST_PASSWORD", "not-a-secret")

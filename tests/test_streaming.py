@@ -124,6 +124,13 @@ def test_the_watermark_drops_no_timely_result(in_batches, awkward_dir, tmp_path)
         assert_matches_sql(table.read(), SQL[name], awkward_dir)
 
 
+def test_lag_summaries_merge_across_batches(spark, in_batches, awkward_dir, output):
+    lags = event_time.monthly_lags(in_batches[0])
+    job, table = event_time.serve_aggregate(lags, ["arrival_month"], output)
+    job.drain()
+    assert_rows(table.read(), tuples(event_time.stream_arrival_lag(spark, awkward_dir)))
+
+
 def test_an_older_snapshot_never_overwrites_a_newer(spark, awkward_dir, output, checkpoint):
     messages = read_table(spark, awkward_dir, FEATURE_MESSAGES)
     out_of_order = backlog_topic(messages, max_per_batch=80, order=["msg_offset"])
