@@ -9,7 +9,6 @@ join whose other side was just aggregated by the same key.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podiumflow.functions.text import quoted
+from podiumflow.operators.sketches import TRACKED_VALUES
 from podiumflow.session import shuffle_partitions
 
 # Any key that is not among this many of the most frequent holds under 0.4% of the rows.
@@ -49,30 +49,25 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys((), {})
 
 
-def find_hot_keys(df: DataFrame, columns: Sequence[str], max_rows: float = math.inf) -> HotKeys:
-    """The keys with more rows than half a shuffle partition should get, or than `max_rows`."""
-    counts = df.selectExpr(f"{_hash_sql(columns)} AS key").rollup("key").count()
-    # The rollup's grand total has the null key and so comes first.
-    top = counts.orderBy(F.expr("-count"), "key").take(MAX_HOT_KEYS + 1)
-    if not top:
-        return NO_HOT_KEYS
-    (_, n_rows), *frequent = top
-    return _split(columns, frequent, n_rows / shuffle_partitions(df.sparkSession), max_rows)
+def find_hot_keys(df: DataFrame, columns: Sequence[str]) -> HotKeys:
+    """The keys with more rows than half a shuffle partition should get.
 
-
-def peek_hot_keys(df: DataFrame, columns: Sequence[str], n_rows: int = 10_000) -> HotKeys:
-    """The hot keys among the first `n_rows`, for a table that should not be read twice."""
-    counts = Counter(key for (key,) in df.selectExpr(_hash_sql(columns)).take(n_rows))
-    fair_share = counts.total() / shuffle_partitions(df.sparkSession)
-    return _split(columns, counts.most_common(MAX_HOT_KEYS), fair_share, math.inf)
-
-
-def _split(
-    columns: Sequence[str], frequent: Sequence[tuple[int, int]], fair_share: float, max_rows: float
-) -> HotKeys:
-    too_many = min(math.ceil(fair_share / 2), max_rows)
+    They come from a frequent-items sketch, so the key columns are read but never shuffled.
+    """
+    spark = df.sparkSession
+    n_partitions = shuffle_partitions(spark)
+    # One task merges the sketches, so their number must not grow with the table.
+    n_sketches = max(n_partitions, spark.sparkContext.defaultParallelism)
+    n_rows, frequent = (
+        df.selectExpr(f"{_hash_sql(columns)} AS key")
+        .coalesce(n_sketches)
+        .selectExpr("count(*)", f"approx_top_k(key, {MAX_HOT_KEYS}, {TRACKED_VALUES})")
+        .first()
+    )
+    fair_share = n_rows / n_partitions
+    too_many = math.ceil(fair_share / 2)
     # Pieces are dealt to tasks by hash, which only comes out even if each task gets several.
-    piece = min(math.ceil(fair_share / 8), max_rows)
+    piece = math.ceil(fair_share / 8)
     return HotKeys(columns, {key: math.ceil(n / piece) for key, n in frequent if n > too_many})
 
 

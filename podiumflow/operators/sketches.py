@@ -17,7 +17,7 @@ from podiumflow.session import shuffle_partitions
 # A KLL sketch of this size misplaces a quantile by less than 0.1% of the rows.
 _QUANTILE_SKETCH_SIZE = 4096
 # A frequent-items sketch of this size miscounts a value by less than 0.1% of the rows.
-_TRACKED_VALUES = 3000
+TRACKED_VALUES = 3000
 
 
 def _in_bundles_of_tasks(df: DataFrame) -> GroupedData:
@@ -54,12 +54,12 @@ def heavy_values(df: DataFrame, columns: Sequence[str], min_share: float) -> Dat
     """
     n_candidates = math.ceil(2 / min_share)
     per_task = [
-        F.expr(f"approx_top_k_accumulate(string({name}), {_TRACKED_VALUES}) AS {name}")
+        F.expr(f"approx_top_k_accumulate(string({name}), {TRACKED_VALUES}) AS {name}")
         for name in columns
     ]
     merged = [
         F.expr(
-            f"approx_top_k_estimate(approx_top_k_combine({name}, {_TRACKED_VALUES}), "
+            f"approx_top_k_estimate(approx_top_k_combine({name}, {TRACKED_VALUES}), "
             f"{n_candidates}) AS {name}"
         )
         for name in columns

@@ -14,6 +14,8 @@ from podiumflow.workspace import materialize
 
 # Values from this size on are summed apart, so that taking one out again cannot erase the rest.
 _ABSURD = 1e9
+# Cut into this many shares, a contest is paired in 16,384 tiles, enough for any cluster.
+_MAX_SHARES = 128
 
 
 def form_before_each_day(silver_results: DataFrame, recent_days: int = 730) -> DataFrame:
@@ -81,18 +83,14 @@ def repeated_meetings(results: DataFrame, entrants_per_task: int = 2_000) -> Dat
     search for pairs. A mass event is the largest for nearly all who enter it, and so yields
     hardly any. Only one meeting per pair can have been missed, and that one is looked up.
     """
-    places = materialize(
-        results.dropna(subset=["contest_id", "athlete_id", "place"])
-        .groupBy("contest_id", "athlete_id")
-        .agg(F.expr("min(place) AS place")),
-        "places",
-    )
+    placed = results.dropna(subset=["contest_id", "athlete_id", "place"])
+    best = placed.groupBy("contest_id", "athlete_id").agg(F.expr("min(place) AS place"))
+    sizes = placed.groupBy("contest_id").agg(F.expr("count(*) AS size"))
+    hot_contests = find_hot_keys(placed, ["contest_id"])
+    places = materialize(salted_join(best, sizes, ["contest_id"], hot=hot_contests), "places")
     hot_athletes = find_hot_keys(places, ["athlete_id"])
-    sizes = places.groupBy("contest_id").agg(F.expr("count(*) AS size"))
-    largest = (
-        salted_join(places, sizes, ["contest_id"])
-        .groupBy("athlete_id")
-        .agg(F.expr("max(struct(size, contest_id, place)) AS largest"))
+    largest = places.groupBy("athlete_id").agg(
+        F.expr("max(struct(size, contest_id, place)) AS largest")
     )
     searched = materialize(
         salted_join(places, largest, ["athlete_id"], hot=hot_athletes).where(
@@ -124,18 +122,20 @@ def repeated_meetings(results: DataFrame, entrants_per_task: int = 2_000) -> Dat
 
 def _meetings(searched: DataFrame, entrants_per_task: int) -> DataFrame:
     """The record of each pair in the searched entries; a large contest is paired tile by tile."""
+    n_shares = f"least(ceil(size / {entrants_per_task}), {_MAX_SHARES})"
     a, b = (
         searched.selectExpr(
             "contest_id",
             f"athlete_id AS athlete_{side}",
             f"place AS place_{side}",
             f"largest AS largest_{side}",
+            f"nvl(pmod(xxhash64(athlete_id), {n_shares}), 0) AS share_{side}",
+            f"explode(sequence(0, {n_shares} - 1)) AS share_{other_side}",
         )
-        for side in "ab"
+        for side, other_side in ("ab", "ba")
     )
-    large = find_hot_keys(searched, ["contest_id"], max_rows=entrants_per_task)
     return (
-        salted_join(a, b, ["contest_id"], hot=large, hot_right=large)
+        a.join(b, ["contest_id", "share_a", "share_b"])
         .where("athlete_a < athlete_b")
         .groupBy(
             "athlete_a",

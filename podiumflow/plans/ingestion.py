@@ -11,13 +11,14 @@ from podiumflow.functions.text import digest
 from podiumflow.operators.cleaning import clean_text
 from podiumflow.operators.reshaping import union_labelled
 from podiumflow.plans.lake import TABLES, write_bronze
+from podiumflow.session import side_by_side
 from podiumflow.sources.dataset import CSV_LINES, read_table
 from podiumflow.sources.lake import Lake
 from podiumflow.sources.landing import (
     BACKSLASH_CSV,
     RFC_4180_CSV,
     Dialect,
-    infer_types,
+    column_types,
     read_landed,
     write_csv,
 )
@@ -103,13 +104,8 @@ def load_declared(lake: Lake, table: str, folder: str, dialect: Dialect, types:
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of the landed files."""
     landing = restore_landing(spark, data_dir, TABLES)
-    rows = []
-    for table in TABLES:
-        types = infer_types(read_landed(spark, f"{landing}/{table}"))
-        rows += [(table, number, *column) for number, column in enumerate(types.items(), 1)]
-    return spark.createDataFrame(
-        rows, "table_name string, column_no int, column_name string, inferred_type string"
-    )
+    types = {table: column_types(read_landed(spark, f"{landing}/{table}")) for table in TABLES}
+    return union_labelled(types, "table_name")
 
 
 def multiline_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +121,8 @@ def multiline_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bronze strictly and list the landed records that were set aside, with the reason."""
     lake = scratch_lake(spark)
-    rejected = {
-        table: load_with_quarantine(lake, table, read_table(spark, data_dir, lines))
-        for table, lines in CSV_LINES.items()
-    }
+    lines = {table: read_table(spark, data_dir, CSV_LINES[table]) for table in TABLES}
+    rejected = side_by_side(spark, lambda t: load_with_quarantine(lake, t, lines[t]), TABLES)
     return union_labelled(rejected, "table_name")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from podiumflow.domain import BIO, BUILD, GOLD, GROUP, LANDED_TYPES, MEASURES, RESULTS
 from podiumflow.operators.cleaning import conform
 from podiumflow.plans.silver import RESULT_GROUP, Silver, to_silver
+from podiumflow.session import side_by_side
 from podiumflow.sources.dataset import read_table
 from podiumflow.sources.lake import Lake
 from podiumflow.sources.landing import infer_types, read_landed
@@ -45,6 +47,11 @@ def write_silver(lake: Lake, table: str, bronze: DataFrame) -> DataFrame:
     return lake.replace("silver", table, to_silver(bronze))
 
 
+def refine_bronze(lake: Lake, table: str) -> DataFrame:
+    """Replace a silver table from the lake's own bronze table."""
+    return write_silver(lake, table, lake.read("bronze", table))
+
+
 def gold_features(silver: Silver) -> DataFrame:
     """Mean height and weight per sport, medal, sex and the result's country, with the time."""
     return silver.gold_totals().select(
@@ -65,11 +72,9 @@ def refresh_lake(lake: Lake, landing: str, layers: Sequence[str] = LAYERS) -> No
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"Unknown layers: {sorted(unknown)}")
     if "bronze" in layers:
-        for table in TABLES:
-            load_bronze(lake, landing, table)
+        side_by_side(lake.spark, partial(load_bronze, lake, landing), TABLES)
     if "silver" in layers:
-        for table in TABLES:
-            write_silver(lake, table, lake.read("bronze", table))
+        side_by_side(lake.spark, partial(refine_bronze, lake), TABLES)
     if "gold" in layers:
         write_gold(lake)
 
@@ -102,8 +107,8 @@ def bronze_to_silver_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gold table of mean height and weight per sport, medal, sex and country."""
     lake = scratch_lake(spark)
-    for table in TABLES:
-        write_silver(lake, table, read_table(spark, data_dir, table))
+    bronze = {table: read_table(spark, data_dir, table) for table in TABLES}
+    side_by_side(spark, lambda table: write_silver(lake, table, bronze[table]), TABLES)
     return write_gold(lake)
 
 

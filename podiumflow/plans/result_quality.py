@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from podiumflow.domain import MEDALS, RESULT_TYPES, RESULTS, WON
 from podiumflow.functions.parsing import as_instant
 from podiumflow.operators.cleaning import clean_text
+from podiumflow.operators.joins import find_hot_keys, salted_join
 from podiumflow.operators.ordered import latest_per_key
 from podiumflow.plans.silver import to_silver
 from podiumflow.sources.dataset import RESULT_MESSAGES, read_table
@@ -15,15 +16,17 @@ from podiumflow.sources.payloads import RESULT_FIELDS, decode_results
 from podiumflow.sources.topics import ARRIVAL_ORDER
 
 
-def conflicts(silver_table: DataFrame, key: str) -> DataFrame:
+def conflicts(bronze: DataFrame, key: str) -> DataFrame:
     """The keys that still have several rows in silver, and the columns in which those differ."""
     differing = [
         f"IF(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
-        for name in silver_table.columns
+        for name in bronze.columns
         if name != key
     ]
+    # Comparing takes three aggregates per column, which most keys can be spared.
+    repeated = bronze.groupBy(key).count().where("count > 1").select(key)
     return (
-        silver_table.dropna(subset=key)
+        salted_join(to_silver(bronze), repeated, [key], "semi", hot=find_hot_keys(bronze, [key]))
         .groupBy(key)
         .agg(
             F.expr("count(*) AS n_versions"),
@@ -72,7 +75,7 @@ def standing_results(messages: DataFrame) -> DataFrame:
 
 def conflicting_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the results that gold counts more than once because their copies disagree."""
-    return conflicts(to_silver(read_table(spark, data_dir, RESULTS)), "result_id")
+    return conflicts(read_table(spark, data_dir, RESULTS), "result_id")
 
 
 def podium_audit(spark: SparkSession, data_dir: str) -> DataFrame:

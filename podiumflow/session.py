@@ -1,12 +1,17 @@
-"""Spark session defaults, and the facts about a session that jobs plan by."""
+"""Spark session defaults, the facts about a session that jobs plan by, and sharing one."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Outcome = TypeVar("Outcome")
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -40,6 +45,18 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master")) is not None
 
 
+def side_by_side(
+    spark: SparkSession, work: Callable[[str], Outcome], tables: Sequence[str]
+) -> dict[str, Outcome]:
+    """Do `work` on each table at the same time, so that a small one leaves no cores idle.
+
+    Returns the outcome for each. A failure is raised once the work on all of them has ended.
+    """
+    with ThreadPoolExecutor(len(tables)) as pool:
+        runs = {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in tables}
+    return {name: run.result() for name, run in runs.items()}
+
+
 def java_class(spark: SparkSession, name: str):
     """A class of the session's JVM, for the file and JDBC calls that PySpark does not wrap."""
     return getattr(spark._jvm, name)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Keeps each preview under its own heading when tables are written side by side.
+_PRINTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -29,6 +33,7 @@ class Lake:
         rows.write.parquet(path, mode="overwrite")
         written = self.spark.read.schema(rows.schema).parquet(path)
         if self.preview_rows:
-            print(f"{layer}/{table}")
-            written.show(self.preview_rows, truncate=False)
+            with _PRINTING:
+                print(f"{layer}/{table}")
+                written.show(self.preview_rows, truncate=False)
         return written

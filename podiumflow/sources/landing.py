@@ -28,7 +28,8 @@ RFC_4180_CSV: Dialect = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_NUMERIC_TYPES = ("int", "bigint", "double")
+# The types that a value fits are a set of these bits, and those of a column their intersection.
+_TYPE_BITS = {type_name: 1 << position for position, type_name in enumerate(READINGS)}
 _WHOLE_NUMBER = r"^\s*[+-]?\d+\s*$"
 _NUMBER = r"(?i)^\s*(nan|[+-]?(inf|infinity|(\d+\.?\d*|\.\d+)(e[+-]?\d+)?[df]?))\s*$"
 
@@ -46,43 +47,60 @@ def read_landed(
     return reader.options(**dialect).csv(folder, schema=ddl(types) if types else None)
 
 
-def infer_types(records: DataFrame) -> dict[str, str]:
+def column_types(records: DataFrame) -> DataFrame:
     """For each text column the narrowest type that fits all its values; string without any.
 
-    Spark's `inferSchema` can depend on the order of the records: "2019-05-03" followed by "2019"
-    is a timestamp, the reverse a string. One aggregate over all values has no such luck in it.
+    Returns `column_no`, `column_name` and `inferred_type`. Spark's `inferSchema` can depend on the
+    order of the records: "2019-05-03" followed by "2019" is a timestamp, the reverse a string.
+    One aggregate over all values has no such luck in it.
     """
-    found = records.agg(*(F.collect_set(_type_of_value(name)) for name in records.columns)).first()
-    return {name: _common_type(set(types)) for name, types in zip(records.columns, found)}
+    columns = [
+        F.struct(F.lit(name).alias("name"), F.bit_and(_fitting_types(name)).alias("fits"))
+        for name in records.columns
+    ]
+    narrowest = " ".join(f"WHEN col.fits & {bit} != 0 THEN '{t}'" for t, bit in _TYPE_BITS.items())
+    return (
+        records.agg(F.array(*columns).alias("columns"))
+        .selectExpr("posexplode(columns)")
+        .selectExpr(
+            "pos + 1 AS column_no",
+            "col.name AS column_name",
+            f"CASE {narrowest} ELSE 'string' END AS inferred_type",
+        )
+    )
+
+
+def infer_types(records: DataFrame) -> dict[str, str]:
+    """The `column_types` by column name."""
+    return dict(column_types(records).select("column_name", "inferred_type").collect())
 
 
-def _type_of_value(name: str) -> Column:
+def _fitting_types(name: str) -> Column:
     """Numbers are recognised by their looks, since every failed cast costs an exception."""
+
+    def bits(*type_names: str) -> int:
+        return sum(_TYPE_BITS[type_name] for type_name in type_names)
+
     text = quoted(name)
     whole = READINGS["bigint"].format(text)
     other_types = " ".join(
-        f"WHEN {READINGS[type_name].format(text)} IS NOT NULL THEN '{type_name}'"
+        f"WHEN {READINGS[type_name].format(text)} IS NOT NULL THEN {bits(type_name)}"
         for type_name in ("boolean", "date", "timestamp", "string")
     )
     return F.expr(
         f"""CASE
             WHEN {text} RLIKE r'{_WHOLE_NUMBER}' THEN CASE
-                WHEN {whole} BETWEEN {-(2**31)} AND {2**31 - 1} THEN 'int'
-                WHEN {whole} IS NOT NULL THEN 'bigint'
-                ELSE 'double'
+                WHEN {whole} BETWEEN {-(2**31)} AND {2**31 - 1}
+                    THEN {bits("int", "bigint", "double")}
+                WHEN {whole} IS NOT NULL THEN {bits("bigint", "double")}
+                ELSE {bits("double")}
             END
-            WHEN {text} RLIKE r'{_NUMBER}' THEN 'double'
+            WHEN {text} RLIKE r'{_NUMBER}' THEN {bits("double")}
             {other_types}
         END"""
     )
 
 
-def _common_type(types: set[str]) -> str:
-    if types and types.issubset(_NUMERIC_TYPES):
-        return max(types, key=_NUMERIC_TYPES.index)
-    return types.pop() if len(types) == 1 else "string"
-
-
 def write_csv(
     df: DataFrame, folder: str, dialect: Dialect, records_per_file: int = 1_000_000
 ) -> None:

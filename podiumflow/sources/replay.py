@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumflow.functions.times import utc_date, utc_period_start
-from podiumflow.session import java_class, runs_in_one_process, shuffle_partitions
+from podiumflow.session import java_class, runs_in_one_process, shuffle_partitions, side_by_side
 from podiumflow.sources.database import JdbcTable
 from podiumflow.sources.dataset import CSV_LINES, read_table
 from podiumflow.sources.lake import Lake
@@ -62,8 +62,8 @@ def land_lines(lines: DataFrame, folder: str, lines_per_file: int | None = None)
 def restore_landing(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> str:
     """A new landing folder with the dataset's CSV files of `tables`, one subfolder for each."""
     landing = scratch_folder(spark, "landing")
-    for table in tables:
-        land_lines(read_table(spark, data_dir, CSV_LINES[table]), f"{landing}/{table}")
+    lines = {table: read_table(spark, data_dir, CSV_LINES[table]) for table in tables}
+    side_by_side(spark, lambda table: land_lines(lines[table], f"{landing}/{table}"), tables)
     return landing
 
 

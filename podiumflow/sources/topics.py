@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,9 @@ class ReadableTopic(Protocol):
     def stream(self) -> DataFrame:
         """The messages as a stream, from the earliest on; lost offsets are skipped."""
 
+    def glimpse(self) -> DataFrame:
+        """Enough messages to show which keys are frequent; for planning, never for results."""
+
 
 class Topic(ReadableTopic, Protocol):
     """A topic that can be written as well."""
@@ -56,13 +61,14 @@ class KafkaTopic:
     """A Kafka topic; needs Spark's Kafka connector on the class path.
 
     `client` holds Kafka client settings such as `bootstrap.servers` and those of `sasl_plain`.
-    `max_per_batch` caps the messages that one micro-batch takes.
+    `max_per_batch` caps the messages that one micro-batch takes, and with that what a key that
+    turns hot without warning can bring to one task.
     """
 
     spark: SparkSession
     name: str
     client: Mapping[str, str] = field(repr=False)
-    max_per_batch: int | None = None
+    max_per_batch: int | None = 10_000_000
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
@@ -73,6 +79,9 @@ class KafkaTopic:
             reader = reader.option("maxOffsetsPerTrigger", self.max_per_batch)
         return self._load(reader)
 
+    def glimpse(self) -> DataFrame:
+        return self.read().limit(10_000)
+
     def publish(self, messages: DataFrame) -> None:
         writer = messages.select("key", "value").write.format("kafka").mode("append")
         writer.options(**self._client_options(), topic=self.name).save()
@@ -105,6 +114,9 @@ class ArchivedTopic:
     def stream(self) -> DataFrame:
         return self.spark.readStream.schema(ddl(MESSAGE_TYPES)).parquet(self.path)
 
+    def glimpse(self) -> DataFrame:
+        return _glimpse_of_files(self.read())
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -134,6 +146,9 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", n_files)
         return self._load(reader)
 
+    def glimpse(self) -> DataFrame:
+        return _glimpse_of_files(self.read())
+
     def publish(self, messages: DataFrame) -> None:
         # Each task is a partition. The low 33 bits of a row's id count the rows of its task, and
         # each delivery takes the next such block of offsets.
@@ -170,6 +185,15 @@ class FolderTopic:
         return reader.schema(ddl(MESSAGE_TYPES)).parquet(self.path, recursiveFileLookup=True)
 
 
+def _glimpse_of_files(messages: DataFrame, n_files: int = 32, share: float = 0.05) -> DataFrame:
+    """A `share` of the messages in up to `n_files` files, spaced evenly from first to last."""
+    paths = sorted(messages.inputFiles())
+    if len(paths) > n_files:
+        spaced = paths[:: -math.ceil(len(paths) / n_files)]
+        messages = messages.sparkSession.read.schema(messages.schema).parquet(*map(unquote, spaced))
+    return messages.sample(share, seed=0)
+
+
 def _write_order(file_name: str) -> tuple[int, int]:
     """The task that wrote a file and the file's number within that task."""
     task, number = re.match(r"part-(\d+)-.*[-.]c(\d+)\.", file_name).groups()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from podiumflow.domain import BUILD
 from podiumflow.operators.cleaning import clean_text
-from podiumflow.operators.joins import HotKeys, peek_hot_keys, salted_join
+from podiumflow.operators.joins import HotKeys, find_hot_keys, salted_join
 from podiumflow.plans.measures import measured_athletes
 from podiumflow.sources.payloads import ENTRY, decode_results
 from podiumflow.sources.topics import ARRIVAL_ORDER, ReadableTopic
@@ -22,10 +22,10 @@ def live_results(topic: ReadableTopic, fields: Sequence[str] = ENTRY) -> DataFra
 def expected_hot_keys(topic: ReadableTopic, field: str) -> HotKeys:
     """The values of a cleaned result field that a join on the stream should be ready to split.
 
-    A stream's plan is fixed before its messages are known, so this goes by a peek at the topic.
+    A stream's plan is fixed before it has read anything, so this goes by a glimpse of the topic.
     It has no effect on any result or state, so a later launch can go by a new one.
     """
-    return peek_hot_keys(clean_text(decode_results(topic.read(), [field]).select(field)), [field])
+    return find_hot_keys(clean_text(decode_results(topic.glimpse(), [field])), [field])
 
 
 def join_athletes(

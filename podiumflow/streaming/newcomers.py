@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumflow.domain import BIO, PROFILE
-from podiumflow.operators.joins import NO_HOT_KEYS, HotKeys, peek_hot_keys, salted_join
+from podiumflow.operators.joins import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
 from podiumflow.sources.dataset import (
     CHANGES,
     RESULT_MESSAGES,
@@ -88,6 +88,6 @@ def stream_late_bio_match(spark: SparkSession, data_dir: str) -> DataFrame:
         archived_topic(spark, data_dir, RESULT_MESSAGES),
         stream_table(spark, data_dir, CHANGES),
         read_table(spark, data_dir, BIO),
-        hot_changes=peek_hot_keys(read_table(spark, data_dir, CHANGES), ["athlete_id"]),
+        hot_changes=find_hot_keys(read_table(spark, data_dir, CHANGES), ["athlete_id"]),
     )
     return caught_up(matches, LARGE_STATE)

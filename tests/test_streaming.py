@@ -11,11 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from podiumflow.catalog import sql_definitions
 from podiumflow.domain import BIO, COUNTED_FEATURE_TYPES, FEATURE_TYPES
+from podiumflow.operators.messages import encode_messages
 from podiumflow.plans.measures import totals_by_stream_rules
 from podiumflow.plans.silver import silver_profiles
 from podiumflow.sources.dataset import CHANGE_TYPES, FEATURE_MESSAGES, RESULT_MESSAGES, read_table
 from podiumflow.sources.replay import backlog_topic, scratch_table, scratch_topic
 from podiumflow.sources.schemas import ddl
+from podiumflow.sources.topics import FolderTopic
 from podiumflow.sources.versioned import BatchLog, VersionedTable
 from podiumflow.streaming import event_time, serving
 from podiumflow.streaming.enrichment import dead_letters
@@ -27,6 +29,7 @@ from podiumflow.streaming.features import (
 )
 from podiumflow.streaming.job import LARGE_STATE, StreamJob
 from podiumflow.streaming.landing import SILVER_TYPES, load_new_results
+from podiumflow.streaming.lookups import expected_hot_keys
 from podiumflow.streaming.newcomers import late_matches
 from podiumflow.streaming.podiums import PODIUM_TYPES, announce_podiums
 from podiumflow.streaming.readers import read_feature_topic, topic_replay_throttled
@@ -159,6 +162,16 @@ def test_a_running_service_sees_new_database_athletes(spark, feed, output, check
     assert_rows(snapshots, [(0, 1, 180.0), (1, 2, 175.0)])
 
 
+@pytest.mark.parametrize("messages_per_file", [9000, 100])
+def test_an_athlete_who_turns_hot_late_in_a_topic_is_noticed(spark, tmp_path, messages_per_file):
+    topic = FolderTopic(spark, f"{tmp_path}/live results", messages_per_file=messages_per_file)
+    entries = spark.range(9000, numPartitions=1).selectExpr("IF(id < 6000, id, -1) AS athlete_id")
+    topic.publish(encode_messages(entries))
+    [(hot_hash,)] = tuples(spark.sql("SELECT xxhash64(-1L)"))
+    assert expected_hot_keys(topic, "athlete_id").pieces.keys() == {hot_hash}
+    assert len(topic.glimpse().inputFiles()) <= 32
+
+
 def test_history_and_a_replayed_batch_count_once(spark, feed, athletes, output):
     def launch():
         totals = RunningTotals(spark, output)
