@@ -32,10 +32,37 @@ def sole_object(document: str, fields: Mapping[str, str]) -> Column:
     apart in a single pass: the second element is only reached after one complete value.
     """
     members = ", ".join(f"{quoted(name)}: {type_name}" for name, type_name in fields.items())
-    pair = f"""from_json(
-        '[' || string({quoted(document)}) || ',{{}}]',
-        'ARRAY<STRUCT<{members}>>',
-        map('allowSingleQuotes', 'false'))"""
+    options = "map('allowSingleQuotes', 'false')"
+    return _if_sole(f"from_json({_first_of_two(document)}, 'ARRAY<STRUCT<{members}>>', {options})")
+
+
+def object_members(document: str) -> Column:
+    """The names and variant values in a document that is exactly one JSON object; else null."""
+    pair = f"try_cast(try_parse_json({_first_of_two(document)}) AS ARRAY<MAP<STRING, VARIANT>>)"
+    return _if_sole(pair)
+
+
+def json_type(variant: str) -> Column:
+    """What a variant column holds: integer, number, text, boolean, object, array or null."""
+    return F.expr(
+        f"""CASE regexp_extract(schema_of_variant({quoted(variant)}), '^[A-Z]+', 0)
+            WHEN 'BIGINT' THEN 'integer'
+            WHEN 'DECIMAL' THEN 'number'
+            WHEN 'DOUBLE' THEN 'number'
+            WHEN 'STRING' THEN 'text'
+            WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'OBJECT' THEN 'object'
+            WHEN 'ARRAY' THEN 'array'
+            ELSE 'null'
+        END"""
+    )
+
+
+def _first_of_two(document: str) -> str:
+    return f"'[' || string({quoted(document)}) || ',{{}}]'"
+
+
+def _if_sole(pair: str) -> Column:
     return F.expr(f"transform(array({pair}), pair -> IF(size(pair) = 2, pair[0], NULL))[0]")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from podiumflow.models.examples import example_counts, sum_counts
 from podiumflow.models.logistic import fit_logistic, probability_sql
+from podiumflow.models.metrics import brier_sql
 from podiumflow.operators.joins import salted_join
 from podiumflow.plans.silver import Silver
 from podiumflow.workspace import materialize
@@ -23,11 +24,6 @@ FEATURES = {
 }
 
 
-def brier_sql(probability: str) -> str:
-    """The aggregate for the mean squared error of a probability over example counts."""
-    return f"sum(n_won * pow(1 - {probability}, 2) + (n - n_won) * pow({probability}, 2)) / sum(n)"
-
-
 def _cells(counts: DataFrame, *keys: str) -> DataFrame:
     named = [F.expr(sql).alias(name) for name, sql in FEATURES.items()]
     return sum_counts(counts, *keys, *named).selectExpr(

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumflow.domain import PLAUSIBLE_HEIGHT, PLAUSIBLE_WEIGHT, PROFILE
-from podiumflow.models.build_effects import brier_sql
 from podiumflow.models.examples import as_counts, example_counts, examples, sum_counts
 from podiumflow.models.logistic import fit_logistic, probability_sql
+from podiumflow.models.metrics import brier_sql, log_loss_sql
 from podiumflow.operators.joins import HotKeys, salted_join
 from podiumflow.plans.silver import Silver
 from podiumflow.sources.versioned import VersionedTable
@@ -161,11 +161,11 @@ def compare_candidates(
     (last_year,) = counts.agg(F.expr("nvl(max(held_year), 0)")).first()
     is_earlier = f"held_year <= {last_year - validation_years}"
     models = materialize(train(counts.where(is_earlier), candidates), "candidates")
-    log_loss = "-sum(n_won * ln(probability) + (n - n_won) * ln(1 - probability)) / sum(n)"
+    log_loss, brier = log_loss_sql("probability"), brier_sql("probability")
     scores = (
         predict(counts.where(f"NOT {is_earlier}"), models)
         .groupBy("sport", "candidate")
-        .agg(F.expr(f"{log_loss} AS log_loss"), F.expr(f"{brier_sql('probability')} AS brier"))
+        .agg(F.expr(f"{log_loss} AS log_loss"), F.expr(f"{brier} AS brier"))
     )
     sports = counts.groupBy("sport").agg(
         F.expr(f"sum(IF({is_earlier}, n, 0)) AS n_train"),

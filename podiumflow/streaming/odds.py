@@ -29,10 +29,10 @@ CHANCE_LIMITS = (0.001, 0.99)
 SHORTEST_ODDS = 1.01
 
 # The id for unidentified athletes can enter a contest several times, each with its own result.
-_ENTRANT = ["contest_id", "athlete_id", "result_id"]
+ENTRANT = ["contest_id", "athlete_id", "result_id"]
 _TEAM = ["sport", "country_noc"]
 _ENTRANT_TYPES = {
-    **dict.fromkeys(_ENTRANT, "bigint"),
+    **dict.fromkeys(ENTRANT, "bigint"),
     **dict.fromkeys(_TEAM, "string"),
     "model_chance": "double",
     "form": "double",
@@ -82,7 +82,7 @@ class OddsBook:
         record_types = dict.fromkeys(_TEAM, "string") | {"won": "bigint", "expected": "double"}
         self._entrants = BatchLog(spark, f"{path}/entrants", _ENTRANT_TYPES | {"won": "boolean"})
         self._records = VersionedTable(spark, f"{path}/records", record_types)
-        self._prices = KeyedTable(spark, f"{path}/prices", PRICE_TYPES, _ENTRANT)
+        self._prices = KeyedTable(spark, f"{path}/prices", PRICE_TYPES, ENTRANT)
         self._checkpoint = f"{path}/checkpoint"
 
     def follow(self, scores: DataFrame, topic: Topic) -> StreamJob:
@@ -101,7 +101,7 @@ class OddsBook:
             topic.publish(encode_messages(self._prices.read_batch(batch_no), key="contest_id"))
 
         entries = scores.dropna(subset="contest_id").selectExpr(
-            *_ENTRANT, *ARRIVAL_ORDER, *_TEAM, "probability AS model_chance", "won"
+            *ENTRANT, *ARRIVAL_ORDER, *_TEAM, "probability AS model_chance", "won"
         )
         return StreamJob.for_each_batch(entries, reprice, self._checkpoint)
 
@@ -115,8 +115,8 @@ class OddsBook:
         forms = self._records.read(before=batch_no).selectExpr(
             *_TEAM, f"(won + {prior}) / (expected + {prior}) AS form"
         )
-        with cached(earliest_per_key(batch, _ENTRANT, ARRIVAL_ORDER)) as entrants:
-            new = rows_missing_from(entrants, self._entrants.read(before=batch_no), _ENTRANT)
+        with cached(earliest_per_key(batch, ENTRANT, ARRIVAL_ORDER)) as entrants:
+            new = rows_missing_from(entrants, self._entrants.read(before=batch_no), ENTRANT)
             hot = find_hot_keys(entrants, _TEAM)
             in_form = salted_join(new, forms, _TEAM, "left", hot=hot).fillna(1.0, ["form"])
             self._entrants.append_once(in_form, batch_no)

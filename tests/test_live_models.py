@@ -1,4 +1,4 @@
-"""Scoring, retraining and pricing of live entries."""
+"""Scoring, retraining, pricing and settling of live entries."""
 
 import json
 
@@ -18,8 +18,9 @@ from podiumflow.streaming.scoring import (
     stream_medal_scoring,
     stream_model_retraining,
 )
+from podiumflow.streaming.settlement import odds_settlement, settle_prices
 from tests.brute_force import grouped, roc_auc
-from tests.builders import Feed, table
+from tests.builders import Feed, results, table
 from tests.compare import assert_rows, sql_rows, tuples
 
 SCORABLE = """
@@ -123,3 +124,35 @@ def test_every_live_entrant_ends_with_one_fair_price(spark, data_dir, sample_dir
         error, model_error = np.array([np.subtract(row[3:], won[row[:3]]) for row in priced]).T
         assert abs(error.mean()) <= 0.03
         assert (error**2).mean() < (model_error**2).mean()
+
+
+def test_bets_are_settled_once_and_void_without_a_result(spark):
+    prices = table(
+        spark,
+        "sport string, contest_id bigint, athlete_id bigint, result_id bigint, "
+        "medal_chance double, decimal_odds double",
+        [
+            ("judo", 1, 1, None, 0.5, 1.5),
+            ("judo", 1, 2, 12, 0.25, 3.0),
+            ("judo", 1, 3, 13, 0.01, 99.0),
+            ("polo", 2, 1, 14, 0.5, 1.9),
+        ],
+    )
+    standing = [(1, 1, None, "gold"), (1, 1, None, None), (1, 2, 12, "none"), (9, 9, 9, "gold")]
+    columns = "contest_id athlete_id result_id medal"
+    settled = settle_prices(prices, results(spark, columns, *standing))
+    assert_rows(settled, [("judo", 2, 1, 1, 0.25, 0.25), ("polo", 0, 1, 0, None, None)])
+
+
+def test_every_priced_entrant_is_settled_by_their_last_message(spark, data_dir):
+    expected = """SELECT count(won), count(*) - count(won), count(*) FILTER (WHERE won) FROM (
+        SELECT bool_or(coalesce(trim(lower(medal), ' ') IN ('gold', 'silver', 'bronze'), false))
+            FILTER (WHERE stands) AS won
+        FROM decoded_results
+        LEFT JOIN (SELECT *, true AS stands FROM standing_messages)
+            USING (msg_partition, msg_offset)
+        WHERE contest_id IS NOT NULL
+        GROUP BY contest_id, athlete_id, result_id
+        HAVING count(sport) > 0)"""
+    totals = odds_settlement(spark, data_dir).groupBy().sum("n_settled", "n_void", "n_won")
+    assert_rows(totals, sql_rows(data_dir, expected))

@@ -33,6 +33,7 @@ from podiumflow.streaming.lookups import expected_hot_keys
 from podiumflow.streaming.newcomers import late_matches
 from podiumflow.streaming.podiums import PODIUM_TYPES, announce_podiums
 from podiumflow.streaming.readers import read_feature_topic, topic_replay_throttled
+from podiumflow.streaming.settlement import SESSION_SETTINGS, quiet_contests
 from podiumflow.streaming.variants import CorrectedFeatures, RunningTotals
 from tests.builders import Feed, at, bio, changes, results
 from tests.compare import assert_matches_sql, assert_rows, sql_rows, tuples
@@ -228,6 +229,24 @@ def test_a_podium_is_announced_once_when_it_completes(spark, feed, output, check
     assert podiums.read_batch(1).count() == 1
 
 
+def test_a_contest_closes_after_a_silence_and_reopens_for_a_late_result(
+    spark, feed, output, checkpoint
+):
+    def closed_after(time, *messages):
+        feed.send(*({"contest_id": contest, "medal": m} for contest, m in messages), time=time)
+        runs = quiet_contests(feed.topic)
+        StreamJob.to_parquet(runs, output, checkpoint, settings=SESSION_SETTINGS).drain()
+        closed = spark.read.schema(runs.schema).parquet(output).where("contest_id = 1")
+        return closed.select("opened_at", "closed_at", "n_messages", "n_gold")
+
+    assert_rows(closed_after("2024-03-01T00:00", (1, " Gold"), (None, "gold")), [])
+    assert_rows(closed_after("2024-03-01T12:00", (1, None)), [])
+    first_run = (at("2024-03-01"), at("2024-03-02"), 2, 1)
+    assert_rows(closed_after("2024-03-05", (1, "silver")), [first_run])
+    late_run = (at("2024-03-05"), at("2024-03-05T12:00"), 1, 0)
+    assert_rows(closed_after("2024-03-05T13:00", (2, None)), [first_run, late_run])
+
+
 @pytest.mark.parametrize("forget_after", [None, "120 days"])
 def test_either_stream_may_run_ahead(spark, feed, athletes, tmp_path, output, forget_after):
     def log(*rows):
