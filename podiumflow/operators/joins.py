@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podiumflow.functions.text import quoted
-from podiumflow.operators.sketches import TRACKED_VALUES
+from podiumflow.operators.sketches import most_frequent
 from podiumflow.session import shuffle_partitions
 
 # Any key that is not among this many of the most frequent holds under 0.4% of the rows.
@@ -54,17 +54,9 @@ def find_hot_keys(df: DataFrame, columns: Sequence[str]) -> HotKeys:
 
     They come from a frequent-items sketch, so the key columns are read but never shuffled.
     """
-    spark = df.sparkSession
-    n_partitions = shuffle_partitions(spark)
-    # One task merges the sketches, so their number must not grow with the table.
-    n_sketches = max(n_partitions, spark.sparkContext.defaultParallelism)
-    n_rows, frequent = (
-        df.selectExpr(f"{_hash_sql(columns)} AS key")
-        .coalesce(n_sketches)
-        .selectExpr("count(*)", f"approx_top_k(key, {MAX_HOT_KEYS}, {TRACKED_VALUES})")
-        .first()
-    )
-    fair_share = n_rows / n_partitions
+    keys = df.selectExpr(f"{_hash_sql(columns)} AS key")
+    n_rows, frequent = most_frequent(keys, MAX_HOT_KEYS).first()
+    fair_share = n_rows / shuffle_partitions(df.sparkSession)
     too_many = math.ceil(fair_share / 2)
     # Pieces are dealt to tasks by hash, which only comes out even if each task gets several.
     piece = math.ceil(fair_share / 8)
@@ -92,13 +84,10 @@ def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join on `keys` in which null matches null."""
-    names = ", ".join(map(quoted, keys))
-    key = f"struct({names}) AS _key"
-    return (
-        left.selectExpr("*", key)
-        .join(right.selectExpr(f"* EXCEPT ({names})", key), "_key", how)
-        .drop("_key")
-    )
+    partners = {key: f"_key_{number}" for number, key in enumerate(keys)}
+    matches = " AND ".join(f"{quoted(key)} <=> {partner}" for key, partner in partners.items())
+    joined = left.join(right.withColumnsRenamed(partners), F.expr(matches), how)
+    return joined.drop(*partners.values())
 
 
 def salted_join(

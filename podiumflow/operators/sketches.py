@@ -1,30 +1,26 @@
-"""One-pass estimates from summaries of fixed size.
-
-Every task summarises its own rows. The summaries are merged in two steps, so that no single task
-has to take one from each of the hundreds of thousands of tasks that scan a large table.
-"""
+"""One-pass estimates from summaries of fixed size; only the summaries are shuffled."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from podiumflow.functions.text import quoted
 from podiumflow.session import shuffle_partitions
 
 # A KLL sketch of this size misplaces a quantile by less than 0.1% of the rows.
 _QUANTILE_SKETCH_SIZE = 4096
 # A frequent-items sketch of this size miscounts a value by less than 0.1% of the rows.
-TRACKED_VALUES = 3000
+_TRACKED_VALUES = 3000
 
 
-def _in_bundles_of_tasks(df: DataFrame) -> GroupedData:
-    n_bundles = shuffle_partitions(df.sparkSession)
-    return df.withColumn("_bundle", F.expr(f"pmod(spark_partition_id(), {n_bundles})")).groupBy(
-        "_bundle"
-    )
+def _summarize(df: DataFrame, *aggregates: str) -> DataFrame:
+    """Aggregate a whole table. One task merges the summaries, so their number is kept fixed."""
+    spark = df.sparkSession
+    n_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return df.coalesce(n_tasks).selectExpr(*aggregates)
 
 
 def even_boundaries(df: DataFrame, key: str, n_ranges: int) -> DataFrame:
@@ -33,11 +29,9 @@ def even_boundaries(df: DataFrame, key: str, n_ranges: int) -> DataFrame:
     Returns `cut_no`, the exact `n_keys` and `boundary`, which is always one of the keys.
     """
     shares = ", ".join(f"{cut / n_ranges}D" for cut in range(1, n_ranges))
-    keys = df.selectExpr(f"bigint({key}) AS key").dropna()
+    keys = df.selectExpr(f"bigint({quoted(key)}) AS key").dropna()
     return (
-        _in_bundles_of_tasks(keys)
-        .agg(F.expr(f"kll_sketch_agg_bigint(key, {_QUANTILE_SKETCH_SIZE}) AS sketch"))
-        .agg(F.expr(f"kll_merge_agg_bigint(sketch, {_QUANTILE_SKETCH_SIZE}) AS sketch"))
+        _summarize(keys, f"kll_sketch_agg_bigint(key, {_QUANTILE_SKETCH_SIZE}) AS sketch")
         .selectExpr("sketch", "kll_sketch_get_n_bigint(sketch) AS n_keys")
         .where("n_keys > 0")
         .selectExpr(
@@ -47,30 +41,24 @@ def even_boundaries(df: DataFrame, key: str, n_ranges: int) -> DataFrame:
     )
 
 
+def most_frequent(df: DataFrame, n_values: int) -> DataFrame:
+    """One row: `n_rows`, and per column up to `n_values` frequent values with estimated counts."""
+    tops = (
+        f"approx_top_k({name}, {n_values}, {_TRACKED_VALUES}) AS {name}"
+        for name in map(quoted, df.columns)
+    )
+    return _summarize(df, "count(*) AS n_rows", *tops)
+
+
 def heavy_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The non-null values that hold about `min_share` of the rows or more, column by column.
 
     Returns `column_name`, `key_value` as text and `n_estimate`.
     """
-    n_candidates = math.ceil(2 / min_share)
-    per_task = [
-        F.expr(f"approx_top_k_accumulate(string({name}), {TRACKED_VALUES}) AS {name}")
-        for name in columns
-    ]
-    merged = [
-        F.expr(
-            f"approx_top_k_estimate(approx_top_k_combine({name}, {TRACKED_VALUES}), "
-            f"{n_candidates}) AS {name}"
-        )
-        for name in columns
-    ]
+    as_text = df.selectExpr(*(f"string({name}) AS {name}" for name in map(quoted, columns)))
     return (
-        _in_bundles_of_tasks(df.select(*columns))
-        .agg(F.expr("count(*) AS n_rows"), *per_task)
-        # Grouping by a constant gives no row for an empty table, which has no sketch to read.
-        .groupBy(F.expr("true AS whole"))
-        .agg(F.expr("sum(n_rows) AS n_rows"), *merged)
-        .unpivot("n_rows", list(columns), "column_name", "candidates")
+        most_frequent(as_text, math.ceil(2 / min_share))
+        .unpivot("n_rows", None, "column_name", "candidates")
         .selectExpr("n_rows", "column_name", "inline(candidates) AS (key_value, n_estimate)")
         .where(f"key_value IS NOT NULL AND n_estimate >= {min_share}D * n_rows")
         .drop("n_rows")

@@ -20,6 +20,9 @@ from podiumflow.operators.ordered import latest_per_key
 from podiumflow.sources import files
 from podiumflow.sources.schemas import Types, ddl, empty_table
 
+# Some clusters turn the marker off for all jobs, which would make every write look unfinished.
+_WRITES_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class _NumberedWrites:
     def __init__(self, spark: SparkSession, path: str, types: Types):
@@ -45,7 +48,8 @@ class _NumberedWrites:
             # A stateful stream only commits its state while its batch is being consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            rows.selectExpr(*self.types).write.parquet(self._folder(version), mode="overwrite")
+            writer = rows.selectExpr(*self.types).write.option(_WRITES_MARKER, True)
+            writer.parquet(self._folder(version), mode="overwrite")
 
     def _read(self, versions: Sequence[int]) -> DataFrame:
         if not versions:
@@ -62,6 +66,9 @@ class VersionedTable(_NumberedWrites):
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The newest version below `before`; no rows if there is none."""
+        # A stream asks for the version just before, which spares it a listing that keeps growing.
+        if math.isfinite(before) and self.holds(before - 1):
+            return self._read([before - 1])
         return self._read(self.versions(before)[-1:])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumflow.domain import BIO, BUILD, WON
-from podiumflow.functions.parsing import as_instant
+from podiumflow.functions.parsing import as_instant, evaluated_once
 from podiumflow.functions.times import utc_date, utc_period_start
 from podiumflow.operators.cleaning import clean_text
 from podiumflow.sources.dataset import RESULT_MESSAGES, archived_topic, read_table
@@ -28,7 +28,7 @@ _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 def _with_event_time(results: ReadableTopic, fields: Sequence[str]) -> DataFrame:
     return (
         live_results(results, [*fields, "timestamp"])
-        .withColumn("event_time", as_instant("timestamp"))
+        .withColumn("event_time", evaluated_once(as_instant("timestamp")))
         .withColumn("lag", F.expr("unix_micros(arrived_at) - unix_micros(event_time)"))
         .drop("timestamp")
         .where("lag IS NOT NULL")

@@ -82,6 +82,14 @@ def test_a_failed_write_leaves_the_last_version_and_can_be_retried(spark, tmp_pa
     assert_rows(stored.read(before=1), [(0,)])
 
 
+def test_writes_count_in_a_session_that_turns_the_markers_off(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    stored = VersionedTable(session, str(tmp_path), {"id": "bigint"})
+    stored.replace(session.range(1))
+    assert_rows(stored.read(), [(0,)])
+
+
 def test_a_batch_is_logged_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), {"id": "bigint"})
     for batch_no in (0, 1, 1):
@@ -137,6 +145,20 @@ def test_a_half_written_or_doubled_batch_is_repaired(spark):
     assert_rows(stored.read(), [(0, 0), (1, 0), (1, 1)])
 
 
+def test_a_batch_doubled_by_a_rerun_task_is_written_again_at_once(spark):
+    append, copies = JdbcTable.append, iter([2, 1])
+
+    def append_with_a_rerun(self, rows):
+        for _ in range(1 if rows.isEmpty() else next(copies)):
+            append(self, rows)
+
+    stored = scratch_table(spark, "snapshots")
+    with mock.patch.object(JdbcTable, "append", append_with_a_rerun):
+        stored.append_once(spark.range(2).selectExpr("0L AS batch_no", "id"), 0)
+    assert_rows(stored.read(), [(0, 0), (0, 1)])
+    assert next(copies, None) is None
+
+
 def test_published_messages_get_positions_of_their_own(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
     for _ in range(2):
