@@ -8,13 +8,15 @@ from collections.abc import Sequence
 
 from podiumflow.catalog import dataset_jobs
 from podiumflow.domain import BIO, RESULTS
+from podiumflow.plans.athlete_history import RECORD
 from podiumflow.plans.lake import LAYERS, refresh_lake
 from podiumflow.plans.transfers import SCAN_KEYS
 from podiumflow.session import build_session
 from podiumflow.sources.connections import Connections
 from podiumflow.sources.lake import Lake
-from podiumflow.streaming.features import feature_service, seeded_feature_service
+from podiumflow.streaming.features import PlainFeatureTable, feature_service, seeded_feature_service
 from podiumflow.streaming.readers import print_features
+from podiumflow.workspace import materialize
 
 
 def _lake(arguments: argparse.Namespace) -> None:
@@ -25,11 +27,13 @@ def _lake(arguments: argparse.Namespace) -> None:
 def _features(arguments: argparse.Namespace) -> None:
     """Stream live results into running means, published to a topic and a database table."""
     connections = Connections.from_file(build_session(), arguments.connections)
+    bio = connections.table("bio").scan(SCAN_KEYS[BIO], arguments.ranges).select(*RECORD)
+    table = connections.table("features")
     wiring = {
         "results": connections.topic("results"),
-        "bio": connections.table("bio").scan(SCAN_KEYS[BIO], arguments.ranges),
+        "bio": materialize(bio, "athletes") if arguments.fixed_athletes else bio,
         "topic": connections.topic("features"),
-        "table": connections.table("features"),
+        "table": PlainFeatureTable(table) if arguments.plain_table else table,
         "checkpoint": arguments.checkpoint,
     }
     if arguments.seed:
@@ -84,6 +88,16 @@ def _parser() -> argparse.ArgumentParser:
     features.add_argument("--once", action="store_true", help="stop after catching up")
     features.add_argument("--interval", default="1 second", help="time between micro-batches")
     features.add_argument("--ranges", type=int, default=10, help="parallel reads of a table")
+    features.add_argument(
+        "--fixed-athletes",
+        action="store_true",
+        help="read the athlete table once at launch instead of for every micro-batch",
+    )
+    features.add_argument(
+        "--plain-table",
+        action="store_true",
+        help="write only the seven feature columns to the table, at least once",
+    )
 
     printer = command("print-features", _print_features)
     printer.add_argument("--connections", required=True, help="TOML file of tables and topics")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from podiumflow.domain import BUILD, MEASURES, PROFILE, WON
 from podiumflow.functions.times import utc_year
-from podiumflow.operators.joins import count_copies, salted_join
+from podiumflow.operators.joins import count_copies, find_hot_keys, salted_join, salted_repartition
 from podiumflow.plans.silver import Silver
 from podiumflow.sources.schemas import ddl
 from podiumflow.workspace import materialize, scratch_folder
@@ -108,10 +108,10 @@ class ModelInputs:
 
     def replace(self, silver: Silver) -> None:
         """Rebuild the table. A large sport is written by several tasks."""
-        rows = with_prior_means(materialize(examples(silver), "examples"))
+        rows = materialize(examples(silver), "examples")
         (
-            rows.select(*INPUT_TYPES, _folder_name(F.col("sport")).alias("sport_folder"))
-            .hint("rebalance", "sport_folder")
+            salted_repartition(with_prior_means(rows), find_hot_keys(rows, ["sport"]))
+            .select(*INPUT_TYPES, _folder_name(F.col("sport")).alias("sport_folder"))
             .write.parquet(self._path, mode="overwrite", partitionBy="sport_folder")
         )
 

@@ -40,11 +40,21 @@ class HotKeys:
 
     def pieces_sql(self) -> str:
         """An SQL expression for the number of pieces of a row's key."""
+        if not self.pieces:
+            return "1"
         key = _hash_sql(self.columns)
         hashes = ", ".join(f"{value}L" for value in self.pieces)
         lookup = ", ".join(f"{value}L, {n}" for value, n in self.pieces.items())
         return f"IF({key} IN ({hashes}), map({lookup})[{key}], 1)"
 
+    def salt_sql(self, row: Sequence[str]) -> str:
+        """An SQL expression for the piece that a row with these columns belongs to.
+
+        A salt that follows from the row's content sends it to the same place when a task is rerun.
+        """
+        # It is never null; saying so keeps Spark from computing it again in a filter below a join.
+        return f"nvl(int(pmod({_hash_sql(row)}, {self.pieces_sql()})), 0)"
+
 
 NO_HOT_KEYS = HotKeys((), {})
 
@@ -71,15 +81,17 @@ def _salt(
     for column in hot.columns:
         if split_types[column] != copied_types[column]:
             raise TypeError(f"Join key {column} must have the same type on both sides.")
-    pieces = hot.pieces_sql()
-    # A salt that follows from the row's content sends it to the same place when a task is rerun.
-    # It is never null; saying so keeps Spark from computing it again in a filter below the join.
     return (
-        split.selectExpr("*", f"nvl(int(pmod({_hash_sql(split.columns)}, {pieces})), 0) AS {name}"),
-        copied.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS {name}"),
+        split.selectExpr("*", f"{hot.salt_sql(split.columns)} AS {name}"),
+        copied.selectExpr("*", f"explode(sequence(0, {hot.pieces_sql()} - 1)) AS {name}"),
     )
 
 
+def salted_repartition(df: DataFrame, hot: HotKeys) -> DataFrame:
+    """Bring each key's rows into one task, or into one for each piece of a hot key."""
+    return df.repartition(*map(quoted, hot.columns), F.expr(hot.salt_sql(df.columns)))
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -5,7 +5,9 @@ Everything made here lives in the run's working storage.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from urllib.parse import urlparse
@@ -72,21 +74,20 @@ def scratch_lake(spark: SparkSession) -> Lake:
     return Lake(spark, scratch_folder(spark, "lake"))
 
 
-def scratch_topic(spark: SparkSession) -> FolderTopic:
-    """A new, empty topic."""
-    return FolderTopic(spark, scratch_folder(spark, "topic"))
+def scratch_topic(spark: SparkSession, batch_size: float = math.inf) -> FolderTopic:
+    """A new, empty topic in which `batch_size` messages make a file for every core to read."""
+    per_core = max(batch_size / spark.sparkContext.defaultParallelism, 1)
+    per_file = int(min(per_core, FolderTopic.messages_per_file))
+    return FolderTopic(spark, scratch_folder(spark, "topic"), messages_per_file=per_file)
 
 
 def backlog_topic(
     messages: DataFrame, max_per_batch: int, order: Sequence[str] = ARRIVAL_ORDER
 ) -> FolderTopic:
     """A new topic that gives out `messages` in `order`, at most `max_per_batch` at a time."""
-    spark = messages.sparkSession
-    per_core = max(max_per_batch // spark.sparkContext.defaultParallelism, 1)
-    per_file = min(per_core, FolderTopic.messages_per_file)
-    topic = FolderTopic(spark, scratch_folder(spark, "topic"), max_per_batch, per_file)
+    topic = scratch_topic(messages.sparkSession, max_per_batch)
     topic.deliver(messages, order)
-    return topic
+    return dataclasses.replace(topic, max_per_batch=max_per_batch)
 
 
 def capped(topic: ReadableTopic, max_per_batch: int | None) -> ReadableTopic:

@@ -1,7 +1,11 @@
 """The command line, from files and a database to the published features."""
 
+import pytest
+
 from podiumflow.cli import main
+from podiumflow.domain import FEATURE_TYPES
 from podiumflow.sources.replay import scratch_table
+from podiumflow.sources.schemas import empty_table
 from podiumflow.streaming.features import last_snapshot
 from tests import small_example
 from tests.builders import bio, results
@@ -18,17 +22,34 @@ def test_the_lake_is_built_layer_by_layer(spark, tmp_path):
     assert_rows(gold.drop("timestamp"), small_example.LAKE_FEATURES)
 
 
-def test_a_second_seeded_launch_leaves_the_means(spark, tmp_path, capsys):
-    tables = {role: scratch_table(spark, role) for role in ("bio", "results", "features")}
-    tables["bio"].append(bio(spark, *small_example.BIO))
+@pytest.fixture
+def tables(spark):
+    """The example's athletes and results in the database, and a name for the feature table."""
+    by_role = {role: scratch_table(spark, role) for role in ("bio", "results", "features")}
+    by_role["bio"].append(bio(spark, *small_example.BIO))
     columns = small_example.RESULT_HEADER.replace(",", " ")
-    tables["results"].append(results(spark, columns, *small_example.RESULTS))
+    by_role["results"].append(results(spark, columns, *small_example.RESULTS))
+    return by_role
+
+
+@pytest.fixture
+def connections(tables, tmp_path):
+    """The arguments that lead a command to those tables and to two empty topics."""
     lines = [f"database.url = '{tables['bio'].url}'"]
     lines += [f"tables.{role}.name = '{table.name}'" for role, table in tables.items()]
     lines += [f"topics.{role}.path = '{tmp_path}/{role}'" for role in ("results", "features")]
     (tmp_path / "connections.toml").write_text("\n".join(lines))
-    connections = ["--connections", f"{tmp_path}/connections.toml"]
+    return ["--connections", f"{tmp_path}/connections.toml"]
+
+
+def test_an_existing_table_of_seven_columns_can_be_kept(spark, tables, connections, tmp_path):
+    tables["features"].append_verbatim(empty_table(spark, FEATURE_TYPES))
+    options = ["--seed", "--once", "--plain-table", "--fixed-athletes"]
+    main(["features", *connections, "--checkpoint", f"{tmp_path}/saved", *options])
+    assert_rows(tables["features"].read().drop("timestamp"), small_example.STREAM_FEATURES)
+
 
+def test_a_second_seeded_launch_leaves_the_means(tables, connections, tmp_path, capsys):
     for n_launches in (1, 2):
         main(["features", *connections, "--checkpoint", f"{tmp_path}/saved", "--seed", "--once"])
         last = last_snapshot(tables["features"].read())
