@@ -27,7 +27,7 @@ def _lake(arguments: argparse.Namespace) -> None:
 def _features(arguments: argparse.Namespace) -> None:
     """Stream live results into running means, published to a topic and a database table."""
     connections = Connections.from_file(build_session(), arguments.connections)
-    bio = connections.table("bio").scan(SCAN_KEYS[BIO], arguments.ranges).select(*RECORD)
+    bio = connections.table("bio").scan_evenly(SCAN_KEYS[BIO], arguments.ranges).select(*RECORD)
     table = connections.table("features")
     wiring = {
         "results": connections.topic("results"),
@@ -37,7 +37,7 @@ def _features(arguments: argparse.Namespace) -> None:
         "checkpoint": arguments.checkpoint,
     }
     if arguments.seed:
-        history = connections.table("results").scan(SCAN_KEYS[RESULTS], arguments.ranges)
+        history = connections.table("results").scan_evenly(SCAN_KEYS[RESULTS], arguments.ranges)
         service = seeded_feature_service(history, **wiring)
     else:
         service = feature_service(**wiring)

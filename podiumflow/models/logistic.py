@@ -8,7 +8,7 @@ examples, for all such models in the same pass.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -78,30 +78,53 @@ def fit_logistic(
         if models.isEmpty():
             return union_all(finished).select(*keys, "n_examples", "n_won", "coefficients")
         scored = salted_join(cells, models.select(*keys, "coefficients"), keys, hot=hot)
-        models = _newton_step(models.join(_derivatives(scored, keys, n_features), list(keys)))
+        derivatives = _derivatives(scored, keys, n_features)
+        models = models.join(derivatives, list(keys)).mapInPandas(_step_each, models.schema)
     raise ArithmeticError(f"A logistic regression did not converge in {MAX_STEPS} steps.")
 
 
+def _newton_step(model: dict, log_loss: float, gradient: np.ndarray, hessian: np.ndarray) -> dict:
+    """The model after a Newton step if its last one lowered the loss, and else halfway back."""
+    trial, penalty = model["coefficients"], model["penalty"]
+    loss = log_loss + penalty / 2 * trial @ trial
+    if loss > model["best_loss"] * (1 + LOSS_TOLERANCE):
+        return model | {"coefficients": (trial + model["best"]) / 2}
+    step = np.linalg.solve(hessian + penalty * np.eye(len(trial)), gradient + penalty * trial)
+    return model | {
+        "coefficients": trial - step,
+        "best": trial,
+        "best_loss": loss,
+        "converged": np.abs(step).max() < STEP_TOLERANCE,
+    }
+
+
 def _fit_share(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
     """Solve one model on a share of its cells, weighted to stand for all of them."""
     x, offset = np.stack(cells["features"]), cells["offset"].to_numpy()
     n, won = ((cells[count] * cells["n_shares"]).to_numpy(float) for count in ("n", "n_won"))
     penalty = cells["penalty"].iloc[0]
-    trial = best = np.zeros(x.shape[1])
-    best_loss = np.inf
+    model = dict(coefficients=np.zeros(x.shape[1]), penalty=penalty, best_loss=np.inf)
     for _ in range(MAX_STEPS):
-        log_odds = offset + x @ trial
-        loss = n @ np.logaddexp(0, log_odds) - won @ log_odds + penalty / 2 * trial @ trial
-        if loss > best_loss * (1 + LOSS_TOLERANCE):
-            trial = (trial + best) / 2
-            continue
+        log_odds = offset + x @ model["coefficients"]
         p = np.exp(-np.logaddexp(0, -log_odds))
-        hessian = (x.T * (n * p * (1 - p))) @ x + penalty * np.eye(len(trial))
-        step = np.linalg.solve(hessian, x.T @ (n * p - won) + penalty * trial)
-        best, best_loss, trial = trial, loss, trial - step
-        if max(np.abs(step).max(), np.abs(x @ step).max()) < STEP_TOLERANCE:
+        model = _newton_step(
+            model | {"converged": False},
+            log_loss=n @ np.logaddexp(0, log_odds) - won @ log_odds,
+            gradient=x.T @ (n * p - won),
+            hessian=(x.T * (n * p * (1 - p))) @ x,
+        )
+        # A tiny step still moves the log-odds of an example with an absurd feature.
+        moved = np.abs(x @ (model["coefficients"] - model["best"])).max()
+        if model["converged"] and moved < STEP_TOLERANCE:
             break
-    return pd.DataFrame([(*key, trial)])
+    return pd.DataFrame([(*key, model["coefficients"])])
+
+
+def _step_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Take a `_newton_step` for each row of a model and its `_derivatives`."""
+    for models in batches:
+        sums = models.pop("log_loss"), models.pop("gradient"), map(np.stack, models.pop("hessian"))
+        yield pd.DataFrame(map(_newton_step, models.to_dict("records"), *sums))
 
 
 def _derivatives(scored: DataFrame, keys: Sequence[str], n_features: int) -> DataFrame:
@@ -123,31 +146,3 @@ def _derivatives(scored: DataFrame, keys: Sequence[str], n_features: int) -> Dat
             F.expr(f"{hessian} AS hessian"),
         )
     )
-
-
-def _newton_step(models: DataFrame) -> DataFrame:
-    """Take a Newton step where the last one lowered the loss, and else go halfway back."""
-    system = """transform(hessian, (row, i) -> array_append(
-        transform(row, (h, j) -> h + IF(i = j, penalty, 0)),
-        gradient[i] + penalty * coefficients[i]))"""
-    # Gauss-Jordan elimination; the matrix is positive definite, so it needs no pivoting.
-    solved = f"""aggregate(sequence(0, size(gradient) - 1), {system}, (m, k) -> transform(
-        m, (row, i) -> zip_with(row, m[k], (own, top) ->
-            IF(i = k, own / m[k][k], own - row[k] * top / m[k][k]))))"""
-    return models.selectExpr(
-        "*",
-        "log_loss + penalty / 2 * aggregate(coefficients, 0D, (total, c) -> total + c * c) AS loss",
-        f"loss <= best_loss * (1 + {LOSS_TOLERANCE}D) AS improved",
-        f"transform({solved}, row -> element_at(row, -1)) AS step",
-    ).withColumns(
-        {
-            "coefficients": F.expr(
-                """IF(improved,
-                    zip_with(coefficients, step, (c, s) -> c - s),
-                    zip_with(coefficients, best, (c, b) -> (c + b) / 2))"""
-            ),
-            "best": F.expr("IF(improved, coefficients, best)"),
-            "best_loss": F.expr("IF(improved, loss, best_loss)"),
-            "converged": F.expr(f"improved AND forall(step, s -> abs(s) < {STEP_TOLERANCE}D)"),
-        }
-    ).drop("log_loss", "gradient", "hessian", "loss", "improved", "step")

@@ -21,6 +21,8 @@ from podiumflow.session import shuffle_partitions
 
 # Any key that is not among this many of the most frequent holds under 0.4% of the rows.
 MAX_HOT_KEYS = 256
+# Pieces are dealt to tasks by hash, which only comes out even if each task gets several.
+PIECES_PER_TASK = 8
 _COPIES_PER_BLOCK = 65_536
 
 
@@ -68,8 +70,7 @@ def find_hot_keys(df: DataFrame, columns: Sequence[str]) -> HotKeys:
     n_rows, frequent = most_frequent(keys, MAX_HOT_KEYS).first()
     fair_share = n_rows / shuffle_partitions(df.sparkSession)
     too_many = math.ceil(fair_share / 2)
-    # Pieces are dealt to tasks by hash, which only comes out even if each task gets several.
-    piece = math.ceil(fair_share / 8)
+    piece = math.ceil(fair_share / PIECES_PER_TASK)
     return HotKeys(columns, {key: math.ceil(n / piece) for key, n in frequent if n > too_many})
 
 

@@ -71,16 +71,16 @@ class KafkaTopic:
     max_per_batch: int | None = 10_000_000
 
     def read(self) -> DataFrame:
-        return self._load(self.spark.read)
+        return self._load_on_all_cores(self.spark.read)
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream
         if self.max_per_batch is not None:
             reader = reader.option("maxOffsetsPerTrigger", self.max_per_batch)
-        return self._load(reader)
+        return self._load_on_all_cores(reader)
 
     def glimpse(self) -> DataFrame:
-        return self.read().limit(10_000)
+        return self._load(self.spark.read).limit(10_000)
 
     def publish(self, messages: DataFrame) -> None:
         writer = messages.select("key", "value").write.format("kafka").mode("append")
@@ -89,9 +89,14 @@ class KafkaTopic:
     def _client_options(self) -> dict[str, str]:
         return {f"kafka.{name}": value for name, value in self.client.items()}
 
-    def _load(self, reader) -> DataFrame:
+    def _load_on_all_cores(self, reader) -> DataFrame:
+        # Left alone, Spark would decode each of the topic's partitions in a single task.
+        return self._load(reader, minPartitions=self.spark.sparkContext.defaultParallelism)
+
+    def _load(self, reader, **options) -> DataFrame:
         records = reader.format("kafka").load(
             **self._client_options(),
+            **options,
             subscribe=self.name,
             startingOffsets="earliest",
             failOnDataLoss="false",

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumflow.domain import BIO, PROFILE
-from podiumflow.operators.joins import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
+from podiumflow.operators.joins import (
+    NO_HOT_KEYS,
+    PIECES_PER_TASK,
+    HotKeys,
+    find_hot_keys,
+    salted_join,
+)
+from podiumflow.session import shuffle_partitions
 from podiumflow.sources.dataset import (
     CHANGES,
     RESULT_MESSAGES,
@@ -45,9 +52,11 @@ def late_matches(
     waiting = join_athletes(
         live_results(results).dropna(subset="athlete_id"), registered, results, "anti"
     )
-    upserts = changes.where("change_kind = 'upsert' AND athlete_id IS NOT NULL").selectExpr(
-        "*", f"pmod(spark_partition_id(), {n_salts}) AS lane"
-    )
+    # No salt can tell a change's copies apart, so they are dealt to lanes. With a seed, a task that
+    # is rerun deals them the same way.
+    lane = F.floor(F.rand(seed=0) * PIECES_PER_TASK * shuffle_partitions(bio.sparkSession))
+    upserts = changes.where("change_kind = 'upsert' AND athlete_id IS NOT NULL")
+    upserts = upserts.withColumn("lane", lane)
     upserts = salted_join(upserts, registered, ["athlete_id"], "anti", hot=hot_changes)
     if forget_after:
         waiting = waiting.withWatermark("arrived_at", forget_after)

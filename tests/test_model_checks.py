@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import numpy as np
-import pytest
 
 from podiumflow.models.feature_lift import (
     FEATURE_SETS,

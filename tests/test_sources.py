@@ -121,6 +121,16 @@ def test_any_ranges_scan_the_whole_table(spark):
     assert_rows(even.groupBy(F.spark_partition_id()).count(), [(0, 4), (1, 4), (2, 4)])
 
 
+def test_a_stray_id_does_not_unbalance_an_even_scan(spark):
+    stored = scratch_table(spark, "ranges")
+    stored.create_if_missing({"id": "bigint"})
+    assert_rows(stored.scan_evenly("id", 4), [])
+    stored.append(table(spark, "id bigint", [(2**62,), *((n,) for n in range(99))]))
+    sizes = stored.scan_evenly("id", 4).groupBy(F.spark_partition_id()).count()
+    assert_rows(sizes, [(number, 25) for number in range(4)])
+    assert stored.scan_evenly("id", 1).count() == 100
+
+
 def test_the_database_keeps_nan_and_infinity(spark):
     rows = [(math.nan,), (math.inf,), (-math.inf,), (None,), (1.5,)]
     stored = scratch_table(spark, "means")
@@ -171,6 +181,7 @@ def test_kafka_is_read_from_the_start_with_the_callers_login(spark):
     # There is no broker here, so this checks what Spark is asked for. The login is made up.
     client = {"bootstrap.servers": "broker.example.com:9093"} | sasl_plain("reader", 'pa"ss')
     session = mock.Mock()
+    session.sparkContext.defaultParallelism = 400
     reader = session.readStream.option.return_value.format.return_value
     reader.load.return_value = table(
         spark,
@@ -189,6 +200,7 @@ def test_kafka_is_read_from_the_start_with_the_callers_login(spark):
         "kafka.bootstrap.servers": "broker.example.com:9093",
         "kafka.security.protocol": "SASL_SSL",
         "kafka.sasl.mechanism": "PLAIN",
+        "minPartitions": 400,
         "subscribe": "results",
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
