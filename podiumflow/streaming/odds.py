@@ -2,7 +2,7 @@
 
 A price starts from the model's chance. It is moved by live form, which is how the entrant's
 country has done in the sport against what the models expected of it. The chances of a field are
-then scaled towards the three medals that there are to win, and the bookmaker's margin is added.
+then made to add up to the three medals that there are to win, and the bookmaker's margin is added.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from podiumflow.workspace import scratch_folder
 # No outcome is ever priced as impossible or as certain, and no bet pays less than it costs.
 CHANCE_LIMITS = (0.001, 0.99)
 SHORTEST_ODDS = 1.01
+# Upsets happen more often than a model of builds expects, and a few at any price undo the margin.
+LONGEST_ODDS = 51.0
 
 # The id for unidentified athletes can enter a contest several times, each with its own result.
 ENTRANT = ["contest_id", "athlete_id", "result_id"]
@@ -45,24 +47,41 @@ PRICE_TYPES = _ENTRANT_TYPES | {
 }
 
 
-def _with_odds_times(chance: str, factor: str) -> str:
-    """A chance whose odds are multiplied; unlike a multiplied chance, it stays below 1."""
-    return f"{chance} * {factor} / ({chance} * {factor} + 1 - {chance})"
-
-
 def price_fields(entrants: DataFrame, margin: float) -> DataFrame:
     """Add `n_entrants`, `medal_chance` and `decimal_odds` to the entrants of whole contests."""
-    low, high = CHANCE_LIMITS
-    in_form = entrants.selectExpr("*", f"{_with_odds_times('model_chance', 'form')} AS chance")
-    fair_mean = f"least({len(MEDALS)} / count(*), {high}D)"
-    fields = in_form.groupBy("contest_id").agg(
-        F.expr("count(*) AS n_entrants"),
-        F.expr(f"{fair_mean} / (1 - {fair_mean}) * avg(1 - chance) / avg(chance) AS scale"),
+    chance = _within("model_chance", 1e-6, 1 - 1e-6)
+    in_form = entrants.selectExpr("*", f"ln(form * {chance} / (1 - {chance})) AS log_odds")
+    odds = f"round(1 / (medal_chance * {1 + margin}D), 2)"
+    return salted_join(in_form, _field_shifts(in_form), ["contest_id"]).selectExpr(
+        "* EXCEPT (log_odds, shift)",
+        f"{_within('1 / (1 + exp(-log_odds - shift))', *CHANCE_LIMITS)} AS medal_chance",
+        f"{_within(odds, SHORTEST_ODDS, LONGEST_ODDS)} AS decimal_odds",
     )
-    return salted_join(in_form, fields, ["contest_id"]).selectExpr(
-        "* EXCEPT (chance, scale)",
-        f"least(greatest({_with_odds_times('chance', 'scale')}, {low}D), {high}D) AS medal_chance",
-        f"greatest(round(1 / (medal_chance * {1 + margin}D), 2), {SHORTEST_ODDS}D) AS decimal_odds",
+
+
+def _within(value: str, low: float, high: float) -> str:
+    return f"least(greatest({value}, {low}D), {high}D)"
+
+
+def _field_shifts(entrants: DataFrame) -> DataFrame:
+    """Per contest, the `shift` of all `log_odds` at which its chances add up to its medals.
+
+    It is found by bisection on a histogram of the field, which has a few hundred bands at most
+    however many have entered.
+    """
+    n_medals = f"least({len(MEDALS)}, {CHANCE_LIMITS[1]}D * n_entrants)"
+    n_expected = "aggregate(bands, 0D, (total, b) -> total + b.n / (1 + exp(-b.log_odds - shift)))"
+    halving_step = f"IF({n_expected} < {n_medals}, 32, -32) / pow(2, step)"
+    return (
+        entrants.groupBy("contest_id", F.expr("floor(log_odds * 10) AS band"))
+        .agg(F.expr("count(*) AS n"), F.expr("avg(log_odds) AS log_odds"))
+        .groupBy("contest_id")
+        .agg(F.expr("sum(n) AS n_entrants"), F.expr("collect_list(struct(n, log_odds)) AS bands"))
+        .selectExpr(
+            "contest_id",
+            "n_entrants",
+            f"aggregate(sequence(0, 40), 0D, (shift, step) -> shift + {halving_step}) AS shift",
+        )
     )
 
 

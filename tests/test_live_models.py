@@ -9,7 +9,13 @@ from podiumflow.models.medal_chances import MODEL_TYPES, PRIOR_CHANCE, model_sto
 from podiumflow.sources.replay import scratch_topic
 from podiumflow.sources.schemas import empty_table
 from podiumflow.sources.versioned import BatchLog
-from podiumflow.streaming.odds import SHORTEST_ODDS, OddsBook, stream_odds_adjustment
+from podiumflow.streaming.odds import (
+    LONGEST_ODDS,
+    SHORTEST_ODDS,
+    OddsBook,
+    price_fields,
+    stream_odds_adjustment,
+)
 from podiumflow.streaming.scoring import (
     SCORE_LOG_TYPES,
     live_scores,
@@ -94,10 +100,10 @@ def test_odds_follow_the_field_and_the_form(spark, feed, profiles, tmp_path):
     feed.send(entry(1, 0), entry(2, 6, country_noc="XBB"))
     job.drain()
     form = (1 + 1) / (PRIOR_CHANCE + 1)
-    chance = PRIOR_CHANCE * form / (PRIOR_CHANCE * form + 1 - PRIOR_CHANCE)
-    total = 6 * PRIOR_CHANCE + chance
-    scale = (3 / 4) / (total / (7 - total))
-    in_form, others = (p * scale / (p * scale + 1 - p) for p in (chance, PRIOR_CHANCE))
+    # With odds x for six entrants and form * x for the seventh, the chances add up to 3.
+    x = float(np.roots([4 * form, 3 - 2 * form, -3]).max())
+    in_form, others = form * x / (1 + form * x), x / (1 + x)
+    assert in_form + 6 * others == pytest.approx(3)
     assert_rows(
         book.read().select("contest_id", "batch_no", "form", "medal_chance"),
         [(1, 0, 1.0, 0.99), (2, 1, form, in_form), *[(2, 1, 1.0, others)] * 6],
@@ -107,6 +113,21 @@ def test_odds_follow_the_field_and_the_form(spark, feed, profiles, tmp_path):
     assert all(int(key) == json.loads(value)["contest_id"] for key, value in published)
 
 
+def test_the_chances_of_an_uneven_field_add_up_to_its_medals(spark):
+    fields = {
+        1: np.random.default_rng(7).uniform(0.3, 0.7, 300),
+        2: [0.9, 0.9, *[0.02] * 30],
+        3: [0.0] * 5,
+        4: [1.0] * 5,
+    }
+    rows = [(contest, chance, 1.0) for contest, chances in fields.items() for chance in chances]
+    entrants = table(spark, "contest_id bigint, model_chance double, form double", rows)
+    prices = price_fields(entrants, margin=0.05)
+    totals = prices.groupBy("contest_id").sum("medal_chance")
+    assert_rows(totals, [(contest, 3.0) for contest in fields], tolerance=1e-3)
+    assert_rows(prices.selectExpr("max(decimal_odds)"), [(LONGEST_ODDS,)])
+
+
 def test_every_live_entrant_ends_with_one_fair_price(spark, data_dir, sample_dir):
     entrants = """SELECT contest_id, athlete_id, result_id,
             coalesce(bool_or(trim(lower(medal), ' ') IN ('gold', 'silver', 'bronze')), false)
