@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 
 from podiumflow.functions.text import quoted
 from podiumflow.operators.sketches import most_frequent
-from podiumflow.session import shuffle_partitions
+from podiumflow.session import fits_broadcast, shuffle_partitions
 
-# Any key that is not among this many of the most frequent holds under 0.4% of the rows.
-MAX_HOT_KEYS = 256
 # Pieces are dealt to tasks by hash, which only comes out even if each task gets several.
 PIECES_PER_TASK = 8
 _COPIES_PER_BLOCK = 65_536
@@ -66,14 +64,21 @@ def find_hot_keys(df: DataFrame, columns: Sequence[str]) -> HotKeys:
 
     They come from a frequent-items sketch, so the key columns are read but never shuffled.
     """
+    n_partitions = shuffle_partitions(df.sparkSession)
     keys = df.selectExpr(f"{_hash_sql(columns)} AS key")
-    n_rows, frequent = most_frequent(keys, MAX_HOT_KEYS).first()
-    fair_share = n_rows / shuffle_partitions(df.sparkSession)
+    # There is no room for more than two such keys per partition.
+    n_rows, frequent = most_frequent(keys, 2 * n_partitions).first()
+    fair_share = n_rows / n_partitions
     too_many = math.ceil(fair_share / 2)
     piece = math.ceil(fair_share / PIECES_PER_TASK)
     return HotKeys(columns, {key: math.ceil(n / piece) for key, n in frequent if n > too_many})
 
 
+def hot_keys_for_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The hot keys of `left`; none, and no pass over it, if Spark will broadcast `right`."""
+    return NO_HOT_KEYS if fits_broadcast(right) else find_hot_keys(left, keys)
+
+
 def _salt(
     split: DataFrame, copied: DataFrame, hot: HotKeys, name: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -115,14 +120,14 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join on `keys` that splits the hot keys of `left`.
 
-    Without `hot`, they are found by a pass over `left`; pass them in when `left` is a stream or
-    costly to compute twice. An inner join can split the `hot_right` keys of `right` as well.
+    Without `hot`, they are found by a pass over `left` unless `right` is small; pass them in when
+    `left` is costly to compute twice. An inner join can split the `hot_right` keys as well.
     A side that is split must give the very same values whenever it is computed.
     """
     if how not in ("inner", "left", "semi", "anti") or (hot_right.pieces and how != "inner"):
         raise ValueError(f"A {how} join would return the salted copies of a row.")
     if hot is None:
-        hot = find_hot_keys(left, keys)
+        hot = hot_keys_for_join(left, right, keys)
     salts = []
     if hot.pieces:
         left, right = _salt(left, right, hot, "_left_salt")

@@ -14,6 +14,7 @@ from podiumflow.session import shuffle_partitions
 _QUANTILE_SKETCH_SIZE = 4096
 # A frequent-items sketch of this size miscounts a value by less than 0.1% of the rows.
 _TRACKED_VALUES = 3000
+_LARGEST_SKETCH = 1_000_000
 
 
 def _summarize(df: DataFrame, *aggregates: str) -> DataFrame:
@@ -43,8 +44,9 @@ def even_boundaries(df: DataFrame, key: str, n_ranges: int) -> DataFrame:
 
 def most_frequent(df: DataFrame, n_values: int) -> DataFrame:
     """One row: `n_rows`, and per column up to `n_values` frequent values with estimated counts."""
+    tracked = min(max(_TRACKED_VALUES, 8 * n_values), _LARGEST_SKETCH)
     tops = (
-        f"approx_top_k({name}, {n_values}, {_TRACKED_VALUES}) AS {name}"
+        f"approx_top_k({name}, {min(n_values, tracked)}, {tracked}) AS {name}"
         for name in map(quoted, df.columns)
     )
     return _summarize(df, "count(*) AS n_rows", *tops)

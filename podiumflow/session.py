@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Outcome = TypeVar("Outcome")
 
@@ -40,6 +40,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's own size check will let it broadcast this side of a join."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM rather than on a cluster."""
     return re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master")) is not None
