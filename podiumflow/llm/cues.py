@@ -45,6 +45,11 @@ def find_cues(texts: pa.Array, cues: pa.Array | None = None) -> Hits:
     return Hits(pairs >> 32, pairs & 0xFFFFFFFF, cues)
 
 
+def shorter_stems(cue: str) -> list[str]:
+    """The stems that every word with this cue has as well."""
+    return [f"{cue[:length]}-" for length in STEM_LENGTHS if length < len(cue.removesuffix("-"))]
+
+
 def _cues_of(tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The cues of all tokens, and for each the number of its token."""
     parts = pc.split_pattern_regex(pc.utf8_lower(tokens), r"[^\pL\pM\pN]+")

@@ -1,8 +1,8 @@
 """Multiple-instance logistic regression: sentence scores learnt from labels of whole documents.
 
 A sentence offends with the chance sigmoid(bias + the weights of its cues), and a document is clean
-only if none of its sentences offends. A sentence without cues never does, so length alone makes
-nothing toxic; a small `leak` per document explains the labels that no cue accounts for.
+only if none of its sentences offends. The chance is rescaled to be zero without cues, so length
+alone makes nothing toxic; a small `leak` per document explains the labels that no cue accounts for.
 """
 
 from __future__ import annotations
@@ -11,7 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-BIAS = -7.0
+BIAS = -5.0
+_HAZARD_OF_BIAS = np.logaddexp(0, BIAS)
+# Each step hides this share of a toxic document's sentences. One insult would otherwise explain
+# the label, and nothing would be learnt about the others beside it.
+_DROPOUT = 0.2
 _STEPS = 400
 _LEARNING_RATE = 0.3
 
@@ -29,7 +33,7 @@ class Bags(NamedTuple):
 def hazards(weights: np.ndarray, sentence_nos: np.ndarray, n_sentences: int) -> np.ndarray:
     """Each sentence's -log(1 - chance), which adds up under noisy-or, from its hits' weights."""
     evidence = np.bincount(sentence_nos, weights, n_sentences)
-    return np.logaddexp(0, BIAS + evidence) - np.logaddexp(0, BIAS)
+    return np.logaddexp(0, BIAS + evidence) - _HAZARD_OF_BIAS
 
 
 def chance(hazard: np.ndarray) -> np.ndarray:
@@ -46,14 +50,16 @@ def fit(bags: Bags, start: np.ndarray, penalty: float) -> tuple[np.ndarray, floa
     n_documents, n_sentences = len(bags.toxic), len(bags.document_of_sentence)
     values = np.append(start, np.log(0.01))
     momentum, spread = np.zeros_like(values), np.zeros_like(values)
+    risk, random = _DROPOUT * bags.toxic[bags.document_of_sentence], np.random.default_rng(0)
     for step in range(1, _STEPS + 1):
+        shown = random.random(n_sentences) >= risk
         weights, leak = values[:-1], np.exp(values[-1])
-        of_sentences = hazards(weights[bags.cue_of_hit], bags.sentence_of_hit, n_sentences)
+        of_sentences = shown * hazards(weights[bags.cue_of_hit], bags.sentence_of_hit, n_sentences)
         of_documents = leak + np.bincount(bags.document_of_sentence, of_sentences, n_documents)
         blame = bags.importance * (1 - bags.toxic / chance(of_documents))
-        slopes = blame[bags.document_of_sentence] * chance(of_sentences + np.logaddexp(0, BIAS))
+        slopes = shown * blame[bags.document_of_sentence] * chance(of_sentences + _HAZARD_OF_BIAS)
         by_cue = np.bincount(bags.cue_of_hit, slopes[bags.sentence_of_hit], len(weights))
-        # One imagined toxic document without cues keeps the leak above zero.
+        # One toxic and ten clean imagined documents without cues keep the leak small but positive.
         gradient = np.append(by_cue + penalty, leak * (blame.sum() + 10) - 1)
         momentum += 0.1 * (gradient - momentum)
         spread += 0.05 * (gradient**2 - spread)

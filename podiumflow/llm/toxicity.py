@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from podiumflow.llm import noisy_or
 from podiumflow.llm.batches import as_lists, list_numbers, offsets_of, slices
 from podiumflow.llm.corpus import document_id, read_documents, read_labels, whole_text
-from podiumflow.llm.cues import find_cues
+from podiumflow.llm.cues import find_cues, shorter_stems
 from podiumflow.workspace import materialize
 
 THRESHOLD = 0.7
@@ -102,10 +102,9 @@ class Trainer:
         """
         examples, importance = self._examples(docs, labels)
         candidates = self._candidates(examples)
-        cues = candidates["cue"].combine_chunks()
-        bags = _bags(examples, cues, importance)
-        weights, leak = noisy_or.fit(bags, candidates["start"].to_numpy(), self.penalty)
-        kept = {cue: weight for cue, weight in zip(cues.to_pylist(), weights.tolist()) if weight}
+        bags = _bags(examples, pa.array(list(candidates), pa.string()), importance)
+        weights, leak = noisy_or.fit(bags, np.array(list(candidates.values())), self.penalty)
+        kept = {cue: weight for cue, weight in zip(candidates, weights.tolist()) if weight}
         return ToxicityModel(kept, leak)
 
     def _examples(self, docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, list[float]]:
@@ -128,20 +127,25 @@ class Trainer:
         )
         return materialize(examples, "examples"), [max(n / self.max_per_label, 1) for n in sizes]
 
-    def _candidates(self, examples: DataFrame) -> pa.Table:
-        """The most telling cues, each with the weight to `start` from."""
+    def _candidates(self, examples: DataFrame) -> dict[str, float]:
+        """The most telling cues, each with the weight to start from.
+
+        A stem that occurs in just the same documents as a longer cue says no more, and is left out.
+        """
         n_clean, n_toxic = examples.selectExpr("count_if(NOT toxic)", "count_if(toxic)").first()
         lift = (F.col("n_toxic") / (n_toxic + 1)) / ((F.col("n_clean") + 0.5) / (n_clean + 1))
-        return (
+        telling = (
             examples.mapInArrow(_count_cues, "cue string, n_toxic long, n_clean long")
             .groupBy("cue")
             .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
             .where((F.col("n_toxic") >= self.min_support) & (lift >= self.min_lift))
             .orderBy((F.col("n_toxic") * F.log(lift)).desc(), "cue")
             .limit(self.max_cues)
-            .select("cue", F.log(lift).alias("start"))
-            .toArrow()
+            .select("cue", F.struct("n_toxic", "n_clean"), F.log(lift))
+            .collect()
         )
+        implied = {(stem, counts) for cue, counts, _ in telling for stem in shorter_stems(cue)}
+        return {cue: start for cue, counts, start in telling if (cue, counts) not in implied}
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
