@@ -7,9 +7,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
-# Spark sends thousands of texts at once; working on this many bytes keeps temporaries small.
+# Working on this many bytes of text at a time keeps a task's temporaries small.
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts a slice at a time, unless the session has made its own choice.
+
+    Its usual 64 MB would be held several times over by each task, all of it outside the heap. The
+    setting stays, since it is read when a result is computed; it changes no result.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
 
 
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:

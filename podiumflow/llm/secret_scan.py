@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumflow.llm import checksums
+from podiumflow.llm.batches import prefer_small_batches
 from podiumflow.llm.corpus import document_id, read_documents, whole_text
 
 
@@ -146,6 +147,7 @@ def secret_summary(docs: DataFrame) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
+    prefer_small_batches(docs.sparkSession)
     base = [rule.kind for rule in BASE_RULES]
     return docs.select(document_id(), secret_spans(whole_text()).alias("spans")).select(
         "doc_id",

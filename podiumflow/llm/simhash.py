@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podiumflow.llm.batches import prefer_small_batches
 from podiumflow.llm.components import connected_components
 from podiumflow.llm.corpus import document_key, read_documents, whole_row, whole_text
 from podiumflow.llm.gray_index import GrayIndex
@@ -145,6 +146,7 @@ def drop_near_copies(
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
     return materialize(docs.select(document_key(), fingerprint), "simhashes")
 

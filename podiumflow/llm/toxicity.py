@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumflow.llm import noisy_or
-from podiumflow.llm.batches import as_lists, list_numbers, offsets_of, slices
+from podiumflow.llm.batches import as_lists, list_numbers, offsets_of, prefer_small_batches, slices
 from podiumflow.llm.corpus import document_id, read_documents, read_labels, whole_text
 from podiumflow.llm.cues import find_cues, shorter_stems
 from podiumflow.workspace import materialize
@@ -100,6 +100,7 @@ class Trainer:
         Null ids and labels, and labels without a document, are ignored. Copies of a text are one
         example, toxic if any of their labels says so. Without toxic examples nothing is toxic.
         """
+        prefer_small_batches(docs.sparkSession)
         examples, importance = self._examples(docs, labels)
         candidates = self._candidates(examples)
         bags = _bags(examples, pa.array(list(candidates), pa.string()), importance)
@@ -185,6 +186,7 @@ def _bags(examples: DataFrame, cues: pa.Array, importance: list[float]) -> noisy
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, unchanged, whose text scores below `threshold`."""
+    prefer_small_batches(docs.sparkSession)
     return docs.where(model.assess(whole_text())["score"] < threshold)
 
 
