@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from podiumflow.operators.joins import salted_join
-from podiumflow.workspace import materialize
+from podiumflow.workspace import Passes
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -16,12 +16,11 @@ def follow_links(links: DataFrame) -> DataFrame:
     passes is the logarithm of the longest chain. As long as any open path has an end, a pass
     closes at least one; when it closes none, only loops are left.
     """
-    paths = materialize(
-        links.selectExpr("source", "target", "1L AS n_links", "false AS closed"), "paths"
-    )
+    passes = Passes("paths")
+    paths = passes.store(links.selectExpr("source", "target", "1L AS n_links", "false AS closed"))
     n_open, n_open_before = paths.count(), None
     while n_open not in (0, n_open_before):
-        paths = materialize(_jump(paths), "paths")
+        paths = passes.store(_jump(paths))
         n_open, n_open_before = paths.where("NOT closed").count(), n_open
     return paths.selectExpr(
         "source", "IF(closed, target, NULL) AS `end`", "IF(closed, n_links, NULL) AS n_links"

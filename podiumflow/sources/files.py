@@ -71,3 +71,9 @@ def touch_in_order(spark: SparkSession, folder: str, names: Iterable[str]) -> No
     file_system, _ = _locate(spark, folder)
     for millis, name in enumerate(names, start=int(time.time() * 1000)):
         file_system.setTimes(_path(spark, f"{folder}/{name}"), millis, -1)
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all that is in it. Only for one that this run has written itself."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)

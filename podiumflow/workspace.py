@@ -40,7 +40,25 @@ def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = ()) ->
     A written table, unlike a checkpoint, can be read a few columns at a time and tells the
     planner its true size, which is what Spark checks before it broadcasts a join side.
     """
-    spark = df.sparkSession
-    path = scratch_folder(spark, label)
+    return _written(df, scratch_folder(df.sparkSession, label), partition_by)
+
+
+class Passes:
+    """Cuts the lineage of a loop like `materialize`, but keeps only its last pass on disk."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._path: str | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write the next pass and read it back. The one before can no longer be read."""
+        outdated, self._path = self._path, scratch_folder(df.sparkSession, self._label)
+        stored = _written(df, self._path)
+        if outdated:
+            files.remove(df.sparkSession, outdated)
+        return stored
+
+
+def _written(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     df.write.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
