@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podiumflow.operators.joins import hot_keys_for_join, salted_join
-from podiumflow.workspace import materialize
+from podiumflow.workspace import Passes
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,23 +16,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     ahead to the grandparent, and every other link moves to the parents of its ends (Liu and
     Tarjan, 2019). Links never multiply, paths halve, and the passes end when only stars are left.
     """
-    edges = _stored(links.selectExpr("a", "b", "true AS moved"))
+    of_edges, of_parents = Passes("links"), Passes("parents")
+    edges = of_edges.store(_downwards(links.selectExpr("a", "b", "true AS moved")))
     while not edges.where("moved").isEmpty():
-        edges = _stored(_moved_up(edges))
+        parents = of_parents.store(edges.groupBy("high").agg(F.min("low").alias("parent")))
+        edges = of_edges.store(_downwards(_moved_up(edges, parents)))
     return edges.selectExpr("high AS node", "low AS root")
 
 
-def _stored(links: DataFrame) -> DataFrame:
-    edges = (
+def _downwards(links: DataFrame) -> DataFrame:
+    return (
         links.where("a != b")
         .groupBy(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .agg(F.max("moved").alias("moved"))
     )
-    return materialize(edges, "links")
 
 
-def _moved_up(edges: DataFrame) -> DataFrame:
-    parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")), "parents")
+def _moved_up(edges: DataFrame, parents: DataFrame) -> DataFrame:
     of_low = parents.toDF("low", "low_parent")
     hubs = hot_keys_for_join(edges, of_low, ["low"])
     with_parent = salted_join(edges, parents, ["high"])

@@ -14,6 +14,8 @@ Only occupied cells are kept and they are summed by sorting, so long texts cost
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,9 +26,10 @@ from podiumflow.llm.lines import hashed_lines
 WIDTH = 32
 _ROWS = 3
 # Each retry is four times as wide; by the last, no two digests of any text share their cells.
-_GROWTH_BITS = 2
+_GROWTH = 4
 _RETRIES = 20
 _FIELDS = ("cell", "count", "digest", "check")
+_OUTCOME = "struct<width: bigint, removed: array<bigint>, added: array<bigint>, likeness: double>"
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -34,20 +37,20 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(hashed_lines(F.coalesce(text, F.lit("")))["hash"])
 
 
-def fingerprint(text: Column, width: int | Column = WIDTH) -> Column:
+def fingerprint(text: Column, width: int = WIDTH) -> Column:
     """A text's table as `width/cell:count:digest:check,...`, with the cells in hexadecimal."""
-    width = F.lit(width).cast("bigint")
-    entries = F.transform(paragraph_digests(text), lambda digest: _entries(digest, F.lit(1), width))
+    cells = _summed(_all_entries(paragraph_digests(text), 1, F.lit(width).cast("bigint")))
     written = F.transform(
-        _summed(F.flatten(entries)),
-        lambda cell: F.concat_ws(":", *(F.hex(cell[name]) for name in _FIELDS)),
+        cells, lambda cell: F.concat_ws(":", *(F.hex(cell[name]) for name in _FIELDS))
     )
-    return F.concat(width.cast("string"), F.lit("/"), F.array_join(written, ","))
+    return F.concat(F.lit(f"{width}/"), F.array_join(written, ","))
+
 
+class Version(NamedTuple):
+    """A text and the fingerprint that was made of it."""
 
-def version(text: Column, width: int = WIDTH) -> Column:
-    """A text beside its fingerprint, as `reconcile` takes it."""
-    return F.struct(text.alias("text"), fingerprint(text, width).alias("fingerprint"))
+    text: Column
+    fingerprint: Column
 
 
 def subtract(old: Column, new: Column) -> Column:
@@ -63,38 +66,28 @@ def subtract(old: Column, new: Column) -> Column:
         before, after, width = tables[0]["cells"], tables[1]["cells"], tables[0]["width"]
         negated = F.transform(after, lambda cell: cell.withField("count", -cell["count"]))
         n_old = F.aggregate(before, F.lit(0.0), lambda n, cell: n + cell["count"]) / _ROWS
-        peeled = _peeled(_summed(F.concat(before, negated)), width)
-        outcome = let(peeled, lambda state: _outcome(state, n_old, width))
+        outcome = _decoded(F.concat(before, negated), n_old, width)
         return F.when(width == tables[1]["width"], outcome)
 
     return let(F.transform(F.array(old, new), _parsed), compare)
 
 
-def reconcile(old: Column, new: Column) -> Column:
-    """`subtract` for two `version` structs, with ever wider tables until it succeeds.
+def reconcile(old: Version, new: Version) -> Column:
+    """`subtract` for two versions, with ever wider tables until it succeeds.
 
     The texts are only read when the fingerprints that came with them do not suffice.
     """
-    first_width = F.coalesce(_width(old["fingerprint"]), F.lit(WIDTH))
-
-    def attempt(number: Column) -> Column:
-        width = F.call_function("shiftleft", first_width, number * _GROWTH_BITS)
-        tables = F.transform(
-            F.array(old, new),
-            lambda side: F.when(number == 0, side["fingerprint"]).otherwise(
-                fingerprint(side["text"], width)
-            ),
-        )
-        return let(tables, lambda pair: subtract(pair[0], pair[1]))
 
-    undecided = F.lit(None).cast(
-        "struct<width: bigint, removed: array<bigint>, added: array<bigint>, likeness: double>"
-    )
-    return F.aggregate(
-        F.sequence(F.lit(0), F.lit(_RETRIES)),
-        undecided,
-        lambda outcome, number: F.coalesce(outcome, attempt(number)),
-    )
+    def retry(digests: Column) -> Column:
+        def attempt(outcome: Column, width: Column) -> Column:
+            both = F.concat(_all_entries(digests[0], 1, width), _all_entries(digests[1], -1, width))
+            return F.coalesce(outcome, _decoded(both, F.size(digests[0]), width))
+
+        widths = F.lit([WIDTH * _GROWTH**number for number in range(1, _RETRIES + 1)])
+        return F.aggregate(widths, F.lit(None).cast(_OUTCOME), attempt)
+
+    both_digests = F.array(paragraph_digests(old.text), paragraph_digests(new.text))
+    return F.coalesce(subtract(old.fingerprint, new.fingerprint), let(both_digests, retry))
 
 
 def _cell(*values: Column) -> Column:
@@ -118,6 +111,10 @@ def _entries(digest: Column, count: Column, width: Column) -> Column:
     )
 
 
+def _all_entries(digests: Column, count: int, width: Column) -> Column:
+    return F.flatten(F.transform(digests, lambda digest: _entries(digest, F.lit(count), width)))
+
+
 def _summed(entries: Column) -> Column:
     """The occupied cells, in order, after adding up the counts and XOR-ing the rest of each."""
 
@@ -180,6 +177,11 @@ def _peeled(difference: Column, width: Column) -> Column:
     )
 
 
+def _decoded(entries: Column, n_old: Column, width: Column) -> Column:
+    """The outcome of the signed entries of both texts, or null if peeling gets stuck."""
+    return let(_peeled(_summed(entries), width), lambda peeled: _outcome(peeled, n_old, width))
+
+
 def _outcome(peeled: Column, n_old: Column, width: Column) -> Column:
     removed = F.sort_array(F.filter(peeled["found"], lambda one: one["count"] > 0)["digest"])
     added = F.sort_array(F.filter(peeled["found"], lambda one: one["count"] < 0)["digest"])
