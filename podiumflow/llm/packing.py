@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumflow.llm.batches import offsets_of
+from podiumflow.llm.batches import offsets_of, prefer_small_batches
 from podiumflow.llm.corpus import document_id, read_documents, whole_text
 from podiumflow.llm.tokenizing import Encoding, with_global_start
 from podiumflow.workspace import materialize
@@ -81,6 +81,7 @@ def _encoded(docs: DataFrame, encoding: Encoding) -> DataFrame:
             )
             so_far += len(tokens)
 
+    prefer_small_batches(docs.sparkSession)
     return docs.select(document_id(), whole_text().alias("text")).mapInArrow(
         encode, "part long, doc_id long, start long, n_tokens long, ids binary"
     )

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
+import string
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -19,10 +21,14 @@ from tokenizers import Tokenizer, pre_tokenizers
 from podiumflow.llm.batches import as_lists, offsets_of, slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_REMEMBERED_WORDS = 1 << 19
-_BYTES_PER_CALL = 1 << 16
+_REMEMBERED_WORDS = 1 << 18
+_LONGEST_REMEMBERED = 48
+_LAST_CYRILLIC = "\u04ff"
 # In UTF-8, all white space beyond ASCII begins with one of these bytes.
-_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_WIDE_SPACE_LEADS = {0xC2, 0xE1, 0xE2, 0xE3}
+# A byte-level vocabulary spells the bytes that Latin-1 cannot print as U+0100 and onwards.
+_UNPRINTABLE = sorted(set(range(256)) - set(map(ord, pre_tokenizers.ByteLevel.alphabet())))
+_BYTE_SPELLINGS = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
 
 
 class Encoded(NamedTuple):
@@ -66,28 +72,35 @@ class Encoding:
 class WordEncoder:
     """Gives exactly a tokenizer's ids, but asks it only about words that it has not seen lately.
 
-    A byte-level tokenizer merges nothing across the blank before a word. Texts are cut there, and
-    the ids of known pieces are copied. Any other kind of tokenizer gets whole texts.
+    A byte-level tokenizer merges nothing across the blank before a word, nor between a word and
+    the punctuation after it. Texts are cut there, and the ids of known pieces are copied. Any
+    other kind of tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str, remembered_words: int = _REMEMBERED_WORDS):
+    def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._opens_word = _word_opening_bytes(self._tokenizer)
-        self._capacity = remembered_words
-        self._words = pa.array([], pa.large_string())
-        self._tokens = pa.array([], pa.list_(pa.uint32()))
+        self._model = self._tokenizer.model
+        self._is_byte_level = _is_plain_byte_level(self._tokenizer)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        reserved = set("".join(token.content for token in added).encode())
+        first_bytes = {token.content.encode()[0] for token in added}
+        self._opens_word = _byte_set(set(range(ord("!"), 256)) - _WIDE_SPACE_LEADS - first_bytes)
+        self._is_mark = _byte_set(set(string.punctuation.encode()) - reserved)
+        self._is_alphanumeric = _byte_set(set((string.ascii_letters + string.digits).encode()))
+        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts in order, and where each text's tokens end."""
         pieces, pieces_so_far = self._cut(texts.cast(pa.large_string()))
-        n_known = len(self._words)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, pieces]))
-        self._words, numbers = numbered.dictionary, numbered.indices[n_known:]
-        self._tokens = pa.concat_arrays([self._tokens, *self._look_up(self._words[n_known:])])
-        tokens = self._tokens.take(numbers)
-        self._make_room(numbers)
+        numbered = pc.dictionary_encode(pieces)
+        words = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = [self._known.get(word) or self._look_up(word) for word in words]
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known = {word: self._known[word] for word in words if word in self._known}
+        sizes = np.fromiter(map(len, packed), np.int64) // np.dtype(np.uintc).itemsize
+        tokens = as_lists(np.frombuffer(b"".join(packed), np.uintc), sizes).take(numbered.indices)
         return tokens.values.to_numpy(), tokens.offsets.to_numpy()[pieces_so_far].astype(np.int64)
 
     def _cut(self, texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
@@ -95,43 +108,54 @@ class WordEncoder:
         _, offsets, data = texts.buffers()
         bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
         raw = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
-        blanks = np.flatnonzero((raw[:-1] == ord(" ")) | (raw[:-1] == ord("\n")))
         is_cut = np.zeros(len(raw) + 1, bool)
-        is_cut[blanks[self._opens_word[raw[blanks + 1]]]] = True
         is_cut[bounds - bounds[0]] = True
+        if self._is_byte_level:
+            before, after = raw[:-1], raw[1:]
+            blanks = np.flatnonzero((before == ord(" ")) | (before == ord("\n")))
+            blanks = blanks[self._opens_word[after[blanks]] & ~is_cut[blanks + 1]]
+            is_cut[blanks] = True
+            is_cut[blanks + 1] = before[blanks] == ord("\n")
+            is_cut[1:-1] |= self._is_alphanumeric[before] & self._is_mark[after]
         cuts = np.flatnonzero(is_cut) + bounds[0]
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
         return pieces, np.searchsorted(cuts, bounds[1:])
 
-    def _look_up(self, words: pa.Array) -> Iterator[pa.ListArray]:
-        for some in slices(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(
-                words[some].to_pylist(), add_special_tokens=False
-            )
-            ids = [encoding.ids for encoding in encodings]
-            sizes = np.fromiter(map(len, ids), np.int64)
-            yield as_lists(np.fromiter(chain.from_iterable(ids), np.uint32), sizes)
-
-    def _make_room(self, just_used: pa.Array) -> None:
-        """Once there are too many words, or too long ones, keep only those used last."""
-        if max(len(self._words), self._words.nbytes // 32) > self._capacity:
-            kept = pc.unique(just_used)
-            self._words, self._tokens = self._words.take(kept), self._tokens.take(kept)
-
-
-def _word_opening_bytes(tokenizer: Tokenizer) -> np.ndarray:
-    """For each byte, whether a text may be cut before a blank that this byte follows."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    splits_at_blanks = (
+    def _look_up(self, piece: str) -> bytes:
+        if self._is_byte_level and _is_one_word(piece):
+            # Nothing is left to split, and the model alone is four times as fast.
+            spelling = piece.encode().decode("latin-1").translate(_BYTE_SPELLINGS)
+            ids = [token.id for token in self._model.tokenize(spelling)]
+        else:
+            ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
+        packed = array("I", ids).tobytes()
+        if len(piece) <= _LONGEST_REMEMBERED:
+            self._known[piece] = packed
+        return packed
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether texts reach the usual byte-level splitter as they are, bar tokens like `<|end|>`."""
+    splitter = tokenizer.pre_tokenizer
+    return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+        and all(
+            re.fullmatch(r"<\S+>", token.content) and not (token.rstrip or token.single_word)
+            for token in tokenizer.get_added_tokens_decoder().values()
+        )
     )
-    opens_word = (np.arange(256) > ord(" ")) & splits_at_blanks
-    opens_word[[*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
-    return opens_word
+
+
+def _is_one_word(piece: str) -> bool:
+    """Whether a piece is letters after at most a space, and letters in any version of Unicode."""
+    return piece.removeprefix(" ").isalpha() and (piece.isascii() or max(piece) <= _LAST_CYRILLIC)
+
+
+def _byte_set(members: set[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
 
 
 def with_global_start(stored: DataFrame) -> DataFrame:
