@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -16,7 +17,9 @@ _WRITE_OPTIONS = {
 }
 
 # What Spark puts in a text field that holds an object, an array, a boolean or a fraction.
-_NON_TEXT_LITERAL = r"^([\[{]|(true|false|-?\d+\.\d+(E-?\d+)?)$)"
+_NON_TEXT_LITERAL = r'^([\[{]|(true|false|-?\d+\.\d+(E-?\d+)?|"(NaN|-?Infinity)")$)'
+# A field name that no document can know.
+_END = f"end_{uuid.uuid4().hex[:16]}"
 
 
 def json_object(columns: Sequence[str]) -> Column:
@@ -29,11 +32,14 @@ def sole_object(document: str, fields: Mapping[str, str]) -> Column:
 
     `from_json` ignores whatever follows the first value and gives the same nulls for a broken
     document as for `{}`. Parsing the document as the first of two array elements tells them
-    apart in a single pass: the second element is only reached after one complete value.
+    apart in a single pass: the second element is only reached after one complete value, and has a
+    mark that a document which closes the array by itself cannot forge.
     """
     members = ", ".join(f"{quoted(name)}: {type_name}" for name, type_name in fields.items())
     options = "map('allowSingleQuotes', 'false')"
-    return _if_sole(f"from_json({_first_of_two(document)}, 'ARRAY<STRUCT<{members}>>', {options})")
+    pair = f"ARRAY<STRUCT<{members}, {_END}: BOOLEAN>>"
+    first = f"struct({', '.join(f'pair[0].{name} AS {name}' for name in map(quoted, fields))})"
+    return _if_sole(f"from_json({_first_of_two(document)}, '{pair}', {options})", first)
 
 
 def object_members(document: str) -> Column:
@@ -59,11 +65,12 @@ def json_type(variant: str) -> Column:
 
 
 def _first_of_two(document: str) -> str:
-    return f"'[' || string({quoted(document)}) || ',{{}}]'"
+    return f"'[' || string({quoted(document)}) || ',{{\"{_END}\":true}}]'"
 
 
-def _if_sole(pair: str) -> Column:
-    return F.expr(f"transform(array({pair}), pair -> IF(size(pair) = 2, pair[0], NULL))[0]")
+def _if_sole(pair: str, first: str = "pair[0]") -> Column:
+    is_sole = f"get(pair, 1)['{_END}'] IS NOT NULL AND get(pair, 0) IS NOT NULL"
+    return F.expr(f"transform(array({pair}), pair -> IF({is_sole}, {first}, NULL))[0]")
 
 
 def text_member(document: str, name: str) -> Column:
@@ -72,7 +79,8 @@ def text_member(document: str, name: str) -> Column:
     Only a value that looks like another JSON type sends us back to the document to check.
     """
     value = quoted(name)
-    member = f"try_variant_get(try_parse_json(string({quoted(document)})), '$[\"{name}\"]')"
+    member = f"from_json(string({quoted(document)}), 'STRUCT<{value}: VARIANT>').{value}"
     # A branch of its own: behind an AND, Spark would hoist the parse and run it for every row.
-    checked = f"IF(schema_of_variant({member}) != 'STRING', NULL, {value})"
+    is_text = f"schema_of_variant(member) = 'STRING' AND string(member) = {value}"
+    checked = f"IF(exists(array({member}), member -> {is_text}), {value}, NULL)"
     return F.expr(f"IF({value} RLIKE r'{_NON_TEXT_LITERAL}', {checked}, {value})")

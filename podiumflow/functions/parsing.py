@@ -10,6 +10,7 @@ from podiumflow.functions.text import quoted
 _DATE = r"\d\d\d\d-\d\d-\d\d"
 _TIME = r"T\d\d:\d\d:\d\d(\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
+_WHOLE_MINUTE = r"T\d\d:\d\d"
 
 # How text is read as each type, narrowest type first. Spark's own casts are too forgiving for
 # the last three: they take "2019" for a date, "10:11" for a time today and "y" for true.
@@ -20,7 +21,10 @@ READINGS = {
     "date": f"CASE WHEN {{0}} RLIKE r'^{_DATE}$' THEN try_cast({{0}} AS DATE) END",
     "timestamp": f"""try_cast(CASE
         WHEN {{0}} RLIKE r'^{_DATE}{_TIME}{_ZONE}$' THEN {{0}}
-        WHEN {{0}} RLIKE r'^{_DATE}{_TIME}$' THEN {{0}} || 'Z' END AS TIMESTAMP_LTZ)""",
+        WHEN {{0}} RLIKE r'^{_DATE}{_TIME}$' THEN {{0}} || 'Z'
+        WHEN {{0}} RLIKE r'^{_DATE}{_WHOLE_MINUTE}{_ZONE}?$'
+            THEN left({{0}}, 16) || ':00' || nvl(nullif(substr({{0}}, 17), ''), 'Z')
+        END AS TIMESTAMP_LTZ)""",
     "boolean": "CASE lower({0}) WHEN 'true' THEN true WHEN 'false' THEN false END",
     "string": "{0}",
 }
@@ -31,6 +35,15 @@ def parsed(name: str, type_name: str) -> Column:
     return F.expr(READINGS[type_name].format(quoted(name)))
 
 
+def respelled(name: str, type_name: str) -> Column:
+    """The text column in the one spelling of its value as that type; a misfit stays as it is."""
+    value = READINGS[type_name].format(quoted(name))
+    if type_name == "timestamp":
+        in_utc = f"timestampadd(MICROSECOND, unix_micros({value}), TIMESTAMP_NTZ '1970-01-01')"
+        value = f"replace(string({in_utc}), ' ', 'T') || 'Z'"
+    return F.expr(f"nvl(string({value}), {quoted(name)})")
+
+
 def as_double(name: str) -> Column:
     """The column as a double. Padding is ignored, and NaN and Infinity count as numbers."""
     return parsed(name, "double")

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podiumflow.functions.parsing import as_double, as_finite, parsed
+from podiumflow.functions.parsing import as_double, as_finite, parsed, respelled
 from podiumflow.functions.text import normalized, quoted
 
 _SHA256_HEX_LENGTH = 64
@@ -66,3 +66,9 @@ def conform(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
         for name, type_name in types.items()
     }
     return df.withColumns(converted).selectExpr(*map(quoted, types))
+
+
+def respell(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Make text columns compare as the values of their `types` would, losing no misfit."""
+    typed = [name for name in text_columns(df) if types.get(name, "string") != "string"]
+    return df.withColumns({name: respelled(name, types[name]) for name in typed})

@@ -46,6 +46,9 @@ def test_measures_are_read_leniently(spark, ansi):
                 "2024-03-10T11:48:05.301Z": at("2024-03-10T11:48:05.301"),
                 "2024-03-10T01:00:00+05:30": at("2024-03-09T19:30"),
                 "2024-03-10T01:00:00": at("2024-03-10T01:00"),
+                "2024-03-01T10:11Z": at("2024-03-01T10:11"),
+                "2024-03-01T10:11+02:00": at("2024-03-01T08:11"),
+                "2024-03-01T10:11": at("2024-03-01T10:11"),
                 "2024-13-10T01:00:00Z": None,
                 "2024": None,
                 "10:11": None,
@@ -109,9 +112,15 @@ def test_a_bad_field_is_null_and_a_bad_message_is_all_null(spark):
         '{"id": [1], "s": {"a": 1}}': (None, None),
         '{"ID": 1, "s": 1.5}': (None, None),
         "{}": (None, None),
+        '{"id": 1, "s": 1e400}': (1, None),
+        '{"id": 1, "s": NaN}': (1, None),
+        '{"s": "\\"NaN\\""}': (None, '"NaN"'),
+        '{"s": true, "x": 1, "x": 2}': (None, None),
+        '{"s": "true", "x": 1, "x": 2}': (None, "true"),
     }
     broken = [None, "", "null", "7", '[{"id": 1}]', "{'id': 1}", '{"id": 1', '{"id": 1, "s": "a']
     broken += ['{"id": 1} x', '{"id": 1}{"id": 2}', '{"id": 1},{"id": 2}', '{"id": 1}]']
+    broken += ['{"id":1,"s":"a"},{}]', '{"id":1,"s":"a"},null] junk']
     assert decoded(spark, sound) == [(*fields, True) for fields in sound.values()]
     assert decoded(spark, broken) == [(None, None, False)] * len(broken)
 
