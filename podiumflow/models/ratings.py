@@ -17,7 +17,7 @@ from podiumflow.operators.joins import find_hot_keys, salted_join
 from podiumflow.operators.ordered import with_earlier_total
 from podiumflow.sources.dataset import read_table
 from podiumflow.sources.schemas import empty_table
-from podiumflow.workspace import materialize
+from podiumflow.workspace import Passes, materialize
 
 START_RATING = 1500.0
 YEARLY_GAIN = 200.0
@@ -36,16 +36,13 @@ _GRID_SPACING = 4
 _GRID_STEPS = range(-3, 5)
 
 
-def yearly_ratings(results: DataFrame, small_field: int = 1_000) -> DataFrame:
-    """The final rating, number of pairings and last year of every athlete who had a rival.
-
-    A contest of up to `small_field` entrants is worked out in one task; a larger one is spread.
-    """
+def yearly_ratings(results: DataFrame) -> DataFrame:
+    """The final rating, number of pairings and last year of every athlete who had a rival."""
     entries = materialize(_entries(results), "entries", partition_by=["held_year"])
     hot_athletes = find_hot_keys(entries, ["athlete_id"])
-    largest_fields = entries.groupBy("held_year").max("n_entrants").collect()
     ratings = empty_table(results.sparkSession, RATING_TYPES)
-    for year, largest_field in sorted(largest_fields):
+    of_entries, of_athletes = Passes("rated"), Passes("ratings")
+    for (year,) in sorted(entries.select("held_year").distinct().collect()):
         rated = salted_join(
             entries.where(f"held_year = {year}"),
             ratings.select("athlete_id", "rating"),
@@ -53,15 +50,15 @@ def yearly_ratings(results: DataFrame, small_field: int = 1_000) -> DataFrame:
             "left",
             hot=hot_athletes,
         ).fillna(START_RATING, ["rating"])
-        scored = _score_small_fields(rated.where(f"n_entrants <= {small_field}"))
-        if largest_field > small_field:
-            scored = scored.union(_score_large_fields(rated.where(f"n_entrants > {small_field}")))
-        ratings = materialize(_after_year(ratings, scored, year), "ratings")
+        ratings = of_athletes.store(_after_year(ratings, _scored(of_entries.store(rated)), year))
     return ratings
 
 
 def _entries(results: DataFrame) -> DataFrame:
-    """Each athlete's best place in each contest with a rival, and the contest's size and year."""
+    """Each athlete's `points` in each contest with a rival, and the contest's size and year.
+
+    Points follow from how many entrants are ahead; they include a draw against the entrant itself.
+    """
     placed = results.dropna(subset=["contest_id", "athlete_id", "place", "held_at"])
     best = materialize(
         placed.groupBy("contest_id", "athlete_id").agg(
@@ -72,37 +69,24 @@ def _entries(results: DataFrame) -> DataFrame:
     contests = best.groupBy("contest_id").agg(
         F.expr("count(*) AS n_entrants"), F.expr("min(held_year) AS held_year")
     )
-    return salted_join(best.drop("held_year"), contests.where("n_entrants > 1"), ["contest_id"])
-
-
-def _score_small_fields(rated: DataFrame) -> DataFrame:
-    """Each entry's `surplus` of points scored over points expected; against itself that is 0."""
-    points = "(1 + sign(bigint(rival.place) - place)) / 2"
-    return rated.selectExpr(
-        "*", "collect_list(struct(place, rating)) OVER (PARTITION BY contest_id) AS field"
-    ).selectExpr(
-        "athlete_id",
-        "n_entrants - 1 AS n_rivals",
-        f"aggregate(field, 0D, (total, rival) -> total + {points} - {_EXPECTED}) AS surplus",
+    tied = best.groupBy("contest_id", "place").agg(F.expr("count(*) AS n_tied"))
+    standings = with_earlier_total(tied, ["contest_id"], ["place"], "n_tied", "n_ahead")
+    ranked = salted_join(best.drop("held_year"), standings, ["contest_id", "place"])
+    contested, hot = contests.where("n_entrants > 1"), find_hot_keys(best, ["contest_id"])
+    return salted_join(ranked, contested, ["contest_id"], hot=hot).selectExpr(
+        "* EXCEPT (place, n_ahead, n_tied)", "n_entrants - n_ahead - n_tied / 2 AS points"
     )
 
 
-def _score_large_fields(rated: DataFrame) -> DataFrame:
-    """The same as `_score_small_fields`, with work in proportion to the number of entrants.
+def _scored(rated: DataFrame) -> DataFrame:
+    """Each entry's `surplus` of points scored over points expected; against itself that is 0.
 
-    Points follow from how many entrants are ahead. For the expected points the field is replaced
-    by weighted stand-ins on a grid of ratings, of which there are a few hundred at most.
+    The field is replaced by weighted stand-ins on a grid of ratings, of which there are a few
+    hundred at most, so the work is in proportion to the number of entrants.
     """
-    rated = materialize(rated, "rated")
-    hot = find_hot_keys(rated, ["contest_id"])
-    tied = rated.groupBy("contest_id", "place").agg(F.expr("count(*) AS n_tied"))
-    standings = with_earlier_total(tied, ["contest_id"], ["place"], "n_tied", "n_ahead")
-    ranked = salted_join(rated, standings, ["contest_id", "place"])
     expected = f"aggregate(field, 0D, (total, rival) -> total + rival.weight * {_EXPECTED})"
-    return salted_join(ranked, _stand_ins(rated), ["contest_id"], hot=hot).selectExpr(
-        "athlete_id",
-        "n_entrants - 1 AS n_rivals",
-        f"n_entrants - n_ahead - n_tied / 2 - {expected} AS surplus",
+    return salted_join(rated, _stand_ins(rated), ["contest_id"]).selectExpr(
+        "athlete_id", "n_entrants - 1 AS n_rivals", f"points - {expected} AS surplus"
     )
 
 

@@ -5,37 +5,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumflow.domain import BIO, MEASURES, PLAUSIBLE_HEIGHT, PLAUSIBLE_WEIGHT
+from podiumflow.domain import BIO, MEASURES, PLAUSIBLE_HEIGHT
 from podiumflow.operators.cleaning import with_finite
-from podiumflow.operators.joins import salted_join
+from podiumflow.operators.joins import count_copies, salted_join
 from podiumflow.plans.silver import silver_profiles
 from podiumflow.sources.dataset import read_table
 from podiumflow.workspace import materialize
 
 # The prediction, in kilograms, when no athlete at all has a weight to learn from.
 TYPICAL_WEIGHT = 70.0
+# A weight further than this many kilograms off its line pulls no harder than one at that distance.
+_HUBER_LIMIT = 15.0
+_PASSES = 5
+_X = "(height - 175)"
+_PREDICTED = f"level + slope * {_X}"
+# The weighted sums from which a line follows.
+_TERMS = {"s": "1", "sx": _X, "sy": "weight", "sxx": f"{_X} * {_X}", "sxy": f"weight * {_X}"}
 
 
-def predict_weights(silver_bio: DataFrame, min_rows: int = 20) -> DataFrame:
+def predict_weights(silver_bio: DataFrame, pooled_rows: float = 10.0) -> DataFrame:
     """Add `predicted_weight` to the rows with a plausible height, from a line fitted per sex.
 
-    Only plausible weights are learnt from. A sex with fewer than `min_rows` of them takes the
-    line of all athletes together.
+    Every weight is learnt from, by Huber regression, so an absurd one counts but cannot tilt the
+    line. Each sex also learns from `pooled_rows` rows' worth of all athletes together, which leads
+    a rare sex smoothly to the common line.
     """
     measured = with_finite(silver_bio.select("athlete_id", "sex", *MEASURES), MEASURES)
     athletes = materialize(measured.where(PLAUSIBLE_HEIGHT), "athletes")
-    known = athletes.where(PLAUSIBLE_WEIGHT)
-    # Heights that all lie within about a centimetre say nothing about a slope.
-    slope = "IF(var_pop(height) > 1, regr_slope(weight, height), 0D)"
-    intercept = f"nvl(avg(weight) - {slope} * avg(height), {TYPICAL_WEIGHT}D)"
-    line = [F.expr(f"{intercept} AS intercept"), F.expr(f"{slope} AS slope")]
-
-    overall = known.agg(*line).first()
-    by_sex = known.groupBy("sex").agg(*line, F.expr("count(*) AS n")).where(f"n >= {min_rows}")
-    lines = materialize(by_sex, "lines")
-    fallback = f"{overall.intercept}D + {overall.slope}D * height"
-    return salted_join(athletes, lines, ["sex"], "left", nulls_match=True).selectExpr(
-        *athletes.columns, f"nvl(intercept + slope * height, {fallback}) AS predicted_weight"
+    builds = materialize(count_copies(athletes.drop("athlete_id")), "builds")
+    lines = builds.selectExpr("sex", f"{TYPICAL_WEIGHT}D AS level", "0D AS slope").distinct()
+    for _ in range(_PASSES):
+        lines = _refitted(salted_join(builds, lines, ["sex"], nulls_match=True), pooled_rows)
+    return salted_join(athletes, lines, ["sex"], nulls_match=True).selectExpr(
+        *athletes.columns, f"{_PREDICTED} AS predicted_weight"
+    )
+
+
+def _refitted(builds: DataFrame, pooled_rows: float) -> DataFrame:
+    """Each sex's line by least squares, with builds weighted down by how far off they are now."""
+    pull = f"n_copies * {_HUBER_LIMIT}D / greatest(abs(weight - ({_PREDICTED})), {_HUBER_LIMIT}D)"
+    own = (
+        F.expr(f"nvl(sum({pull} * {term}) FILTER (WHERE weight IS NOT NULL), 0) AS {name}")
+        for name, term in _TERMS.items()
+    )
+    sums = materialize(builds.groupBy("sex").agg(*own), "sums")
+    pooled = sums.selectExpr(*(f"nvl(sum({name}), 0) AS {name}" for name in _TERMS)).first()
+    share = pooled_rows / pooled.s if pooled.s else 0.0
+    shrunk = (f"{name} + {share * pooled[name]}D AS {name}" for name in _TERMS)
+    # The added 1 keeps the slope at zero where all heights are the same.
+    return sums.selectExpr("sex", *shrunk).selectExpr(
+        "sex",
+        "IF(s > 0, (sxy - sx * sy / s) / (sxx - sx * sx / s + 1), 0) AS slope",
+        f"IF(s > 0, (sy - slope * sx) / s, {TYPICAL_WEIGHT}D) AS level",
     )
 
 

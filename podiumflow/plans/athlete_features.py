@@ -123,20 +123,28 @@ def repeated_meetings(results: DataFrame, entrants_per_task: int = 2_000) -> Dat
 def _meetings(searched: DataFrame, entrants_per_task: int) -> DataFrame:
     """The record of each pair in the searched entries; a large contest is paired tile by tile."""
     n_shares = f"least(ceil(size / {entrants_per_task}), {_MAX_SHARES})"
-    a, b = (
-        searched.selectExpr(
-            "contest_id",
-            f"athlete_id AS athlete_{side}",
-            f"place AS place_{side}",
-            f"largest AS largest_{side}",
-            f"nvl(pmod(xxhash64(athlete_id), {n_shares}), 0) AS share_{side}",
-            f"explode(sequence(0, {n_shares} - 1)) AS share_{other_side}",
-        )
-        for side, other_side in ("ab", "ba")
+    entrants = searched.selectExpr(
+        "contest_id",
+        "struct(athlete_id AS athlete, place, largest) AS entrant",
+        f"nvl(pmod(xxhash64(athlete_id), {n_shares}), 0) AS share",
+        f"{n_shares} - 1 AS last_share",
+    )
+    # Of a tile and its mirror image only the one with `low` <= `high` is built.
+    ones = entrants.selectExpr(
+        "contest_id", "entrant AS one", "share AS low", "explode(sequence(share, last_share)) high"
     )
+    others = entrants.selectExpr(
+        "contest_id", "entrant AS other", "explode(sequence(0, share)) AS low", "share AS high"
+    )
+    in_order = [
+        f"IF(one.athlete {comparison} other.athlete, one.{name}, other.{name}) AS {name}_{side}"
+        for side, comparison in ("a<", "b>")
+        for name in ("athlete", "place", "largest")
+    ]
     return (
-        a.join(b, ["contest_id", "share_a", "share_b"])
-        .where("athlete_a < athlete_b")
+        ones.join(others, ["contest_id", "low", "high"])
+        .where("low < high OR one.athlete < other.athlete")
+        .selectExpr(*in_order)
         .groupBy(
             "athlete_a",
             "athlete_b",
