@@ -10,37 +10,55 @@ from podiumflow.catalog import dataset_jobs
 from podiumflow.domain import BIO, RESULTS
 from podiumflow.plans.athlete_history import RECORD
 from podiumflow.plans.lake import LAYERS, refresh_lake
-from podiumflow.plans.transfers import SCAN_KEYS
+from podiumflow.plans.transfers import SCAN_KEYS, copy_to_bronze, table_to_topic
 from podiumflow.session import build_session
 from podiumflow.sources.connections import Connections
+from podiumflow.sources.database import KeyRanges
 from podiumflow.sources.lake import Lake
-from podiumflow.streaming.features import PlainFeatureTable, feature_service, seeded_feature_service
+from podiumflow.streaming.features import PlainFeatureTable, feature_service
 from podiumflow.streaming.readers import print_features
 from podiumflow.workspace import materialize
 
+# What the connections file calls the two source tables.
+_ROLES = {BIO: "bio", RESULTS: "results"}
+
 
 def _lake(arguments: argparse.Namespace) -> None:
     """Rebuild the lake, or some of its layers, from the landed CSV files."""
     refresh_lake(Lake(build_session(), arguments.lake), arguments.landing, arguments.layers)
 
 
+def _ranges(arguments: argparse.Namespace, table: str) -> KeyRanges:
+    bounds = getattr(arguments, f"{_ROLES[table]}_bounds")
+    return KeyRanges(SCAN_KEYS[table], arguments.ranges, bounds and tuple(bounds))
+
+
+def _copy_database(arguments: argparse.Namespace) -> None:
+    """Replace the lake's bronze layer with the two database tables."""
+    spark = build_session()
+    connections = Connections.from_file(spark, arguments.connections)
+    sources = {
+        table: (connections.table(role), _ranges(arguments, table))
+        for table, role in _ROLES.items()
+    }
+    copy_to_bronze(Lake(spark, arguments.lake), sources)
+
+
 def _features(arguments: argparse.Namespace) -> None:
     """Stream live results into running means, published to a topic and a database table."""
     connections = Connections.from_file(build_session(), arguments.connections)
-    bio = connections.table("bio").scan_evenly(SCAN_KEYS[BIO], arguments.ranges).select(*RECORD)
-    table = connections.table("features")
-    wiring = {
-        "results": connections.topic("results"),
-        "bio": materialize(bio, "athletes") if arguments.fixed_athletes else bio,
-        "topic": connections.topic("features"),
-        "table": PlainFeatureTable(table) if arguments.plain_table else table,
-        "checkpoint": arguments.checkpoint,
-    }
+    bio = _ranges(arguments, BIO).scan(connections.table("bio")).select(*RECORD)
+    results, table = connections.topic("results"), connections.table("features")
     if arguments.seed:
-        history = connections.table("results").scan_evenly(SCAN_KEYS[RESULTS], arguments.ranges)
-        service = seeded_feature_service(history, **wiring)
-    else:
-        service = feature_service(**wiring)
+        table_to_topic(connections.table("results"), results, _ranges(arguments, RESULTS))
+    service = feature_service(
+        results,
+        materialize(bio, "athletes") if arguments.fixed_athletes else bio,
+        connections.topic("features"),
+        PlainFeatureTable(table) if arguments.plain_table else table,
+        arguments.checkpoint,
+        plain_messages=arguments.plain_messages,
+    )
     if arguments.once:
         service.drain()
     else:
@@ -81,13 +99,25 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--lake", required=True, help="folder of the three layers")
     lake.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
 
+    copy = command("copy-database", _copy_database)
+    copy.add_argument("--lake", required=True, help="folder of the three layers")
+
     features = command("features", _features)
-    features.add_argument("--connections", required=True, help="TOML file of tables and topics")
+    for reader in (copy, features):
+        reader.add_argument("--connections", required=True, help="TOML file of tables and topics")
+        reader.add_argument("--ranges", type=int, default=10, help="parallel reads of a table")
+        for table, role in _ROLES.items():
+            reader.add_argument(
+                f"--{role}-bounds",
+                type=int,
+                nargs=2,
+                metavar=("LOW", "HIGH"),
+                help=f"usual span of {SCAN_KEYS[table]}; without it, the keys are read first",
+            )
     features.add_argument("--checkpoint", required=True, help="shared folder for saved progress")
     features.add_argument("--seed", action="store_true", help="first publish the results table")
     features.add_argument("--once", action="store_true", help="stop after catching up")
     features.add_argument("--interval", default="1 second", help="time between micro-batches")
-    features.add_argument("--ranges", type=int, default=10, help="parallel reads of a table")
     features.add_argument(
         "--fixed-athletes",
         action="store_true",
@@ -98,6 +128,9 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="write only the seven feature columns to the table, at least once",
     )
+    features.add_argument(
+        "--plain-messages", action="store_true", help="publish only the seven feature fields"
+    )
 
     printer = command("print-features", _print_features)
     printer.add_argument("--connections", required=True, help="TOML file of tables and topics")

@@ -17,7 +17,7 @@ from podiumflow.domain import PLAUSIBLE_HEIGHT, PLAUSIBLE_WEIGHT, PROFILE
 from podiumflow.models.examples import as_counts, example_counts, examples, sum_counts
 from podiumflow.models.logistic import fit_logistic, probability_sql
 from podiumflow.models.metrics import brier_sql, log_loss_sql
-from podiumflow.operators.joins import HotKeys, salted_join
+from podiumflow.operators.joins import salted_join
 from podiumflow.plans.silver import Silver
 from podiumflow.sources.versioned import VersionedTable
 from podiumflow.workspace import materialize, scratch_folder
@@ -129,13 +129,13 @@ def train(counts: DataFrame, candidates: Sequence[Candidate] = (DEFAULT,)) -> Da
     return shares.join(fit_logistic(cells, keys, len(FEATURES)), keys).select(*MODEL_TYPES)
 
 
-def predict(entries: DataFrame, models: DataFrame, hot_sports: HotKeys | None = None) -> DataFrame:
+def predict(entries: DataFrame, models: DataFrame) -> DataFrame:
     """Add each model's `candidate` and `probability` to entries with a cleaned sport and profile.
 
     An entry of a sport that has no model gets `PRIOR_CHANCE`.
     """
     return (
-        salted_join(entries, models, ["sport"], "left", hot=hot_sports)
+        salted_join(entries, models, ["sport"], "left")
         .selectExpr("*", f"array({', '.join(FEATURES.values())}) AS features", _OFFSET)
         .selectExpr(
             *entries.columns,
@@ -147,29 +147,41 @@ def predict(entries: DataFrame, models: DataFrame, hot_sports: HotKeys | None =
 
 def model_store(spark: SparkSession, path: str) -> VersionedTable:
     """Saved models. Saving swaps in all sports' models at once and keeps the earlier versions."""
-    return VersionedTable(spark, path, MODEL_TYPES)
+    return VersionedTable(spark, path, MODEL_TYPES, keep=None)
+
+
+def _split_by_year(counts: DataFrame, validation_share: float) -> DataFrame:
+    """Mark as `is_earlier` all but each sport's last years that hold this share of its examples."""
+    of_sport = "OVER (PARTITION BY sport)"
+    n_later = "sum(n) OVER (PARTITION BY sport ORDER BY held_year DESC) - n"
+    years = sum_counts(counts, "sport", "held_year").selectExpr(
+        "sport",
+        "held_year",
+        f"""{n_later} >= {validation_share}D * sum(n) {of_sport}
+            OR held_year = min(held_year) {of_sport} AS is_earlier""",
+    )
+    return salted_join(counts, years, ["sport", "held_year"])
 
 
 def compare_candidates(
-    counts: DataFrame, candidates: Sequence[Candidate] = CANDIDATES, validation_years: int = 2
+    counts: DataFrame, candidates: Sequence[Candidate] = CANDIDATES, validation_share: float = 0.2
 ) -> DataFrame:
-    """Train all candidates on the earlier years, score them on the last, and choose per sport.
+    """Train all candidates on each sport's earlier years, score them on its last, and choose.
 
-    The lowest log loss is `chosen`; ties, and sports with nothing to go by, take the first.
+    The lowest log loss is `chosen`, and ties take the first candidate. So does a sport with a
+    single year, which is marked `by_default`. No sport's examples affect another's choice.
     """
-    counts = materialize(counts, "example-counts")
-    (last_year,) = counts.agg(F.expr("nvl(max(held_year), 0)")).first()
-    is_earlier = f"held_year <= {last_year - validation_years}"
-    models = materialize(train(counts.where(is_earlier), candidates), "candidates")
+    counts = materialize(_split_by_year(counts, validation_share), "split-counts")
+    models = materialize(train(counts.where("is_earlier"), candidates), "candidates")
     log_loss, brier = log_loss_sql("probability"), brier_sql("probability")
     scores = (
-        predict(counts.where(f"NOT {is_earlier}"), models)
+        predict(counts.where("NOT is_earlier"), models)
         .groupBy("sport", "candidate")
         .agg(F.expr(f"{log_loss} AS log_loss"), F.expr(f"{brier} AS brier"))
     )
     sports = counts.groupBy("sport").agg(
-        F.expr(f"sum(IF({is_earlier}, n, 0)) AS n_train"),
-        F.expr(f"sum(IF({is_earlier}, 0, n)) AS n_validation"),
+        F.expr("sum(IF(is_earlier, n, 0)) AS n_train"),
+        F.expr("sum(IF(is_earlier, 0, n)) AS n_validation"),
     )
     names = ", ".join(f"'{candidate.name}'" for candidate in candidates)
     best_first = f"round(log_loss, 9) NULLS LAST, array_position(array({names}), candidate)"
@@ -178,16 +190,19 @@ def compare_candidates(
         .drop("used")
         .join(scores, ["sport", "candidate"], "left")
         .selectExpr("*", f"rank() OVER (PARTITION BY sport ORDER BY {best_first}) = 1 AS chosen")
+        .selectExpr("*", "chosen AND log_loss IS NULL AS by_default")
     )
 
 
-def train_chosen(
-    counts: DataFrame, comparison: DataFrame, candidates: Sequence[Candidate] = CANDIDATES
+def tune(
+    counts: DataFrame, store: VersionedTable, candidates: Sequence[Candidate] = CANDIDATES
 ) -> DataFrame:
-    """Each sport's chosen candidate from `compare_candidates`, trained on all of `counts`."""
-    return train(counts, candidates).join(
-        comparison.where("chosen"), ["sport", "candidate"], "semi"
-    )
+    """Save each sport's chosen candidate, trained on all of `counts`, and return the comparison."""
+    counts = materialize(counts, "example-counts")
+    comparison = materialize(compare_candidates(counts, candidates), "comparison")
+    chosen = comparison.where("chosen")
+    store.replace(train(counts, candidates).join(chosen, ["sport", "candidate"], "semi"))
+    return comparison
 
 
 def reliability(predicted_counts: DataFrame, n_bands: int = 10) -> DataFrame:
@@ -217,9 +232,10 @@ def medal_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each sport's model family, features and settings by validation on later years.
 
     Returns a row per sport and candidate with its settings, the sizes of the two periods, its
-    `log_loss` and `brier` score on the last two years, and whether it is `chosen`.
+    `log_loss` and `brier` score on the sport's last years, and whether it is `chosen` and saved.
     """
-    return compare_candidates(example_counts(Silver.from_dataset(spark, data_dir)))
+    store = model_store(spark, scratch_folder(spark, "medal-models"))
+    return tune(example_counts(Silver.from_dataset(spark, data_dir)), store)
 
 
 def medal_model_calibration(

@@ -19,7 +19,7 @@ from podiumflow.domain import (
     RESULTS,
 )
 from podiumflow.functions.times import utc_year
-from podiumflow.operators.cleaning import clean_text, with_doubles
+from podiumflow.operators.cleaning import clean_text, respell, with_doubles
 from podiumflow.operators.joins import null_safe_join, rows_missing_from, salted_join
 from podiumflow.plans.athlete_history import RECORD, last_changes, surviving_ids
 from podiumflow.plans.lake import TABLES, write_silver
@@ -34,6 +34,8 @@ from podiumflow.sources.versioned import BatchLog, VersionedTable
 from podiumflow.workspace import materialize, scratch_folder
 
 _RESULT_TEXT = dict.fromkeys(LANDED_TYPES[RESULTS], "string")
+# Equal results share their month, so a load is only compared with the months that it has.
+_MONTH_OF_TEXT = "try_cast(left(held_at, 4) AS INT) * 12 + try_cast(substr(held_at, 6, 2) AS INT)"
 
 
 class DailyGold:
@@ -45,7 +47,9 @@ class DailyGold:
 
     def __init__(self, lake: Lake):
         self._lake = lake
-        self._loaded = BatchLog(lake.spark, lake.path("silver", "results_by_load"), _RESULT_TEXT)
+        loaded = lake.path("silver", "results_by_load")
+        self._loaded = BatchLog(lake.spark, loaded, _RESULT_TEXT, _MONTH_OF_TEXT)
+        self._days = BatchLog(lake.spark, lake.path("gold", "loads"), {"day": "date"})
         self._totals = VersionedTable(
             lake.spark,
             lake.path("gold", "totals_by_load"),
@@ -54,23 +58,22 @@ class DailyGold:
 
     def merge_landed(self, folder: str) -> None:
         """Merge, in order, each `landed_on=<date>` subfolder that has not been merged yet."""
-        spark = self._lake.spark
+        spark, merged_days = self._lake.spark, self._merged_days()
         for path in sorted(files.glob(spark, f"{folder}/landed_on=*")):
             day = dt.date.fromisoformat(path.rpartition("=")[2])
-            if not self._totals.holds(_load_no(day)):
+            if day not in merged_days:
                 self.merge(day, read_landed(spark, path, types=_RESULT_TEXT))
 
     def merge(self, day: dt.date, records: DataFrame) -> None:
         """Merge the whole of a day's text `records`. Repeating a day changes nothing."""
-        load_no = _load_no(day)
-        merged_loads = self._totals.versions()
-        if load_no in merged_loads:
+        load_no, merged_days = day.toordinal(), self._merged_days()
+        if day in merged_days:
             return
-        if merged_loads and load_no < merged_loads[-1]:
+        if any(merged > day for merged in merged_days):
             raise ValueError(f"The load of {day} comes after a later one was merged.")
-        earlier = self._loaded.read(before=load_no)
-        new_rows = rows_missing_from(to_silver(records), earlier, list(_RESULT_TEXT))
-        self._loaded.append_once(new_rows, load_no)
+        cleaned = materialize(to_silver(respell(records, LANDED_TYPES[RESULTS])), "load")
+        earlier = self._loaded.read(before=load_no, near=cleaned)
+        self._loaded.append_once(rows_missing_from(cleaned, earlier, cleaned.columns), load_no)
 
         tables = self._loaded.read_batch(load_no), self._lake.read("silver", BIO)
         added = Silver(*map(with_numeric_id, tables)).gold_totals()
@@ -81,14 +84,14 @@ class DailyGold:
             .agg(*BUILD.merged(), F.expr("max(last_load) AS last_load"))
         )
         self._totals.replace(totals, load_no)
+        self._days.append_once(self._lake.spark.sql(f"SELECT DATE '{day}' AS day"), load_no)
 
     def read(self) -> DataFrame:
         """The features, with the last day that added to each group."""
         return self._totals.read().select(*GROUP, "n_rows", *BUILD.means(), "last_load")
 
-
-def _load_no(day: dt.date) -> int:
-    return int(f"{day:%Y%m%d}")
+    def _merged_days(self) -> set[dt.date]:
+        return {day for (day,) in self._days.read().collect()}
 
 
 class RepairableGold:
@@ -221,7 +224,7 @@ def _yearly_features(results: DataFrame, bio: DataFrame, run_no: int) -> DataFra
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each day's landed results into gold instead of rebuilding it."""
     lake, landing = scratch_lake(spark), restore_landing(spark, data_dir, TABLES)
-    write_silver(lake, BIO, read_landed(spark, f"{landing}/{BIO}"))
+    write_silver(lake, BIO, respell(read_landed(spark, f"{landing}/{BIO}"), LANDED_TYPES[BIO]))
     gold = DailyGold(lake)
     gold.merge_landed(f"{landing}/{RESULTS}")
     return gold.read()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumflow.domain import BIO, BUILD, GOLD, GROUP, LANDED_TYPES, MEASURES, RESULTS
-from podiumflow.operators.cleaning import conform
+from podiumflow.operators.cleaning import conform, respell
 from podiumflow.plans.silver import RESULT_GROUP, Silver, to_silver
 from podiumflow.session import side_by_side
 from podiumflow.sources.dataset import read_table
@@ -48,8 +48,12 @@ def write_silver(lake: Lake, table: str, bronze: DataFrame) -> DataFrame:
 
 
 def refine_bronze(lake: Lake, table: str) -> DataFrame:
-    """Replace a silver table from the lake's own bronze table."""
-    return write_silver(lake, table, lake.read("bronze", table))
+    """Replace a silver table from the lake's own bronze table.
+
+    Rows repeat each other by their values, also in a column that a misfit has left as text.
+    """
+    bronze = respell(lake.read("bronze", table), LANDED_TYPES.get(table, {}))
+    return write_silver(lake, table, bronze)
 
 
 def gold_features(silver: Silver) -> DataFrame:

@@ -1,7 +1,8 @@
 """A dataset: one folder with an export of every input, each as `<name>.parquet`.
 
 It holds the two database tables, the change log of the athlete table, the lines of the landed
-CSV files and the messages of both topics, so any job can be run on it without the live systems.
+CSV files, the messages of both topics, the start lists and the bets, so any job can be run on it
+without the live systems.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from podiumflow.sources.topics import MESSAGE_TYPES, ArchivedTopic
 CHANGES = "athlete_bio_changes"
 RESULT_MESSAGES = "result_messages"
 FEATURE_MESSAGES = "feature_messages"
+START_LISTS = "start_lists"
+BETS = "bets"
 CSV_LINES = {BIO: "bio_csv_lines", RESULTS: "results_csv_lines"}
 
 CHANGE_TYPES = {
@@ -31,6 +34,20 @@ LINE_TYPES = {
     "landed_at": "timestamp",
     "line_text": "string",
 }
+START_LIST_TYPES = {
+    **dict.fromkeys(("entry_id", "contest_id", "athlete_id"), "bigint"),
+    "sport": "string",
+    "entered_at": "timestamp",
+    "starts_at": "timestamp",
+    "scratched": "boolean",
+}
+BET_TYPES = {
+    **dict.fromkeys(("bet_id", "account_id", "contest_id", "athlete_id"), "bigint"),
+    "sport": "string",
+    "placed_at": "timestamp",
+    "stake": "double",
+    "odds": "double",
+}
 TABLE_TYPES = {
     BIO: BIO_TYPES,
     RESULTS: RESULT_TYPES,
@@ -39,6 +56,8 @@ TABLE_TYPES = {
     CSV_LINES[RESULTS]: LINE_TYPES,
     RESULT_MESSAGES: MESSAGE_TYPES,
     FEATURE_MESSAGES: MESSAGE_TYPES,
+    START_LISTS: START_LIST_TYPES,
+    BETS: BET_TYPES,
 }
 
 

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import time
 import uuid
-from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -66,13 +64,6 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
-def touch_in_order(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
-    """Give files of `folder` rising modification times, which is the order streams read in."""
-    file_system, _ = _locate(spark, folder)
-    for millis, name in enumerate(names, start=int(time.time() * 1000)):
-        file_system.setTimes(_path(spark, f"{folder}/{name}"), millis, -1)
-
-
 def remove(spark: SparkSession, folder: str) -> None:
     """Remove a folder with all that is in it. Only for one that this run has written itself."""
     file_system, location = _locate(spark, folder)

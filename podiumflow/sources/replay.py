@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumflow.functions.times import utc_date, utc_period_start
+from podiumflow.operators.ordered import with_earlier_total
 from podiumflow.session import java_class, runs_in_one_process, shuffle_partitions, side_by_side
 from podiumflow.sources.database import JdbcTable
 from podiumflow.sources.dataset import CSV_LINES, read_table
 from podiumflow.sources.lake import Lake
-from podiumflow.sources.topics import ARRIVAL_ORDER, FolderTopic, ReadableTopic
+from podiumflow.sources.topics import ARRIVAL_ORDER, MESSAGE_ID, FolderTopic, ReadableTopic
 from podiumflow.workspace import scratch_folder, shared_folder
 
 # The session setting with the JDBC URL of a database in which replays may create tables.
@@ -81,18 +82,45 @@ def scratch_topic(spark: SparkSession, batch_size: float = math.inf) -> FolderTo
     return FolderTopic(spark, scratch_folder(spark, "topic"), messages_per_file=per_file)
 
 
+def capped(topic: ReadableTopic, max_per_batch: int | None) -> ReadableTopic:
+    """The topic itself, or with a cap its present messages in small files and in no set order."""
+    if max_per_batch is None:
+        return topic
+    messages = topic.read()
+    copy = scratch_topic(messages.sparkSession, max_per_batch)
+    copy.deliver(messages)
+    return dataclasses.replace(copy, max_per_batch=max_per_batch)
+
+
 def backlog_topic(
     messages: DataFrame, max_per_batch: int, order: Sequence[str] = ARRIVAL_ORDER
 ) -> FolderTopic:
-    """A new topic that gives out `messages` in `order`, at most `max_per_batch` at a time."""
+    """A new topic that gives out `messages` in `order`, at most `max_per_batch` at a time.
+
+    Only the positions are sorted. They are cut into ranges, which are appended one after the
+    other, each as just the files that one batch takes.
+    """
     topic = scratch_topic(messages.sparkSession, max_per_batch)
-    topic.deliver(messages, order)
+    n_files = max_per_batch // topic.messages_per_file
+    parts = [f"unix_micros({c})" if c == "arrived_at" else c for c in (*order, *MESSAGE_ID)]
+    placed = messages.selectExpr("*", f"array({', '.join(parts)}) AS position")
+    positions = placed.selectExpr("0 AS topic", "position", "1 AS one")
+    numbered = with_earlier_total(positions, ["topic"], ["position"], "one", "number")
+    firsts = numbered.where(f"number % {topic.messages_per_file} = 0").select("position").collect()
+    cuts = [f"array({', '.join(f'{n}L' for n in position)})" for (position,) in sorted(firsts)]
+    for start in range(0, len(cuts), n_files):
+        own, following = cuts[start : start + n_files], cuts[start + n_files :][:1]
+        in_range = " AND ".join([f"position >= {own[0]}", *(f"position < {c}" for c in following)])
+        file_no = F.expr(f"size(filter(array({', '.join(own)}), cut -> cut <= position)) - 1")
+        topic.deliver(placed.where(in_range).repartitionById(len(own), file_no))
     return dataclasses.replace(topic, max_per_batch=max_per_batch)
 
 
-def capped(topic: ReadableTopic, max_per_batch: int | None) -> ReadableTopic:
-    """The topic itself, or with a cap a `backlog_topic` of the messages that it holds now."""
-    return topic if max_per_batch is None else backlog_topic(topic.read(), max_per_batch)
+def in_batches(messages: DataFrame, n_batches: int) -> FolderTopic:
+    """A `backlog_topic` that gives out `messages` by arrival in up to `n_batches` even batches."""
+    n_cores = messages.sparkSession.sparkContext.defaultParallelism
+    per_core = max(math.ceil(messages.count() / (n_batches * n_cores)), 1)
+    return backlog_topic(messages, per_core * n_cores)
 
 
 def by_quarter(messages: DataFrame) -> Iterator[tuple[dt.datetime, DataFrame]]:

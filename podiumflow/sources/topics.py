@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import math
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,9 +32,6 @@ class ReadableTopic(Protocol):
     def stream(self) -> DataFrame:
         """The messages as a stream, from the earliest on; lost offsets are skipped."""
 
-    def glimpse(self) -> DataFrame:
-        """Enough messages to show which keys are frequent; for planning, never for results."""
-
 
 class Topic(ReadableTopic, Protocol):
     """A topic that can be written as well."""
@@ -61,8 +56,7 @@ class KafkaTopic:
     """A Kafka topic; needs Spark's Kafka connector on the class path.
 
     `client` holds Kafka client settings such as `bootstrap.servers` and those of `sasl_plain`.
-    `max_per_batch` caps the messages that one micro-batch takes, and with that what a key that
-    turns hot without warning can bring to one task.
+    `max_per_batch` caps the messages that one micro-batch takes.
     """
 
     spark: SparkSession
@@ -71,16 +65,13 @@ class KafkaTopic:
     max_per_batch: int | None = 10_000_000
 
     def read(self) -> DataFrame:
-        return self._load_on_all_cores(self.spark.read)
+        return self._load(self.spark.read)
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream
         if self.max_per_batch is not None:
             reader = reader.option("maxOffsetsPerTrigger", self.max_per_batch)
-        return self._load_on_all_cores(reader)
-
-    def glimpse(self) -> DataFrame:
-        return self._load(self.spark.read).limit(10_000)
+        return self._load(reader)
 
     def publish(self, messages: DataFrame) -> None:
         writer = messages.select("key", "value").write.format("kafka").mode("append")
@@ -89,14 +80,11 @@ class KafkaTopic:
     def _client_options(self) -> dict[str, str]:
         return {f"kafka.{name}": value for name, value in self.client.items()}
 
-    def _load_on_all_cores(self, reader) -> DataFrame:
-        # Left alone, Spark would decode each of the topic's partitions in a single task.
-        return self._load(reader, minPartitions=self.spark.sparkContext.defaultParallelism)
-
-    def _load(self, reader, **options) -> DataFrame:
+    def _load(self, reader) -> DataFrame:
         records = reader.format("kafka").load(
             **self._client_options(),
-            **options,
+            # Left alone, Spark would decode each of the topic's partitions in a single task.
+            minPartitions=self.spark.sparkContext.defaultParallelism,
             subscribe=self.name,
             startingOffsets="earliest",
             failOnDataLoss="false",
@@ -119,9 +107,6 @@ class ArchivedTopic:
     def stream(self) -> DataFrame:
         return self.spark.readStream.schema(ddl(MESSAGE_TYPES)).parquet(self.path)
 
-    def glimpse(self) -> DataFrame:
-        return _glimpse_of_files(self.read())
-
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -151,9 +136,6 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", n_files)
         return self._load(reader)
 
-    def glimpse(self) -> DataFrame:
-        return _glimpse_of_files(self.read())
-
     def publish(self, messages: DataFrame) -> None:
         # Each task is a partition. The low 33 bits of a row's id count the rows of its task, and
         # each delivery takes the next such block of offsets.
@@ -169,17 +151,14 @@ class FolderTopic:
             )
         )
 
-    def deliver(self, messages: DataFrame, order: Sequence[str] = ()) -> None:
-        """Append messages that already have all five columns, to be streamed in `order` if given.
+    def deliver(self, messages: DataFrame) -> None:
+        """Append messages that already have all five columns.
 
         They are written under a name that readers skip and then appear together.
         """
         hidden = f"{self.path}/_incoming-{uuid.uuid4().hex}"
-        writer = (messages.orderBy(*order) if order else messages).select(*MESSAGE_TYPES).write
+        writer = messages.select(*MESSAGE_TYPES).write
         writer.option("maxRecordsPerFile", self.messages_per_file).parquet(hidden)
-        if order:
-            names = [path.rpartition("/")[2] for path in files.glob(self.spark, f"{hidden}/part-*")]
-            files.touch_in_order(self.spark, hidden, sorted(names, key=_write_order))
         files.rename(self.spark, hidden, f"{self.path}/delivery-{self._n_deliveries():09d}")
 
     def _n_deliveries(self) -> int:
@@ -188,18 +167,3 @@ class FolderTopic:
 
     def _load(self, reader) -> DataFrame:
         return reader.schema(ddl(MESSAGE_TYPES)).parquet(self.path, recursiveFileLookup=True)
-
-
-def _glimpse_of_files(messages: DataFrame, n_files: int = 32, share: float = 0.05) -> DataFrame:
-    """A `share` of the messages in up to `n_files` files, spaced evenly from first to last."""
-    paths = sorted(messages.inputFiles())
-    if len(paths) > n_files:
-        spaced = paths[:: -math.ceil(len(paths) / n_files)]
-        messages = messages.sparkSession.read.schema(messages.schema).parquet(*map(unquote, spaced))
-    return messages.sample(share, seed=0)
-
-
-def _write_order(file_name: str) -> tuple[int, int]:
-    """The task that wrote a file and the file's number within that task."""
-    task, number = re.match(r"part-(\d+)-.*[-.]c(\d+)\.", file_name).groups()
-    return int(task), int(number)

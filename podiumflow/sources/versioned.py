@@ -2,15 +2,17 @@
 
 Every write goes to a folder of its own and counts once Spark has put its `_SUCCESS` marker there.
 A failed write therefore leaves the table as it was, and a repeated one changes nothing, which is
-what a replayed micro-batch or a rerun load needs. Each table has one writer at a time. Outdated
-versions are kept, since a reader may still be on one.
+what a replayed micro-batch or a rerun load needs. Each table has one writer at a time, whose
+numbers rise. A writer clears away outdated folders, but only those that it wrote itself.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,13 @@ from podiumflow.sources.schemas import Types, ddl, empty_table
 
 # Some clusters turn the marker off for all jobs, which would make every write look unfinished.
 _WRITES_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Partition numbers wrap around here, which bounds a table's folders whatever its keys are.
+MAX_PARTITIONS = 1024
+
+
+def id_ranges(column: str, width: int = 1 << 16) -> str:
+    """A partitioning by ranges of ids. Ids rise with time, so a batch touches few of them."""
+    return f"({column}) DIV {width}"
 
 
 class _NumberedWrites:
@@ -29,71 +38,196 @@ class _NumberedWrites:
         self.spark = spark
         self.path = path
         self.types = types
+        self._own_versions: set[int] = set()
 
     def versions(self, before: float = math.inf) -> list[int]:
-        """The numbers of the completed writes below `before`, in rising order."""
+        """The numbers of the completed writes below `before` that are still kept, rising."""
         markers = files.glob(self.spark, f"{self.path}/version-*/_SUCCESS")
         numbers = (int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
         return sorted(number for number in numbers if number < before)
 
     def holds(self, version: int) -> bool:
-        """Whether the write with this number has been completed."""
-        return files.exists(self.spark, f"{self._folder(version)}/_SUCCESS")
+        """Whether the write with this number, or a later one, has been completed."""
+        return version <= max(self.versions(), default=-1)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version-{version:09d}"
 
-    def _write(self, rows: DataFrame, version: int) -> None:
-        if self.holds(version):
-            # A stateful stream only commits its state while its batch is being consumed.
-            rows.write.format("noop").mode("append").save()
-        else:
-            writer = rows.selectExpr(*self.types).write.option(_WRITES_MARKER, True)
-            writer.parquet(self._folder(version), mode="overwrite")
+    def _write(self, rows: DataFrame, version: int, partition_by: str | None = None) -> None:
+        writer = rows.write.option(_WRITES_MARKER, True)
+        writer.parquet(self._folder(version), mode="overwrite", partitionBy=partition_by)
+        self._own_versions.add(version)
+
+    def _keep_only(self, versions: Iterable[int]) -> None:
+        for version in self._own_versions - set(versions):
+            files.remove(self.spark, self._folder(version))
+            self._own_versions.remove(version)
 
-    def _read(self, versions: Sequence[int]) -> DataFrame:
-        if not versions:
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return empty_table(self.spark, self.types)
-        return self.spark.read.schema(ddl(self.types)).parquet(*map(self._folder, versions))
+        return self.spark.read.schema(ddl(self.types)).parquet(*folders)
+
+
+def _consume(rows: DataFrame) -> None:
+    """Run a batch that is already stored: a stateful stream only commits its state meanwhile."""
+    rows.write.format("noop").mode("append").save()
 
 
 class VersionedTable(_NumberedWrites):
-    """A table that each write replaces as a whole."""
+    """A table that each write replaces as a whole. The newest `keep` versions stay, or all."""
+
+    def __init__(self, spark: SparkSession, path: str, types: Types, keep: int | None = 3):
+        super().__init__(spark, path, types)
+        self._keep = keep
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Store `rows` as the given version, by default the next."""
-        self._write(rows, max(self.versions(), default=-1) + 1 if version is None else version)
+        earlier = self.versions()
+        newest = max(earlier, default=-1)
+        version = newest + 1 if version is None else version
+        if version <= newest:
+            return _consume(rows)
+        self._write(rows.selectExpr(*self.types), version)
+        if self._keep:
+            self._keep_only([*earlier, version][-self._keep :])
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The newest version below `before`; no rows if there is none."""
-        # A stream asks for the version just before, which spares it a listing that keeps growing.
-        if math.isfinite(before) and self.holds(before - 1):
-            return self._read([before - 1])
-        return self._read(self.versions(before)[-1:])
+        return self._read([self._folder(version) for version in self.versions(before)[-1:]])
+
+
+class _Piece(NamedTuple):
+    """The folder, within a `version`, of a partition's rows from batch `first` to batch `last`."""
+
+    version: int
+    partition: int
+    first: int
+    last: int
 
 
 class BatchLog(_NumberedWrites):
-    """A table that each write adds rows to."""
+    """A table that each write adds rows to.
+
+    With `partition`, an SQL expression for an integer, a read can open just the partitions that a
+    batch touches. Once a partition has `compact_every` folders, the next write also merges them,
+    except for old ones that span more batches than the rest together. A row is thus rewritten a
+    logarithmic number of times. `combine` reduces rows that belong together, such as partial sums,
+    whenever they are read or merged; such rows must share their partition.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        types: Types,
+        partition: str | None = None,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        compact_every: int = 16,
+    ):
+        super().__init__(spark, path, types)
+        self._is_partitioned = partition is not None
+        self._partition = f"int(pmod(nvl({partition or 0}, 0), {MAX_PARTITIONS}))"
+        self._combine = combine
+        self._compact_every = compact_every
 
     def append_once(self, rows: DataFrame, batch_no: int) -> None:
         """Add the rows of a batch unless the table holds that batch."""
-        self._write(rows, batch_no)
+        if self.holds(batch_no):
+            return _consume(rows)
+        pieces = self._pieces()
+        chains = _chains(pieces)
+        stored = self._labelled(rows, str(batch_no), batch_no)
+        due = [_newest_tier(chain) for chain in chains if len(chain) >= self._compact_every]
+        if due:
+            firsts = ", ".join(f"{tier[0].partition}, {tier[0].first}" for tier in due)
+            merged = self._read_pieces(piece for tier in due for piece in tier)
+            first = f"map({firsts})[{self._partition}]"
+            stored = stored.union(self._labelled(merged, first, batch_no - 1))
+        if due or self._is_partitioned:
+            stored = stored.hint("rebalance", "piece")
+        self._write(stored, batch_no, "piece")
+
+        # What this write has merged stays until the next, for whoever is reading it now.
+        in_use = {piece for chain in chains for piece in chain}
+        for piece in set(pieces) - in_use:
+            if piece.version in self._own_versions:
+                files.remove(self.spark, self._piece_folder(piece))
+        self._keep_only([batch_no, *(piece.version for piece in in_use)])
 
-    def read(self, before: float = math.inf, after: int = -1) -> DataFrame:
-        """The rows of all batches, or of those strictly between `after` and `before`."""
-        return self._read([version for version in self.versions(before) if version > after])
+    def read(self, before: float = math.inf, near: DataFrame | None = None) -> DataFrame:
+        """The rows of the batches below `before`; with `near`, only in the partitions of its rows.
+
+        `before` is for replaying the last batch. Earlier ones may have been merged since.
+        """
+        pieces = self._pieces()
+        earlier = [piece for piece in pieces if piece.last < before]
+        needed = {(piece.partition, piece.first) for piece in pieces if piece.first < before}
+        if needed != {(piece.partition, piece.first) for piece in earlier}:
+            raise LookupError(f"The batches before {before} have been merged with later ones.")
+        if near is not None and earlier and self._is_partitioned:
+            wanted = {number for (number,) in near.selectExpr(self._partition).distinct().collect()}
+            earlier = [piece for piece in earlier if piece.partition in wanted]
+        return self._read_pieces(piece for chain in _chains(earlier) for piece in chain)
 
     def read_batch(self, batch_no: int) -> DataFrame:
-        """The rows of one batch that the table holds."""
-        return self._read([batch_no])
+        """The rows of a batch that has not been merged yet, as the last one never has."""
+        return self._read(
+            [self._piece_folder(p) for p in self._pieces() if p.first == p.version == batch_no]
+        )
+
+    def _labelled(self, rows: DataFrame, first: str, last: int) -> DataFrame:
+        piece = f"concat_ws('_', {self._partition}, {first}, {last}) AS piece"
+        return rows.selectExpr(*self.types, piece)
+
+    def _pieces(self) -> list[_Piece]:
+        completed = set(self.versions())
+        paths = files.glob(self.spark, f"{self.path}/version-*/piece=*")
+        numbers = (re.search(r"(\d+)/piece=(\d+)_(\d+)_(\d+)$", path).groups() for path in paths)
+        pieces = (_Piece(*map(int, four)) for four in numbers)
+        return [piece for piece in pieces if piece.version in completed]
+
+    def _piece_folder(self, piece: _Piece) -> str:
+        return f"{self._folder(piece.version)}/piece={piece.partition}_{piece.first}_{piece.last}"
+
+    def _read_pieces(self, pieces: Iterable[_Piece]) -> DataFrame:
+        return self._combine(self._read([self._piece_folder(piece) for piece in pieces]))
+
+
+def _chains(pieces: Iterable[_Piece]) -> list[list[_Piece]]:
+    """Per partition and oldest first, the pieces that have not been merged into another."""
+    chains = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: (piece.first, -piece.last)):
+        chain = chains[piece.partition]
+        if not chain or piece.first > chain[-1].last:
+            chain.append(piece)
+    return list(chains.values())
+
+
+def _newest_tier(chain: Sequence[_Piece]) -> Sequence[_Piece]:
+    """The last two pieces, and those before that span no more batches than all that follow."""
+    start, end = max(len(chain) - 2, 0), chain[-1].last
+    while start and chain[start - 1].last - chain[start - 1].first < end - chain[start - 1].last:
+        start -= 1
+    return chain[start:]
+
+
+def summed_log(
+    spark: SparkSession, path: str, keys: Types, sums: Types, partition: str | None = None
+) -> BatchLog:
+    """Running totals per `keys`, to which a batch only has to add its own."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
+
+    return BatchLog(spark, path, {**keys, **sums}, partition, add_up)
 
 
 class KeyedTable:
     """A table with one row per `keys`, nulls matching, that is written by upserts.
 
     An upsert stores only its own rows, and readers take each key's last row: by `order` if there
-    is one, then by batch. Every `compact_every` upserts the table is also stored whole, so that
-    a read never has to go through more than that many.
+    is one, then by batch. `partition` is that of a `BatchLog`, and must follow from the keys.
     """
 
     def __init__(
@@ -103,35 +237,33 @@ class KeyedTable:
         types: Types,
         keys: Sequence[str],
         order: Sequence[str] = (),
-        compact_every: int = 32,
+        partition: str | None = None,
+        compact_every: int = 16,
     ):
+        def last_rows(rows: DataFrame) -> DataFrame:
+            return latest_per_key(rows, keys, [*order, "_batch_no"])
+
         self._keys = keys
-        self._order = [*order, "_batch_no"]
-        self._compact_every = compact_every
         stored = {**types, "_batch_no": "bigint"}
-        self._compacted = VersionedTable(spark, f"{path}/compacted", stored)
-        self._upserts = BatchLog(spark, f"{path}/upserts", stored)
+        self._upserts = BatchLog(
+            spark, f"{path}/upserts", stored, partition, last_rows, compact_every
+        )
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Insert or update `rows`, unless this batch has been applied."""
         self._upserts.append_once(rows.withColumn("_batch_no", F.expr(f"{batch_no}L")), batch_no)
-        if (batch_no + 1) % self._compact_every == 0:
-            current = latest_per_key(self._candidates(batch_no + 1), self._keys, self._order)
-            self._compacted.replace(current, batch_no)
 
     def read(self, before: float = math.inf, only: DataFrame | None = None) -> DataFrame:
-        """The table after the batches below `before`, or just its rows with the keys in `only`."""
-        candidates = self._candidates(before)
-        if only is not None:
-            candidates = null_safe_join(candidates, only.select(*self._keys), self._keys, "semi")
-        return latest_per_key(candidates, self._keys, self._order).drop("_batch_no")
+        """The table after the batches below `before`.
+
+        With `only`, which has all or some of the keys, just the rows that match one of its own.
+        """
+        if only is None:
+            return self._upserts.read(before).drop("_batch_no")
+        keys = [key for key in self._keys if key in only.columns]
+        nearby = self._upserts.read(before, near=only).drop("_batch_no")
+        return null_safe_join(nearby, only.select(*keys).distinct(), keys, "semi")
 
     def read_batch(self, batch_no: int) -> DataFrame:
-        """The rows that one upsert wrote."""
+        """The rows that the last upsert, or another that has not been merged yet, wrote."""
         return self._upserts.read_batch(batch_no).drop("_batch_no")
-
-    def _candidates(self, before: float) -> DataFrame:
-        compacted_at = max(self._compacted.versions(before), default=-1)
-        return self._compacted.read(compacted_at + 1).unionByName(
-            self._upserts.read(before, after=compacted_at)
-        )

@@ -7,38 +7,40 @@ from pyspark.sql import functions as F
 
 from podiumflow.domain import BIO, MEASURES, PROFILE
 from podiumflow.operators.cleaning import with_doubles
-from podiumflow.operators.joins import (
-    HotKeys,
-    count_copies,
-    find_hot_keys,
-    restore_copies,
-    salted_join,
-)
+from podiumflow.operators.joins import count_copies, hot_keys_for_join, restore_copies, salted_join
 from podiumflow.plans.athlete_history import bio_merge_changes
 from podiumflow.plans.measures import measured_athletes
+from podiumflow.session import fits_broadcast
 from podiumflow.sources.dataset import RESULT_MESSAGES, archived_topic, read_table
-from podiumflow.sources.payloads import ENTRY, decode_results
-from podiumflow.sources.topics import MESSAGE_ID, ReadableTopic
-from podiumflow.streaming.job import caught_up
-from podiumflow.streaming.lookups import expected_hot_keys, join_athletes, live_results
-
-
-def _with_each_record(entries: DataFrame, bio: DataFrame, hot: HotKeys) -> DataFrame:
-    records = count_copies(measured_athletes(bio))
-    hot_records = find_hot_keys(bio, ["athlete_id"])
-    return restore_copies(
-        salted_join(entries, records, ["athlete_id"], hot=hot, hot_right=hot_records)
-    )
-
-
-def enriched_results(results: ReadableTopic, bio: DataFrame) -> DataFrame:
-    """The stream of results, once for every bio row of their athlete that has both measures."""
-    hot = expected_hot_keys(results, "athlete_id")
-    return _with_each_record(live_results(results), bio, hot).select(*MESSAGE_ID, *ENTRY, *PROFILE)
-
-
-def dead_letters(results: ReadableTopic, bio: DataFrame) -> DataFrame:
-    """The stream of raw messages that reach no feature group, with the first `reason` why."""
+from podiumflow.sources.payloads import ENTRY, ENTRY_TYPES, decode_results
+from podiumflow.sources.topics import MESSAGE_ID, MESSAGE_ID_TYPES, MESSAGE_TYPES, ReadableTopic
+from podiumflow.sources.versioned import BatchLog
+from podiumflow.streaming.job import StreamJob, caught_up, caught_up_with
+from podiumflow.streaming.lookups import join_athletes, live_results, narrowed_to
+from podiumflow.workspace import scratch_folder
+
+ENRICHED_TYPES = {
+    **MESSAGE_ID_TYPES,
+    **ENTRY_TYPES,
+    **{name: "double" if name in MEASURES else "string" for name in PROFILE},
+}
+DEAD_LETTER_TYPES = MESSAGE_TYPES | {"athlete_id": "bigint", "reason": "string"}
+
+
+def with_each_record(entries: DataFrame, bio: DataFrame) -> DataFrame:
+    """Cached or stored results, once for every bio row of their athlete that has both measures."""
+    key = ["athlete_id"]
+    records = count_copies(measured_athletes(narrowed_to(bio, entries)))
+    if fits_broadcast(records):
+        return restore_copies(entries.join(records, key))
+    hot_records = hot_keys_for_join(bio, entries, key)
+    return restore_copies(salted_join(entries, records, key, hot_right=hot_records))
+
+
+def keep_dead_letters(
+    results: ReadableTopic, bio: DataFrame, letters: BatchLog, checkpoint: str
+) -> StreamJob:
+    """Append to `letters` the raw messages that reach no feature group, with the first `reason`."""
     athletes = (
         with_doubles(bio, MEASURES)
         .groupBy("athlete_id")
@@ -51,19 +53,20 @@ def dead_letters(results: ReadableTopic, bio: DataFrame) -> DataFrame:
         WHEN is_measured IS NULL THEN 'unknown_athlete'
         WHEN NOT is_measured THEN 'bad_measures'
     END AS reason"""
-    return (
-        join_athletes(decode_results(results.stream(), ["athlete_id"]), athletes, results, "left")
-        .selectExpr(*MESSAGE_ID, "athlete_id", reason, "arrived_at", "msg_key", "msg_value")
-        .where("reason IS NOT NULL")
-    )
+
+    def set_aside(batch: DataFrame) -> DataFrame:
+        judged = join_athletes(batch, athletes, "left").selectExpr("*", reason)
+        return judged.where("reason IS NOT NULL")
+
+    messages = decode_results(results.stream(), ["athlete_id"])
+    return StreamJob.to_log(messages, set_aside, letters, checkpoint)
 
 
 def retry_dead_letters(letters: DataFrame, bio: DataFrame) -> DataFrame:
     """The stored dead letters that today's `bio` can enrich, with their earlier `reason`."""
     retried = letters.dropna(subset="athlete_id")
     entries = decode_results(retried, ["sport", "medal"]).select(*MESSAGE_ID, "reason", *ENTRY)
-    hot = find_hot_keys(retried, ["athlete_id"])
-    return _with_each_record(entries, bio, hot).select(*entries.columns, *PROFILE)
+    return with_each_record(entries, bio).select(*entries.columns, *PROFILE)
 
 
 def decode_result_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,19 +78,24 @@ def decode_result_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_result_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich each live result with its athlete's sex, country, height and weight."""
+    entries = live_results(archived_topic(spark, data_dir, RESULT_MESSAGES))
+    bio = read_table(spark, data_dir, BIO)
+    return caught_up_with(entries, lambda batch: with_each_record(batch, bio), ENRICHED_TYPES)
+
+
+def _dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     results = archived_topic(spark, data_dir, RESULT_MESSAGES)
-    return caught_up(enriched_results(results, read_table(spark, data_dir, BIO)))
+    letters = BatchLog(spark, scratch_folder(spark, "dead-letters"), DEAD_LETTER_TYPES)
+    bio = read_table(spark, data_dir, BIO)
+    keep_dead_letters(results, bio, letters, scratch_folder(spark, "checkpoint")).drain()
+    return letters.read()
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture every result message that the feature service silently drops, with the reason."""
-    results = archived_topic(spark, data_dir, RESULT_MESSAGES)
-    table = caught_up(dead_letters(results, read_table(spark, data_dir, BIO)))
-    return table.select(*MESSAGE_ID, "athlete_id", "reason")
+    return _dead_letters(spark, data_dir).select(*MESSAGE_ID, "athlete_id", "reason")
 
 
 def dead_letter_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the dropped results that can be enriched once the change log has been merged."""
-    results = archived_topic(spark, data_dir, RESULT_MESSAGES)
-    letters = caught_up(dead_letters(results, read_table(spark, data_dir, BIO)))
-    return retry_dead_letters(letters, bio_merge_changes(spark, data_dir))
+    return retry_dead_letters(_dead_letters(spark, data_dir), bio_merge_changes(spark, data_dir))

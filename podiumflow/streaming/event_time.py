@@ -1,4 +1,8 @@
-"""Aggregates of live results by the time at which they happened."""
+"""Aggregates of live results by the time at which they happened.
+
+There is no watermark here: one would drop valid messages whenever the reading of one partition
+trails another's by more than it allows for. Each batch's totals are added to a stored table.
+"""
 
 from __future__ import annotations
 
@@ -15,14 +19,12 @@ from podiumflow.operators.cleaning import clean_text
 from podiumflow.sources.dataset import RESULT_MESSAGES, archived_topic, read_table
 from podiumflow.sources.payloads import ENTRY
 from podiumflow.sources.topics import ReadableTopic
-from podiumflow.sources.versioned import KeyedTable
+from podiumflow.sources.versioned import KeyedTable, summed_log
 from podiumflow.streaming.job import StreamJob
-from podiumflow.streaming.lookups import live_results, with_build_totals
+from podiumflow.streaming.lookups import build_totals, live_results
 from podiumflow.workspace import scratch_folder
 
 ONE_DAY = dt.timedelta(days=1)
-# An upserted window is complete without being closed, so its state can go with the next input.
-_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def _with_event_time(results: ReadableTopic, fields: Sequence[str]) -> DataFrame:
@@ -36,47 +38,68 @@ def _with_event_time(results: ReadableTopic, fields: Sequence[str]) -> DataFrame
 
 
 def timely_results(
-    results: ReadableTopic,
-    fields: Sequence[str],
-    max_lag: dt.timedelta = ONE_DAY,
-    partition_drift: dt.timedelta = 7 * ONE_DAY,
+    results: ReadableTopic, fields: Sequence[str], max_lag: dt.timedelta = ONE_DAY
 ) -> DataFrame:
-    """The live results whose `event_time` is within `max_lag` of their arrival, with a watermark.
+    """The live results whose `event_time` is within `max_lag` of their arrival.
 
-    Judging each message by its own arrival keeps the outcome independent of batch boundaries, and
-    keeps a message dated next year from pushing the watermark past all others. Two timely messages
-    can be twice `max_lag` out of order, plus the `partition_drift` by which the reading of one
-    partition may trail another's. The watermark waits that long, so it only ever clears state.
+    Judging each message by its own arrival keeps the outcome independent of batch boundaries and
+    of all other messages.
     """
-    delay = 2 * max_lag + partition_drift
-    return (
-        _with_event_time(results, fields)
-        .where(f"abs(lag) <= {max_lag // dt.timedelta(microseconds=1)}")
-        .withWatermark("event_time", f"{int(delay.total_seconds())} seconds")
-    )
+    micros = max_lag // dt.timedelta(microseconds=1)
+    return _with_event_time(results, fields).where(f"abs(lag) <= {micros}")
 
 
-def daily_means(results: ReadableTopic, bio: DataFrame) -> DataFrame:
-    """The stream of means per UTC day of competition, sport, medal and sex."""
-    keys = ["sport", "medal", "sex"]
-    return (
-        with_build_totals(timely_results(results, ENTRY), bio, results)
-        .groupBy(F.window("event_time", "1 day"), *keys)
-        .agg(*BUILD.merged())
-        .select(utc_date("window.start").alias("event_day"), *keys, "n_rows", *BUILD.means())
-    )
+class DailyMeans:
+    """Mean height and weight per UTC day of competition, sport, medal and sex."""
 
+    _KEYS = {"event_day": "date", "sport": "string", "medal": "string", "sex": "string"}
 
-def rolling_medal_rates(results: ReadableTopic) -> DataFrame:
-    """The stream of medal rates per sport and country over four weeks, starting every week."""
-    keys = ["sport", "country_noc"]
-    return (
-        clean_text(timely_results(results, [*keys, "medal"]))
-        .groupBy(F.window("event_time", "28 days", "7 days"), *keys)
-        .agg(F.expr("count(*) AS n_starts"), F.expr(f"count_if({WON}) AS n_medals"))
-        .select(utc_date("window.start").alias("period_start"), *keys, "n_starts", "n_medals")
-        .selectExpr("*", "n_medals / n_starts AS medal_rate")
-    )
+    def __init__(self, spark: SparkSession, path: str):
+        self._totals = summed_log(spark, f"{path}/totals", self._KEYS, BUILD.total_types)
+        self._checkpoint = f"{path}/checkpoint"
+
+    def follow(self, results: ReadableTopic, bio: DataFrame) -> StreamJob:
+        """Add the timely results of each micro-batch to their days."""
+
+        def add(entries: DataFrame, batch_no: int) -> None:
+            with build_totals(entries, bio, ["event_day", "sport", "medal"], ["sex"]) as added:
+                self._totals.append_once(added, batch_no)
+
+        entries = timely_results(results, ENTRY).withColumn("event_day", utc_date("event_time"))
+        return StreamJob.for_each_batch(entries, add, self._checkpoint)
+
+    def read(self) -> DataFrame:
+        """The means so far, with their number of rows."""
+        return self._totals.read().select(*self._KEYS, "n_rows", *BUILD.means())
+
+
+class RollingMedalRates:
+    """Medal rates per sport and country over four weeks, starting every week."""
+
+    _KEYS = {"period_start": "date", "sport": "string", "country_noc": "string"}
+
+    def __init__(self, spark: SparkSession, path: str):
+        counts = {"n_starts": "bigint", "n_medals": "bigint"}
+        self._counts = summed_log(spark, f"{path}/counts", self._KEYS, counts)
+        self._checkpoint = f"{path}/checkpoint"
+
+    def follow(self, results: ReadableTopic) -> StreamJob:
+        """Add the timely results of each micro-batch to the four periods that hold them."""
+
+        def add(entries: DataFrame, batch_no: int) -> None:
+            counts = (
+                entries.groupBy(F.window("event_time", "28 days", "7 days"), "sport", "country_noc")
+                .agg(F.expr("count(*) AS n_starts"), F.expr(f"count_if({WON}) AS n_medals"))
+                .withColumn("period_start", utc_date("window.start"))
+            )
+            self._counts.append_once(counts, batch_no)
+
+        entries = clean_text(timely_results(results, ["sport", "country_noc", "medal"]))
+        return StreamJob.for_each_batch(entries, add, self._checkpoint)
+
+    def read(self) -> DataFrame:
+        """The rates so far, also of the periods that have not ended."""
+        return self._counts.read().selectExpr("*", "n_medals / n_starts AS medal_rate")
 
 
 def monthly_lags(results: ReadableTopic) -> DataFrame:
@@ -99,32 +122,27 @@ def serve_aggregate(
 ) -> tuple[StreamJob, KeyedTable]:
     """A job that upserts the changed groups of a streaming aggregate, and its table at `path`."""
     table = KeyedTable(aggregate.sparkSession, path, dict(aggregate.dtypes), keys)
-    job = StreamJob.for_each_batch(
-        aggregate, table.upsert, f"{path}/checkpoint", "update", _NO_EMPTY_BATCHES
-    )
-    return job, table
-
-
-def _caught_up(aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
-    job, table = serve_aggregate(aggregate, keys, scratch_folder(aggregate.sparkSession, "serving"))
-    job.drain()
-    return table.read()
+    return StreamJob.for_each_batch(aggregate, table.upsert, f"{path}/checkpoint", "update"), table
 
 
 def stream_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give mean height and weight per day of competition, accepting results up to a day late."""
+    means = DailyMeans(spark, scratch_folder(spark, "daily-means"))
     results = archived_topic(spark, data_dir, RESULT_MESSAGES)
-    bio = read_table(spark, data_dir, BIO)
-    return _caught_up(daily_means(results, bio), ["event_day", "sport", "medal", "sex"])
+    means.follow(results, read_table(spark, data_dir, BIO)).drain()
+    return means.read()
 
 
 def stream_rolling_medal_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each country's recent medal rate per sport over overlapping four-week periods."""
-    rates = rolling_medal_rates(archived_topic(spark, data_dir, RESULT_MESSAGES))
-    return _caught_up(rates, ["period_start", "sport", "country_noc"])
+    rates = RollingMedalRates(spark, scratch_folder(spark, "medal-rates"))
+    rates.follow(archived_topic(spark, data_dir, RESULT_MESSAGES)).drain()
+    return rates.read()
 
 
 def stream_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how late results reach the topic, month by month."""
     lags = monthly_lags(archived_topic(spark, data_dir, RESULT_MESSAGES))
-    return _caught_up(lags, ["arrival_month"])
+    job, table = serve_aggregate(lags, ["arrival_month"], scratch_folder(spark, "lags"))
+    job.drain()
+    return table.read()

@@ -14,9 +14,8 @@ from podiumflow.plans.group_features import subtotals
 from podiumflow.plans.silver import Silver
 from podiumflow.sources.dataset import RESULT_MESSAGES, archived_topic
 from podiumflow.sources.topics import MESSAGE_ID_TYPES
-from podiumflow.sources.versioned import BatchLog
-from podiumflow.streaming.job import StreamJob, cached
-from podiumflow.streaming.scoring import athlete_profiles, live_entries
+from podiumflow.streaming.job import caught_up_with
+from podiumflow.streaming.scoring import athlete_profiles, live_entries, with_profiles
 from podiumflow.workspace import materialize, scratch_folder
 
 # The medal is what is to be predicted, so an entry's peers never depend on it.
@@ -52,32 +51,21 @@ def _subtotal_sql(kept: Sequence[str]) -> str:
     return f"struct({left_out} AS left_out, {', '.join(keys)})"
 
 
-def attach_group_means(
-    entries: DataFrame,
-    gold_subtotals: DataFrame,
-    output: BatchLog,
-    checkpoint: str,
-    min_rows: int = 30,
-) -> StreamJob:
-    """Append each of a stream of `entries` to `output` with its nearest subtotal, if any."""
-
-    def attach(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            means = nearest_subtotals(batch.select(*PEERS).distinct(), gold_subtotals, min_rows)
-            output.append_once(salted_join(batch, means, PEERS, "left", nulls_match=True), batch_no)
-
-    return StreamJob.for_each_batch(entries, attach, checkpoint)
+def with_group_means(
+    entries: DataFrame, gold_subtotals: DataFrame, min_rows: int = 30
+) -> DataFrame:
+    """Add to each entry with the columns of `PEERS` its nearest subtotal, if there is any."""
+    means = nearest_subtotals(entries.select(*PEERS).distinct(), gold_subtotals, min_rows)
+    return salted_join(entries, means, PEERS, "left", nulls_match=True)
 
 
 def stream_fallback_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each live entry the means of its own group or, if that is sparse, of a coarser one."""
     silver = Silver.from_dataset(spark, data_dir)
-    results = archived_topic(spark, data_dir, RESULT_MESSAGES)
-    output = BatchLog(spark, scratch_folder(spark, "entry-features"), ENTRY_FEATURE_TYPES)
-    attach_group_means(
-        live_entries(results, athlete_profiles(silver)),
-        materialize(subtotals(silver), "subtotals"),
-        output,
-        scratch_folder(spark, "checkpoint"),
-    ).drain()
-    return output.read()
+    profiles, gold = athlete_profiles(silver), materialize(subtotals(silver), "subtotals")
+    entries = live_entries(archived_topic(spark, data_dir, RESULT_MESSAGES)).dropna(subset="sport")
+    return caught_up_with(
+        entries,
+        lambda batch: with_group_means(with_profiles(batch, profiles), gold),
+        ENTRY_FEATURE_TYPES,
+    )

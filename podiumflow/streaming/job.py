@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from podiumflow.session import runs_in_one_process
+from podiumflow.sources.schemas import Types
+from podiumflow.sources.versioned import BatchLog
 from podiumflow.workspace import scratch_folder
 
 BatchWriter = Callable[[DataFrame, int], None]
+Transform = Callable[[DataFrame], DataFrame]
 
 # For state that grows with the messages rather than with the groups: keep it off the heap, and
 # save only what each micro-batch changed.
@@ -57,20 +60,27 @@ class StreamJob:
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(write)
         return cls(rows.sparkSession, writer.options(checkpointLocation=checkpoint), settings)
 
+    @classmethod
+    def to_log(
+        cls, rows: DataFrame, transform: Transform, output: BatchLog, checkpoint: str
+    ) -> StreamJob:
+        """Append to `output`, exactly once, what `transform` makes of each cached micro-batch."""
+
+        def append(batch: DataFrame, batch_no: int) -> None:
+            with cached(batch):
+                output.append_once(transform(batch), batch_no)
+
+        return cls.for_each_batch(rows, append, checkpoint)
+
     @classmethod
     def to_parquet(
-        cls,
-        rows: DataFrame,
-        path: str,
-        checkpoint: str,
-        partition_by: Sequence[str] = (),
-        settings: Mapping[str, str] | None = None,
+        cls, rows: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = ()
     ) -> StreamJob:
         """Append the rows to a Parquet table, each exactly once across failures and restarts."""
         writer = rows.writeStream.format("parquet").options(path=path)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        return cls(rows.sparkSession, writer.options(checkpointLocation=checkpoint), settings)
+        return cls(rows.sparkSession, writer.options(checkpointLocation=checkpoint), None)
 
     def start(self, interval: str = "1 second") -> StreamingQuery:
         """Run in the background until stopped, looking for new input at the given interval."""
@@ -108,9 +118,17 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def caught_up(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+def caught_up(rows: DataFrame) -> DataFrame:
     """Append a stream's available rows to a new table in working storage and return the table."""
     spark = rows.sparkSession
     path, checkpoint = scratch_folder(spark, "output"), scratch_folder(spark, "checkpoint")
-    StreamJob.to_parquet(rows, path, checkpoint, settings=settings).drain()
+    StreamJob.to_parquet(rows, path, checkpoint).drain()
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def caught_up_with(rows: DataFrame, transform: Transform, types: Types) -> DataFrame:
+    """Like `caught_up`, for the columns in `types` of what `transform` makes of each batch."""
+    spark = rows.sparkSession
+    output = BatchLog(spark, scratch_folder(spark, "output"), types)
+    StreamJob.to_log(rows, transform, output, scratch_folder(spark, "checkpoint")).drain()
+    return output.read()

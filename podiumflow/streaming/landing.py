@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumflow.domain import LANDED_TYPES, RESULTS
+from podiumflow.functions.times import MICROS_PER_DAY
 from podiumflow.operators.cleaning import clean_text, conform
 from podiumflow.operators.joins import rows_missing_from
 from podiumflow.sources import files
@@ -21,6 +22,11 @@ _RECORD_TYPES = LANDED_TYPES[RESULTS]
 SILVER_TYPES = _RECORD_TYPES | {"first_file_id": "bigint"}
 
 
+def silver_results_log(spark: SparkSession, path: str) -> BatchLog:
+    """The table that `load_new_results` fills, in periods of 30 days, which equal rows share."""
+    return BatchLog(spark, path, SILVER_TYPES, f"unix_micros(held_at) DIV {30 * MICROS_PER_DAY}")
+
+
 def _from_path(name: str) -> str:
     return f"try_cast(regexp_extract(_metadata.file_path, '/{name}=(-?[0-9]+)/') AS BIGINT)"
 
@@ -46,7 +52,7 @@ def load_new_results(
 
     def insert(batch: DataFrame, batch_no: int) -> None:
         with cached(batch.groupBy(*record).agg(first_file)) as distinct:
-            new = rows_missing_from(distinct, silver.read(before=batch_no), record)
+            new = rows_missing_from(distinct, silver.read(before=batch_no, near=distinct), record)
             silver.append_once(new, batch_no)
 
     return StreamJob.for_each_batch(clean_text(typed), insert, checkpoint)
@@ -55,7 +61,7 @@ def load_new_results(
 def silver_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add result files to silver as they land, across a restart, inserting only new rows."""
     landing = scratch_folder(spark, "landing")
-    silver = BatchLog(spark, scratch_lake(spark).path("silver", RESULTS), SILVER_TYPES)
+    silver = silver_results_log(spark, scratch_lake(spark).path("silver", RESULTS))
     job = load_new_results(spark, landing, silver, scratch_folder(spark, "checkpoint"))
     for lines in in_halves(read_table(spark, data_dir, CSV_LINES[RESULTS]), "landed_at"):
         land_lines(lines, landing)

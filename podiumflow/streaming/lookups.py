@@ -1,17 +1,24 @@
-"""Joining live results to stored tables."""
+"""Joining micro-batches of live results to stored tables.
+
+The plan of a stream is fixed before it has read anything, so it cannot know which keys will be
+hot. These joins are planned anew for each batch, from all of that batch.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from podiumflow.domain import BUILD
-from podiumflow.operators.cleaning import clean_text
-from podiumflow.operators.joins import HotKeys, find_hot_keys, salted_join
+from podiumflow.operators.joins import salted_join
 from podiumflow.plans.measures import measured_athletes
+from podiumflow.session import fits_broadcast
 from podiumflow.sources.payloads import ENTRY, decode_results
 from podiumflow.sources.topics import ARRIVAL_ORDER, ReadableTopic
+from podiumflow.streaming.job import cached
 
 
 def live_results(topic: ReadableTopic, fields: Sequence[str] = ENTRY) -> DataFrame:
@@ -19,28 +26,42 @@ def live_results(topic: ReadableTopic, fields: Sequence[str] = ENTRY) -> DataFra
     return decode_results(topic.stream(), fields).select(*ARRIVAL_ORDER, *fields)
 
 
-def expected_hot_keys(topic: ReadableTopic, field: str) -> HotKeys:
-    """The values of a cleaned result field that a join on the stream should be ready to split.
+def narrowed_to(athletes: DataFrame, batch: DataFrame) -> DataFrame:
+    """At least those rows of `athletes` that a cached batch can match.
 
-    A stream's plan is fixed before it has read anything, so this goes by a glimpse of the topic.
-    It has no effect on any result or state, so a later launch can go by a new one.
+    The ids of a small batch are broadcast, so that the table is filtered where it lies and only
+    the few matches are aggregated or shuffled. A large batch or a small table gains nothing by it.
     """
-    return find_hot_keys(clean_text(decode_results(topic.glimpse(), [field])), [field])
+    ids = batch.select("athlete_id").distinct()
+    if fits_broadcast(athletes) or not fits_broadcast(ids):
+        return athletes
+    return athletes.join(ids, "athlete_id", "semi")
 
 
-def join_athletes(
-    stream: DataFrame, athletes: DataFrame, topic: ReadableTopic, how: str = "inner"
-) -> DataFrame:
-    """Join a stream from `topic` to a stored table on `athlete_id`; it is read for each batch."""
-    hot = expected_hot_keys(topic, "athlete_id")
-    return salted_join(stream, athletes, ["athlete_id"], how, hot=hot)
+def join_athletes(batch: DataFrame, athletes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a cached batch to a table with a row per `athlete_id`, splitting the batch's hot ids."""
+    return salted_join(batch, narrowed_to(athletes, batch), ["athlete_id"], how)
 
 
-def with_build_totals(stream: DataFrame, bio: DataFrame, topic: ReadableTopic) -> DataFrame:
-    """Add to each live result its athlete's sex, country and totals of height and weight.
+@contextmanager
+def build_totals(
+    batch: DataFrame,
+    bio: DataFrame,
+    result_groups: Sequence[str] = ("sport", "medal"),
+    bio_groups: Sequence[str] = ("sex", "country_noc"),
+) -> Iterator[DataFrame]:
+    """For the length of a block, a batch's totals of height and weight and its `last_arrived_at`.
 
-    Only bio rows with both measures count, and a result that finds none is dropped for good. An
-    id's repeated rows arrive as one row of totals, so they weigh more without multiplying rows.
+    Only bio rows with both measures count, and a result that finds none is dropped for good. Both
+    sides are reduced to a row per athlete and group before they meet, so no id can be hot.
     """
-    athletes = measured_athletes(bio).groupBy("athlete_id", "sex", "country_noc")
-    return join_athletes(stream, athletes.agg(*BUILD.totals()), topic)
+    counts = batch.groupBy("athlete_id", *result_groups).agg(
+        F.expr("count(*) AS n_results"), F.expr("max(arrived_at) AS arrived_at")
+    )
+    with cached(counts):
+        athletes = measured_athletes(narrowed_to(bio, counts)).groupBy("athlete_id", *bio_groups)
+        yield (
+            counts.join(athletes.agg(*BUILD.totals()), "athlete_id")
+            .groupBy(*result_groups, *bio_groups)
+            .agg(*BUILD.merged(times="n_results"), F.expr("max(arrived_at) AS last_arrived_at"))
+        )

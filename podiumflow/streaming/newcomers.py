@@ -5,98 +5,107 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from podiumflow.domain import BIO, PROFILE
-from podiumflow.operators.joins import (
-    NO_HOT_KEYS,
-    PIECES_PER_TASK,
-    HotKeys,
-    find_hot_keys,
-    salted_join,
-)
-from podiumflow.session import shuffle_partitions
+from podiumflow.operators.joins import rows_missing_from, salted_join
 from podiumflow.sources.dataset import (
+    CHANGE_TYPES,
     CHANGES,
     RESULT_MESSAGES,
     archived_topic,
     read_table,
     stream_table,
 )
-from podiumflow.sources.payloads import ENTRY
-from podiumflow.sources.topics import MESSAGE_ID, ReadableTopic
-from podiumflow.streaming.job import LARGE_STATE, caught_up
+from podiumflow.sources.payloads import ENTRY_TYPES
+from podiumflow.sources.topics import MESSAGE_ID_TYPES, ReadableTopic
+from podiumflow.sources.versioned import BatchLog
+from podiumflow.streaming.job import StreamJob, cached
 from podiumflow.streaming.lookups import join_athletes, live_results
+from podiumflow.workspace import scratch_folder
+
+_PROFILE_TYPES = dict.fromkeys(PROFILE, "string")
+_WAITING_TYPES = MESSAGE_ID_TYPES | ENTRY_TYPES | {"arrived_at": "timestamp"}
+_REGISTRATION_TYPES = {
+    name: CHANGE_TYPES[name] for name in ("change_id", "athlete_id", "changed_at", *PROFILE)
+}
+MATCH_TYPES = MESSAGE_ID_TYPES | {"change_id": "bigint"} | ENTRY_TYPES | _PROFILE_TYPES
 
 
-def late_matches(
-    results: ReadableTopic,
-    changes: DataFrame,
-    bio: DataFrame,
-    *,
-    hot_changes: HotKeys = NO_HOT_KEYS,
-    wait: dt.timedelta = dt.timedelta(days=30),
-    forget_after: str | None = None,
-    n_salts: int = 16,
-) -> DataFrame:
-    """The stream of unknown athletes' results, once per upsert of theirs within `wait` after.
-
-    `changes` is a stream. Both sides wait in the state for good, since a change may be logged at
-    any time, unless `forget_after` (such as "120 days") says how late either can come.
-
-    The streams are joined on athlete, period of length `wait` and salt, so a result is only
-    compared with changes near it in time, and one athlete's results are shared by `n_salts`
-    tasks. `wait` and `n_salts` shape the state and must not change for a checkpoint.
+class LateMatches:
+    """Unknown athletes' results, once per upsert of theirs within `wait` after their arrival.
+
+    A change may be logged at any time, so neither side can ever be forgotten. Both are stored by
+    periods of length `wait`, and a batch is joined only to the periods beside its own. `wait` must
+    therefore not change for a `path`.
     """
-    registered = bio.select("athlete_id").distinct()
-    waiting = join_athletes(
-        live_results(results).dropna(subset="athlete_id"), registered, results, "anti"
-    )
-    # No salt can tell a change's copies apart, so they are dealt to lanes. With a seed, a task that
-    # is rerun deals them the same way.
-    lane = F.floor(F.rand(seed=0) * PIECES_PER_TASK * shuffle_partitions(bio.sparkSession))
-    upserts = changes.where("change_kind = 'upsert' AND athlete_id IS NOT NULL")
-    upserts = upserts.withColumn("lane", lane)
-    upserts = salted_join(upserts, registered, ["athlete_id"], "anti", hot=hot_changes)
-    if forget_after:
-        waiting = waiting.withWatermark("arrived_at", forget_after)
-        upserts = upserts.withWatermark("changed_at", forget_after)
-    # Copies are first dropped within lanes, so that a flood of them never meets in one task.
-    change = ["change_id", "changed_at"]
-    registrations = upserts.dropDuplicates([*change, "lane"]).dropDuplicates(change)
-    return _join_within(waiting, registrations, wait, n_salts)
-
-
-def _join_within(
-    waiting: DataFrame, registrations: DataFrame, wait: dt.timedelta, n_salts: int
-) -> DataFrame:
-    micros = wait // dt.timedelta(microseconds=1)
-    left = waiting.selectExpr(
-        "*",
-        f"unix_micros(arrived_at) DIV {micros} AS period",
-        f"int(pmod(xxhash64(msg_partition, msg_offset), {n_salts})) AS salt",
-    )
-    own_period = f"unix_micros(changed_at) DIV {micros}"
-    right = (
-        registrations.selectExpr("athlete_id AS for_athlete", "change_id", "changed_at", *PROFILE)
-        .selectExpr("*", f"explode(array({own_period} - 1, {own_period})) AS for_period")
-        .selectExpr("*", f"explode(sequence(0, {n_salts - 1})) AS for_salt")
-    )
-    # The last condition adds nothing, but is in the form from which Spark can expire state.
-    condition = F.expr(
-        f"""athlete_id = for_athlete AND period = for_period AND salt = for_salt
-        AND unix_micros(changed_at) - unix_micros(arrived_at) <= {micros}
-        AND changed_at >= arrived_at AND changed_at <= arrived_at + INTERVAL {wait.days + 2} DAYS"""
-    )
-    return left.join(right, condition).select(*MESSAGE_ID, "change_id", *ENTRY, *PROFILE)
+
+    def __init__(self, spark: SparkSession, path: str, wait: dt.timedelta = dt.timedelta(days=30)):
+        period = {"period": "bigint"}
+        self._micros = wait // dt.timedelta(microseconds=1)
+        self._waiting = BatchLog(spark, f"{path}/waiting", _WAITING_TYPES | period, "period")
+        self._registrations = BatchLog(
+            spark, f"{path}/registrations", _REGISTRATION_TYPES | period, "period"
+        )
+        self._matches = BatchLog(spark, f"{path}/matches", MATCH_TYPES)
+        self._checkpoint = f"{path}/checkpoint"
+
+    def follow(self, results: ReadableTopic, changes: DataFrame, bio: DataFrame) -> StreamJob:
+        """Match the topic with a stream of `changes`, whichever of the two runs ahead."""
+
+        def match(batch: DataFrame, batch_no: int) -> None:
+            with cached(batch):
+                unknown = join_athletes(batch, bio.select("athlete_id").distinct(), "anti")
+                self._store(unknown, batch_no)
+            self._matches.append_once(self._new_matches(batch_no), batch_no)
+
+        upserts = changes.where("change_kind = 'upsert'").select(*_REGISTRATION_TYPES)
+        both = live_results(results).unionByName(upserts, allowMissingColumns=True)
+        return StreamJob.for_each_batch(both.dropna(subset="athlete_id"), match, self._checkpoint)
+
+    def read(self) -> DataFrame:
+        """All matches so far."""
+        return self._matches.read()
+
+    def _store(self, unknown: DataFrame, batch_no: int) -> None:
+        waiting = unknown.where("change_id IS NULL").selectExpr("*", self._period("arrived_at"))
+        self._waiting.append_once(waiting, batch_no)
+        logged = unknown.where("change_id IS NOT NULL").selectExpr("*", self._period("changed_at"))
+        with cached(logged.distinct()) as distinct:
+            held = self._registrations.read(before=batch_no, near=distinct)
+            new = rows_missing_from(distinct, held, ["change_id"])
+            self._registrations.append_once(new, batch_no)
+
+    def _period(self, time: str) -> str:
+        return f"unix_micros({time}) DIV {self._micros} AS period"
+
+    def _new_matches(self, batch_no: int) -> DataFrame:
+        """The batch's results with all registrations, and its registrations with older results."""
+        new_results = self._waiting.read_batch(batch_no)
+        new_changes = self._registrations.read_batch(batch_no)
+        changes = self._registrations.read(near=_also_in_period(new_results, "period + 1"))
+        old_results = self._waiting.read(batch_no, near=_also_in_period(new_changes, "period - 1"))
+        return self._within(new_results, changes).union(self._within(old_results, new_changes))
+
+    def _within(self, waiting: DataFrame, registrations: DataFrame) -> DataFrame:
+        partners = _also_in_period(registrations, "period - 1")
+        delay = "unix_micros(changed_at) - unix_micros(arrived_at)"
+        return (
+            salted_join(waiting, partners, ["athlete_id", "period"])
+            .where(f"{delay} BETWEEN 0 AND {self._micros}")
+            .select(*MATCH_TYPES)
+        )
+
+
+def _also_in_period(rows: DataFrame, other: str) -> DataFrame:
+    return rows.selectExpr("* EXCEPT (period)", f"explode(array(period, {other})) AS period")
 
 
 def stream_late_bio_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescue results of athletes who only register in the thirty days after them."""
-    matches = late_matches(
+    matches = LateMatches(spark, scratch_folder(spark, "late-matches"))
+    matches.follow(
         archived_topic(spark, data_dir, RESULT_MESSAGES),
         stream_table(spark, data_dir, CHANGES),
         read_table(spark, data_dir, BIO),
-        hot_changes=find_hot_keys(read_table(spark, data_dir, CHANGES), ["athlete_id"]),
-    )
-    return caught_up(matches, LARGE_STATE)
+    ).drain()
+    return matches.read()

@@ -1,4 +1,4 @@
-"""Medal odds per contest, repriced as its entries arrive.
+"""Medal odds per contest, repriced as its entries arrive, change or are withdrawn.
 
 A price starts from the model's chance. It is moved by live form, which is how the entrant's
 country has done in the sport against what the models expected of it. The chances of a field are
@@ -7,55 +7,85 @@ then made to add up to the three medals that there are to win, and the bookmaker
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumflow.domain import MEDALS
+from podiumflow.functions.times import utc_date
 from podiumflow.models.examples import example_counts
-from podiumflow.operators.joins import find_hot_keys, rows_missing_from, salted_join
+from podiumflow.models.medal_chances import predict
+from podiumflow.operators.joins import salted_join
 from podiumflow.operators.messages import encode_messages
-from podiumflow.operators.ordered import earliest_per_key
+from podiumflow.operators.ordered import latest_per_key
 from podiumflow.plans.silver import Silver
 from podiumflow.sources.dataset import RESULT_MESSAGES, read_table
-from podiumflow.sources.replay import in_halves, scratch_topic
-from podiumflow.sources.topics import ARRIVAL_ORDER, Topic
-from podiumflow.sources.versioned import BatchLog, KeyedTable, VersionedTable
+from podiumflow.sources.replay import in_batches, scratch_topic
+from podiumflow.sources.topics import ARRIVAL_ORDER, MESSAGE_ID, ReadableTopic, Topic
+from podiumflow.sources.versioned import BatchLog, KeyedTable, id_ranges
+from podiumflow.streaming.form import TEAM, FormLedger
 from podiumflow.streaming.job import StreamJob, cached
-from podiumflow.streaming.scoring import athlete_profiles, live_scores, trained_store
+from podiumflow.streaming.scoring import (
+    athlete_profiles,
+    live_entries,
+    trained_store,
+    with_profiles,
+)
+from podiumflow.streaming.standing import KEY_RANGES, KEYED_ARRIVAL_TYPES
 from podiumflow.workspace import scratch_folder
 
 # No outcome is ever priced as impossible or as certain, and no bet pays less than it costs.
 CHANCE_LIMITS = (0.001, 0.99)
 SHORTEST_ODDS = 1.01
-# Upsets happen more often than a model of builds expects, and a few at any price undo the margin.
-LONGEST_ODDS = 51.0
 
 # The id for unidentified athletes can enter a contest several times, each with its own result.
 ENTRANT = ["contest_id", "athlete_id", "result_id"]
-_TEAM = ["sport", "country_noc"]
-_ENTRANT_TYPES = {
+PRICE_TYPES = {
     **dict.fromkeys(ENTRANT, "bigint"),
-    **dict.fromkeys(_TEAM, "string"),
+    **dict.fromkeys(TEAM, "string"),
     "model_chance": "double",
     "form": "double",
-}
-PRICE_TYPES = _ENTRANT_TYPES | {
     "n_entrants": "bigint",
     "medal_chance": "double",
     "decimal_odds": "double",
+    "uncapped_odds": "double",
+    "is_capped": "boolean",
     "batch_no": "bigint",
 }
 
+# The messages with one key are versions of one result. A message without is a result of its own.
+_RESULT = ["msg_key", "unkeyed_as"]
+_MESSAGE_TYPES = {
+    **KEYED_ARRIVAL_TYPES,
+    "unkeyed_as": "string",
+    "day": "date",
+    **{name: PRICE_TYPES[name] for name in (*ENTRANT, *TEAM, "model_chance")},
+    "won": "boolean",
+}
+_ENTRY_TYPES = _MESSAGE_TYPES | {"entered_on": "date", "stands": "boolean"}
+_CALENDAR = [*TEAM, "entered_on", "contest_id"]
+
+
+@dataclass(frozen=True)
+class Terms:
+    """The bookmaker's `margin`, and the `longest_odds` on offer if there is such a limit."""
+
+    margin: float = 0.05
+    longest_odds: float | None = None
+
 
-def price_fields(entrants: DataFrame, margin: float) -> DataFrame:
-    """Add `n_entrants`, `medal_chance` and `decimal_odds` to the entrants of whole contests."""
+def price_fields(entrants: DataFrame, terms: Terms) -> DataFrame:
+    """Add `n_entrants`, `medal_chance` and the odds to the entrants of whole contests."""
     chance = _within("model_chance", 1e-6, 1 - 1e-6)
     in_form = entrants.selectExpr("*", f"ln(form * {chance} / (1 - {chance})) AS log_odds")
-    odds = f"round(1 / (medal_chance * {1 + margin}D), 2)"
+    odds = f"round(1 / (medal_chance * {1 + terms.margin}D), 2)"
     return salted_join(in_form, _field_shifts(in_form), ["contest_id"]).selectExpr(
         "* EXCEPT (log_odds, shift)",
         f"{_within('1 / (1 + exp(-log_odds - shift))', *CHANCE_LIMITS)} AS medal_chance",
-        f"{_within(odds, SHORTEST_ODDS, LONGEST_ODDS)} AS decimal_odds",
+        f"greatest({odds}, {SHORTEST_ODDS}D) AS uncapped_odds",
+        f"least(uncapped_odds, double({terms.longest_odds or 'NULL'})) AS decimal_odds",
+        "decimal_odds < uncapped_odds AS is_capped",
     )
 
 
@@ -86,82 +116,122 @@ def _field_shifts(entrants: DataFrame) -> DataFrame:
 
 
 class OddsBook:
-    """The current price of every entrant, and what is needed to keep it current.
+    """The current price of every entrant whose result stands, and what keeps it current.
 
-    Form is medals won over medals expected, with `form_prior` added to both so that a few results
-    move it little. An entrant's form is fixed on entry from earlier micro-batches, so their own
-    result never affects it.
+    Each key's last message counts, so a correction or withdrawal reprices the contest. An entrant
+    has their team's form of the day on which their result first came, so that result never affects
+    it. The prices depend on the messages alone, not on their batches or on the order of reading.
+    A batch opens only the stored partitions of its own keys and of the contests that it touches.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, margin: float = 0.05, form_prior: float = 10.0
+        self, spark: SparkSession, path: str, terms: Terms = Terms(), form_prior: float = 10.0
     ):
-        self._margin = margin
-        self._form_prior = form_prior
-        record_types = dict.fromkeys(_TEAM, "string") | {"won": "bigint", "expected": "double"}
-        self._entrants = BatchLog(spark, f"{path}/entrants", _ENTRANT_TYPES | {"won": "boolean"})
-        self._records = VersionedTable(spark, f"{path}/records", record_types)
-        self._prices = KeyedTable(spark, f"{path}/prices", PRICE_TYPES, ENTRANT)
+        self._terms = terms
+        self._form = FormLedger(spark, f"{path}/form", form_prior)
+        contests = id_ranges("contest_id")
+        # Of a key's messages on one day only the last can affect any form, so only that is kept.
+        self._messages = KeyedTable(
+            spark, f"{path}/messages", _MESSAGE_TYPES, [*_RESULT, "day"], ARRIVAL_ORDER, KEY_RANGES
+        )
+        self._entries = KeyedTable(
+            spark, f"{path}/entries", _ENTRY_TYPES, [*ENTRANT, *_RESULT], partition=contests
+        )
+        calendar = {name: _ENTRY_TYPES[name] for name in _CALENDAR}
+        self._calendar = BatchLog(spark, f"{path}/calendar", calendar)
+        prices = PRICE_TYPES | {"stands": "boolean"}
+        self._prices = KeyedTable(spark, f"{path}/prices", prices, ENTRANT, partition=contests)
         self._checkpoint = f"{path}/checkpoint"
 
-    def follow(self, scores: DataFrame, topic: Topic) -> StreamJob:
-        """Reprice each contest that gains entrants in the stream of `scores`, and publish it.
+    def follow(
+        self, results: ReadableTopic, profiles: DataFrame, models: DataFrame, topic: Topic
+    ) -> StreamJob:
+        """Reprice the contests that each micro-batch touches, and publish them to `topic`.
 
-        `scores` should cover everyone, since a rival without a profile can still take a medal.
+        Entrants without a profile are priced too, since they can still take a medal. One who no
+        longer `stands` is published without a price.
         """
 
         def reprice(batch: DataFrame, batch_no: int) -> None:
-            entered = self._enter(batch, batch_no)
-            self._update_records(entered, batch_no)
-            changed = entered.select("contest_id").distinct()
-            fields = salted_join(self._entrants.read(batch_no + 1), changed, ["contest_id"], "semi")
-            prices = price_fields(fields, self._margin).selectExpr("*", f"{batch_no}L AS batch_no")
-            self._prices.upsert(prices, batch_no)
+            with cached(batch):
+                self._keep(predict(with_profiles(batch, profiles, "left"), models), batch_no)
+            with cached(self._spells_before_and_after(batch_no)) as spells:
+                teams = self._form.record(spells, batch_no)
+                self._enter(spells, batch_no)
+            with cached(self._touched_contests(teams, batch_no)) as contests:
+                self._price(contests, batch_no)
             topic.publish(encode_messages(self._prices.read_batch(batch_no), key="contest_id"))
 
-        entries = scores.dropna(subset="contest_id").selectExpr(
-            *ENTRANT, *ARRIVAL_ORDER, *_TEAM, "probability AS model_chance", "won"
-        )
-        return StreamJob.for_each_batch(entries, reprice, self._checkpoint)
+        return StreamJob.for_each_batch(live_entries(results), reprice, self._checkpoint)
 
     def read(self) -> DataFrame:
         """The current prices, each with the batch that set it."""
-        return self._prices.read()
-
-    def _enter(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        """Store the entrants that are new in this batch, with their country's form before it."""
-        prior = f"{self._form_prior}D"
-        forms = self._records.read(before=batch_no).selectExpr(
-            *_TEAM, f"(won + {prior}) / (expected + {prior}) AS form"
+        return self._prices.read().where("stands").drop("stands")
+
+    def _keep(self, scored: DataFrame, batch_no: int) -> None:
+        messages = scored.withColumns(
+            {
+                "unkeyed_as": F.when(F.isnull("msg_key"), F.concat_ws(":", *MESSAGE_ID)),
+                "day": utc_date("arrived_at"),
+                "model_chance": F.col("probability"),
+            }
+        ).select(*_MESSAGE_TYPES)
+        self._messages.upsert(latest_per_key(messages, [*_RESULT, "day"], ARRIVAL_ORDER), batch_no)
+
+    def _spells_before_and_after(self, batch_no: int) -> DataFrame:
+        """When each version of the batch's results stood: as known before it (`n` = -1), and now."""
+        arrived = self._messages.read_batch(batch_no)
+        before = self._messages.read(before=batch_no, only=arrived.select(*_RESULT))
+        versions = before.selectExpr("*", "explode(array(-1, 1)) AS n").unionByName(
+            arrived.selectExpr("*", "1 AS n")
         )
-        with cached(earliest_per_key(batch, ENTRANT, ARRIVAL_ORDER)) as entrants:
-            new = rows_missing_from(entrants, self._entrants.read(before=batch_no), ENTRANT)
-            hot = find_hot_keys(entrants, _TEAM)
-            in_form = salted_join(new, forms, _TEAM, "left", hot=hot).fillna(1.0, ["form"])
-            self._entrants.append_once(in_form, batch_no)
-        return self._entrants.read_batch(batch_no)
-
-    def _update_records(self, entered: DataFrame, batch_no: int) -> None:
-        records = (
-            entered.selectExpr(*_TEAM, "bigint(won) AS won", "model_chance AS expected")
-            .unionByName(self._records.read(before=batch_no))
-            .groupBy(*_TEAM)
-            .agg(F.expr("sum(won) AS won"), F.expr("sum(expected) AS expected"))
+        in_order = f"OVER (PARTITION BY {', '.join(_RESULT)}, n ORDER BY day)"
+        return latest_per_key(versions, [*_RESULT, "n", "day"], ARRIVAL_ORDER).selectExpr(
+            "*", f"min(day) {in_order} AS entered_on", f"lead(day) {in_order} AS replaced_on"
         )
-        self._records.replace(records, batch_no)
 
+    def _enter(self, spells: DataFrame, batch_no: int) -> None:
+        """Store whom the batch's results have ever entered, and whether they still do."""
+        entries = spells.dropna(subset=["contest_id", "sport"]).selectExpr(
+            *_MESSAGE_TYPES, "entered_on", "n = 1 AND replaced_on IS NULL AS stands"
+        )
+        self._entries.upsert(latest_per_key(entries, [*ENTRANT, *_RESULT], ["stands"]), batch_no)
+        entered = self._entries.read_batch(batch_no).where("stands")
+        self._calendar.append_once(entered.select(*_CALENDAR).distinct(), batch_no)
+
+    def _touched_contests(self, teams: DataFrame, batch_no: int) -> DataFrame:
+        """The batch's own contests, and those entered after a day whose results it changed.
 
-def stream_odds_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+        There are only such when messages are read out of order; Parquet's statistics skip the rest.
+        """
+        (first_day,) = teams.selectExpr("min(day)").first()
+        later = self._calendar.read(before=batch_no).where(F.col("entered_on") > F.lit(first_day))
+        outdated = later.join(teams, TEAM).where("entered_on > day").select("contest_id")
+        return self._entries.read_batch(batch_no).select("contest_id").union(outdated).distinct()
+
+    def _price(self, contests: DataFrame, batch_no: int) -> None:
+        entries = self._entries.read(only=contests)
+        with (
+            cached(latest_per_key(entries, ENTRANT, ["stands", *ARRIVAL_ORDER])) as entrants,
+            cached(self._form.with_form(entrants.where("stands"))) as fields,
+        ):
+            prices = price_fields(fields, self._terms).unionByName(
+                entrants.where("NOT stands").select(*ENTRANT, "stands"), allowMissingColumns=True
+            )
+            self._prices.upsert(prices.selectExpr("*", f"{batch_no}L AS batch_no"), batch_no)
+
+
+def stream_odds_adjustment(
+    spark: SparkSession, data_dir: str, terms: Terms = Terms(), n_batches: int = 2
+) -> DataFrame:
     """Turn medal chances and live form into betting odds per contest, and publish them.
 
-    Returns each entrant's last price: the `model_chance` and `form` that it starts from, the
-    `medal_chance` within the field, and the `decimal_odds` on offer.
+    Returns each standing entrant's last price: the `model_chance` and `form` that it starts from,
+    the `medal_chance` within the field, and the `decimal_odds` on offer.
     """
     silver = Silver.from_dataset(spark, data_dir)
     models = trained_store(spark, example_counts(silver)).read()
-    profiles, results, odds = athlete_profiles(silver), scratch_topic(spark), scratch_topic(spark)
-    book = OddsBook(spark, scratch_folder(spark, "odds"))
-    for messages in in_halves(read_table(spark, data_dir, RESULT_MESSAGES)):
-        results.deliver(messages)
-        book.follow(live_scores(results, profiles, models, everyone=True), odds).drain()
+    results = in_batches(read_table(spark, data_dir, RESULT_MESSAGES), n_batches)
+    book = OddsBook(spark, scratch_folder(spark, "odds"), terms)
+    book.follow(results, athlete_profiles(silver), models, scratch_topic(spark)).drain()
     return book.read()

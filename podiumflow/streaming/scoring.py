@@ -6,34 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumflow.domain import MEASURES, PROFILE, WON
-from podiumflow.models.examples import as_counts, example_counts, sum_counts
+from podiumflow.models.examples import example_counts, sum_counts
 from podiumflow.models.medal_chances import model_store, predict, train
 from podiumflow.operators.cleaning import clean_text
-from podiumflow.operators.ordered import latest_per_key
 from podiumflow.plans.silver import Silver
 from podiumflow.sources.dataset import RESULT_MESSAGES, archived_topic, read_table
-from podiumflow.sources.payloads import ENTRY
-from podiumflow.sources.replay import in_halves, scratch_topic
-from podiumflow.sources.topics import ARRIVAL_ORDER, MESSAGE_ID, MESSAGE_ID_TYPES, ReadableTopic
-from podiumflow.sources.versioned import BatchLog, VersionedTable
-from podiumflow.streaming.job import StreamJob, cached, caught_up
-from podiumflow.streaming.lookups import expected_hot_keys, join_athletes, live_results
+from podiumflow.sources.payloads import ENTRY, decode_results
+from podiumflow.sources.replay import in_batches
+from podiumflow.sources.topics import MESSAGE_ID_TYPES, ReadableTopic
+from podiumflow.sources.versioned import BatchLog, VersionedTable, summed_log
+from podiumflow.streaming.job import StreamJob, cached, caught_up_with
+from podiumflow.streaming.lookups import join_athletes
+from podiumflow.streaming.standing import KEYED_ARRIVAL_TYPES, StandingResults
 from podiumflow.workspace import materialize, scratch_folder
 
-SCORE = (*MESSAGE_ID, "athlete_id", "sport", "won", "probability")
-SCORE_LOG_TYPES = MESSAGE_ID_TYPES | {
-    "arrived_at": "timestamp",
-    "result_id": "bigint",
+SCORE_TYPES = MESSAGE_ID_TYPES | {
     "athlete_id": "bigint",
     "sport": "string",
-    "sex": "string",
-    "country_noc": "string",
-    "height": "double",
-    "weight": "double",
     "won": "boolean",
     "probability": "double",
-    "model_version": "int",
 }
+_CELL_TYPES = {name: "double" if name in MEASURES else "string" for name in ("sport", *PROFILE)}
 
 
 def athlete_profiles(silver: Silver) -> DataFrame:
@@ -48,56 +41,68 @@ def athlete_profiles(silver: Silver) -> DataFrame:
     return materialize(profiles, "profiles")
 
 
-def live_entries(results: ReadableTopic, profiles: DataFrame, everyone: bool = False) -> DataFrame:
-    """The stream of results with a sport: what a model needs to know, and `won` apart from that.
-
-    Results whose athlete has no profile are only kept for `everyone`.
-    """
+def live_entries(results: ReadableTopic) -> DataFrame:
+    """The stream of all messages as cleaned entries. One without a sport enters nobody."""
     fields = ["result_id", "contest_id", *ENTRY, "country_noc"]
-    entries = clean_text(live_results(results, fields)).dropna(subset="sport")
-    return join_athletes(entries, profiles, results, "left" if everyone else "inner").selectExpr(
+    decoded = decode_results(results.stream(), fields)
+    return clean_text(decoded.select(*KEYED_ARRIVAL_TYPES, *fields))
+
+
+def with_profiles(entries: DataFrame, profiles: DataFrame, how: str = "inner") -> DataFrame:
+    """Add to a cached batch of `live_entries` what a model needs to know, and `won` beside that."""
+    return join_athletes(entries, profiles, how).selectExpr(
         "* EXCEPT (medal, country_noc, home_country)",
         "nvl(country_noc, home_country) AS country_noc",
         f"{WON} AS won",
     )
 
 
-def live_scores(
-    results: ReadableTopic, profiles: DataFrame, models: DataFrame, everyone: bool = False
-) -> DataFrame:
-    """The stream of `live_entries` with the medal `probability` that fixed `models` give them."""
-    entries = live_entries(results, profiles, everyone)
-    return predict(entries, models, expected_hot_keys(results, "sport"))
+class LearningScorer:
+    """Scores live entries, and retrains its models every `retrain_every` micro-batches.
 
+    The models that batch n starts with are saved as version n. They have learnt from the history
+    and from the results that stood before that batch, so none scores a message that it has seen.
+    A resent or corrected result counts once, in its last form, and a withdrawn one not at all.
+    Those results are kept as running counts, so retraining does not grow with the stream's age.
+    """
 
-def score_with_newest_models(
-    results: ReadableTopic,
-    profiles: DataFrame,
-    store: VersionedTable,
-    scores: BatchLog,
-    checkpoint: str,
-) -> StreamJob:
-    """Append to `scores` each micro-batch as scored by the newest models in `store` at the time."""
+    def __init__(self, spark: SparkSession, path: str, retrain_every: int = 1000):
+        self._retrain_every = retrain_every
+        self.models = model_store(spark, f"{path}/models")
+        outcome, counts = {"won": "boolean"}, {"n": "bigint", "n_won": "bigint"}
+        self._standing = StandingResults(spark, f"{path}/standing", _CELL_TYPES | outcome)
+        self._counts = summed_log(spark, f"{path}/counts", _CELL_TYPES, counts)
+        self._scores = BatchLog(spark, f"{path}/scores", SCORE_TYPES | {"model_version": "int"})
+        self._checkpoint = f"{path}/checkpoint"
 
-    def score(entries: DataFrame, batch_no: int) -> None:
-        version = max(store.versions(), default=-1)
-        with cached(entries):
-            scored = predict(entries, store.read(before=version + 1))
-            scores.append_once(scored.withColumn("model_version", F.lit(version)), batch_no)
+    def follow(self, results: ReadableTopic, profiles: DataFrame, history: DataFrame) -> StreamJob:
+        """Score the topic, starting from the example counts in `history`."""
 
-    return StreamJob.for_each_batch(live_entries(results, profiles), score, checkpoint)
+        def score(entries: DataFrame, batch_no: int) -> None:
+            if batch_no % self._retrain_every == 0 and not self.models.holds(batch_no):
+                live = self._counts.read(before=batch_no).where("n > 0")
+                self.models.replace(train(live.union(history.select(*live.columns))), batch_no)
+            version = F.lit(self.models.versions(before=batch_no + 1)[-1])
+            with cached(entries), cached(with_profiles(entries, profiles, "left")) as known:
+                scored = predict(_examples(known), self.models.read(before=batch_no + 1))
+                self._scores.append_once(scored.withColumn("model_version", version), batch_no)
+                self._count(known, batch_no)
 
+        return StreamJob.for_each_batch(live_entries(results), score, self._checkpoint)
 
-def retrain(store: VersionedTable, history_counts: DataFrame, scores: BatchLog) -> None:
-    """Save new models from the history and the live results so far, while the scoring goes on.
+    def read(self) -> DataFrame:
+        """Every score, with the version of the models that gave it."""
+        return self._scores.read()
+
+    def _count(self, entries: DataFrame, batch_no: int) -> None:
+        keyed = entries.withColumn("msg_key", F.expr("nvl(msg_key, binary(string(result_id)))"))
+        changes = _examples(self._standing.take_in(keyed, batch_no))
+        counts = sum_counts(changes.selectExpr("*", "n * int(won) AS n_won"), *_CELL_TYPES)
+        self._counts.append_once(counts, batch_no)
 
-    Only results that have been scored are learnt from, so no model ever scores one that it has
-    seen. A result that was resent or corrected counts once, in its last form.
-    """
-    scored = scores.read()
-    standing = latest_per_key(scored.dropna(subset="result_id"), ["result_id"], ARRIVAL_ORDER)
-    live = as_counts(standing.unionByName(scored.where("result_id IS NULL")))
-    store.replace(train(history_counts.unionByName(live.select(*history_counts.columns))))
+
+def _examples(entries: DataFrame) -> DataFrame:
+    return entries.dropna(subset=["sport", *MEASURES])
 
 
 def trained_store(spark: SparkSession, counts: DataFrame) -> VersionedTable:
@@ -111,30 +116,21 @@ def stream_medal_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the per-sport medal models, then score the live entries with them."""
     silver = Silver.from_dataset(spark, data_dir)
     models = trained_store(spark, example_counts(silver)).read()
-    results = archived_topic(spark, data_dir, RESULT_MESSAGES)
-    return caught_up(live_scores(results, athlete_profiles(silver), models).select(*SCORE))
+    profiles = athlete_profiles(silver)
+    entries = live_entries(archived_topic(spark, data_dir, RESULT_MESSAGES)).dropna(subset="sport")
+    return caught_up_with(
+        entries, lambda batch: predict(with_profiles(batch, profiles), models), SCORE_TYPES
+    )
 
 
-def stream_model_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score live entries without a stop while the models are retrained halfway through.
+def stream_model_retraining(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:
+    """Score live entries in a job that retrains its own models as the results come in.
 
     Returns every score with the version of the models that gave it.
     """
     silver = Silver.from_dataset(spark, data_dir)
-    history = materialize(sum_counts(example_counts(silver), "sport", *PROFILE), "example-counts")
-    store, results = trained_store(spark, history), scratch_topic(spark)
-    scores = BatchLog(spark, scratch_folder(spark, "scores"), SCORE_LOG_TYPES)
-    earlier, later = in_halves(read_table(spark, data_dir, RESULT_MESSAGES))
-
-    results.deliver(earlier)
-    scoring = score_with_newest_models(
-        results, athlete_profiles(silver), store, scores, scratch_folder(spark, "checkpoint")
-    ).start()
-    try:
-        scoring.processAllAvailable()
-        retrain(store, history, scores)
-        results.deliver(later)
-        scoring.processAllAvailable()
-    finally:
-        scoring.stop()
-    return scores.read().select(*SCORE, "model_version")
+    history = materialize(sum_counts(example_counts(silver), *_CELL_TYPES), "example-counts")
+    results = in_batches(read_table(spark, data_dir, RESULT_MESSAGES), n_batches)
+    scorer = LearningScorer(spark, scratch_folder(spark, "scorer"), retrain_every=1)
+    scorer.follow(results, athlete_profiles(silver), history).drain()
+    return scorer.read()

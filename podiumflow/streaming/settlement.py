@@ -13,52 +13,80 @@ from podiumflow.operators.joins import null_safe_join
 from podiumflow.plans.result_quality import standing_results
 from podiumflow.sources.dataset import RESULT_MESSAGES, archived_topic, read_table
 from podiumflow.sources.topics import ReadableTopic
-from podiumflow.streaming.job import LARGE_STATE, caught_up
+from podiumflow.sources.versioned import BatchLog
+from podiumflow.streaming.job import StreamJob, Transform
 from podiumflow.streaming.lookups import live_results
-from podiumflow.streaming.odds import ENTRANT, stream_odds_adjustment
+from podiumflow.streaming.odds import ENTRANT, Terms, stream_odds_adjustment
+from podiumflow.workspace import scratch_folder
 
-# Sessions are merged before the shuffle, so a flood for one contest reaches its task as few rows.
-SESSION_SETTINGS = LARGE_STATE | {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
+_COUNTS = ["n_messages", *(f"n_{medal}" for medal in MEDALS)]
 
 
-def quiet_contests(
-    results: ReadableTopic,
-    silence: dt.timedelta = dt.timedelta(hours=12),
-    partition_drift: dt.timedelta = dt.timedelta(hours=1),
-) -> DataFrame:
-    """The stream of each contest's runs of results, given out once `silence` has followed them.
+class ContestRuns:
+    """Each contest's runs of results, of which one closes once `silence` has followed it.
 
     A late result starts a new run, which tells whoever has settled the contest to look again.
-    Time is that of arrival, so it passes as other contests' messages come in, and a run leaves
-    the state as it closes. `partition_drift` is how far the reading of one partition may trail
-    another's. Run the stream with `SESSION_SETTINGS`.
+    Messages are summed up per contest and slot of time as long as the silence. No run can end
+    inside a slot, so the slots give the exact runs in whatever order the messages are read.
     """
-    run = F.session_window("arrived_at", f"{int(silence.total_seconds())} seconds")
-    return (
-        clean_text(live_results(results, ["contest_id", "medal"]))
-        .dropna(subset="contest_id")
-        .withWatermark("arrived_at", f"{int(partition_drift.total_seconds())} seconds")
-        .groupBy("contest_id", run)
-        .agg(
-            F.count("*").alias("n_messages"),
-            *(F.count_if(F.col("medal") == medal).alias(f"n_{medal}") for medal in MEDALS),
+
+    def __init__(
+        self, spark: SparkSession, path: str, silence: dt.timedelta = dt.timedelta(hours=12)
+    ):
+        self._silence = silence // dt.timedelta(microseconds=1)
+        types = dict.fromkeys(["contest_id", "slot", "first", "last", *_COUNTS], "bigint")
+        self._slots = BatchLog(spark, f"{path}/slots", types, combine=_per("slot"))
+        self._checkpoint = f"{path}/checkpoint"
+
+    def follow(self, results: ReadableTopic) -> StreamJob:
+        """Add each micro-batch to the slots of its contests."""
+        messages = (
+            clean_text(live_results(results, ["contest_id", "medal"]))
+            .dropna(subset="contest_id")
+            .selectExpr(
+                "contest_id",
+                f"unix_micros(arrived_at) DIV {self._silence} AS slot",
+                *(f"unix_micros(arrived_at) AS {end}" for end in ("first", "last")),
+                "1 AS n_messages",
+                *(f"int(medal <=> '{medal}') AS n_{medal}" for medal in MEDALS),
+            )
         )
-        .selectExpr(
+
+        def add(batch: DataFrame, batch_no: int) -> None:
+            self._slots.append_once(_per("slot")(batch), batch_no)
+
+        return StreamJob.for_each_batch(messages, add, self._checkpoint)
+
+    def read(self) -> DataFrame:
+        """All runs. One `is_open` until a result of any contest arrives after its `closed_at`."""
+        slots = self._slots.read()
+        (now,) = slots.selectExpr("nvl(max(last), 0)").first()
+        in_order = "OVER (PARTITION BY contest_id ORDER BY slot)"
+        numbered = slots.selectExpr(
+            "*", f"first - lag(last) {in_order} > {self._silence} AS breaks_silence"
+        ).selectExpr("*", f"count_if(breaks_silence) {in_order} AS run_no")
+        return _per("run_no")(numbered).selectExpr(
             "contest_id",
-            "session_window.start AS opened_at",
-            "session_window.end AS closed_at",
-            "* EXCEPT (contest_id, session_window)",
+            "timestamp_micros(first) AS opened_at",
+            f"timestamp_micros(last + {self._silence}) AS closed_at",
+            *_COUNTS,
+            f"last + {self._silence} >= {now} AS is_open",
         )
-    )
+
+
+def _per(span: str) -> Transform:
+    """Sums messages, or sums of them, up per contest and `span`."""
+    ends = ["min(first) AS first", "max(last) AS last"]
+    sums = [f"sum({name}) AS {name}" for name in _COUNTS]
+    return lambda rows: rows.groupBy("contest_id", span).agg(*map(F.expr, ends + sums))
 
 
 def settle_prices(prices: DataFrame, silver_results: DataFrame) -> DataFrame:
     """Per sport, what a stake of 1 on each of the `prices` would have brought the bookmaker.
 
     A bet is void if its result no longer stands. Margins are the share of the other stakes that
-    is kept: `expected_margin` by the published chances, `realised_margin` by the medals won.
+    is kept: `expected_margin` by the published chances, `realised_margin` by the medals won, and
+    `uncapped_margin` by the same had the `n_capped` prices not been cut short.
     """
     outcomes = silver_results.groupBy(*ENTRANT).agg(F.expr(f"bool_or({WON}) AS won"))
     expected_payout = "avg(medal_chance * decimal_odds) FILTER (WHERE won IS NOT NULL)"
@@ -71,17 +99,20 @@ def settle_prices(prices: DataFrame, silver_results: DataFrame) -> DataFrame:
             F.expr("count_if(won) AS n_won"),
             F.expr(f"1 - {expected_payout} AS expected_margin"),
             F.expr("1 - avg(int(won) * decimal_odds) AS realised_margin"),
+            F.expr("count_if(is_capped) AS n_capped"),
+            F.expr("1 - avg(int(won) * uncapped_odds) AS uncapped_margin"),
         )
     )
 
 
 def stream_contest_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close each contest once no result has arrived for it in twelve hours, podium or not."""
-    results = archived_topic(spark, data_dir, RESULT_MESSAGES)
-    return caught_up(quiet_contests(results), SESSION_SETTINGS)
+    runs = ContestRuns(spark, scratch_folder(spark, "runs"))
+    runs.follow(archived_topic(spark, data_dir, RESULT_MESSAGES)).drain()
+    return runs.read()
 
 
-def odds_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+def odds_settlement(spark: SparkSession, data_dir: str, terms: Terms = Terms()) -> DataFrame:
     """Settle the published odds against the results that stand, and give each sport's margin."""
     standing = standing_results(read_table(spark, data_dir, RESULT_MESSAGES))
-    return settle_prices(stream_odds_adjustment(spark, data_dir), standing)
+    return settle_prices(stream_odds_adjustment(spark, data_dir, terms), standing)

@@ -9,7 +9,8 @@ SELECT contest_id, min(arrived_at) AS opened_at, max(arrived_at) + INTERVAL 12 H
     count(*) AS n_messages,
     count(*) FILTER (WHERE medal = 'gold') AS n_gold,
     count(*) FILTER (WHERE medal = 'silver') AS n_silver,
-    count(*) FILTER (WHERE medal = 'bronze') AS n_bronze
+    count(*) FILTER (WHERE medal = 'bronze') AS n_bronze,
+    max(arrived_at) + INTERVAL 12 HOURS >= (SELECT max(arrived_at) FROM messages) AS is_open
 FROM (
     SELECT *,
         count(*) FILTER (WHERE breaks_silence) OVER (PARTITION BY contest_id ORDER BY arrived_at)
@@ -17,4 +18,3 @@ FROM (
     FROM messages
 )
 GROUP BY contest_id, run_no
-HAVING closed_at <= (SELECT max(arrived_at) - INTERVAL 1 HOUR FROM messages)

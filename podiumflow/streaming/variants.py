@@ -1,8 +1,7 @@
 """Running means under other rules than the feature service's.
 
-A streaming aggregate starts empty and can only add. These variants start from stored history,
-look at a changing athlete table, drop repeats or take results back, so they keep their totals in
-a versioned table.
+These variants start from stored history, look at a changing athlete table, drop repeats or take
+results back.
 """
 
 from __future__ import annotations
@@ -22,19 +21,19 @@ from podiumflow.domain import (
     RESULTS,
 )
 from podiumflow.operators.cleaning import clean_text
+from podiumflow.operators.joins import null_safe_join
 from podiumflow.operators.novelty import first_sightings
-from podiumflow.operators.ordered import latest_per_key
-from podiumflow.operators.reshaping import union_all
 from podiumflow.plans.athlete_history import AthleteTable
 from podiumflow.plans.measures import totals_by_stream_rules
 from podiumflow.plans.silver import RESULT_GROUP, Silver, silver_profiles
 from podiumflow.sources.dataset import CHANGES, RESULT_MESSAGES, archived_topic, read_table
 from podiumflow.sources.payloads import ENTRY, ENTRY_TYPES, decode_results
 from podiumflow.sources.replay import by_quarter, in_halves, scratch_topic, split_at
-from podiumflow.sources.topics import ARRIVAL_ORDER, MESSAGE_TYPES, ReadableTopic
-from podiumflow.sources.versioned import KeyedTable, VersionedTable
+from podiumflow.sources.topics import ReadableTopic
+from podiumflow.sources.versioned import VersionedTable, summed_log
 from podiumflow.streaming.job import LARGE_STATE, StreamJob, cached
-from podiumflow.streaming.lookups import live_results
+from podiumflow.streaming.lookups import build_totals, live_results, narrowed_to
+from podiumflow.streaming.standing import KEYED_ARRIVAL_TYPES, StandingResults
 from podiumflow.workspace import scratch_folder
 
 
@@ -55,7 +54,8 @@ class RunningTotals:
         """Add each micro-batch, joined to what `current_bio` returns at that moment."""
 
         def add(entries: DataFrame, batch_no: int) -> None:
-            self._add(totals_by_stream_rules(entries, current_bio()), batch_no)
+            with build_totals(entries, current_bio()) as added:
+                self._add(added.drop("last_arrived_at"), batch_no)
 
         return StreamJob.for_each_batch(live_results(results), add, self._checkpoint)
 
@@ -69,7 +69,8 @@ class RunningTotals:
 
         def add(new_entries: DataFrame, batch_no: int) -> None:
             with cached(new_entries):
-                self._add(Silver(new_entries, silver_bio).gold_totals(), batch_no)
+                silver = Silver(new_entries, narrowed_to(silver_bio, new_entries))
+                self._add(silver.gold_totals(), batch_no)
 
         return StreamJob.for_each_batch(
             first_sightings(clean_text(entries)), add, self._checkpoint, "update", LARGE_STATE
@@ -98,47 +99,38 @@ class CorrectedFeatures:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        message = {name: MESSAGE_TYPES[name] for name in ("msg_key", *ARRIVAL_ORDER)}
-        self._standing = KeyedTable(
-            spark, f"{path}/standing", message | ENTRY_TYPES, ["msg_key"], ARRIVAL_ORDER
+        self._standing = StandingResults(spark, f"{path}/standing", ENTRY_TYPES)
+        self._tallies = summed_log(
+            spark, f"{path}/tallies", ENTRY_TYPES, {"n": "bigint"}, "pmod(hash(sport, medal), 32)"
         )
-        self._tallies = VersionedTable(spark, f"{path}/tallies", ENTRY_TYPES | {"n": "bigint"})
         self._features = VersionedTable(spark, f"{path}/features", COUNTED_FEATURE_TYPES)
         self._checkpoint = f"{path}/checkpoint"
 
     def follow(self, results: ReadableTopic, bio: DataFrame) -> StreamJob:
-        """Bring the stored features up to date after each micro-batch."""
+        """After each micro-batch, recompute the groups of the sports and medals that it touched."""
 
-        def update(messages: DataFrame, batch_no: int) -> None:
-            tallies = (
-                self._tallies.read(before=batch_no)
-                .unionByName(self._count_changes(messages, batch_no))
-                .groupBy(*ENTRY)
-                .agg(F.expr("sum(n) AS n"))
-            )
-            self._tallies.replace(tallies.where("n > 0 AND athlete_id IS NOT NULL"), batch_no)
-            totals = totals_by_stream_rules(self._tallies.read(before=batch_no + 1), bio, "n")
-            self._features.replace(totals.select(*GROUP, "n_rows", *BUILD.means()), batch_no)
+        def update(entries: DataFrame, batch_no: int) -> None:
+            with cached(entries):
+                changes = self._standing.take_in(entries, batch_no).dropna(subset="athlete_id")
+                net = changes.groupBy(*ENTRY).agg(F.expr("sum(n) AS n")).where("n != 0")
+                self._tallies.append_once(net, batch_no)
+            self._features.replace(self._repaired(bio, batch_no), batch_no)
 
-        return StreamJob.for_each_batch(results.stream(), update, self._checkpoint)
+        entries = decode_results(results.stream()).select(*KEYED_ARRIVAL_TYPES, *ENTRY)
+        return StreamJob.for_each_batch(entries, update, self._checkpoint)
 
     def read(self) -> DataFrame:
         """The features of the messages that stand."""
         return self._features.read()
 
-    def _count_changes(self, messages: DataFrame, batch_no: int) -> DataFrame:
-        """Store the batch's keys; count 1 for each entry that now stands, -1 for each replaced."""
-        keyed = decode_results(messages.where("msg_key IS NOT NULL"))
-        unkeyed = decode_results(messages.where("msg_key IS NULL"))
-        columns = ["msg_key", *ARRIVAL_ORDER, *ENTRY]
-        latest = latest_per_key(keyed.select(*columns), ["msg_key"], ARRIVAL_ORDER)
-        self._standing.upsert(latest, batch_no)
-
-        arrived = self._standing.read_batch(batch_no)
-        before = self._standing.read(before=batch_no, only=arrived)
-        after = latest_per_key(before.unionByName(arrived), ["msg_key"], ARRIVAL_ORDER)
-        signed = [(after, 1), (unkeyed, 1), (before, -1)]
-        return union_all(rows.selectExpr(*ENTRY, f"{sign}L AS n") for rows, sign in signed)
+    def _repaired(self, bio: DataFrame, batch_no: int) -> DataFrame:
+        outcome = ["sport", "medal"]
+        touched = self._tallies.read_batch(batch_no).select(*outcome).distinct()
+        tallies = null_safe_join(self._tallies.read(near=touched), touched, outcome, "semi")
+        tallies = tallies.where("n > 0")
+        totals = totals_by_stream_rules(tallies, narrowed_to(bio, tallies), "n")
+        others = null_safe_join(self._features.read(before=batch_no), touched, outcome, "anti")
+        return others.unionByName(totals.select(*GROUP, "n_rows", *BUILD.means()))
 
 
 def stream_features_lake_rules(spark: SparkSession, data_dir: str) -> DataFrame:

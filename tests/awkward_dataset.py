@@ -15,10 +15,12 @@ import pyarrow.parquet as pq
 
 from podiumflow.domain import BIO, BIO_TYPES, RESULT_TYPES, RESULTS
 from podiumflow.sources.dataset import (
+    BETS,
     CHANGES,
     CSV_LINES,
     FEATURE_MESSAGES,
     RESULT_MESSAGES,
+    START_LISTS,
     TABLE_TYPES,
 )
 from tests.builders import arrow_table, at
@@ -105,6 +107,22 @@ class _Maker(random.Random):
             rows.append(merge | {"change_id": 1000 + source, "changed_at": at("2024-12-30")})
         return self.with_copies(rows)
 
+    def pick(self) -> dict:
+        pick = {"contest_id": self.skewed([*range(12), 2**40]), "athlete_id": self.skewed(ATHLETES)}
+        return self.holed(pick | {"sport": self.skewed(SPORTS)})
+
+    def start(self, entry_id: int) -> dict:
+        # Some results are due at the very instant at which messages arrive.
+        starts_at = at("2023-12-31") + dt.timedelta(days=13 * self.randrange(31))
+        times = {"entered_at": self.instant(2024, 365), "starts_at": starts_at}
+        return self.pick() | times | {"entry_id": entry_id, "scratched": self.random() < 0.2}
+
+    def bet(self, bet_id: int) -> dict:
+        amounts = [2.5, 2.5, 1.0, 17.25, 40.0, 0.0, -1.0, 0.5, float("nan"), float("inf"), None]
+        money = {"stake": self.skewed(amounts), "odds": self.skewed(amounts)}
+        placed_at = at("2024-01-01") + dt.timedelta(days=self.randrange(5))
+        return self.pick() | money | {"bet_id": bet_id * 2**20, "placed_at": placed_at}
+
     def damaged(self, document: dict) -> str | None:
         document = {name: value for name, value in document.items() if value is not None}
         name = self.choice(list(document))
@@ -193,6 +211,8 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> None:
         FEATURE_MESSAGES: make.messages(200, make.snapshot),
         CSV_LINES[BIO]: make.csv_lines(list(BIO_TYPES), athletes),
         CSV_LINES[RESULTS]: make.csv_lines(list(RESULT_TYPES), results[:250]),
+        START_LISTS: make.with_copies([make.start(number) for number in range(300)]),
+        BETS: make.with_copies([make.bet(number) for number in range(400)]),
     }
     for name, rows in tables.items():
         pq.write_table(arrow_table(TABLE_TYPES[name], rows), folder / f"{name}.parquet")

@@ -5,8 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections.abc import Iterable, Mapping
+from contextlib import contextmanager
+from unittest import mock
 
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from podiumflow.domain import BIO_TYPES, RESULT_TYPES
@@ -61,6 +65,34 @@ def changes(spark: SparkSession, *rows: tuple) -> DataFrame:
     return table(spark, CHANGE_TYPES, [(*row[:3], at(row[3]), *row[4:]) for row in rows])
 
 
+def messages(spark: SparkSession, *rows: tuple) -> DataFrame:
+    """The messages of one partition from (time, key, value), a mapping being sent as JSON."""
+    written = [
+        (0, offset, at(time), key, json.dumps(value) if isinstance(value, Mapping) else value)
+        for offset, (time, key, value) in enumerate(rows)
+    ]
+    return table(spark, MESSAGE_TYPES, written)
+
+
+def entry(athlete_id: int | None, sport: str = "Judo", **more) -> dict:
+    """The content of a result message."""
+    return {"athlete_id": athlete_id, "sport": sport, **more}
+
+
+@contextmanager
+def crash_after_next(owner: type, method: str):
+    """Expect the stream in the block to die just after a write, before it saves its progress."""
+    write = getattr(owner, method)
+
+    def write_and_crash(*arguments, **named):
+        write(*arguments, **named)
+        raise ConnectionError("crash for the test")
+
+    with mock.patch.object(owner, method, write_and_crash):
+        with pytest.raises(StreamingQueryException, match="crash for the test"):
+            yield
+
+
 class Feed:
     """A topic that a test sends messages to, one delivery at a time."""
 

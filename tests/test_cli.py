@@ -3,13 +3,13 @@
 import pytest
 
 from podiumflow.cli import main
-from podiumflow.domain import FEATURE_TYPES
+from podiumflow.domain import BIO, FEATURE_TYPES, RESULTS
 from podiumflow.sources.replay import scratch_table
 from podiumflow.sources.schemas import empty_table
 from podiumflow.streaming.features import last_snapshot
 from tests import small_example
 from tests.builders import bio, results
-from tests.compare import assert_rows
+from tests.compare import assert_rows, tuples
 
 
 def test_the_lake_is_built_layer_by_layer(spark, tmp_path):
@@ -42,6 +42,14 @@ def connections(tables, tmp_path):
     return ["--connections", f"{tmp_path}/connections.toml"]
 
 
+def test_the_database_is_copied_within_any_bounds(spark, tables, connections, tmp_path):
+    bounds = ["--bio-bounds", "2", "3", "--results-bounds", "1", "1000000", "--ranges", "3"]
+    main(["copy-database", *connections, "--lake", f"{tmp_path}/lake", *bounds])
+    for name, role in ((BIO, "bio"), (RESULTS, "results")):
+        bronze = spark.read.parquet(f"{tmp_path}/lake/bronze/{name}")
+        assert_rows(bronze, tuples(tables[role].read()))
+
+
 def test_an_existing_table_of_seven_columns_can_be_kept(spark, tables, connections, tmp_path):
     tables["features"].append_verbatim(empty_table(spark, FEATURE_TYPES))
     options = ["--seed", "--once", "--plain-table", "--fixed-athletes"]

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from podiumflow.domain import BIO, BIO_TYPES, GOLD, RESULTS
+from podiumflow.domain import BIO, BIO_TYPES, GOLD, RESULT_TYPES, RESULTS
 from podiumflow.plans.athlete_features import against_rivals, repeated_meetings
 from podiumflow.plans.athlete_history import AthleteTable
 from podiumflow.plans.gold_upkeep import DailyGold, RepairableGold, YearlyGold
@@ -14,6 +14,7 @@ from podiumflow.plans.lake import refresh_lake
 from podiumflow.plans.silver import Silver
 from podiumflow.sources.dataset import CSV_LINES, read_table
 from podiumflow.sources.lake import Lake
+from podiumflow.sources.landing import infer_types, read_landed
 from tests import small_example
 from tests.builders import at, bio, changes, results
 from tests.compare import assert_rows, sql_rows, tuples
@@ -102,6 +103,34 @@ def test_a_merged_day_is_neither_read_nor_counted_again(spark, lake, tmp_path):
         land("2024-01-05", "4,1,1,Judo")
 
 
+@pytest.mark.parametrize("last_time", ["2019-05-03T10:11:13Z", "soon"])
+def test_daily_merges_and_a_rebuild_agree_on_what_repeats(spark, lake, tmp_path, last_time):
+    landing = small_example.write_landing(tmp_path / "landing", tables=[BIO])
+    athletes = [small_example.BIO_HEADER, "1,M,X,180,80", "2,M,X,150,50"]
+    (landing / BIO / "export.csv").write_text("\n".join(athletes))
+    resent = "01,1,1,Judo,,,,,true,2019-05-03T10:11:12.000Z"
+    records = {
+        "2024-01-03": ["1,1,1,Judo,,,,,True,2019-05-03T10:11:12Z"],
+        "2024-01-04": [resent, f"2,1,2,Judo,,,,,,{last_time}"],
+    }
+    for day, lines in records.items():
+        folder = landing / RESULTS / f"landed_on={day}"
+        folder.mkdir(parents=True)
+        (folder / "file.csv").write_text("\n".join([",".join(RESULT_TYPES), *lines]))
+    refresh_lake(lake, str(landing))
+    merged = DailyGold(lake)
+    merged.merge_landed(str(landing / RESULTS))
+    for gold in (lake.read("gold", GOLD), merged.read()):
+        assert_rows(gold.select("sport", "avg_height"), [("judo", 165.0)])
+
+
+def test_a_text_column_is_stored_as_text_even_if_a_narrower_type_would_fit(spark, lake, landing):
+    (landing / BIO / "export.csv").write_text(f"{small_example.BIO_HEADER}\n1,M,X,0180,80")
+    assert infer_types(read_landed(spark, str(landing / BIO)))["height"] == "int"
+    refresh_lake(lake, str(landing), ["bronze"])
+    assert_rows(lake.read("bronze", BIO).select("height"), [("0180",)])
+
+
 def test_repairs_keep_gold_equal_to_a_rebuild(spark, tmp_path):
     starts = results(spark, "athlete_id sport", (1, "a"), (2, "a"), (2, "b"), (3, "c"), (4, "d"))
     athletes = bio(

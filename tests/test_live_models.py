@@ -5,30 +5,37 @@ import json
 import numpy as np
 import pytest
 
-from podiumflow.models.medal_chances import MODEL_TYPES, PRIOR_CHANCE, model_store
-from podiumflow.sources.replay import scratch_topic
+from podiumflow.models.medal_chances import MODEL_TYPES, PRIOR_CHANCE
+from podiumflow.sources.dataset import RESULT_MESSAGES, read_table
+from podiumflow.sources.replay import backlog_topic, in_batches, scratch_topic
 from podiumflow.sources.schemas import empty_table
-from podiumflow.sources.versioned import BatchLog
+from podiumflow.sources.topics import FolderTopic
 from podiumflow.streaming.odds import (
-    LONGEST_ODDS,
     SHORTEST_ODDS,
     OddsBook,
+    Terms,
     price_fields,
     stream_odds_adjustment,
 )
 from podiumflow.streaming.scoring import (
-    SCORE_LOG_TYPES,
-    live_scores,
-    retrain,
-    score_with_newest_models,
+    LearningScorer,
     stream_medal_scoring,
     stream_model_retraining,
 )
 from podiumflow.streaming.settlement import odds_settlement, settle_prices
 from tests.brute_force import grouped, roc_auc
-from tests.builders import Feed, results, table
+from tests.builders import Feed, crash_after_next, entry, results, table
 from tests.compare import assert_rows, sql_rows, tuples
 
+STANDING_ENTRANTS = """
+SELECT contest_id, athlete_id, result_id,
+    coalesce(bool_or(trim(lower(medal), ' ') IN ('gold', 'silver', 'bronze')), false) AS won
+FROM decoded_results
+JOIN standing_messages USING (msg_partition, msg_offset)
+WHERE contest_id IS NOT NULL
+GROUP BY ALL
+HAVING count(sport) > 0
+"""
 SCORABLE = """
 SELECT msg_partition, msg_offset, athlete_id, trim(lower(sport), ' '),
     coalesce(trim(lower(medal), ' ') IN ('gold', 'silver', 'bronze'), false)
@@ -60,44 +67,45 @@ def test_every_scorable_message_is_scored_once(spark, data_dir, sample_dir, job)
         assert roc_auc(won, probability) >= 0.7
 
 
-def test_a_running_scorer_picks_up_retrained_models(spark, feed, profiles, tmp_path):
-    store = model_store(spark, f"{tmp_path}/models")
-    store.replace(empty_table(spark, MODEL_TYPES))
-    scores = BatchLog(spark, f"{tmp_path}/scores", SCORE_LOG_TYPES)
+def test_a_running_scorer_retrains_itself_on_what_stands(spark, feed, profiles, tmp_path):
     history = table(
         spark,
         "sport string, sex string, country_noc string, height double, weight double, "
         "n bigint, n_won bigint",
         [],
     )
-    wins = [{"result_id": n, "athlete_id": 1, "sport": "Judo", "medal": "Gold"} for n in range(30)]
+    wins = [entry(1, result_id=n, medal="Gold") for n in range(30)]
     feed.send(*wins, *wins)
-    job = score_with_newest_models(feed.topic, profiles, store, scores, f"{tmp_path}/checkpoint")
-    running = job.start("100 milliseconds")
-    running.processAllAvailable()
-    retrain(store, history, scores)
-    feed.send({"athlete_id": 2, "sport": "Judo"})
+    scorer = LearningScorer(spark, f"{tmp_path}/scorer", retrain_every=1)
+    running = scorer.follow(feed.topic, profiles, history).start("100 milliseconds")
+    for withdrawn in ("7", "8"):
+        running.processAllAvailable()
+        feed.send(entry(2), None, key=withdrawn)
     running.processAllAvailable()
     running.stop()
 
-    by_version = dict(tuples(scores.read().select("model_version", "probability").distinct()))
-    assert by_version[0] == PRIOR_CHANCE and by_version[1] > 0.9
-    assert_rows(store.read().select("sport", "n_examples"), [("judo", 30)])
+    by_version = dict(tuples(scorer.read().select("model_version", "probability").distinct()))
+    assert by_version[0] == PRIOR_CHANCE and by_version[1] > by_version[2] > 0.9
+    for version, n_examples in ((1, 30), (2, 29)):
+        models = scorer.models.read(before=version + 1)
+        assert_rows(models.select("sport", "n_examples"), [("judo", n_examples)])
 
 
-def test_odds_follow_the_field_and_the_form(spark, feed, profiles, tmp_path):
-    def entry(contest_id, athlete_id, **more):
-        return {"contest_id": contest_id, "athlete_id": athlete_id, "sport": "Judo", **more}
+def test_odds_follow_the_field_the_form_and_their_revisions(spark, feed, profiles, tmp_path):
+    def enters(contest_id, athlete_id, **more):
+        return entry(athlete_id, contest_id=contest_id, **more)
 
-    book = OddsBook(spark, f"{tmp_path}/book", margin=0.25, form_prior=1)
+    book = OddsBook(spark, f"{tmp_path}/book", Terms(margin=0.25), form_prior=1)
     topic = scratch_topic(spark)
-    job = book.follow(live_scores(feed.topic, profiles, empty_table(spark, MODEL_TYPES)), topic)
-    feed.send(entry(1, 0, country_noc="XBB", medal="Gold"), *(entry(2, n) for n in range(6)))
+    job = book.follow(feed.topic, profiles, empty_table(spark, MODEL_TYPES), topic)
+    feed.send(enters(1, 0, country_noc="XBB", medal="Gold"), key="winner")
+    feed.send(enters(2, 5), key="scratched")
+    feed.send(*(enters(2, n) for n in range(5)))
     job.drain()
     prices = book.read().select("contest_id", "n_entrants", "medal_chance", "decimal_odds")
     assert_rows(prices, [(1, 1, 0.99, SHORTEST_ODDS), *[(2, 6, 0.5, 1.6)] * 6])
 
-    feed.send(entry(1, 0), entry(2, 6, country_noc="XBB"))
+    feed.send(enters(2, 6, country_noc="XBB"), time="2024-03-02")
     job.drain()
     form = (1 + 1) / (PRIOR_CHANCE + 1)
     # With odds x for six entrants and form * x for the seventh, the chances add up to 3.
@@ -112,6 +120,32 @@ def test_odds_follow_the_field_and_the_form(spark, feed, profiles, tmp_path):
     assert len(published) == 7 + 7
     assert all(int(key) == json.loads(value)["contest_id"] for key, value in published)
 
+    feed.send(enters(1, 0, country_noc="XBB"), key="winner", time="2024-03-03")
+    feed.send(None, key="scratched", time="2024-03-03")
+    feed.send(enters(3, 7, country_noc="XBB"), time="2024-03-04")
+    with crash_after_next(FolderTopic, "publish"):
+        job.drain()
+    job.drain()
+    without_the_medal = (0 + 1) / (2 * PRIOR_CHANCE + 1)
+    assert_rows(
+        book.read().select("contest_id", "n_entrants", "form"),
+        [(1, 1, 1.0), (2, 6, form), *[(2, 6, 1.0)] * 5, (3, 1, without_the_medal)],
+    )
+    notice = {"contest_id": 2, "athlete_id": 5, "batch_no": 2, "stands": False}
+    assert notice in [json.loads(value) for (value,) in tuples(topic.read().select("msg_value"))]
+
+
+def test_prices_depend_neither_on_batches_nor_on_order(spark, awkward_dir, profiles, tmp_path):
+    def prices(name, topic):
+        book = OddsBook(spark, f"{tmp_path}/{name}")
+        book.follow(topic, profiles, empty_table(spark, MODEL_TYPES), scratch_topic(spark)).drain()
+        return tuples(book.read().drop("batch_no"))
+
+    all_messages = read_table(spark, awkward_dir, RESULT_MESSAGES)
+    in_order = prices("two", in_batches(all_messages, 2))
+    assert len({row[6] for row in in_order}) > 5
+    assert_rows(prices("five", backlog_topic(all_messages, 104, ["msg_partition"])), in_order)
+
 
 def test_the_chances_of_an_uneven_field_add_up_to_its_medals(spark):
     fields = {
@@ -122,17 +156,17 @@ def test_the_chances_of_an_uneven_field_add_up_to_its_medals(spark):
     }
     rows = [(contest, chance, 1.0) for contest, chances in fields.items() for chance in chances]
     entrants = table(spark, "contest_id bigint, model_chance double, form double", rows)
-    prices = price_fields(entrants, margin=0.05)
+    prices = price_fields(entrants, Terms(longest_odds=20.0))
     totals = prices.groupBy("contest_id").sum("medal_chance")
     assert_rows(totals, [(contest, 3.0) for contest in fields], tolerance=1e-3)
-    assert_rows(prices.selectExpr("max(decimal_odds)"), [(LONGEST_ODDS,)])
+    capped = prices.where("is_capped").selectExpr("decimal_odds", "uncapped_odds > 20").distinct()
+    assert_rows(capped, [(20.0, True)])
+    assert prices.where("NOT is_capped AND uncapped_odds > 20").isEmpty()
+    assert price_fields(entrants, Terms()).where("is_capped").isEmpty()
 
 
-def test_every_live_entrant_ends_with_one_fair_price(spark, data_dir, sample_dir):
-    entrants = """SELECT contest_id, athlete_id, result_id,
-            coalesce(bool_or(trim(lower(medal), ' ') IN ('gold', 'silver', 'bronze')), false)
-        FROM decoded_results WHERE sport IS NOT NULL AND contest_id IS NOT NULL GROUP BY ALL"""
-    won = {row[:3]: row[3] for row in sql_rows(data_dir, entrants)}
+def test_every_standing_entrant_ends_with_one_fair_price(spark, data_dir, sample_dir):
+    won = {row[:3]: row[3] for row in sql_rows(data_dir, STANDING_ENTRANTS)}
     prices = stream_odds_adjustment(spark, data_dir)
     priced = tuples(prices["contest_id", "athlete_id", "result_id", "medal_chance", "model_chance"])
     assert_rows([row[:3] for row in priced], won)
@@ -161,19 +195,16 @@ def test_bets_are_settled_once_and_void_without_a_result(spark):
     )
     standing = [(1, 1, None, "gold"), (1, 1, None, None), (1, 2, 12, "none"), (9, 9, 9, "gold")]
     columns = "contest_id athlete_id result_id medal"
-    settled = settle_prices(prices, results(spark, columns, *standing))
-    assert_rows(settled, [("judo", 2, 1, 1, 0.25, 0.25), ("polo", 0, 1, 0, None, None)])
+    prices = prices.selectExpr(
+        "*", "athlete_id = 1 AS is_capped", "IF(is_capped, 2D, decimal_odds) AS uncapped_odds"
+    )
+    assert_rows(
+        settle_prices(prices, results(spark, columns, *standing)),
+        [("judo", 2, 1, 1, 0.25, 0.25, 1, 0.0), ("polo", 0, 1, 0, None, None, 1, None)],
+    )
 
 
 def test_every_priced_entrant_is_settled_by_their_last_message(spark, data_dir):
-    expected = """SELECT count(won), count(*) - count(won), count(*) FILTER (WHERE won) FROM (
-        SELECT bool_or(coalesce(trim(lower(medal), ' ') IN ('gold', 'silver', 'bronze'), false))
-            FILTER (WHERE stands) AS won
-        FROM decoded_results
-        LEFT JOIN (SELECT *, true AS stands FROM standing_messages)
-            USING (msg_partition, msg_offset)
-        WHERE contest_id IS NOT NULL
-        GROUP BY contest_id, athlete_id, result_id
-        HAVING count(sport) > 0)"""
+    expected = f"SELECT count(*), 0, count(*) FILTER (WHERE won) FROM ({STANDING_ENTRANTS})"
     totals = odds_settlement(spark, data_dir).groupBy().sum("n_settled", "n_void", "n_won")
     assert_rows(totals, sql_rows(data_dir, expected))

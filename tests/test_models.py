@@ -16,9 +16,10 @@ from podiumflow.models.medal_chances import (
     medal_model_calibration,
     medal_model_per_sport,
     medal_model_tuning,
+    model_store,
     predict,
     train,
-    train_chosen,
+    tune,
 )
 from podiumflow.models.ratings import athlete_ratings, yearly_ratings
 from podiumflow.models.strength import country_strength, country_strengths
@@ -58,8 +59,8 @@ def test_ratings_equal_pairwise_elo(spark, data_dir):
     assert_rows(athlete_ratings(spark, data_dir), brute_force.elo(sql_rows(data_dir, PLACES)))
 
 
-def test_large_fields_are_rated_like_small_ones(spark, awkward_dir, unfriendly):
-    ratings = yearly_ratings(read_table(spark, awkward_dir, RESULTS), small_field=5)
+def test_interpolating_the_field_costs_no_precision(spark, awkward_dir, unfriendly):
+    ratings = yearly_ratings(read_table(spark, awkward_dir, RESULTS))
     assert_rows(ratings, brute_force.elo(sql_rows(awkward_dir, PLACES)), tolerance=1e-13)
 
 
@@ -172,7 +173,7 @@ def test_tuning_chooses_the_lowest_loss_once_per_sport(spark, data_dir):
         assert all(loss is None or chosen_loss <= loss + 1e-9 for _, loss in rows)
 
 
-def test_tuning_finds_what_matters_in_each_sport(spark):
+def test_tuning_finds_and_saves_what_matters_in_each_sport(spark, tmp_path):
     rows = []
     for year in (2019, 2020, 2021, 2022):
         for height, n_won in ((150.0, 5), (175.0, 60), (200.0, 5)):
@@ -181,11 +182,17 @@ def test_tuning_finds_what_matters_in_each_sport(spark):
             n_won = early if year <= 2020 else late
             rows.append(("fortunes turn", year, "male", country, 175.0, 70.0, 100, n_won))
     counts = table(spark, COUNTS, rows)
-    models = train_chosen(counts, compare_candidates(counts))
-    chosen = dict(tuples(models.select("sport", "candidate")))
+    store = model_store(spark, str(tmp_path))
+    comparison = tune(counts, store)
+    chosen = dict(tuples(predict(counts, store.read()).select("sport", "candidate")))
     assert chosen["middling wins"] == "quadratic"
     assert chosen["fortunes turn"] in ("sport_share", "linear_without_country")
 
+    stray = table(spark, COUNTS, [("far future", 2032, "male", "xaa", 175.0, 70.0, 1, 1)])
+    compared = compare_candidates(counts.union(stray))
+    assert_rows(compared.where("sport != 'far future'"), tuples(comparison))
+    assert_rows(compared.where("by_default").select("sport"), [("far future",)])
+
 
 def test_a_sport_is_read_without_the_others(spark, awkward_dir, tmp_path):
     inputs = ModelInputs(spark, str(tmp_path))
@@ -255,3 +262,10 @@ def test_predicted_weights_beat_the_mean_of_the_sex(spark, sample_dir):
 def test_weights_without_anything_to_learn_from(spark):
     predicted = predict_weights(bio(spark, (1, None, "xaa", "180", "heavy")))
     assert_rows(predicted, [(1, None, 180.0, None, TYPICAL_WEIGHT)])
+
+
+def test_an_absurd_weight_hardly_tilts_a_line_and_a_rare_sex_borrows_one(spark):
+    men = [(n, "male", "", str(160 + n), str(60 + n)) for n in range(40)]
+    rows = [*men * 5, (50, "male", "", "180", "1e300"), (51, None, "", "190", None)]
+    predicted = predict_weights(bio(spark, *rows)).where("athlete_id >= 50")
+    assert_rows(predicted.select("athlete_id", "predicted_weight"), [(50, 80.0), (51, 90.0)], 0.01)

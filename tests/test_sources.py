@@ -11,14 +11,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from podiumflow.domain import BIO
+from podiumflow.session import java_class
 from podiumflow.sources.connections import Connections
-from podiumflow.sources.database import JdbcTable
+from podiumflow.sources.database import JdbcTable, KeyRanges
 from podiumflow.sources.dataset import CSV_LINES, read_table
 from podiumflow.sources.landing import RFC_4180_CSV, infer_types, read_landed, write_csv
 from podiumflow.sources.replay import land_lines, scratch_table
 from podiumflow.sources.topics import MESSAGE_TYPES, FolderTopic, KafkaTopic, sasl_plain
 from podiumflow.sources.versioned import BatchLog, KeyedTable, VersionedTable
-from podiumflow.workspace import materialize, shared_folder
+from podiumflow.workspace import Passes, materialize, shared_folder
 from tests.builders import at, table
 from tests.compare import assert_rows, tuples
 
@@ -110,6 +111,47 @@ def test_upserts_replace_by_key_across_compactions(spark, tmp_path):
     assert not any("upserts/version-000000000" in path for path in stored.read().inputFiles())
 
 
+def test_a_writer_clears_away_only_its_own_outdated_versions(spark, tmp_path):
+    for n_writes in (1, 4):
+        stored = VersionedTable(spark, str(tmp_path), {"id": "bigint"}, keep=2)
+        for _ in range(n_writes):
+            stored.replace(spark.range(1))
+    assert stored.versions() == [0, 3, 4]
+
+
+def test_a_log_keeps_few_folders_and_opens_only_the_partitions_asked_for(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), {"id": "bigint"}, "id % 3", compact_every=4)
+    for batch_no in range(20):
+        log.append_once(spark.range(3 * batch_no, 3 * batch_no + 3), batch_no)
+        assert len(list(tmp_path.glob("*/piece=*"))) <= 3 * (4 + 2) and len(log.versions()) <= 5
+    assert_rows(log.read(), [(n,) for n in range(60)])
+    assert_rows(log.read(before=19), [(n,) for n in range(57)])
+    nearby = log.read(near=spark.range(1, 2))
+    assert all("/piece=1_" in path for path in nearby.inputFiles()) and nearby.count() == 20
+    with pytest.raises(LookupError, match="merged"):
+        log.read(before=2)
+
+
+def test_given_bounds_spare_the_pass_over_the_keys(spark):
+    stored = scratch_table(spark, "ranges")
+    stored.append(table(spark, "id bigint", [(None,), (5,), (500,)]))
+    with mock.patch("podiumflow.sources.database.even_boundaries", side_effect=AssertionError):
+        assert KeyRanges("id", 3, (1, 100)).scan(stored).count() == 3
+
+
+def test_the_database_keeps_the_hour_that_a_clock_change_repeats(spark):
+    rows = [(at("2021-10-31T00:30"),), (at("2021-10-31T01:30:00.000001"),), (None,)]
+    zones = java_class(spark, "java.util.TimeZone")
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+    try:
+        stored = scratch_table(spark, "instants")
+        stored.append(table(spark, "held_at timestamp", rows))
+        assert_rows(stored.read(), rows)
+    finally:
+        zones.setDefault(usual)
+
+
 def test_any_ranges_scan_the_whole_table(spark):
     rows = [(None, None), (-5, ""), (7, " Я "), (7, " Я "), *((2**40 + n, "a") for n in range(8))]
     stored = scratch_table(spark, "ranges")
@@ -244,6 +286,14 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert files and all(shared in Path(file.removeprefix("file://")).parents for file in files)
 
 
+def test_a_loop_keeps_only_its_last_pass(spark):
+    passes = Passes("numbers")
+    first = passes.store(spark.range(3))
+    outdated = [Path(file.removeprefix("file://")) for file in first.inputFiles()]
+    assert passes.store(first.where("id > 0")).count() == 2
+    assert outdated and not any(file.exists() for file in outdated)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(conf={"spark.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None

@@ -3,39 +3,44 @@
 import json
 import math
 from collections import Counter
-from contextlib import contextmanager
-from unittest import mock
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from podiumflow.catalog import sql_definitions
 from podiumflow.domain import BIO, COUNTED_FEATURE_TYPES, FEATURE_TYPES
-from podiumflow.operators.messages import encode_messages
 from podiumflow.plans.measures import totals_by_stream_rules
 from podiumflow.plans.silver import silver_profiles
-from podiumflow.sources.dataset import CHANGE_TYPES, FEATURE_MESSAGES, RESULT_MESSAGES, read_table
+from podiumflow.sources.dataset import (
+    BETS,
+    CHANGE_TYPES,
+    FEATURE_MESSAGES,
+    RESULT_MESSAGES,
+    START_LISTS,
+    read_table,
+)
 from podiumflow.sources.replay import backlog_topic, scratch_table, scratch_topic
 from podiumflow.sources.schemas import ddl
-from podiumflow.sources.topics import FolderTopic
 from podiumflow.sources.versioned import BatchLog, VersionedTable
 from podiumflow.streaming import event_time, serving
-from podiumflow.streaming.enrichment import dead_letters
+from podiumflow.streaming.bets import BetBook
+from podiumflow.streaming.enrichment import DEAD_LETTER_TYPES, keep_dead_letters
 from podiumflow.streaming.features import (
     SNAPSHOT_TYPES,
     feature_service,
+    features_to_topic,
     last_snapshot,
     published_snapshots,
+    stream_features,
 )
-from podiumflow.streaming.job import LARGE_STATE, StreamJob
-from podiumflow.streaming.landing import SILVER_TYPES, load_new_results
-from podiumflow.streaming.lookups import expected_hot_keys
-from podiumflow.streaming.newcomers import late_matches
+from podiumflow.streaming.job import LARGE_STATE
+from podiumflow.streaming.landing import load_new_results, silver_results_log
+from podiumflow.streaming.newcomers import LateMatches
+from podiumflow.streaming.overdue import OverdueResults
 from podiumflow.streaming.podiums import PODIUM_TYPES, announce_podiums
 from podiumflow.streaming.readers import read_feature_topic, topic_replay_throttled
-from podiumflow.streaming.settlement import SESSION_SETTINGS, quiet_contests
+from podiumflow.streaming.settlement import ContestRuns
 from podiumflow.streaming.variants import CorrectedFeatures, RunningTotals
-from tests.builders import Feed, at, bio, changes, results
+from tests.builders import Feed, at, bio, changes, crash_after_next, entry, results
 from tests.compare import assert_matches_sql, assert_rows, sql_rows, tuples
 
 SQL = sql_definitions()
@@ -69,24 +74,6 @@ def in_batches(spark, awkward_dir):
     return topic, read_table(spark, awkward_dir, BIO)
 
 
-def entry(athlete_id, sport="Judo", **more):
-    return {"athlete_id": athlete_id, "sport": sport, **more}
-
-
-@contextmanager
-def crash_after_next(owner, method):
-    """Expect the stream in the block to die just after a write, before it saves its progress."""
-    write = getattr(owner, method)
-
-    def write_and_crash(*arguments, **named):
-        write(*arguments, **named)
-        raise ConnectionError("crash for the test")
-
-    with mock.patch.object(owner, method, write_and_crash):
-        with pytest.raises(StreamingQueryException, match="crash for the test"):
-            yield
-
-
 def test_feature_service_in_batches(spark, in_batches, awkward_dir, checkpoint):
     topic, table = scratch_topic(spark), scratch_table(spark, "features")
     feature_service(*in_batches, topic, table, checkpoint).drain()
@@ -101,7 +88,8 @@ def test_feature_service_in_batches(spark, in_batches, awkward_dir, checkpoint):
 def test_serving_table_in_batches(spark, in_batches, awkward_dir, output, checkpoint):
     table = serving.running_means_table(spark, output)
     serving.serve_running_means(*in_batches, table, checkpoint).drain()
-    assert_matches_sql(table.read(), SQL["stream_features_upsert"], awkward_dir)
+    served = table.read().select(*serving.SERVED_TYPES)
+    assert_matches_sql(served, SQL["stream_features_upsert"], awkward_dir)
     assert 0 < table.read_batch(2).count() < table.read().count()
 
 
@@ -117,15 +105,32 @@ def test_lake_rules_in_batches_and_across_a_crash(spark, in_batches, awkward_dir
     assert all(spark.conf.get(name, None) is None for name in LARGE_STATE)
 
 
-def test_the_watermark_drops_no_timely_result(in_batches, awkward_dir, tmp_path):
-    aggregates = {
-        "stream_daily_features": (event_time.daily_means(*in_batches), 4),
-        "stream_rolling_medal_rate": (event_time.rolling_medal_rates(in_batches[0]), 3),
-    }
-    for name, (rows, n_keys) in aggregates.items():
-        job, table = event_time.serve_aggregate(rows, rows.columns[:n_keys], f"{tmp_path}/{name}")
-        job.drain()
-        assert_matches_sql(table.read(), SQL[name], awkward_dir)
+@pytest.mark.parametrize("order", ["arrived_at", "msg_offset", "msg_partition"])
+def test_no_message_is_lost_however_far_a_partition_trails(spark, awkward_dir, tmp_path, order):
+    topic = backlog_topic(read_table(spark, awkward_dir, RESULT_MESSAGES), 200, [order])
+    means = event_time.DailyMeans(spark, f"{tmp_path}/means")
+    rates = event_time.RollingMedalRates(spark, f"{tmp_path}/rates")
+    runs = ContestRuns(spark, f"{tmp_path}/runs")
+    means.follow(topic, read_table(spark, awkward_dir, BIO)).drain()
+    rates.follow(topic).drain()
+    runs.follow(topic).drain()
+    assert_matches_sql(means.read(), SQL["stream_daily_features"], awkward_dir)
+    assert_matches_sql(rates.read(), SQL["stream_rolling_medal_rate"], awkward_dir)
+    assert_matches_sql(runs.read(), SQL["stream_contest_close"], awkward_dir)
+
+
+def test_plain_messages_hold_the_seven_fields_and_no_more(spark, awkward_dir):
+    published = features_to_topic(spark, awkward_dir)
+    assert_matches_sql(published.drop("key", "value"), SQL["stream_features"], awkward_dir)
+    for key, value, *fields in tuples(published):
+        present = [name for name, field in zip(FEATURE_TYPES, fields) if field is not None]
+        assert key is None and list(json.loads(value)) == [*present, "timestamp"]
+
+
+def test_the_service_never_swaps_its_database_for_another_sink(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("podiumflow.sources.replay.runs_in_one_process", lambda _: False)
+    with pytest.raises(RuntimeError, match="scratchDatabase"):
+        stream_features(spark, awkward_dir)
 
 
 def test_lag_summaries_merge_across_batches(spark, in_batches, awkward_dir, output):
@@ -163,16 +168,6 @@ def test_a_running_service_sees_new_database_athletes(spark, feed, output, check
     assert_rows(snapshots, [(0, 1, 180.0), (1, 2, 175.0)])
 
 
-@pytest.mark.parametrize("messages_per_file", [9000, 100])
-def test_an_athlete_who_turns_hot_late_in_a_topic_is_noticed(spark, tmp_path, messages_per_file):
-    topic = FolderTopic(spark, f"{tmp_path}/live results", messages_per_file=messages_per_file)
-    entries = spark.range(9000, numPartitions=1).selectExpr("IF(id < 6000, id, -1) AS athlete_id")
-    topic.publish(encode_messages(entries))
-    [(hot_hash,)] = tuples(spark.sql("SELECT xxhash64(-1L)"))
-    assert expected_hot_keys(topic, "athlete_id").pieces.keys() == {hot_hash}
-    assert len(topic.glimpse().inputFiles()) <= 32
-
-
 def test_history_and_a_replayed_batch_count_once(spark, feed, athletes, output):
     def launch():
         totals = RunningTotals(spark, output)
@@ -229,54 +224,82 @@ def test_a_podium_is_announced_once_when_it_completes(spark, feed, output, check
     assert podiums.read_batch(1).count() == 1
 
 
-def test_a_contest_closes_after_a_silence_and_reopens_for_a_late_result(
-    spark, feed, output, checkpoint
-):
-    def closed_after(time, *messages):
+def test_a_contest_closes_after_a_silence_and_reopens_for_a_late_result(spark, feed, output):
+    runs = ContestRuns(spark, output)
+
+    def runs_after(time, *messages):
         feed.send(*({"contest_id": contest, "medal": m} for contest, m in messages), time=time)
-        runs = quiet_contests(feed.topic)
-        StreamJob.to_parquet(runs, output, checkpoint, settings=SESSION_SETTINGS).drain()
-        closed = spark.read.schema(runs.schema).parquet(output).where("contest_id = 1")
-        return closed.select("opened_at", "closed_at", "n_messages", "n_gold")
+        runs.follow(feed.topic).drain()
+        of_contest = runs.read().where("contest_id = 1")
+        return of_contest.select("opened_at", "closed_at", "n_messages", "n_gold", "is_open")
 
-    assert_rows(closed_after("2024-03-01T00:00", (1, " Gold"), (None, "gold")), [])
-    assert_rows(closed_after("2024-03-01T12:00", (1, None)), [])
+    runs_after("2024-03-01T00:00", (1, " Gold"), (None, "gold"))
     first_run = (at("2024-03-01"), at("2024-03-02"), 2, 1)
-    assert_rows(closed_after("2024-03-05", (1, "silver")), [first_run])
+    assert_rows(runs_after("2024-03-01T12:00", (1, None)), [(*first_run, True)])
     late_run = (at("2024-03-05"), at("2024-03-05T12:00"), 1, 0)
-    assert_rows(closed_after("2024-03-05T13:00", (2, None)), [first_run, late_run])
+    assert_rows(runs_after("2024-03-05", (1, "silver")), [(*first_run, False), (*late_run, True)])
+    both_closed = [(*first_run, False), (*late_run, False)]
+    assert_rows(runs_after("2024-03-05T13:00", (2, None)), both_closed)
 
 
-@pytest.mark.parametrize("forget_after", [None, "120 days"])
-def test_either_stream_may_run_ahead(spark, feed, athletes, tmp_path, output, forget_after):
+def test_either_stream_may_run_ahead(spark, feed, athletes, tmp_path, output):
     def log(*rows):
         changes(spark, *rows).write.parquet(f"{tmp_path}/changes", mode="append")
 
     log((1, 50, "upsert", "2024-03-31"), (2, 50, "upsert", "2024-03-31T00:00:01"))
     feed.send(entry(60), time="2024-03-01")
     stream = spark.readStream.schema(ddl(CHANGE_TYPES)).parquet(f"{tmp_path}/changes")
-    matches = late_matches(feed.topic, stream, athletes, forget_after=forget_after)
-    job = StreamJob.to_parquet(matches, output, f"{tmp_path}/checkpoint")
+    matches = LateMatches(spark, output)
+    job = matches.follow(feed.topic, stream, athletes)
     job.drain()
     log((1, 50, "upsert", "2024-03-31"), (3, 60, "upsert", "2024-03-01"))
     feed.send(entry(50), time="2024-03-01")
+    with crash_after_next(BatchLog, "append_once"):
+        job.drain()
     job.drain()
-    assert_rows(spark.read.parquet(output).select("athlete_id", "change_id"), [(50, 1), (60, 3)])
+    assert_rows(matches.read().select("athlete_id", "change_id"), [(50, 1), (60, 3)])
+
+
+def test_a_bet_counts_once_across_batches_and_a_crash(spark, awkward_dir, tmp_path, output):
+    bets = read_table(spark, awkward_dir, BETS)
+
+    def launch(which):
+        bets.where(which).write.parquet(f"{tmp_path}/bets", mode="append")
+        stream = spark.readStream.schema(bets.schema).parquet(f"{tmp_path}/bets")
+        return BetBook(spark, output).follow(stream)
+
+    with crash_after_next(BatchLog, "append_once"):
+        launch("bet_id % 3 != 0").drain()
+    launch("bet_id % 3 != 1").drain()
+    assert_matches_sql(BetBook(spark, output).read(), SQL["stream_bet_liability"], awkward_dir)
+
+
+def test_starters_wait_across_a_restart_for_either_stream(spark, awkward_dir, tmp_path, output):
+    entries, topic = read_table(spark, awkward_dir, START_LISTS), scratch_topic(spark)
+    for half in (1, 0):
+        entries.where(f"entry_id % 2 = {half}").write.parquet(f"{tmp_path}/lists", mode="append")
+        messages = read_table(spark, awkward_dir, RESULT_MESSAGES)
+        topic.deliver(messages.where(f"msg_partition % 2 = {half}"))
+        stream = spark.readStream.schema(entries.schema).parquet(f"{tmp_path}/lists")
+        overdue = OverdueResults(spark, output)
+        overdue.follow(stream, topic).drain()
+    assert_matches_sql(overdue.read(), SQL["stream_overdue_results"], awkward_dir)
 
 
 def test_dead_letters_keep_the_raw_message_once(spark, feed, athletes, output, checkpoint):
-    job = StreamJob.to_parquet(dead_letters(feed.topic, athletes), output, checkpoint)
+    letters = BatchLog(spark, output, DEAD_LETTER_TYPES)
+    job = keep_dead_letters(feed.topic, athletes, letters, checkpoint)
     for value in ("ping", entry(8)):
         feed.send(value, entry(1), key="k")
         job.drain()
     assert_rows(
-        spark.read.parquet(output).select("msg_key", "msg_value", "reason"),
+        letters.read().select("msg_key", "msg_value", "reason"),
         [(b"k", b"ping", "malformed"), (b"k", json.dumps(entry(8)).encode(), "unknown_athlete")],
     )
 
 
 def test_plain_files_are_loaded_once_even_after_a_crash(spark, tmp_path, output, checkpoint):
-    silver = BatchLog(spark, output, SILVER_TYPES)
+    silver = silver_results_log(spark, output)
     job = load_new_results(spark, f"{tmp_path}/landing", silver, checkpoint)
     (tmp_path / "landing" / "a.csv").write_text("header\n1,1,1,Judo\n")
     with crash_after_next(BatchLog, "append_once"):
