@@ -8,25 +8,28 @@ rows; a stage that is given no rows returns none.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from podiumflow.llm.corpus import read_documents, read_labels
 from podiumflow.llm.line_dedup import dedupe_lines
 from podiumflow.llm.mixing import Mixer, cyclic_weights
-from podiumflow.llm.packing import END_ID, pack
+from podiumflow.llm.packing import END_ID, assemble, pack
 from podiumflow.llm.simhash import drop_near_copies
 from podiumflow.llm.tokenizing import Encoding
 from podiumflow.llm.toxicity import Trainer, drop_toxic, held_out
+from podiumflow.session import build_session
 from podiumflow.workspace import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labels that are not held out, and drop the documents that score as toxic.
+    """Learn from the dataset's labelled documents, bar the held-out, and drop what is toxic.
 
     Null and empty texts hold nothing toxic, and repeated rows stay or go together.
     """
     labels = read_labels(spark, sf_dir).where(~held_out())
-    return drop_toxic(docs, Trainer().fit(docs, labels))
+    return drop_toxic(docs, Trainer().fit(read_documents(spark, sf_dir), labels))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,3 +79,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and store one row per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the documents and their labels")
+    parser.add_argument("--output", required=True, help="new folder for the sequences, as Parquet")
+    arguments = parser.parse_args()
+    assemble(run(build_session("corpus"), arguments.data)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
