@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from podiumflow.llm.batches import as_lists, offsets_of, slices
+from podiumflow.llm.batches import as_lists, slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _REMEMBERED_WORDS = 1 << 18

@@ -37,7 +37,7 @@ def answers(conv_id, turn, call_id, text="ok"):
 
 def log_of(spark, rows):
     log = spark.createDataFrame(rows, f"{PLAIN_LOG}, tool_calls {TOOL_CALLS}, tool_call_id string")
-    return with_clashing_columns(log).selectExpr("*", "1 AS json", "2 AS conversation", "3 AS links")
+    return with_clashing_columns(log).selectExpr("*", "1 json", "2 conversation", "3 links")
 
 
 def test_results_follow_their_calls_in_the_order_of_dependency(spark):

@@ -12,7 +12,7 @@ def plain_statistics(text):
     words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     counts = Counter(windows)
-    covered = {i + step for i, window in enumerate(windows) if counts[window] > 1 for step in range(8)}
+    covered = {i + j for i, window in enumerate(windows) if counts[window] > 1 for j in range(8)}
     n_symbols = sum(letter in "#*$%&|<>" for letter in text)
     return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(covered)
 
@@ -48,8 +48,8 @@ def test_verdicts_equal_the_plain_ones(corpus):
 
 
 def test_overlapping_repeats_cover_each_word_once(spark):
-    refrain = "a b c d e f g h i"
-    texts = ["x " * 8, "x " * 9, "x " * 50_000, f"{refrain} 1 {refrain} 2 3", "ab c " * 4 + "a bc " * 4]
+    refrain, same_letters = "a b c d e f g h i", "ab c " * 4 + "a bc " * 4
+    texts = ["x " * 8, "x " * 9, "x " * 50_000, f"{refrain} 1 {refrain} 2 3", same_letters]
     counted = judge_quality(documents(spark, enumerate(texts))).select("doc_id", "n_repeat_words")
     assert_rows(counted, enumerate([0, 9, 50_000, 18, 0]))
 

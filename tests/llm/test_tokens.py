@@ -81,7 +81,7 @@ def test_pieces_tile_both_the_sequences_and_the_documents(corpus, encoding, plai
 
 
 @pytest.mark.parametrize(("n_words", "n_pads"), [(10, 5), (11, 0), (15, 0)])
-def test_a_last_sequence_is_padded_unless_a_power_of_two(spark, encoding, plain_ids, n_words, n_pads):
+def test_only_a_power_of_two_goes_unpadded(spark, encoding, plain_ids, n_words, n_pads):
     text = " a" * n_words
     pieces = pack(documents(spark, [(7, text)]), encoding, 8)
     first, last = assemble(pieces, pad_id=513, sequence_length=8).orderBy("sequence_id").collect()
