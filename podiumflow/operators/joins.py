@@ -9,6 +9,7 @@ join whose other side was just aggregated by the same key.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -87,8 +88,9 @@ def _salt(
     for column in hot.columns:
         if split_types[column] != copied_types[column]:
             raise TypeError(f"Join key {column} must have the same type on both sides.")
+    hashable = [c for c, kind in split_types.items() if not re.search(r"\b(map<|variant\b)", kind)]
     return (
-        split.selectExpr("*", f"{hot.salt_sql(split.columns)} AS {name}"),
+        split.selectExpr("*", f"{hot.salt_sql(hashable)} AS {name}"),
         copied.selectExpr("*", f"explode(sequence(0, {hot.pieces_sql()} - 1)) AS {name}"),
     )
 

@@ -107,15 +107,27 @@ def backlog_topic(
     positions = placed.selectExpr("0 AS topic", "position", "1 AS one")
     numbered = with_earlier_total(positions, ["topic"], ["position"], "one", "number")
     firsts = numbered.where(f"number % {topic.messages_per_file} = 0").select("position").collect()
-    cuts = [f"array({', '.join(f'{n}L' for n in position)})" for (position,) in sorted(firsts)]
+    cuts = sorted(position for (position,) in firsts)
     for start in range(0, len(cuts), n_files):
         own, following = cuts[start : start + n_files], cuts[start + n_files :][:1]
-        in_range = " AND ".join([f"position >= {own[0]}", *(f"position < {c}" for c in following)])
-        file_no = F.expr(f"size(filter(array({', '.join(own)}), cut -> cut <= position)) - 1")
-        topic.deliver(placed.where(in_range).repartitionById(len(own), file_no))
+        in_range = placed.where(_beyond(own[0], ">=", order[0]))
+        for end in following:
+            in_range = in_range.where(_beyond(end, "<", order[0]))
+        passed = f"filter(array({', '.join(map(_array_sql, own))}), cut -> cut <= position)"
+        topic.deliver(in_range.repartitionById(len(own), F.expr(f"size({passed}) - 1")))
     return dataclasses.replace(topic, max_per_batch=max_per_batch)
 
 
+def _array_sql(position: Sequence[int]) -> str:
+    return f"array({', '.join(f'{number}L' for number in position)})"
+
+
+def _beyond(cut: Sequence[int], comparison: str, leading: str) -> str:
+    """Compare positions with a cut, and their `leading` column too, by which files are skipped."""
+    bound = f"timestamp_micros({cut[0]})" if leading == "arrived_at" else cut[0]
+    return f"position {comparison} {_array_sql(cut)} AND {leading} {comparison[0]}= {bound}"
+
+
 def in_batches(messages: DataFrame, n_batches: int) -> FolderTopic:
     """A `backlog_topic` that gives out `messages` by arrival in up to `n_batches` even batches."""
     n_cores = messages.sparkSession.sparkContext.defaultParallelism

@@ -179,7 +179,7 @@ class OddsBook:
         self._messages.upsert(latest_per_key(messages, [*_RESULT, "day"], ARRIVAL_ORDER), batch_no)
 
     def _spells_before_and_after(self, batch_no: int) -> DataFrame:
-        """When each version of the batch's results stood: as known before it (`n` = -1), and now."""
+        """When each version of the batch's results stood, as known before (`n` = -1) and now."""
         arrived = self._messages.read_batch(batch_no)
         before = self._messages.read(before=batch_no, only=arrived.select(*_RESULT))
         versions = before.selectExpr("*", "explode(array(-1, 1)) AS n").unionByName(
