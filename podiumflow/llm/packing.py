@@ -27,9 +27,9 @@ def pack(docs: DataFrame, encoding: Encoding, sequence_length: int = SEQUENCE_LE
     its `offset` there, and its `ids` as little-endian 32-bit integers. Only the last sequence
     can be short. Each text is encoded once, and neither texts nor tokens are shuffled.
 
-    Every row is a document of its own, also if its id is null or repeated. A null or empty text
-    is just the end id, and a long one runs on through as many sequences as it needs. Other
-    columns are ignored, and an empty table has no pieces.
+    Every row is a document of its own, also if its id is null or repeated; its pieces follow each
+    other directly. A null or empty text is just the end id, and a long one runs on through as many
+    sequences as it needs. Other columns are ignored, and an empty table has no pieces.
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token.")

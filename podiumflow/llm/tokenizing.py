@@ -41,7 +41,10 @@ class Encoded(NamedTuple):
 
 @dataclass(frozen=True)
 class Encoding:
-    """The JSON `definition` of a tokenizer, and the id that ends each document."""
+    """The JSON `definition` of a tokenizer, and the id that ends each document.
+
+    No special token is added, but one that a text spells out gets its id, as is the library's way.
+    """
 
     definition: str
     end_id: int

@@ -97,8 +97,9 @@ class Trainer:
     def fit(self, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         """Learn from the texts of `docs` and the 0 or 1 in `toxic` of their `labels`.
 
-        Null ids and labels, and labels without a document, are ignored. Copies of a text are one
-        example, toxic if any of their labels says so. Without toxic examples nothing is toxic.
+        Null ids and labels, and labels without a document, are ignored. A repeated id gives its
+        least text. Copies of a text are one example, toxic if any of their labels says so. Without
+        toxic examples nothing is toxic.
         """
         prefer_small_batches(docs.sparkSession)
         examples, importance = self._examples(docs, labels)
