@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podiumflow.operators.joins import find_hot_keys, salted_join
+from podiumflow.operators.joins import hot_keys_for_join, salted_join
 from podiumflow.operators.reshaping import union_all
 from podiumflow.sources.schemas import ddl
 from podiumflow.workspace import materialize
@@ -48,7 +48,8 @@ def fit_logistic(
     Also returns each model's `n_examples` and `n_won`.
     """
     cells = materialize(cells.select(*keys, "features", "offset", "n", "n_won", "penalty"), "cells")
-    hot = find_hot_keys(cells, keys)
+    # The models are fewer than the cells, so they are broadcast whenever the cells could be.
+    hot = hot_keys_for_join(cells, cells, keys)
     sizes = cells.groupBy(*keys).agg(
         F.expr("sum(n) AS n_examples"),
         F.expr("sum(n_won) AS n_won"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from podiumflow.domain import MEASURES, RESULTS, WON
 from podiumflow.functions.times import utc_date
-from podiumflow.operators.joins import find_hot_keys, salted_join
+from podiumflow.operators.joins import hot_keys_for_join, salted_join
 from podiumflow.plans.silver import Silver, to_silver
 from podiumflow.sources.dataset import read_table
 from podiumflow.workspace import materialize
@@ -86,9 +86,9 @@ def repeated_meetings(results: DataFrame, entrants_per_task: int = 2_000) -> Dat
     placed = results.dropna(subset=["contest_id", "athlete_id", "place"])
     best = placed.groupBy("contest_id", "athlete_id").agg(F.expr("min(place) AS place"))
     sizes = placed.groupBy("contest_id").agg(F.expr("count(*) AS size"))
-    hot_contests = find_hot_keys(placed, ["contest_id"])
+    hot_contests = hot_keys_for_join(placed, sizes, ["contest_id"])
     places = materialize(salted_join(best, sizes, ["contest_id"], hot=hot_contests), "places")
-    hot_athletes = find_hot_keys(places, ["athlete_id"])
+    hot_athletes = hot_keys_for_join(places, places, ["athlete_id"])
     largest = places.groupBy("athlete_id").agg(
         F.expr("max(struct(size, contest_id, place)) AS largest")
     )

@@ -11,6 +11,7 @@ from podiumflow.domain import BIO, BUILD, MEASURES, PROFILE, RESULTS
 from podiumflow.functions.parsing import parsed
 from podiumflow.operators.cleaning import clean_text, dedupe_rows, with_doubles, with_finite
 from podiumflow.operators.joins import HotKeys, find_hot_keys, salted_join
+from podiumflow.session import fits_broadcast
 from podiumflow.sources.dataset import read_table
 from podiumflow.sources.lake import Lake
 
@@ -81,12 +82,16 @@ class Silver:
 
     def join_rows(self, results: DataFrame, bio: DataFrame) -> DataFrame:
         """Join rows taken from the two tables, spreading an id that is hot on either side."""
+        if fits_broadcast(bio):
+            return results.join(bio, "athlete_id")
         return salted_join(
             results, bio, ["athlete_id"], hot=self.hot_athletes, hot_right=self._hot_records
         )
 
     def join_counts(self, result_counts: DataFrame, bio: DataFrame) -> DataFrame:
         """Join results already counted per athlete and group to rows taken from the bio."""
+        if fits_broadcast(bio):
+            return bio.join(result_counts, "athlete_id")
         return salted_join(bio, result_counts, ["athlete_id"], hot=self._hot_records)
 
     def gold_totals(self, result_groups: Sequence[str] = RESULT_GROUP) -> DataFrame:
