@@ -9,7 +9,7 @@ however long the texts are.
 
 Everything here is a column expression of built-in functions, so it shuffles nothing and is
 blind to other columns, repeated rows and ids. A null text is an empty one, with no paragraphs.
-Only occupied cells are kept and they are summed by sorting, so long texts cost n log n a round.
+Only occupied cells are kept and they are summed by sorting, so long texts cost n log n a pass.
 """
 
 from __future__ import annotations
@@ -147,7 +147,7 @@ def _summed(entries: Column) -> Column:
 
 
 def _peeled(difference: Column, width: Column) -> Column:
-    """Take all lone digests out of a table, round after round, until none is left.
+    """Take all lone digests out of a table, pass after pass, until none is left.
 
     Gives the `cells` that remain and the digests `found`, each with its `count` of 1 or -1.
     """
@@ -161,7 +161,7 @@ def _peeled(difference: Column, width: Column) -> Column:
     def content(cell: Column) -> Column:
         return F.struct(cell["digest"].alias("digest"), cell["count"].alias("count"))
 
-    def one_round(before: Column, _: Column) -> Column:
+    def one_pass(before: Column, _: Column) -> Column:
         def take_out(lone: Column) -> Column:
             undone = F.transform(lone, lambda one: _entries(one["digest"], -one["count"], width))
             cells = _summed(F.concat(before["cells"], F.flatten(undone)))
@@ -171,9 +171,9 @@ def _peeled(difference: Column, width: Column) -> Column:
         return F.when(before["moving"], let(lone, take_out)).otherwise(before)
 
     nothing = F.array().cast("array<struct<digest: bigint, count: bigint>>")
-    # A round that finds anything empties a cell for good, so one round per cell is enough.
+    # A pass that finds anything empties a cell for good, so one pass per cell is enough.
     return let(
-        difference, lambda cells: F.aggregate(cells, state(cells, nothing, F.lit(True)), one_round)
+        difference, lambda cells: F.aggregate(cells, state(cells, nothing, F.lit(True)), one_pass)
     )
 
 

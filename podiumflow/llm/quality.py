@@ -115,7 +115,7 @@ def _boilerplate(docs: DataFrame, host: Column, limits: Limits) -> DataFrame:
     )
 
 
-def judge_quality(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
+def rate_quality(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
     """Strip each host's boilerplate lines and say which documents are still worth keeping.
 
     Returns per row `doc_id`, the `text_statistics`, `base_failed` (too short or repetitive as it
@@ -123,7 +123,7 @@ def judge_quality(docs: DataFrame, host: str = "source", limits: Limits = Limits
     stripped `text`. Only hashes of lines are counted, and a caller who drops `text` shuffles none.
 
     A null text is empty and fails. Null hosts form one host. Rows equal in id, host and text
-    count as one document, null ids being equal, and each gets its verdict. A text costs n log n
+    count as one document, null ids being equal, and each gets its decision. A text costs n log n
     in its words. Other columns are ignored, and an empty table gives no rows.
     """
     host_name = F.col(quoted(host)).cast("string")
@@ -148,4 +148,4 @@ def judge_quality(docs: DataFrame, host: str = "source", limits: Limits = Limits
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and reject the short, the repetitive and the mostly boilerplate."""
-    return judge_quality(read_documents(spark, data_dir)).drop("text")
+    return rate_quality(read_documents(spark, data_dir)).drop("text")

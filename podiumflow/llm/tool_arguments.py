@@ -10,7 +10,7 @@ from typing import Any
 
 Schema = Mapping[str, Any] | bool
 
-# Deeper documents are refused, so that no verdict depends on the size of Python's stack.
+# Deeper documents are refused, so that no decision depends on the size of Python's stack.
 MAX_DEPTH = 64
 _TYPES = {
     "null": (type(None),),

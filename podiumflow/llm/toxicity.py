@@ -197,7 +197,7 @@ def held_out() -> Column:
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame, trainer: Trainer = Trainer()) -> DataFrame:
-    """Train without the `held_out` labels and give each row's score, verdict and sentences."""
+    """Train without the `held_out` labels and give each row's score, class and sentences."""
     model = trainer.fit(docs, labels.where(~held_out()))
     return docs.select(document_id(), model.assess(whole_text()).alias("found")).select(
         "doc_id",

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 
-from podiumflow.llm.quality import Limits, judge_quality
+from podiumflow.llm.quality import Limits, rate_quality
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, prose, rows_of, words_of
 
@@ -22,7 +22,7 @@ def templates(text):
     return [tuple(words) for words in map(words_of, lines) if words]
 
 
-def plain_verdicts(rows, limits):
+def plain_decisions(rows, limits):
     rows = [(doc_id, text or "", host) for doc_id, text, host in rows]
     host_sizes = Counter(host for _, _, host in set(rows))
     spread = Counter((host, line) for _, text, host in set(rows) for line in set(templates(text)))
@@ -41,16 +41,16 @@ def plain_verdicts(rows, limits):
         yield doc_id, *statistics, failed, kept, len(removed), lost
 
 
-def test_verdicts_equal_the_plain_ones(corpus):
+def test_decisions_equal_the_plain_ones(corpus):
     limits = Limits(min_documents=2)
-    expected = plain_verdicts(rows_of(corpus), limits)
-    assert_rows(judge_quality(corpus, limits=limits).drop("text"), expected)
+    expected = plain_decisions(rows_of(corpus), limits)
+    assert_rows(rate_quality(corpus, limits=limits).drop("text"), expected)
 
 
 def test_overlapping_repeats_cover_each_word_once(spark):
     refrain, same_letters = "a b c d e f g h i", "ab c " * 4 + "a bc " * 4
     texts = ["x " * 8, "x " * 9, "x " * 50_000, f"{refrain} 1 {refrain} 2 3", same_letters]
-    counted = judge_quality(documents(spark, enumerate(texts))).select("doc_id", "n_repeat_words")
+    counted = rate_quality(documents(spark, enumerate(texts))).select("doc_id", "n_repeat_words")
     assert_rows(counted, enumerate([0, 9, 50_000, 18, 0]))
 
 
@@ -61,7 +61,7 @@ def test_a_hosts_boilerplate_goes_and_depleted_documents_with_it(spark, unfriend
     rows += [(6, footer.format(1), "other")] * 6
     for limits in (Limits(), Limits(max_documents=4, max_host_share=1.0)):
         assert_rows(
-            judge_quality(documents(spark, rows), limits=limits).select("doc_id", "kept", "text"),
+            rate_quality(documents(spark, rows), limits=limits).select("doc_id", "kept", "text"),
             [(n, True, f"{prose(n)}\nBye {'x' * n}") for n in range(1, 5)]
             + [(5, False, "Hello")]
             + [(6, True, footer.format(1))] * 6,
