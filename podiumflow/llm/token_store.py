@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumflow.llm.batches import offsets_of, slices
+from podiumflow.llm.batches import offsets_of, prefer_small_batches, slices
 from podiumflow.llm.corpus import document_id, read_documents, whole_text
 from podiumflow.llm.planes import Layout, ShardReader, ShardWriter
 from podiumflow.llm.tokenizing import Encoding, with_global_start
@@ -68,6 +68,7 @@ def write_tokens(
             yield pa.RecordBatch.from_pylist([{"part": part, "file": name, **sizes}])
             so_far += shard.n_tokens
 
+    prefer_small_batches(spark)
     shards = (
         docs.select(document_id(), whole_text().alias("text"))
         .orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
