@@ -57,9 +57,10 @@ def dedupe_lines(
     """
     repeats = materialize(_repeated_lines(docs, minimum), "repeated-lines")
     untouched = F.isnull("line_nos")
+    # The repeats grow with the corpus, so they are never broadcast. Hashing spares sorting texts.
     rewritten = (
         docs.select(document_key(), whole_row())
-        .join(repeats, "key", "left")
+        .join(repeats.hint("shuffle_hash"), "key", "left")
         .where(F.lit(keep_emptied) | untouched | (F.size("line_nos") < F.col("n_lines")))
         .withColumn("text", without_lines(F.col("row.text").cast("string"), F.col("line_nos")))
     )
