@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from podiumflow.catalog import DatasetJob
 from podiumflow.session import build_session
+from podiumflow.workspace import materialize
 from tests.awkward_dataset import write_awkward_dataset
 
 # No result may depend on a session's time zone, on a broadcast or on partitions being merged.
@@ -83,3 +87,18 @@ def data_dir(request) -> str:
     if request.param == "awkward":
         request.getfixturevalue("unfriendly")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def result_of(
+    request, spark, sample_dir, unfriendly_session, awkward_dir
+) -> Callable[[DatasetJob, str], DataFrame]:
+    """What each of a module's `JOBS` returns for either dataset; they all run side by side."""
+    sessions = {sample_dir: spark, awkward_dir: unfriendly_session}
+
+    def run(job: DatasetJob, data_dir: str) -> DataFrame:
+        return materialize(job(sessions[data_dir], data_dir), "result")
+
+    with ThreadPoolExecutor(4) as pool:
+        runs = {case: pool.submit(run, *case) for case in product(request.module.JOBS, sessions)}
+    return lambda job, data_dir: runs[job, data_dir].result()

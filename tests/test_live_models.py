@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from podiumflow.models.medal_chances import MODEL_TYPES, PRIOR_CHANCE
+from podiumflow.session import side_by_side
 from podiumflow.sources.dataset import RESULT_MESSAGES, read_table
 from podiumflow.sources.replay import backlog_topic, in_batches, scratch_topic
 from podiumflow.sources.schemas import empty_table
@@ -27,6 +28,7 @@ from tests.brute_force import grouped, roc_auc
 from tests.builders import Feed, crash_after_next, entry, results, table
 from tests.compare import assert_rows, sql_rows, tuples
 
+JOBS = [stream_odds_adjustment, odds_settlement, stream_model_retraining, stream_medal_scoring]
 STANDING_ENTRANTS = """
 SELECT contest_id, athlete_id, result_id,
     coalesce(bool_or(trim(lower(medal), ' ') IN ('gold', 'silver', 'bronze')), false) AS won
@@ -57,8 +59,8 @@ def profiles(spark):
 
 
 @pytest.mark.parametrize("job", [stream_medal_scoring, stream_model_retraining])
-def test_every_scorable_message_is_scored_once(spark, data_dir, sample_dir, job):
-    scores = tuples(job(spark, data_dir))
+def test_every_scorable_message_is_scored_once(result_of, data_dir, sample_dir, job):
+    scores = tuples(result_of(job, data_dir))
     assert_rows([row[:5] for row in scores], sql_rows(data_dir, SCORABLE))
     won, probability = zip(*(row[4:6] for row in scores))
     assert 0 < min(probability) and max(probability) < 1
@@ -136,15 +138,17 @@ def test_odds_follow_the_field_the_form_and_their_revisions(spark, feed, profile
 
 
 def test_prices_depend_neither_on_batches_nor_on_order(spark, awkward_dir, profiles, tmp_path):
-    def prices(name, topic):
+    sent, models = read_table(spark, awkward_dir, RESULT_MESSAGES), empty_table(spark, MODEL_TYPES)
+    topics = {"two": in_batches(sent, 2), "five": backlog_topic(sent, 104, ["msg_partition"])}
+
+    def final_prices(name):
         book = OddsBook(spark, f"{tmp_path}/{name}")
-        book.follow(topic, profiles, empty_table(spark, MODEL_TYPES), scratch_topic(spark)).drain()
+        book.follow(topics[name], profiles, models, scratch_topic(spark)).drain()
         return tuples(book.read().drop("batch_no"))
 
-    all_messages = read_table(spark, awkward_dir, RESULT_MESSAGES)
-    in_order = prices("two", in_batches(all_messages, 2))
-    assert len({row[6] for row in in_order}) > 5
-    assert_rows(prices("five", backlog_topic(all_messages, 104, ["msg_partition"])), in_order)
+    prices = side_by_side(spark, final_prices, list(topics))
+    assert len({row[6] for row in prices["two"]}) > 5
+    assert_rows(prices["five"], prices["two"])
 
 
 def test_the_chances_of_an_uneven_field_add_up_to_its_medals(spark):
@@ -165,9 +169,9 @@ def test_the_chances_of_an_uneven_field_add_up_to_its_medals(spark):
     assert price_fields(entrants, Terms()).where("is_capped").isEmpty()
 
 
-def test_every_standing_entrant_ends_with_one_fair_price(spark, data_dir, sample_dir):
+def test_every_standing_entrant_ends_with_one_fair_price(result_of, data_dir, sample_dir):
     won = {row[:3]: row[3] for row in sql_rows(data_dir, STANDING_ENTRANTS)}
-    prices = stream_odds_adjustment(spark, data_dir)
+    prices = result_of(stream_odds_adjustment, data_dir)
     priced = tuples(prices["contest_id", "athlete_id", "result_id", "medal_chance", "model_chance"])
     assert_rows([row[:3] for row in priced], won)
 
@@ -204,7 +208,7 @@ def test_bets_are_settled_once_and_void_without_a_result(spark):
     )
 
 
-def test_every_priced_entrant_is_settled_by_their_last_message(spark, data_dir):
+def test_every_priced_entrant_is_settled_by_their_last_message(result_of, data_dir):
     expected = f"SELECT count(*), 0, count(*) FILTER (WHERE won) FROM ({STANDING_ENTRANTS})"
-    totals = odds_settlement(spark, data_dir).groupBy().sum("n_settled", "n_void", "n_won")
+    totals = result_of(odds_settlement, data_dir).groupBy().sum("n_settled", "n_void", "n_won")
     assert_rows(totals, sql_rows(data_dir, expected))

@@ -31,6 +31,17 @@ from tests.brute_force import grouped, roc_auc
 from tests.builders import bio, results, table
 from tests.compare import assert_rows, sql_rows, tuples
 
+JOBS = [
+    athlete_ratings,
+    country_strength,
+    medal_model_coefficients,
+    medal_model_backtest,
+    medal_model_per_sport,
+    medal_model_calibration,
+    medal_model_tuning,
+    body_type_clusters,
+    weight_from_height_model,
+]
 PLACES = """
 SELECT min(min(year(held_at))) OVER (PARTITION BY contest_id), contest_id, athlete_id, min(place)
 FROM athlete_event_results
@@ -55,8 +66,8 @@ def designs(data_dir):
         yield sport, matrix[:, 0], matrix[:, 1], matrix[:, 2:]
 
 
-def test_ratings_equal_pairwise_elo(spark, data_dir):
-    assert_rows(athlete_ratings(spark, data_dir), brute_force.elo(sql_rows(data_dir, PLACES)))
+def test_ratings_equal_pairwise_elo(result_of, data_dir):
+    assert_rows(result_of(athlete_ratings, data_dir), brute_force.elo(sql_rows(data_dir, PLACES)))
 
 
 def test_interpolating_the_field_costs_no_precision(spark, awkward_dir, unfriendly):
@@ -64,7 +75,7 @@ def test_interpolating_the_field_costs_no_precision(spark, awkward_dir, unfriend
     assert_rows(ratings, brute_force.elo(sql_rows(awkward_dir, PLACES)), tolerance=1e-13)
 
 
-def test_strengths_equal_zermelos(spark, data_dir):
+def test_strengths_equal_zermelos(result_of, data_dir):
     entries = sql_rows(
         data_dir,
         """SELECT sport, contest_id, country_noc, min(place) FROM silver_results
@@ -76,7 +87,7 @@ def test_strengths_equal_zermelos(spark, data_dir):
         for country, strength in (brute_force.bradley_terry(played, wins) if wins else {}).items():
             n_games = sum(played[country, rival] for rival in wins)
             expected.append((sport, country, n_games, wins[country], strength))
-    assert_rows(country_strength(spark, data_dir), expected, tolerance=1e-8)
+    assert_rows(result_of(country_strength, data_dir), expected, tolerance=1e-8)
 
 
 def test_an_unbeaten_country_has_a_finite_strength(spark):
@@ -86,15 +97,15 @@ def test_an_unbeaten_country_has_a_finite_strength(spark):
     assert_rows(country_strengths(rows).select("country_noc", "strength"), expected.items(), 1e-8)
 
 
-def test_coefficients_are_the_optimum(spark, data_dir):
+def test_coefficients_are_the_optimum(result_of, data_dir):
     expected = [
         (sport, len(won), int(won.sum()), *map(float, np.exp(brute_force.ridge_logistic(x, won))))
         for sport, _, won, x in designs(data_dir)
     ]
-    assert_rows(medal_model_coefficients(spark, data_dir), expected, tolerance=1e-8)
+    assert_rows(result_of(medal_model_coefficients, data_dir), expected, tolerance=1e-8)
 
 
-def test_backtest_trains_on_earlier_years_only(spark, data_dir):
+def test_backtest_trains_on_earlier_years_only(result_of, data_dir):
     expected = []
     for sport, years, won, x in designs(data_dir):
         for year in np.unique(years)[1:]:
@@ -103,7 +114,7 @@ def test_backtest_trains_on_earlier_years_only(spark, data_dir):
             baseline = won[earlier].mean()
             errors = (float(np.mean((guess - won[test]) ** 2)) for guess in (p, baseline))
             expected.append((sport, int(year), int(earlier.sum()), int(test.sum()), *errors))
-    assert_rows(medal_model_backtest(spark, data_dir), expected, tolerance=1e-8)
+    assert_rows(result_of(medal_model_backtest, data_dir), expected, tolerance=1e-8)
 
 
 def test_models_too_large_for_a_task_reach_the_same_optimum(spark, unfriendly):
@@ -124,15 +135,17 @@ def test_models_too_large_for_a_task_reach_the_same_optimum(spark, unfriendly):
     assert not outcomes
 
 
-def test_every_later_example_gets_a_probability(spark, data_dir):
-    predicted = tuples(medal_model_per_sport(spark, data_dir))
+def test_every_later_example_gets_a_probability(result_of, data_dir):
+    predicted = tuples(result_of(medal_model_per_sport, data_dir))
     later = "SELECT result_id, athlete_id, sport, won FROM examples WHERE held_year >= 2022"
     assert_rows([row[:4] for row in predicted], sql_rows(data_dir, later))
     assert all(0 < row[4] < 1 for row in predicted)
 
 
-def test_medal_chances_hold_in_later_years_and_ignore_their_outcomes(spark, sample_dir, tmp_path):
-    predicted = medal_model_per_sport(spark, sample_dir)
+def test_medal_chances_hold_in_later_years_and_ignore_their_outcomes(
+    spark, result_of, sample_dir, tmp_path
+):
+    predicted = result_of(medal_model_per_sport, sample_dir)
     won, probability = zip(*tuples(predicted.select("won", "probability")))
     assert roc_auc(won, probability) >= 0.7
     assert abs(np.mean(probability) - np.mean(won)) <= 0.05
@@ -145,11 +158,11 @@ def test_medal_chances_hold_in_later_years_and_ignore_their_outcomes(spark, samp
     assert_rows(again.drop("won"), tuples(predicted.drop("won")))
 
 
-def test_calibration_sums_up_the_single_predictions(spark, awkward_dir):
-    predicted = medal_model_per_sport(spark, awkward_dir).select("sport", "probability", "won")
+def test_calibration_sums_up_the_single_predictions(result_of, awkward_dir):
+    predicted = result_of(medal_model_per_sport, awkward_dir).select("sport", "probability", "won")
     bands = grouped(((sport, int(p * 10) / 10, p, won) for sport, p, won in tuples(predicted)), 2)
     expected = [(*key, len(rows), *map(float, np.mean(rows, 0))) for key, rows in bands.items()]
-    assert_rows(medal_model_calibration(spark, awkward_dir), expected)
+    assert_rows(result_of(medal_model_calibration, awkward_dir), expected)
 
 
 def test_unknown_sports_and_countries_fall_back(spark):
@@ -163,8 +176,8 @@ def test_unknown_sports_and_countries_fall_back(spark):
     assert chances == {"judo": pytest.approx(0.6, abs=0.01), "polo": PRIOR_CHANCE}
 
 
-def test_tuning_chooses_the_lowest_loss_once_per_sport(spark, data_dir):
-    compared = medal_model_tuning(spark, data_dir).select("sport", "chosen", "log_loss")
+def test_tuning_chooses_the_lowest_loss_once_per_sport(result_of, data_dir):
+    compared = result_of(medal_model_tuning, data_dir).select("sport", "chosen", "log_loss")
     by_sport = grouped(tuples(compared), 1)
     assert by_sport.keys() == set(sql_rows(data_dir, "SELECT DISTINCT sport FROM examples"))
     for rows in by_sport.values():
@@ -209,8 +222,8 @@ def test_example_counts_add_up_to_the_examples(spark, awkward_dir):
     assert_rows(counted, tuples(examples(silver).selectExpr("count(*)", "count_if(won)")))
 
 
-def test_body_types_are_a_settled_k_means(spark, data_dir):
-    clusters = body_type_clusters(spark, data_dir).toPandas()
+def test_body_types_are_a_settled_k_means(result_of, data_dir):
+    clusters = result_of(body_type_clusters, data_dir).toPandas()
     members = """SELECT sport, athlete_id, avg(height) AS h, avg(weight) AS w
         FROM (SELECT DISTINCT sport, athlete_id FROM silver_results WHERE sport IS NOT NULL)
         JOIN finite_bio USING (athlete_id)
@@ -243,8 +256,8 @@ def test_body_types_settle_beyond_the_grid(spark):
     assert_rows(shifts, [(0, 0.0, 0.0), (1, 0.0, 0.0)])
 
 
-def test_weights_are_predicted_for_every_plausible_height(spark, data_dir):
-    predicted = tuples(weight_from_height_model(spark, data_dir))
+def test_weights_are_predicted_for_every_plausible_height(result_of, data_dir):
+    predicted = tuples(result_of(weight_from_height_model, data_dir))
     rows = "SELECT athlete_id, sex, height, weight FROM finite_bio WHERE height BETWEEN 100 AND 250"
     assert_rows([row[:4] for row in predicted], sql_rows(data_dir, rows))
     assert all(np.isfinite(row[4]) for row in predicted)
@@ -252,8 +265,8 @@ def test_weights_are_predicted_for_every_plausible_height(spark, data_dir):
     assert all(len(set(guesses)) == 1 for guesses in by_input.values())
 
 
-def test_predicted_weights_beat_the_mean_of_the_sex(spark, sample_dir):
-    known = weight_from_height_model(spark, sample_dir).dropna(subset="weight").toPandas()
+def test_predicted_weights_beat_the_mean_of_the_sex(result_of, sample_dir):
+    known = result_of(weight_from_height_model, sample_dir).dropna(subset="weight").toPandas()
     mean = known.groupby("sex", dropna=False)["weight"].transform("mean")
     error = (known["weight"] - known["predicted_weight"]).abs().mean()
     assert error <= 0.9 * (known["weight"] - mean).abs().mean()

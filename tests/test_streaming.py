@@ -10,6 +10,7 @@ from podiumflow.catalog import sql_definitions
 from podiumflow.domain import BIO, COUNTED_FEATURE_TYPES, FEATURE_TYPES
 from podiumflow.plans.measures import totals_by_stream_rules
 from podiumflow.plans.silver import silver_profiles
+from podiumflow.session import side_by_side
 from podiumflow.sources.dataset import (
     BETS,
     CHANGE_TYPES,
@@ -111,9 +112,12 @@ def test_no_message_is_lost_however_far_a_partition_trails(spark, awkward_dir, t
     means = event_time.DailyMeans(spark, f"{tmp_path}/means")
     rates = event_time.RollingMedalRates(spark, f"{tmp_path}/rates")
     runs = ContestRuns(spark, f"{tmp_path}/runs")
-    means.follow(topic, read_table(spark, awkward_dir, BIO)).drain()
-    rates.follow(topic).drain()
-    runs.follow(topic).drain()
+    jobs = {
+        "means": means.follow(topic, read_table(spark, awkward_dir, BIO)),
+        "rates": rates.follow(topic),
+        "runs": runs.follow(topic),
+    }
+    side_by_side(spark, lambda name: jobs[name].drain(), list(jobs))
     assert_matches_sql(means.read(), SQL["stream_daily_features"], awkward_dir)
     assert_matches_sql(rates.read(), SQL["stream_rolling_medal_rate"], awkward_dir)
     assert_matches_sql(runs.read(), SQL["stream_contest_close"], awkward_dir)
