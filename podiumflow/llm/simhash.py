@@ -140,9 +140,16 @@ def drop_near_copies(
     Null ids come last and ties go by the hash of the text. Of rows equal in both, one stays.
     """
     rooted = _rooted(_fingerprinted(docs, shingle_words), max_distance)
-    staying = rooted.groupBy("root").agg(F.min("key").alias("key"))
-    rows = docs.select(document_key(), whole_row()).dropDuplicates(["key"])
-    return rows.join(staying, "key", "semi").select("row.*")
+    staying = rooted.groupBy("root").agg(F.min("key").alias("key")).selectExpr("key", "true stays")
+    # One grouping both looks up who stays and merges repeated rows, so texts are shuffled once.
+    return (
+        docs.select(document_key(), whole_row())
+        .unionByName(staying, allowMissingColumns=True)
+        .groupBy("key")
+        .agg(F.first("row", ignorenulls=True).alias("row"), F.max("stays").alias("stays"))
+        .where("stays")
+        .select("row.*")
+    )
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
