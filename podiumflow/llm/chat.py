@@ -4,18 +4,26 @@ A log has one row per message: `conv_id`, `turn`, `role` and `text`. A message m
 `tool_calls`, each with an `id`, the tool's `name`, its `arguments` as JSON and the ids of the calls
 that it `depends_on`. A message of role `tool` is the result of the call in its `tool_call_id`.
 Results are logged when they happen to finish, which may be turns later and in any order.
+
+Messages are shuffled once, to the part of their conversation, where calls and results are
+hash-joined by id. A conversation that needs several parts has its ids joined across the cluster
+first, so that each result is sent to the part of its call.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import partial
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from podiumflow.llm.batches import SLICE_BYTES, prefer_small_batches
 from podiumflow.llm.corpus import whole_text
-from podiumflow.llm.exchanges import format_exchange
+from podiumflow.llm.exchanges import Message, format_part
 from podiumflow.llm.tool_arguments import Schema, require_supported
 from podiumflow.operators.joins import hot_keys_for_join, salted_join
 from podiumflow.operators.ordered import with_earlier_total
@@ -24,8 +32,19 @@ from podiumflow.workspace import materialize
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 PART_EXCHANGES = 256
 
-_FORMATTED = pa.struct(
-    {"json": pa.string(), "n_calls": pa.int64(), "issues": pa.list_(pa.string())}
+_CALL = ["conversation", "call_id"]
+_MESSAGE = ["conversation", "place"]
+_EXCHANGE = ["conversation", "head"]
+_TRANSCRIPT = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "part": pa.int64(),
+        "n_exchanges": pa.int64(),
+        "n_calls": pa.int64(),
+        "issues": pa.list_(pa.string()),
+        "valid": pa.bool_(),
+        "json": pa.string(),
+    }
 )
 
 
@@ -47,99 +66,107 @@ def format_chats(
     and null arguments are `{}`. Texts are never cut. The two tool columns may be absent, other
     columns are ignored, and an empty log gives no rows.
     """
+    if part_exchanges < 1:
+        raise ValueError("A part must hold at least one exchange.")
     for schema in tools.values():
         require_supported(schema)
-    linked = _linked(materialize(_messages(log), "messages"))
-    formatted = linked.select("conversation", "place", _formatted(tools).alias("formatted"))
-    exchanges = materialize(formatted.select("conversation", "place", "formatted.*"), "exchanges")
-    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("place", "json")))["json"], ",")
+    prefer_small_batches(log.sparkSession)
     return (
-        _with_part(exchanges, part_exchanges)
-        .groupBy("conversation", "part")
-        .agg(
-            F.count("*").alias("n_exchanges"),
-            F.sum("n_calls").alias("n_calls"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("issues")))).alias("issues"),
-            F.concat(F.lit('{"messages":['), in_order, F.lit("]}")).alias("json"),
-        )
-        .selectExpr(
-            "conversation.conv_id",
-            "* EXCEPT (conversation, json)",
-            "size(issues) = 0 AS valid",
-            "json",
-        )
+        _with_part(_messages(log), part_exchanges)
+        .select("conversation.conv_id", "part", "turn", "content", "issued_before")
+        .repartition("conv_id", "part")
+        .sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), F.xxhash64("content"))
+        .mapInArrow(partial(_transcripts, tools), from_arrow_schema(_TRANSCRIPT))
     )
 
 
 def _messages(log: DataFrame) -> DataFrame:
-    """The distinct messages, with a `conversation` and a `place` in it that are never null."""
+    """Each row's `content` as JSON, and the call ids that it `issues`, `needs` and `answers`.
+
+    Its `conversation` and its `place` in that are never null.
+    """
 
     def optional(name: str, type_name: str) -> Column:
         return (F.col(name) if name in log.columns else F.lit(None)).cast(type_name)
 
-    content = [
+    typed = log.select(
+        F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("conversation"),
+        F.col("turn").cast("bigint").alias("turn"),
         F.col("role").cast("string").alias("role"),
         whole_text().alias("text"),
         F.array_compact(optional("tool_calls", TOOL_CALLS)).alias("tool_calls"),
         optional("tool_call_id", "string").alias("tool_call_id"),
-    ]
-    place = F.struct(
-        F.isnull("turn").alias("no_turn"),
-        F.col("turn").cast("bigint").alias("turn"),
-        F.xxhash64(F.to_json(F.struct(*content))).alias("digest"),
     )
-    conversation = F.struct(F.col("conv_id").cast("bigint").alias("conv_id"))
-    return log.select(conversation.alias("conversation"), place.alias("place"), *content).distinct()
+    fields = F.struct("role", "text", "tool_calls", "tool_call_id")
+    return typed.withColumn("content", F.to_json(fields, {"ignoreNullFields": "true"})).selectExpr(
+        "conversation",
+        "turn",
+        "content",
+        "struct(turn IS NULL AS no_turn, turn, xxhash64(content) AS digest) AS place",
+        "tool_calls.id AS issues",
+        "flatten(array_compact(tool_calls.depends_on)) AS needs",
+        "IF(role = 'tool' AND nvl(array_size(tool_calls), 0) = 0, tool_call_id, NULL) AS answers",
+    )
 
 
-def _linked(messages: DataFrame) -> DataFrame:
-    """Move each result into the `links` of the message that made its call."""
-    call, message = ["conversation", "call_id"], ["conversation", "place"]
+def _with_part(messages: DataFrame, size: int) -> DataFrame:
+    """Add each message's `part`. A conversation of at most `size` rows can only have part 0."""
+    key = ["conversation"]
+    counts = messages.groupBy("conversation.conv_id").count().where(F.col("count") > size)
+    long_ones = materialize(counts.selectExpr("struct(conv_id) AS conversation"), "long-chats")
+    first_part = {"part": F.expr("0L"), "issued_before": F.lit(None).cast("array<string>")}
+    if long_ones.isEmpty():
+        return messages.withColumns(first_part)
+    hot = hot_keys_for_join(messages, long_ones, key)
+    short, long = (salted_join(messages, long_ones, key, how, hot=hot) for how in ("anti", "semi"))
+    long = materialize(long.distinct(), "messages")
+    return short.withColumns(first_part).unionByName(long.join(_routes(long, size), _MESSAGE))
+
+
+def _routes(messages: DataFrame, size: int) -> DataFrame:
+    """The `part` of each distinct message, and which of its call ids were `issued_before` it."""
     issued = (
-        messages.select(*message, F.explode("tool_calls.id").alias("call_id"))
-        .groupBy(*call)
+        messages.select(*_MESSAGE, F.explode("issues").alias("call_id"))
+        .groupBy(*_CALL)
         .agg(F.min("place").alias("issued_at"))
     )
-    answers = (
-        messages.where("role = 'tool' AND nvl(array_size(tool_calls), 0) = 0")
-        .groupBy("conversation", F.col("tool_call_id").alias("call_id"))
-        .agg(F.min(F.struct("place", "text")).alias("answer"))
+    issued = materialize(issued, "calls")
+    answered = messages.groupBy("conversation", F.col("answers").alias("call_id")).agg(
+        F.min("place").alias("place")
     )
-    # Both sides have one row per id, however often a log reuses it, and the hashed one no texts.
-    links = materialize(answers.join(issued.hint("shuffle_hash"), call, "right"), "call-links")
-
-    needed = F.flatten(F.array_compact("tool_calls.depends_on"))
-    mentioned = F.array_compact(F.array_union("tool_calls.id", needed))
-    mentions = messages.select(*message, F.explode(mentioned).alias("call_id"))
-    known = (
-        salted_join(mentions, links, call)
-        .where("issued_at <= place")
-        .selectExpr("*", "issued_at = place AS here", "answer IS NOT NULL AS answered")
-        .selectExpr("*", "IF(here, answer.text, NULL) AS result")
-        .groupBy(*message)
-        .agg(F.expr("collect_list(struct(call_id, here, answered, result)) AS links"))
+    # Both sides have one row per id, however often a log reuses it.
+    linked = answered.join(issued.hint("shuffle_hash"), _CALL)
+    heads = messages.join(linked, _MESSAGE, "left").selectExpr(
+        *_MESSAGE, "nvl(issued_at, place) AS head"
     )
-    moved = links.select("conversation", "answer.place").dropna()
-    return messages.join(moved, message, "anti").join(known, message, "left")
-
-
-def _formatted(tools: Mapping[str, Schema]) -> Column:
-    def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([format_exchange(one.as_py(), tools) for one in batch], _FORMATTED)
-
-    message = F.struct("role", "text", "tool_calls", "tool_call_id", "links")
-    return F.arrow_udf(of_batches, "json string, n_calls long, issues array<string>")(message)
-
-
-def _with_part(exchanges: DataFrame, size: int) -> DataFrame:
-    """Number the parts. Only conversations of more than one part have to be sorted for that."""
-    key = ["conversation"]
-    counts = exchanges.groupBy(*key).count()
-    long_ones = materialize(counts.where(F.col("count") > size).select(*key), "long-conversations")
-    hot = hot_keys_for_join(exchanges, long_ones, key)
-    short, long = (salted_join(exchanges, long_ones, key, how, hot=hot) for how in ("anti", "semi"))
-    numbered = with_earlier_total(long.withColumn("one", F.lit(1)), key, ["place"], "one", "number")
-    return short.selectExpr("*", "0L AS part").unionByName(
-        numbered.selectExpr("* EXCEPT (one, number)", f"number DIV {size} AS part")
+    heads = materialize(heads, "exchanges")
+    exchanges = heads.where("head = place").selectExpr(*_EXCHANGE, "1 AS one")
+    parts = with_earlier_total(exchanges, ["conversation"], ["head"], "one", "number").selectExpr(
+        *_EXCHANGE, f"number DIV {size} AS part"
+    )
+    mentions = messages.selectExpr(*_MESSAGE, "explode(array_union(issues, needs)) AS call_id")
+    earlier = (
+        salted_join(mentions.dropna(), issued, _CALL)
+        .where("issued_at < place")
+        .groupBy(*_MESSAGE)
+        .agg(F.collect_list("call_id").alias("issued_before"))
     )
+    return heads.join(parts, _EXCHANGE).join(earlier, _MESSAGE, "left").drop("head")
+
+
+def _transcripts(
+    tools: Mapping[str, Schema], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Format sorted messages, holding one part of them at a time."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    ready, n_chars = [], 0
+    for (conv_id, part), members in groupby(rows, lambda row: row[:2]):
+        distinct = {(turn, content): before for _, _, turn, content, before in members}
+        messages = [Message.from_json(content, before) for (_, content), before in distinct.items()]
+        ready.append({"conv_id": conv_id, "part": part, **format_part(messages, tools)})
+        n_chars += len(ready[-1]["json"])
+        if n_chars >= SLICE_BYTES:
+            yield pa.RecordBatch.from_pylist(ready, _TRANSCRIPT)
+            ready, n_chars = [], 0
+    if ready:
+        yield pa.RecordBatch.from_pylist(ready, _TRANSCRIPT)

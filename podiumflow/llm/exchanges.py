@@ -1,14 +1,34 @@
-"""One message and the results of its tool calls, as the canonical JSON that a model trains on."""
+"""Messages and the results of their tool calls, as the canonical JSON that a model trains on."""
 
 from __future__ import annotations
 
 import heapq
+import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from podiumflow.llm.tool_arguments import Schema, canonical, parse, violations
 
+# Where a call stands: the number of its message in the part, and its position in the message.
+Site = tuple[int, int]
+_IN_AN_EARLIER_PART = (-1, 0)
+
+
+class Message(NamedTuple):
+    """A row of the log, and those of the call ids in it that an earlier message has issued."""
+
+    text: str
+    role: str | None = None
+    tool_calls: Sequence[Mapping[str, Any]] = ()
+    tool_call_id: str | None = None
+    issued_before: Sequence[str] = ()
+
+    @classmethod
+    def from_json(cls, content: str, issued_before: Sequence[str] | None) -> Message:
+        """Read a message from a JSON object that leaves out null fields."""
+        return cls(**json.loads(content), issued_before=issued_before or ())
+
 
 def topological_order(needs: Sequence[set[int]]) -> tuple[list[int], list[int]]:
     """Order items after those that they need, and otherwise as they come (Kahn's algorithm).
@@ -29,56 +49,92 @@ def topological_order(needs: Sequence[set[int]]) -> tuple[list[int], list[int]]:
     return order, [item for item, count in enumerate(n_waiting) if count]
 
 
-def format_exchange(message: Mapping[str, Any], tools: Mapping[str, Schema]) -> dict[str, Any]:
-    """The `json` of a message and of its results, joined by commas, its `n_calls` and `issues`.
+def format_part(messages: Sequence[Message], tools: Mapping[str, Schema]) -> dict[str, Any]:
+    """Ordered messages as `json`, with `n_exchanges`, `n_calls`, the `issues` and `valid`."""
+    sites, answers = _linked(messages)
+    results = {call_id: messages[number].text for call_id, number in answers.items()}
+    moved = set(answers.values())
+    written, issues = [], set()
+    for number, message in enumerate(messages):
+        if number not in moved:
+            exchange, faults = _exchange(message, number, sites, results, tools)
+            written += exchange
+            issues.update(faults)
+    return {
+        "n_exchanges": len(messages) - len(moved),
+        "n_calls": sum(len(message.tool_calls) for message in messages),
+        "issues": sorted(issues),
+        "valid": not issues,
+        "json": canonical({"messages": written}),
+    }
 
-    Beside its own fields, `message` has `links`: for each call id that it mentions and that was
-    issued by then, whether that was `here`, and if so whether it was `answered`, and the `result`.
-    """
-    links = {link["call_id"]: link for link in message["links"] or ()}
-    calls = message["tool_calls"] or []
-    own = {}
-    for position, call in enumerate(calls):
-        if call["id"] in links and links[call["id"]]["here"]:
-            own.setdefault(call["id"], position)
-    needs = [{own[name] for name in call["depends_on"] or () if name in own} for call in calls]
-    order, stuck = topological_order(needs)
-
-    issues = ["dependency_cycle"] if stuck else []
-    written, results = [], []
+
+def _linked(messages: Sequence[Message]) -> tuple[dict[str, Site], dict[str, int]]:
+    """Hash-join by id: the site of its first call, and the number of the first result for that."""
+    sites, answers = {}, {}
+    for number, message in enumerate(messages):
+        for call_id in message.issued_before:
+            sites.setdefault(call_id, _IN_AN_EARLIER_PART)
+        for position, call in enumerate(message.tool_calls):
+            if "id" in call:
+                sites.setdefault(call["id"], (number, position))
+    for number, message in enumerate(messages):
+        called_here = sites.get(message.tool_call_id, _IN_AN_EARLIER_PART) != _IN_AN_EARLIER_PART
+        if called_here and message.role == "tool" and not message.tool_calls:
+            answers.setdefault(message.tool_call_id, number)
+    return sites, answers
+
+
+def _exchange(
+    message: Message,
+    number: int,
+    sites: Mapping[str, Site],
+    results: Mapping[str, str],
+    tools: Mapping[str, Schema],
+) -> tuple[list[dict[str, Any]], list[str]]:
+    """A message with its calls in order, followed by their results, and what is wrong with it."""
+    head, issues = {"role": message.role, "content": message.text}, []
+    if message.role == "tool":
+        head["tool_call_id"] = message.tool_call_id
+        issues.append("unlinked_result")
+    elif message.role is None:
+        issues.append("missing_role")
+    if not message.tool_calls:
+        return [head], issues
+
+    needs = [list(map(sites.get, call.get("depends_on", ()))) for call in message.tool_calls]
+    if any(site is None or site[0] > number for needed in needs for site in needed):
+        issues.append("unknown_dependency")
+    order, stuck = topological_order(
+        [{site[1] for site in needed if site and site[0] == number} for needed in needs]
+    )
+    if stuck:
+        issues.append("dependency_cycle")
+
+    written, head["tool_calls"] = [head], []
     for position in (*order, *stuck):
-        call = calls[position]
-        arguments, faults = _checked_arguments(call, tools)
+        call, faults = _checked(message.tool_calls[position], tools)
+        head["tool_calls"].append(call)
         issues += faults
-        written.append({"id": call["id"], "name": call["name"], "arguments": arguments})
-        if call["depends_on"]:
-            written[-1]["depends_on"] = sorted(set(call["depends_on"]), key=canonical)
-            issues += ["unknown_dependency" for name in call["depends_on"] if name not in links]
-        if own.get(call["id"]) != position:
-            issues.append("missing_call_id" if call["id"] is None else "repeated_call_id")
-        elif (link := links[call["id"]])["answered"]:
-            results.append({"role": "tool", "tool_call_id": call["id"], "content": link["result"]})
+        if sites.get(call_id := call["id"]) != (number, position):
+            issues.append("missing_call_id" if call_id is None else "repeated_call_id")
+        elif call_id in results:
+            written.append({"role": "tool", "tool_call_id": call_id, "content": results[call_id]})
         else:
             issues.append("unanswered_call")
-
-    head = {"role": message["role"], "content": message["text"]}
-    if written:
-        head["tool_calls"] = written
-    if message["role"] == "tool":
-        head["tool_call_id"] = message["tool_call_id"]
-        issues.append("unlinked_result")
-    elif message["role"] is None:
-        issues.append("missing_role")
-    text = ",".join(map(canonical, (head, *results)))
-    return {"json": text, "n_calls": len(calls), "issues": sorted(set(issues))}
+    return written, issues
 
 
-def _checked_arguments(call: Mapping, tools: Mapping[str, Schema]) -> tuple[Any, list[str]]:
-    """A call's parsed arguments, or else their text, and what is wrong with them."""
-    issues = [] if call["name"] in tools else ["unknown_tool"]
+def _checked(call: Mapping, tools: Mapping[str, Schema]) -> tuple[dict[str, Any], list[str]]:
+    """A call with its arguments parsed, if they can be, and what is wrong with them."""
+    name, text = call.get("name"), call.get("arguments")
+    written = {"id": call.get("id"), "name": name, "arguments": text}
+    if call.get("depends_on"):
+        written["depends_on"] = sorted(set(call["depends_on"]), key=canonical)
+    issues = [] if name in tools else ["unknown_tool"]
     try:
-        arguments = parse(call["arguments"] or "{}")
+        written["arguments"] = parse(text or "{}")
     except ValueError:
-        return call["arguments"], [*issues, "malformed_arguments"]
-    broken = violations(arguments, tools.get(call["name"], True))
-    return arguments, [*issues, *(f"invalid_arguments:{call['name']}:{where}" for where in broken)]
+        return written, [*issues, "malformed_arguments"]
+    broken = violations(written["arguments"], tools.get(name, True))
+    return written, [*issues, *(f"invalid_arguments:{name}:{where}" for where in broken)]

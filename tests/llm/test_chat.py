@@ -1,6 +1,7 @@
 """Linking tool calls and results. All conversations, tools and results here are made up."""
 
 import json
+import random
 
 import pytest
 
@@ -99,6 +100,37 @@ def test_a_long_conversation_continues_in_parts(spark, unfriendly):
     assert in_order[:25] + sorted(in_order[25:]) == [row[3] for row in turns + unnumbered]
 
 
+def test_cutting_into_parts_changes_no_link_and_no_issue(spark, unfriendly):
+    draw, names = random.Random(0), [*"abcdefghijklmnop", None]
+
+    def any_message(conv_id):
+        turn = draw.choice([*range(30), None])
+        calls = [
+            call(name, depends_on=draw.sample(names, draw.randrange(3)))
+            for name in draw.choices(names, k=draw.randrange(3))
+        ]
+        result = answers(conv_id, turn, draw.choice(names), str(draw.random()))
+        return draw.choice([asks(conv_id, turn, *calls), result])
+
+    def rejoined(part_exchanges):
+        whole = {}
+        for row in format_chats(log, TOOLS, part_exchanges).orderBy("part").collect():
+            assert row.n_exchanges <= part_exchanges
+            messages, issues = whole.setdefault(row.conv_id, ([], set()))
+            messages += json.loads(row.json)["messages"]
+            issues.update(row.issues)
+        return whole
+
+    rows = [any_message(conv_id or None) for conv_id in range(40) for _ in range(40 - conv_id)]
+    log = log_of(spark, rows + rows[::7])
+    assert rejoined(3) == rejoined(1000)
+
+
+def test_messages_are_shuffled_once(spark):
+    formatted = format_chats(log_of(spark, [asks(1, 0, call("a")), answers(1, 1, "a")]), TOOLS)
+    assert formatted._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_an_empty_log_has_no_transcripts(spark):
     assert_rows(format_chats(log_of(spark, []), TOOLS), [])
 
