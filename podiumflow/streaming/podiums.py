@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from podiumflow.domain import MEDALS, WON
 from podiumflow.operators.cleaning import clean_text
-from podiumflow.operators.novelty import THIS_BATCH, sole_batch, with_batch_time
+from podiumflow.operators.joins import rows_missing_from
 from podiumflow.sources.dataset import RESULT_MESSAGES, read_table
 from podiumflow.sources.replay import in_halves, scratch_topic
 from podiumflow.sources.topics import ARRIVAL_ORDER, ReadableTopic
-from podiumflow.sources.versioned import BatchLog
-from podiumflow.streaming.job import LARGE_STATE, StreamJob
+from podiumflow.sources.versioned import BatchLog, id_ranges
+from podiumflow.streaming.job import LARGE_STATE, StreamJob, cached
 from podiumflow.streaming.lookups import live_results
 from podiumflow.workspace import scratch_folder
 
@@ -27,34 +27,37 @@ def announce_podiums(results: ReadableTopic, podiums: BatchLog, checkpoint: str)
     """Append each contest to `podiums` in the micro-batch that brings its last missing medal.
 
     The state is an aggregate of each medal's first message, so a flood of results for one contest
-    is reduced before the shuffle. It never expires: medals may come any time apart.
+    is reduced before the shuffle. It never expires: medals may come any time apart. Contests
+    that `podiums` holds are not announced again; partition it by their ids to keep that cheap.
     """
     first_message = f"min(struct({', '.join(ARRIVAL_ORDER)}, athlete_id))"
     firsts = [F.expr(f"{first_message} FILTER (WHERE medal = '{m}') AS {m}") for m in MEDALS]
-    sightings = [sole_batch(f"medal = '{medal}'") for medal in MEDALS]
     completed = (
-        with_batch_time(clean_text(live_results(results, ["contest_id", "athlete_id", "medal"])))
+        clean_text(live_results(results, ["contest_id", "athlete_id", "medal"]))
         .where(f"contest_id IS NOT NULL AND {WON}")
         .groupBy("contest_id")
-        .agg(*firsts, F.array(*sightings).alias("sole_batches"))
+        .agg(*firsts)
         .dropna(subset=MEDALS)
-        # Without a medal that is new in this batch, the contest was complete before it.
-        .where(f"array_contains(sole_batches, {THIS_BATCH})")
         .selectExpr(
             "contest_id",
             *(f"{medal}.athlete_id AS {medal}_athlete" for medal in MEDALS),
             f"greatest({', '.join(f'{medal}.arrived_at' for medal in MEDALS)}) AS completed_at",
         )
     )
-    return StreamJob.for_each_batch(
-        completed, podiums.append_once, checkpoint, "update", LARGE_STATE
-    )
+
+    def announce(batch: DataFrame, batch_no: int) -> None:
+        with cached(batch):
+            announced = podiums.read(before=batch_no, near=batch)
+            podiums.append_once(rows_missing_from(batch, announced, ["contest_id"]), batch_no)
+
+    return StreamJob.for_each_batch(completed, announce, checkpoint, "update", LARGE_STATE)
 
 
 def stream_podium_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signal each contest once, as soon as all three of its medals have arrived."""
     results = scratch_topic(spark)
-    podiums = BatchLog(spark, scratch_folder(spark, "podiums"), PODIUM_TYPES)
+    folder = scratch_folder(spark, "podiums")
+    podiums = BatchLog(spark, folder, PODIUM_TYPES, id_ranges("contest_id"))
     job = announce_podiums(results, podiums, scratch_folder(spark, "checkpoint"))
     for messages in in_halves(read_table(spark, data_dir, RESULT_MESSAGES)):
         results.deliver(messages)

@@ -21,8 +21,7 @@ from podiumflow.domain import (
     RESULTS,
 )
 from podiumflow.operators.cleaning import clean_text
-from podiumflow.operators.joins import null_safe_join
-from podiumflow.operators.novelty import first_sightings
+from podiumflow.operators.joins import null_safe_join, rows_missing_from
 from podiumflow.plans.athlete_history import AthleteTable
 from podiumflow.plans.measures import totals_by_stream_rules
 from podiumflow.plans.silver import RESULT_GROUP, Silver, silver_profiles
@@ -30,12 +29,18 @@ from podiumflow.sources.dataset import CHANGES, RESULT_MESSAGES, archived_topic,
 from podiumflow.sources.payloads import ENTRY, ENTRY_TYPES, decode_results
 from podiumflow.sources.replay import by_quarter, in_halves, scratch_topic, split_at
 from podiumflow.sources.topics import ReadableTopic
-from podiumflow.sources.versioned import VersionedTable, summed_log
-from podiumflow.streaming.job import LARGE_STATE, StreamJob, cached
+from podiumflow.sources.versioned import BatchLog, VersionedTable, id_ranges, summed_log
+from podiumflow.streaming.job import StreamJob, cached
 from podiumflow.streaming.lookups import build_totals, live_results, narrowed_to
 from podiumflow.streaming.standing import KEYED_ARRIVAL_TYPES, StandingResults
 from podiumflow.workspace import scratch_folder
 
+_RESULT_TYPES = {
+    "result_id": "bigint",
+    "athlete_id": "bigint",
+    **dict.fromkeys(RESULT_GROUP, "string"),
+}
+
 
 class RunningTotals:
     """Running means stored as totals: version 0 holds the history, version n + 1 micro-batch n."""
@@ -43,6 +48,7 @@ class RunningTotals:
     def __init__(self, spark: SparkSession, path: str):
         types = GROUP_TYPES | BUILD.total_types | {"n_history": "bigint"}
         self._totals = VersionedTable(spark, f"{path}/totals", types)
+        self._seen = BatchLog(spark, f"{path}/seen", _RESULT_TYPES, id_ranges("result_id"))
         self._checkpoint = f"{path}/checkpoint"
 
     def start_from(self, history_totals: DataFrame) -> None:
@@ -62,19 +68,20 @@ class RunningTotals:
     def follow_by_lake_rules(self, results: ReadableTopic, silver_bio: DataFrame) -> StreamJob:
         """Add each micro-batch the way the lake would: cleaned, and without repeats.
 
-        A repeat must drop however late it comes, so every distinct result stays in the state.
+        A repeat must drop however late it comes, so every distinct result is stored. A batch
+        merges its own copies before any shuffle and reads only the ranges of ids that it touches.
         """
-        fields = ["result_id", "athlete_id", *RESULT_GROUP]
+        fields = list(_RESULT_TYPES)
         entries = live_results(results, fields).select(*fields).dropna(subset="athlete_id")
 
-        def add(new_entries: DataFrame, batch_no: int) -> None:
-            with cached(new_entries):
-                silver = Silver(new_entries, narrowed_to(silver_bio, new_entries))
-                self._add(silver.gold_totals(), batch_no)
+        def add(batch: DataFrame, batch_no: int) -> None:
+            with cached(batch.distinct()) as distinct:
+                seen = self._seen.read(before=batch_no, near=distinct)
+                self._seen.append_once(rows_missing_from(distinct, seen, fields), batch_no)
+            new = self._seen.read_batch(batch_no)
+            self._add(Silver(new, narrowed_to(silver_bio, new)).gold_totals(), batch_no)
 
-        return StreamJob.for_each_batch(
-            first_sightings(clean_text(entries)), add, self._checkpoint, "update", LARGE_STATE
-        )
+        return StreamJob.for_each_batch(clean_text(entries), add, self._checkpoint)
 
     def read(self) -> DataFrame:
         """The features, with the number of rows in all and from each source."""

@@ -98,12 +98,13 @@ def test_lake_rules_in_batches_and_across_a_crash(spark, in_batches, awkward_dir
     topic, bronze_bio = in_batches
     totals = RunningTotals(spark, output)
     job = totals.follow_by_lake_rules(topic, silver_profiles(bronze_bio))
+    with crash_after_next(BatchLog, "append_once"):
+        job.drain()
     with crash_after_next(VersionedTable, "replace"):
         job.drain()
     job.drain()
     features = totals.read().select(*COUNTED_FEATURE_TYPES)
     assert_matches_sql(features, SQL["stream_features_lake_rules"], awkward_dir)
-    assert all(spark.conf.get(name, None) is None for name in LARGE_STATE)
 
 
 @pytest.mark.parametrize("order", ["arrived_at", "msg_offset", "msg_partition"])
@@ -226,6 +227,7 @@ def test_a_podium_is_announced_once_when_it_completes(spark, feed, output, check
         announce_podiums(feed.topic, podiums, checkpoint).drain()
     assert_rows(podiums.read(), [(5, 1, None, 3, at("2024-11-01"))])
     assert podiums.read_batch(1).count() == 1
+    assert all(spark.conf.get(name, None) is None for name in LARGE_STATE)
 
 
 def test_a_contest_closes_after_a_silence_and_reopens_for_a_late_result(spark, feed, output):
