@@ -112,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
                 type=int,
                 nargs=2,
                 metavar=("LOW", "HIGH"),
-                help=f"usual span of {SCAN_KEYS[table]}; without it, the keys are read first",
+                help=f"usual span of {SCAN_KEYS[table]}; without it, the keys are counted first",
             )
     features.add_argument("--checkpoint", required=True, help="shared folder for saved progress")
     features.add_argument("--seed", action="store_true", help="first publish the results table")

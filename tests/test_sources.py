@@ -173,6 +173,16 @@ def test_a_stray_id_does_not_unbalance_an_even_scan(spark):
     assert stored.scan_evenly("id", 1).count() == 100
 
 
+def test_even_cuts_are_placed_without_reading_the_keys(spark):
+    clusters = [start + n for start in (-(2**63), -25, 2**40, 2**63 - 50) for n in range(50)]
+    stored = scratch_table(spark, "ranges")
+    stored.append(table(spark, "id bigint", [(key,) for key in (None, *clusters, *[10**6] * 50)]))
+    with mock.patch.object(JdbcTable, "_read", autospec=True, side_effect=JdbcTable._read) as reads:
+        sizes = stored.scan_evenly("id", 5).groupBy(F.spark_partition_id()).count()
+    assert reads.call_count == 1
+    assert_rows(sizes, [(0, 51), *((number, 50) for number in range(1, 5))])
+
+
 def test_the_database_keeps_nan_and_infinity(spark):
     rows = [(math.nan,), (math.inf,), (-math.inf,), (None,), (1.5,)]
     stored = scratch_table(spark, "means")
