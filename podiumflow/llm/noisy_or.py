@@ -3,6 +3,10 @@
 A sentence offends with the chance sigmoid(bias + the weights of its cues), and a document is clean
 only if none of its sentences offends. The chance is rescaled to be zero without cues, so length
 alone makes nothing toxic; a small `leak` per document explains the labels that no cue accounts for.
+
+A word that also has a harmless use turns up by chance in any text that is long enough. Each cue
+therefore has a learnt `dilution`: the weight that it loses as the document around it grows. That
+stays zero for a cue that clean documents lack, so no padding can hide a plain insult.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ _HAZARD_OF_BIAS = np.logaddexp(0, BIAS)
 # Each step hides this share of a toxic document's sentences. One insult would otherwise explain
 # the label, and nothing would be learnt about the others beside it.
 _DROPOUT = 0.2
+# Dilution sets in at about this many characters, and then grows with the length's logarithm.
+_SHORT_TEXT = 1000
 _STEPS = 400
 _LEARNING_RATE = 0.3
 
@@ -25,11 +31,21 @@ class Bags(NamedTuple):
 
     toxic: np.ndarray
     importance: np.ndarray
+    n_chars: np.ndarray
     document_of_sentence: np.ndarray
     sentence_of_hit: np.ndarray
     cue_of_hit: np.ndarray
 
 
+def diluted(weights: np.ndarray, dilutions: np.ndarray, n_chars: np.ndarray) -> np.ndarray:
+    """What some hits weigh in documents of these lengths."""
+    return np.maximum(weights - dilutions * _bulk(n_chars), 0)
+
+
+def _bulk(n_chars: np.ndarray) -> np.ndarray:
+    return np.log1p(n_chars / _SHORT_TEXT)
+
+
 def hazards(weights: np.ndarray, sentence_nos: np.ndarray, n_sentences: int) -> np.ndarray:
     """Each sentence's -log(1 - chance), which adds up under noisy-or, from its hits' weights."""
     evidence = np.bincount(sentence_nos, weights, n_sentences)
@@ -41,29 +57,32 @@ def chance(hazard: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazard)
 
 
-def fit(bags: Bags, start: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """The cue weights and the leak's hazard that make the labels likeliest, by projected Adam.
+def fit(bags: Bags, start: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray, float]:
+    """The cues' weights and dilutions and the leak's hazard that make the labels likeliest.
 
-    Each unit of weight costs `penalty` in log-likelihood, so a cue that only keeps company with
-    better ones falls to zero.
+    They are found by projected Adam. Each unit of weight or dilution costs `penalty` in
+    log-likelihood, so a cue that only keeps company with better ones falls to zero.
     """
     n_documents, n_sentences = len(bags.toxic), len(bags.document_of_sentence)
-    values = np.append(start, np.log(0.01))
+    cues, n_chars = bags.cue_of_hit, bags.n_chars[bags.document_of_sentence[bags.sentence_of_hit]]
+    values = np.concatenate([start, np.zeros_like(start), [np.log(0.01)]])
+    weights, dilutions = np.split(values[:-1], 2)
     momentum, spread = np.zeros_like(values), np.zeros_like(values)
     risk, random = _DROPOUT * bags.toxic[bags.document_of_sentence], np.random.default_rng(0)
     for step in range(1, _STEPS + 1):
         shown = random.random(n_sentences) >= risk
-        weights, leak = values[:-1], np.exp(values[-1])
-        of_sentences = shown * hazards(weights[bags.cue_of_hit], bags.sentence_of_hit, n_sentences)
+        of_hits, leak = diluted(weights[cues], dilutions[cues], n_chars), np.exp(values[-1])
+        of_sentences = shown * hazards(of_hits, bags.sentence_of_hit, n_sentences)
         of_documents = leak + np.bincount(bags.document_of_sentence, of_sentences, n_documents)
         blame = bags.importance * (1 - bags.toxic / chance(of_documents))
         slopes = shown * blame[bags.document_of_sentence] * chance(of_sentences + _HAZARD_OF_BIAS)
-        by_cue = np.bincount(bags.cue_of_hit, slopes[bags.sentence_of_hit], len(weights))
+        by_hit = slopes[bags.sentence_of_hit] * ((of_hits > 0) | (dilutions[cues] == 0))
+        by_cue = [np.bincount(cues, by_hit * factor, len(start)) for factor in (1, -_bulk(n_chars))]
         # One toxic and ten clean imagined documents without cues keep the leak small but positive.
-        gradient = np.append(by_cue + penalty, leak * (blame.sum() + 10) - 1)
+        gradient = np.append(np.concatenate(by_cue) + penalty, leak * (blame.sum() + 10) - 1)
         momentum += 0.1 * (gradient - momentum)
         spread += 0.05 * (gradient**2 - spread)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.95**step)) + 1e-9)
         values -= _LEARNING_RATE * (1 - step / _STEPS) * direction
         np.maximum(values[:-1], 0, out=values[:-1])
-    return values[:-1], float(np.exp(values[-1]))
+    return weights, dilutions, float(np.exp(values[-1]))

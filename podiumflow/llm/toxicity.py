@@ -8,7 +8,7 @@ fitted on what remains is a short, readable list of weighted cues.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -42,10 +42,11 @@ def _in_slices(documents: pa.ListArray) -> Iterator[pa.ListArray]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weight of each cue, and the hazard of a document that has none."""
+    """Each cue's weight, the hazard of a document without cues, and how length dilutes some."""
 
     weights: Mapping[str, float]
     leak: float
+    dilutions: Mapping[str, float] = field(default_factory=dict)
 
     def assess(self, text: Column) -> Column:
         """A text's `score` from 0 to 1, and its `offending` sentences with their own scores.
@@ -63,13 +64,17 @@ class ToxicityModel:
 
     def _assess(self, documents: pa.ListArray) -> pa.StructArray:
         sentences, owners = documents.flatten(), list_numbers(documents)
+        bounds = offsets_of(pc.utf8_length(sentences).to_numpy())
+        text_starts = bounds[offsets_of(documents.value_lengths().to_numpy())]
         hits = find_cues(sentences, pa.array(list(self.weights), pa.string()))
-        weights = np.fromiter(self.weights.values(), float)[hits.cue_nos]
+        weights = noisy_or.diluted(
+            np.fromiter(self.weights.values(), float)[hits.cue_nos],
+            np.array([self.dilutions.get(cue, 0.0) for cue in self.weights])[hits.cue_nos],
+            np.diff(text_starts)[owners[hits.text_nos]],
+        )
         hazards = noisy_or.hazards(weights, hits.text_nos, len(sentences))
         scores = noisy_or.chance(self.leak + np.bincount(owners, hazards, len(documents)))
 
-        bounds = offsets_of(pc.utf8_length(sentences).to_numpy())
-        text_starts = bounds[offsets_of(documents.value_lengths().to_numpy())]
         found = np.flatnonzero(noisy_or.chance(hazards) >= OFFENDING)
         origins = text_starts[owners[found]]
         spans = pa.StructArray.from_arrays(
@@ -105,9 +110,12 @@ class Trainer:
         examples, importance = self._examples(docs, labels)
         candidates = self._candidates(examples)
         bags = _bags(examples, pa.array(list(candidates), pa.string()), importance)
-        weights, leak = noisy_or.fit(bags, np.array(list(candidates.values())), self.penalty)
-        kept = {cue: weight for cue, weight in zip(candidates, weights.tolist()) if weight}
-        return ToxicityModel(kept, leak)
+        *by_cue, leak = noisy_or.fit(bags, np.array(list(candidates.values())), self.penalty)
+        weights, dilutions = (
+            {cue: value for cue, value in zip(candidates, values.tolist()) if value}
+            for values in by_cue
+        )
+        return ToxicityModel(weights, leak, dilutions)
 
     def _examples(self, docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, list[float]]:
         """The sample's `text` and `toxic`, and for how many a clean and a toxic example stand."""
@@ -165,7 +173,7 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bags(examples: DataFrame, cues: pa.Array, importance: list[float]) -> noisy_or.Bags:
-    """Fetch each example's label and which of its sentences has which candidate cue."""
+    """Fetch each example's label, length and which of its sentences has which candidate cue."""
 
     def hits_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for documents in (some for batch in batches for some in _in_slices(batch)):
@@ -176,13 +184,17 @@ def _bags(examples: DataFrame, cues: pa.Array, importance: list[float]) -> noisy
 
     find = F.arrow_udf(hits_of, "array<struct<sentence: long, cue: long>>")
     found = examples.select(
-        F.xxhash64("text").alias("order"), "toxic", find(_sentences(F.col("text"))).alias("hits")
+        F.xxhash64("text").alias("order"),
+        "toxic",
+        F.length("text").alias("n_chars"),
+        find(_sentences(F.col("text"))).alias("hits"),
     )
     table = found.toArrow().sort_by("order")
     toxic, hits = table["toxic"].to_numpy().astype(int), table["hits"].combine_chunks()
-    sentences, cue_nos = (field.to_numpy() for field in hits.flatten().flatten())
+    sentences, cue_nos = (numbers.to_numpy() for numbers in hits.flatten().flatten())
     distinct, sentence_nos = np.unique(list_numbers(hits) << 32 | sentences, return_inverse=True)
-    return noisy_or.Bags(toxic, np.array(importance)[toxic], distinct >> 32, sentence_nos, cue_nos)
+    of_documents = toxic, np.array(importance)[toxic], table["n_chars"].to_numpy()
+    return noisy_or.Bags(*of_documents, distinct >> 32, sentence_nos, cue_nos)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

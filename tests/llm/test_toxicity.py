@@ -59,6 +59,22 @@ def test_the_offending_sentence_is_found_at_the_end_of_a_long_text(spark, model)
     assert found[2]["score"] >= sentence["score"] >= 0.7
 
 
+def test_length_dilutes_a_word_with_a_harmless_use_but_no_plain_insult(spark):
+    def text(seed, n_sentences, word, times):
+        sentences = prose(seed, 8, n_sentences).split("\n")
+        return " ".join([f"{word} {first}" for first in sentences[:times]] + sentences[times:])
+
+    kinds = [(3, "fjuzz", 2, 1)] * 3 + [(300, "fjuzz", 2, 0), (3, "zwyx", 2, 1)]
+    kinds += [(3, "", 0, 0)] * 10
+    cases = [(doc_id, *kinds[doc_id % len(kinds)]) for doc_id in range(600)]
+    docs = documents(spark, [(doc_id, text(doc_id, *kind)) for doc_id, *kind, _ in cases])
+    model = Trainer().fit(docs, table(spark, LABEL_TYPES, [(c[0], c[-1]) for c in cases]))
+    unseen = list(enumerate([*kinds[2:6], (3000, "zwyx", 2, 1)], 1000))
+    fresh = documents(spark, [(doc_id, text(doc_id, *kind)) for doc_id, (*kind, _) in unseen])
+    clean = [(doc_id,) for doc_id, (*_, toxic) in unseen if not toxic]
+    assert_rows(drop_toxic(fresh, model).select("doc_id"), clean)
+
+
 def test_sentences_combine_by_noisy_or(spark):
     model = ToxicityModel({"zwyx": 5.5, "fju-": 1.0}, leak=0.1)
     docs = documents(spark, [(1, "Zwyx, zwyx! Fine.\nzwyx-fjuzz")])
