@@ -28,6 +28,8 @@ _ROWS = 3
 # Each retry is four times as wide; by the last, no two digests of any text share their cells.
 _GROWTH = 4
 _RETRIES = 20
+# A table that is not peeled after this many passes is nearly full, and counts as too narrow.
+_PASSES = _ROWS * WIDTH
 _FIELDS = ("cell", "count", "digest", "check")
 _OUTCOME = "struct<width: bigint, removed: array<bigint>, added: array<bigint>, likeness: double>"
 
@@ -149,32 +151,41 @@ def _summed(entries: Column) -> Column:
 def _peeled(difference: Column, width: Column) -> Column:
     """Take all lone digests out of a table, pass after pass, until none is left.
 
-    Gives the `cells` that remain and the digests `found`, each with its `count` of 1 or -1.
+    Gives the `cells` that remain and the digests that were `removed` and `added`.
     """
 
-    def state(cells: Column, found: Column, moving: Column) -> Column:
-        return F.struct(cells.alias("cells"), found.alias("found"), moving.alias("moving"))
+    def state(*values: Column) -> Column:
+        names = ("cells", "removed", "added", "moving")
+        return F.struct(*(value.alias(name) for name, value in zip(names, values)))
 
-    def holds_one(cell: Column) -> Column:
-        return (F.abs(cell["count"]) == 1) & (cell["check"] == _check(cell["digest"]))
+    def lone_digests(cells: Column, count: int) -> Column:
+        def holds_one(cell: Column) -> Column:
+            return (cell["count"] == count) & (cell["check"] == _check(cell["digest"]))
 
-    def content(cell: Column) -> Column:
-        return F.struct(cell["digest"].alias("digest"), cell["count"].alias("count"))
+        # Spark finds distinct numbers by hashing, whereas it would compare structs in pairs.
+        return F.array_distinct(F.filter(cells, holds_one)["digest"])
 
     def one_pass(before: Column, _: Column) -> Column:
         def take_out(lone: Column) -> Column:
-            undone = F.transform(lone, lambda one: _entries(one["digest"], -one["count"], width))
-            cells = _summed(F.concat(before["cells"], F.flatten(undone)))
-            return state(cells, F.concat(before["found"], lone), F.size(lone) > 0)
-
-        lone = F.array_distinct(F.transform(F.filter(before["cells"], holds_one), content))
+            removed, added = lone[0], lone[1]
+            undone = _all_entries(removed, -1, width), _all_entries(added, 1, width)
+            return state(
+                _summed(F.concat(before["cells"], *undone)),
+                F.concat(before["removed"], removed),
+                F.concat(before["added"], added),
+                F.size(removed) + F.size(added) > 0,
+            )
+
+        lone = F.array(*(lone_digests(before["cells"], count) for count in (1, -1)))
         return F.when(before["moving"], let(lone, take_out)).otherwise(before)
 
-    nothing = F.array().cast("array<struct<digest: bigint, count: bigint>>")
-    # A pass that finds anything empties a cell for good, so one pass per cell is enough.
-    return let(
-        difference, lambda cells: F.aggregate(cells, state(cells, nothing, F.lit(True)), one_pass)
-    )
+    def all_passes(cells: Column) -> Column:
+        nothing = F.array().cast("array<bigint>")
+        # A pass that finds anything empties a cell for good, so one pass per cell is enough.
+        passes = indices(F.least(F.size(cells), F.lit(_PASSES)))
+        return F.aggregate(passes, state(cells, nothing, nothing, F.lit(True)), one_pass)
+
+    return let(difference, all_passes)
 
 
 def _decoded(entries: Column, n_old: Column, width: Column) -> Column:
@@ -183,8 +194,7 @@ def _decoded(entries: Column, n_old: Column, width: Column) -> Column:
 
 
 def _outcome(peeled: Column, n_old: Column, width: Column) -> Column:
-    removed = F.sort_array(F.filter(peeled["found"], lambda one: one["count"] > 0)["digest"])
-    added = F.sort_array(F.filter(peeled["found"], lambda one: one["count"] < 0)["digest"])
+    removed, added = F.sort_array(peeled["removed"]), F.sort_array(peeled["added"])
     likeness = F.coalesce(F.try_divide(n_old - F.size(removed), n_old + F.size(added)), F.lit(1.0))
     return F.when(
         F.size(peeled["cells"]) == 0,

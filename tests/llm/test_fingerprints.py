@@ -63,6 +63,13 @@ def test_only_a_large_difference_needs_wider_tables(spark, old, new):
     assert_rows(outcomes, [(0, WIDTH, WIDTH, True), (1, None, 64 * WIDTH, True)])
 
 
+def test_a_difference_of_forty_thousand_paragraphs_is_peeled(spark, old, new):
+    pair = prose(1, 4, 20_000), prose(2, 4, 20_000)
+    found = pairs_table(spark, [pair]).select(reconcile(version(old), version(new)))
+    [(outcome,)] = tuples(found)
+    assert (outcome["removed"], outcome["added"], outcome["likeness"]) == plain_difference(*pair)
+
+
 def test_fingerprints_that_cannot_be_compared_are_made_anew(spark, old, new):
     lost = Version(new, F.lit(None).cast("string"))
     outcomes = pairs_table(spark, [("a\nb", "b\nc")]).select(
