@@ -135,7 +135,7 @@ def test_a_log_keeps_few_folders_and_opens_only_the_partitions_asked_for(spark,
 def test_given_bounds_spare_the_pass_over_the_keys(spark):
     stored = scratch_table(spark, "ranges")
     stored.append(table(spark, "id bigint", [(None,), (5,), (500,)]))
-    with mock.patch("podiumflow.sources.database.even_boundaries", side_effect=AssertionError):
+    with mock.patch.object(JdbcTable, "_even_cuts", side_effect=AssertionError):
         assert KeyRanges("id", 3, (1, 100)).scan(stored).count() == 3
 
 
