@@ -9,6 +9,7 @@ from podiumflow.domain import MEASURES, RESULTS, WON
 from podiumflow.functions.times import utc_date
 from podiumflow.operators.joins import hot_keys_for_join, salted_join
 from podiumflow.plans.silver import Silver, to_silver
+from podiumflow.session import tasks_for
 from podiumflow.sources.dataset import read_table
 from podiumflow.workspace import materialize
 
@@ -75,13 +76,17 @@ def against_rivals(silver: Silver) -> DataFrame:
     )
 
 
-def repeated_meetings(results: DataFrame, entrants_per_task: int = 2_000) -> DataFrame:
+def repeated_meetings(
+    results: DataFrame, entrants_per_task: int = 2_000, pairs_per_task: int = 1_000_000
+) -> DataFrame:
     """The record of every two athletes who were placed in the same contest at least twice.
 
     This is a set-overlap join with prefix filtering. Two athletes who met twice also met in a
     contest that is the largest of neither, so each athlete's largest contest is left out of the
     search for pairs. A mass event is the largest for nearly all who enter it, and so yields
     hardly any. Only one meeting per pair can have been missed, and that one is looked up.
+
+    The pairs are counted before they are made, and get as many tasks as their number calls for.
     """
     placed = results.dropna(subset=["contest_id", "athlete_id", "place"])
     best = placed.groupBy("contest_id", "athlete_id").agg(F.expr("min(place) AS place"))
@@ -98,34 +103,55 @@ def repeated_meetings(results: DataFrame, entrants_per_task: int = 2_000) -> Dat
         ),
         "searched",
     )
-    # The missed meeting can only be in the smaller of the two athletes' largest contests.
-    to_look_up = _meetings(searched, entrants_per_task).selectExpr(
-        "* EXCEPT (missed)",
-        "missed.contest_id",
-        "missed.place AS known_place",
-        "IF(a_is_known, athlete_b, athlete_a) AS athlete_id",
+    fields = searched.groupBy("contest_id").agg(F.expr("count(*) AS n"))
+    (n_pairs,) = fields.selectExpr("nvl(sum(n * (n - 1) / 2), 0)").first()
+    n_tasks = tasks_for(results.sparkSession, n_pairs + places.count(), pairs_per_task)
+    # All meetings of a pair ask for the same place, so one shuffle serves to count and to look up.
+    lookup = ["contest_id", "athlete_id", "salt"]
+    records = (
+        _meetings(searched, entrants_per_task, n_tasks)
+        .selectExpr("*", f"{hot_athletes.salt_sql(['rival_id'])} AS salt")
+        .repartition(n_tasks, *lookup)
+        .groupBy(*lookup, "rival_id", "rival_place")
+        .agg(
+            F.expr("count(*) AS n_meetings"),
+            F.expr("count_if(lead > 0) AS wins"),
+            F.expr("count_if(lead < 0) AS losses"),
+        )
     )
-    lead_of_a = "nvl(IF(a_is_known, 1, -1) * (bigint(place) - known_place), 0)"
+    salts = f"explode(sequence(0, {hot_athletes.pieces_sql()} - 1)) AS salt"
+    salted_places = places.selectExpr("* EXCEPT (size)", salts).repartition(n_tasks, *lookup)
     return (
-        salted_join(to_look_up, places, ["contest_id", "athlete_id"], "left", hot=hot_athletes)
+        records.join(salted_places.hint("shuffle_hash"), lookup, "left")
         .selectExpr(
-            "athlete_a",
-            "athlete_b",
+            "athlete_id",
+            "rival_id",
             "n_meetings + int(place IS NOT NULL) AS n_meetings",
-            f"wins_a + int({lead_of_a} > 0) AS wins_a",
-            f"wins_b + int({lead_of_a} < 0) AS wins_b",
+            "wins + IF(place < rival_place, 1, 0) AS wins",
+            "losses + IF(place > rival_place, 1, 0) AS losses",
         )
         .where("n_meetings >= 2")
-        .selectExpr("*", "n_meetings - wins_a - wins_b AS n_ties")
+        .selectExpr(
+            "least(athlete_id, rival_id) AS athlete_a",
+            "greatest(athlete_id, rival_id) AS athlete_b",
+            "n_meetings",
+            "IF(athlete_id < rival_id, wins, losses) AS wins_a",
+            "IF(athlete_id < rival_id, losses, wins) AS wins_b",
+            "n_meetings - wins - losses AS n_ties",
+        )
     )
 
 
-def _meetings(searched: DataFrame, entrants_per_task: int) -> DataFrame:
-    """The record of each pair in the searched entries; a large contest is paired tile by tile."""
+def _meetings(searched: DataFrame, entrants_per_task: int, n_tasks: int) -> DataFrame:
+    """A row per meeting in the searched entries; a large contest is paired tile by tile.
+
+    `lead` is positive if the athlete beat the rival. A missed meeting can only be in the smaller
+    of their largest contests: that is `contest_id`, and the rival is the one whose largest it is.
+    """
     n_shares = f"least(ceil(size / {entrants_per_task}), {_MAX_SHARES})"
     entrants = searched.selectExpr(
         "contest_id",
-        "struct(athlete_id AS athlete, place, largest) AS entrant",
+        "struct(largest, athlete_id AS athlete, place) AS entrant",
         f"nvl(pmod(xxhash64(athlete_id), {n_shares}), 0) AS share",
         f"{n_shares} - 1 AS last_share",
     )
@@ -136,25 +162,18 @@ def _meetings(searched: DataFrame, entrants_per_task: int) -> DataFrame:
     others = entrants.selectExpr(
         "contest_id", "entrant AS other", "explode(sequence(0, share)) AS low", "share AS high"
     )
-    in_order = [
-        f"IF(one.athlete {comparison} other.athlete, one.{name}, other.{name}) AS {name}_{side}"
-        for side, comparison in ("a<", "b>")
-        for name in ("athlete", "place", "largest")
-    ]
+    tile = ["contest_id", "low", "high"]
     return (
-        ones.join(others, ["contest_id", "low", "high"])
+        ones.repartition(n_tasks, *tile)
+        .join(others.repartition(n_tasks, *tile), tile)
         .where("low < high OR one.athlete < other.athlete")
-        .selectExpr(*in_order)
-        .groupBy(
-            "athlete_a",
-            "athlete_b",
-            F.expr("least(largest_a, largest_b) AS missed"),
-            F.expr("largest_a <= largest_b AS a_is_known"),
-        )
-        .agg(
-            F.expr("count(*) AS n_meetings"),
-            F.expr("count_if(place_a < place_b) AS wins_a"),
-            F.expr("count_if(place_b < place_a) AS wins_b"),
+        .selectExpr("greatest(one, other) AS own", "least(one, other) AS rival")
+        .selectExpr(
+            "rival.largest.contest_id AS contest_id",
+            "own.athlete AS athlete_id",
+            "rival.athlete AS rival_id",
+            "rival.largest.place AS rival_place",
+            "int(own.place < rival.place) - int(own.place > rival.place) AS lead",
         )
     )
 

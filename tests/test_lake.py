@@ -1,6 +1,7 @@
 """Building the lake and keeping it current."""
 
 import datetime as dt
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -200,3 +201,17 @@ def test_a_mass_event_is_not_paired_up(spark, unfriendly):
 def test_contests_paired_in_tiles_give_the_same_records(spark, awkward_dir, unfriendly):
     starts = read_table(spark, awkward_dir, RESULTS)
     assert_rows(repeated_meetings(starts, entrants_per_task=3), tuples(repeated_meetings(starts)))
+
+
+def test_more_pairs_get_more_tasks_rather_than_larger_ones(spark):
+    # Sixty athletes meet in four contests, which odd and even ids win in turn.
+    starts = spark.range(240).selectExpr(
+        "id DIV 60 AS contest_id", "id % 60 AS athlete_id", "int((id + id DIV 60) % 2) AS place"
+    )
+    meetings = repeated_meetings(starts, pairs_per_task=200)
+    rows = tuples(meetings.selectExpr("*", "spark_partition_id()"))
+    records = [(4, 0, 0, 4), (4, 2, 2, 0)]
+    expected = [(a, b, *records[(b - a) % 2]) for b in range(60) for a in range(b)]
+    assert_rows([row[:-1] for row in rows], expected)
+    loads = Counter(row[-1] for row in rows)
+    assert len(loads) > 16 and max(loads.values()) < len(rows) / 5
