@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,14 +65,25 @@ def doubtful_podiums(results: DataFrame) -> DataFrame:
     )
 
 
-def standing_results(messages: DataFrame) -> DataFrame:
-    """The results that stand in a topic, as silver rows: each key's last message, unless void."""
-    keyed = latest_per_key(messages.dropna(subset="msg_key"), ["msg_key"], ARRIVAL_ORDER)
-    standing = keyed.unionByName(messages.where("msg_key IS NULL"))
-    results = decode_results(standing, list(RESULT_FIELDS)).where("well_formed")
+def standing_results(
+    messages: DataFrame, columns: Sequence[str] = tuple(RESULT_TYPES)
+) -> DataFrame:
+    """The results that stand in a topic, as silver rows: each key's last message, unless void.
+
+    Messages are decoded where they lie, so only the chosen `columns` are parsed and shuffled.
+    """
+    wanted = {"timestamp" if name == "held_at" else name for name in (*columns, "result_id")}
+    fields = [name for name in RESULT_FIELDS if name in wanted]
+
+    def decoded(some: DataFrame) -> DataFrame:
+        results = decode_results(some, fields)
+        return results.select("msg_key", *ARRIVAL_ORDER, "well_formed", *fields)
+
+    keyed = latest_per_key(decoded(messages.dropna(subset="msg_key")), ["msg_key"], ARRIVAL_ORDER)
+    standing = keyed.unionByName(decoded(messages.where("msg_key IS NULL"))).where("well_formed")
     # Live results are not yet confirmed by the jury, so it is unknown whether they are verified.
     completed = {"held_at": as_instant("timestamp"), "verified": F.expr("boolean(NULL)")}
-    return to_silver(results.withColumns(completed).select(*RESULT_TYPES))
+    return to_silver(standing.select([completed.get(c, F.col(c)).alias(c) for c in columns]))
 
 
 def conflicting_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,5 +114,5 @@ def stream_contest_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def odds_settlement(spark: SparkSession, data_dir: str, terms: Terms = Terms()) -> DataFrame:
     """Settle the published odds against the results that stand, and give each sport's margin."""
-    standing = standing_results(read_table(spark, data_dir, RESULT_MESSAGES))
+    standing = standing_results(read_table(spark, data_dir, RESULT_MESSAGES), [*ENTRANT, "medal"])
     return settle_prices(stream_odds_adjustment(spark, data_dir, terms), standing)

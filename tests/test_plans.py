@@ -8,11 +8,13 @@ from podiumflow.domain import BIO, RESULTS
 from podiumflow.plans.athlete_features import athlete_form, head_to_head
 from podiumflow.plans.group_features import subtotals
 from podiumflow.plans.lake import gold_features, join_results_to_bio
+from podiumflow.plans.result_quality import standing_results
 from podiumflow.plans.silver import Silver
 from podiumflow.plans.topic_audits import topic_offset_gaps
 from podiumflow.sources.dataset import RESULT_MESSAGES, read_table
 from podiumflow.sources.payloads import decode_results
 from podiumflow.streaming.fallbacks import PEERS, nearest_subtotals
+from tests.compare import assert_rows, tuples
 
 pytestmark = pytest.mark.usefixtures("unfriendly")
 
@@ -74,3 +76,13 @@ def test_pairs_and_fallbacks_are_found_by_equi_joins(spark, awkward_dir, plan_of
     plan_of(head_to_head(spark, awkward_dir))
     gold = subtotals(stored_silver)
     plan_of(nearest_subtotals(gold.select(*PEERS), gold, min_rows=30))
+
+
+def test_standing_results_shuffle_no_message_bodies(spark, awkward_dir, plan_of):
+    messages, columns = read_table(spark, awkward_dir, RESULT_MESSAGES), ["athlete_id", "medal"]
+    whole, narrow = standing_results(messages), standing_results(messages, columns)
+    for results, unwanted in ((whole, "msg_value"), (narrow, "msg_value|sport")):
+        shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(results))
+        sorted_rows = re.findall(r"\) Sort\nInput .*", plan_of(results))
+        assert shuffled and sorted_rows and not re.search(unwanted, str(shuffled + sorted_rows))
+    assert_rows(narrow, tuples(whole.select(*columns).distinct()))
