@@ -48,19 +48,20 @@ def examples(silver: Silver) -> DataFrame:
     )
 
 
-def example_counts(silver: Silver) -> DataFrame:
-    """Examples counted, as `n` and `n_won`, per sport, year and profile.
+def example_counts(silver: Silver, by_year: bool = True) -> DataFrame:
+    """Examples counted, as `n` and `n_won`, per sport, profile and, if `by_year`, year.
 
     Training and testing need no more than this, and it grows far more slowly than the results.
     """
+    groups = ["sport", "held_year"] if by_year else ["sport"]
     starts = (
         _outcomes(silver)
-        .groupBy("athlete_id", "sport", "held_year", "country_noc")
+        .groupBy("athlete_id", *groups, "country_noc")
         .agg(F.expr("count(*) AS n"), F.expr("count_if(won) AS n_won"))
     )
     return (
         silver.join_counts(starts, count_copies(_builds(silver)))
-        .groupBy("sport", "held_year", *PROFILE)
+        .groupBy(*groups, *PROFILE)
         .agg(F.expr("sum(n * n_copies) AS n"), F.expr("sum(n_won * n_copies) AS n_won"))
     )
 

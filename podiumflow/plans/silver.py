@@ -14,6 +14,7 @@ from podiumflow.operators.joins import HotKeys, find_hot_keys, salted_join
 from podiumflow.session import fits_broadcast
 from podiumflow.sources.dataset import read_table
 from podiumflow.sources.lake import Lake
+from podiumflow.workspace import materialize
 
 RESULT_GROUP = ("sport", "medal", "country_noc")
 
@@ -58,6 +59,11 @@ class Silver:
         """The silver tables stored in a lake."""
         return cls(*(with_numeric_id(lake.read("silver", name)) for name in (RESULTS, BIO)))
 
+    def with_stored_bio(self) -> Silver:
+        """The same tables with the bio cleaned once and for all, for a job that reads it again."""
+        bronze = self._stored_results, self._stored_bio
+        return Silver(self.results, materialize(self.bio, "bio"), bronze)
+
     @cached_property
     def hot_athletes(self) -> HotKeys:
         """The ids that dominate the results."""

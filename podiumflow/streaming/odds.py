@@ -20,6 +20,7 @@ from podiumflow.operators.joins import salted_join
 from podiumflow.operators.messages import encode_messages
 from podiumflow.operators.ordered import latest_per_key
 from podiumflow.plans.silver import Silver
+from podiumflow.session import side_by_side
 from podiumflow.sources.dataset import RESULT_MESSAGES, read_table
 from podiumflow.sources.replay import in_batches, scratch_topic
 from podiumflow.sources.topics import ARRIVAL_ORDER, MESSAGE_ID, ReadableTopic, Topic
@@ -65,6 +66,7 @@ _MESSAGE_TYPES = {
 }
 _ENTRY_TYPES = _MESSAGE_TYPES | {"entered_on": "date", "stands": "boolean"}
 _CALENDAR = [*TEAM, "entered_on", "contest_id"]
+_TO_PRICE = [*ENTRANT, *TEAM, "model_chance", "entered_on", "stands"]
 
 
 @dataclass(frozen=True)
@@ -186,7 +188,9 @@ class OddsBook:
             arrived.selectExpr("*", "1 AS n")
         )
         in_order = f"OVER (PARTITION BY {', '.join(_RESULT)}, n ORDER BY day)"
-        return latest_per_key(versions, [*_RESULT, "n", "day"], ARRIVAL_ORDER).selectExpr(
+        # A result has a few rows per day at most. This one shuffle also serves `_enter`.
+        by_result = versions.repartition(*_RESULT)
+        return latest_per_key(by_result, [*_RESULT, "n", "day"], ARRIVAL_ORDER).selectExpr(
             "*", f"min(day) {in_order} AS entered_on", f"lead(day) {in_order} AS replaced_on"
         )
 
@@ -210,9 +214,10 @@ class OddsBook:
         return self._entries.read_batch(batch_no).select("contest_id").union(outdated).distinct()
 
     def _price(self, contests: DataFrame, batch_no: int) -> None:
-        entries = self._entries.read(only=contests)
+        entries = self._entries.read(only=contests).select(*_TO_PRICE, *ARRIVAL_ORDER)
+        last_entries = latest_per_key(entries, ENTRANT, ["stands", *ARRIVAL_ORDER])
         with (
-            cached(latest_per_key(entries, ENTRANT, ["stands", *ARRIVAL_ORDER])) as entrants,
+            cached(last_entries.select(*_TO_PRICE)) as entrants,
             cached(self._form.with_form(entrants.where("stands"))) as fields,
         ):
             prices = price_fields(fields, self._terms).unionByName(
@@ -229,9 +234,13 @@ def stream_odds_adjustment(
     Returns each standing entrant's last price: the `model_chance` and `form` that it starts from,
     the `medal_chance` within the field, and the `decimal_odds` on offer.
     """
-    silver = Silver.from_dataset(spark, data_dir)
-    models = trained_store(spark, example_counts(silver)).read()
-    results = in_batches(read_table(spark, data_dir, RESULT_MESSAGES), n_batches)
+    silver = Silver.from_dataset(spark, data_dir).with_stored_bio()
+    inputs = {
+        "models": lambda: trained_store(spark, example_counts(silver, by_year=False)).read(),
+        "results": lambda: in_batches(read_table(spark, data_dir, RESULT_MESSAGES), n_batches),
+        "profiles": lambda: athlete_profiles(silver),
+    }
+    prepared = side_by_side(spark, lambda name: inputs[name](), list(inputs))
     book = OddsBook(spark, scratch_folder(spark, "odds"), terms)
-    book.follow(results, athlete_profiles(silver), models, scratch_topic(spark)).drain()
+    book.follow(**prepared, topic=scratch_topic(spark)).drain()
     return book.read()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from podiumflow.operators.messages import encode_messages
-from podiumflow.sources.versioned import BatchLog
+from podiumflow.sources.versioned import BatchLog, KeyedTable
 from podiumflow.streaming.job import StreamJob
 from podiumflow.streaming.landing import load_new_results, silver_results_log
 from podiumflow.streaming.lookups import build_totals, join_athletes, live_results
@@ -72,3 +72,14 @@ def test_a_small_load_opens_only_its_own_period_of_a_long_history(spark, tmp_pat
     opened = [folder.rpartition("=")[2] for read in reads.call_args_list for folder in read.args[1]]
     assert len({piece.partition("_")[0] for piece in opened}) == 1 and len(opened) <= 4
     assert len(silver.versions()) <= 5 and silver.read().count() == 12 + 19
+
+
+def test_stored_rows_are_narrowed_to_the_wanted_keys_and_then_sorted_once(spark, tmp_path, capsys):
+    stored = KeyedTable(spark, f"{tmp_path}/stored", {"id": "bigint", "note": "string"}, ["id"])
+    stored.upsert(spark.range(100).selectExpr("nullif(id, 0) AS id", "'old' AS note"), 0)
+    stored.upsert(spark.range(2).selectExpr("nullif(id, 0) AS id", "'new' AS note"), 1)
+    rows = stored.read(only=spark.range(3).selectExpr("nullif(id, 0) AS id"))
+    rows.explain()
+    above_the_join, _, below_the_join = capsys.readouterr().out.partition("LeftSemi")
+    assert above_the_join.count("Sort [") == 1 and "Sort" not in below_the_join
+    assert_rows(rows, [(None, "new"), (1, "new"), (2, "old")])
