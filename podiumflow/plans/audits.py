@@ -10,38 +10,57 @@ from pyspark.sql import functions as F
 from podiumflow.domain import BIO, GROUP, MEASURES, RESULTS
 from podiumflow.functions.text import fully_normalized, normalized, quoted
 from podiumflow.operators.cleaning import clean_text, text_columns
-from podiumflow.operators.reshaping import union_labelled
+from podiumflow.operators.joins import find_hot_keys
+from podiumflow.operators.reshaping import union_all, union_labelled
 from podiumflow.operators.sketches import heavy_values
 from podiumflow.plans.measures import totals_by_stream_rules
 from podiumflow.plans.silver import Silver
+from podiumflow.session import tasks_for
 from podiumflow.sources.dataset import read_table
 
 KEY_COLUMNS = {RESULTS: ("sport", "medal", "country_noc"), BIO: ("sex", "country_noc")}
+_VALUES_PER_TASK = 500_000
 
 
-def _count_values(table: DataFrame) -> DataFrame:
-    """How often each `value` occurs in each column, as text, from one pass over the table."""
+def _count_values(table: DataFrame, values_per_task: int = _VALUES_PER_TASK) -> DataFrame:
+    """How often each `value` occurs in each column, as text.
+
+    Columns are read and counted one by one, so `table` should be a stored one. The counts are
+    exact; an estimate of each column's distinct values only decides how many tasks share them.
+    """
     # Local time repeats an hour each year, so instants are told apart by their microseconds.
-    as_text = {"timestamp": "string(unix_micros({0})) AS {0}"}
-    columns = [
-        as_text.get(kind, "string({0}) AS {0}").format(quoted(name)) for name, kind in table.dtypes
-    ]
-    return (
-        table.selectExpr(*columns)
-        .unpivot([], None, "column_name", "value")
-        .groupBy("column_name", "value")
-        .agg(F.expr("count(*) AS n"))
-    )
+    as_key = {"timestamp": "unix_micros({})", "bigint": "{}"}
+    keys = {
+        name: as_key.get(kind, "string({})").format(quoted(name)) for name, kind in table.dtypes
+    }
+    estimates = table.selectExpr(*(f"approx_count_distinct({key}, 0.15)" for key in keys.values()))
+    counts = {
+        name: _count_column(table.selectExpr(f"{key} AS value"), n_values, values_per_task)
+        for (name, key), n_values in zip(keys.items(), estimates.first())
+    }
+    return union_labelled(counts, "column_name")
+
+
+def _count_column(values: DataFrame, n_values: int, values_per_task: int) -> DataFrame:
+    """Count about `n_values` different values, in tasks that each hold a limited number of them."""
+    parts = [values]
+    if n_values > values_per_task:
+        # Hot values are counted where they are read; the others are dealt out first.
+        is_hot = F.expr(find_hot_keys(values, ["value"]).pieces_sql()) > 1
+        n_tasks = tasks_for(values.sparkSession, n_values, values_per_task)
+        parts = [values.where(is_hot), values.where(~is_hot).repartition(n_tasks, "value")]
+    counts = union_all(part.groupBy("value").agg(F.expr("count(*) AS n")) for part in parts)
+    return counts.selectExpr("string(value) AS value", "n")
 
 
-def profile_columns(table: DataFrame) -> DataFrame:
+def profile_columns(table: DataFrame, values_per_task: int = _VALUES_PER_TASK) -> DataFrame:
     """Per column its nulls and exact distinct values, and for text what cleaning would change."""
     # A row that counts nothing keeps each column in the profile of an empty table.
     placeholders = table.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(table.columns)), F.expr("string(NULL)"), F.expr("0L")
     )
     return (
-        _count_values(table)
+        _count_values(table, values_per_task)
         .union(placeholders)
         .withColumn("cleaned", normalized("value"))
         .groupBy("column_name", F.col("column_name").isin(text_columns(table)).alias("is_text"))
