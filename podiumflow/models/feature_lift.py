@@ -84,12 +84,19 @@ def compare_feature_sets(
     """Per sport and set of `FEATURE_GROUPS`, how a model of the earlier years does in the later."""
     entries = as_counts(materialize(entries, "entries"))
     keys = ["sport", "feature_set"]
-    n_features = sum(map(len, FEATURE_GROUPS.values()))
-    cells = _with_each_set(entries, feature_sets)
+    groups, features = zip(*((group, sql) for group, own in FEATURE_GROUPS.items() for sql in own))
+    n_features = len(features)
+    positions = {
+        name: [i for i, group in enumerate(groups) if group in used]
+        for name, used in feature_sets.items()
+    }
+    cells = entries.selectExpr(
+        "*", f"array({', '.join(features)}) AS features", "0D AS offset", "1D AS penalty"
+    )
     is_earlier = F.year("held_on") < first_test_year
-    models = fit_logistic(cells.where(is_earlier), keys, n_features).drop("n_won")
+    models = fit_logistic(cells.where(is_earlier), ["sport"], n_features, feature_sets=positions)
     predicted = materialize(
-        salted_join(cells.where(~is_earlier), models, keys).selectExpr(
+        salted_join(cells.where(~is_earlier), models.drop("n_won"), ["sport"]).selectExpr(
             *keys, "n_examples", "n", "n_won", f"{probability_sql(n_features)} AS probability"
         ),
         "predicted",
@@ -101,21 +108,6 @@ def compare_feature_sets(
     )
 
 
-def _with_each_set(entries: DataFrame, feature_sets: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Each entry once per set. A feature that is left out is zero, and so is its coefficient."""
-
-    def of_set(name: str, used: Sequence[str]) -> str:
-        features = (
-            sql if group in used else "0D"
-            for group, members in FEATURE_GROUPS.items()
-            for sql in members
-        )
-        return f"struct('{name}' AS feature_set, array({', '.join(features)}) AS features)"
-
-    sets = ", ".join(of_set(name, used) for name, used in feature_sets.items())
-    return entries.selectExpr("*", f"inline(array({sets}))", "0D AS offset", "1D AS penalty")
-
-
 def entry_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each entrant's build, field and form before the contest beside their outcome."""
     return features_before_each_contest(Silver.from_dataset(spark, data_dir))

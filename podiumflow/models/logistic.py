@@ -8,7 +8,7 @@ examples, for all such models in the same pass.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -39,31 +39,54 @@ def probability_sql(n_features: int) -> str:
 
 
 def fit_logistic(
-    cells: DataFrame, keys: Sequence[str], n_features: int, cells_per_task: int = 100_000
+    cells: DataFrame,
+    keys: Sequence[str],
+    n_features: int,
+    cells_per_task: int = 100_000,
+    feature_sets: Mapping[str, Sequence[int]] | None = None,
 ) -> DataFrame:
     """Per non-null key, the `coefficients` that minimise log loss + `penalty` / 2 * their squares.
 
     A cell stands for `n` equal examples, `n_won` of them positive, with an array of `features`
     and a fixed `offset` to their log-odds. `penalty` must be positive and the same within a key.
     Also returns each model's `n_examples` and `n_won`.
+
+    With `feature_sets`, which name positions in `features`, a key gets a model per `feature_set`,
+    all from one copy of its cells. A feature that is left out has a coefficient of zero.
     """
-    cells = materialize(cells.select(*keys, "features", "offset", "n", "n_won", "penalty"), "cells")
+    sets = {"all": range(n_features)} if feature_sets is None else feature_sets
+    masks = {name: [float(i in used) for i in range(n_features)] for name, used in sets.items()}
+    # Every step reads the cells again, which is far cheaper for plain columns than for an array.
+    x = [f"_x{i}" for i in range(n_features)]
+    flat = (f"double(features[{i}]) AS {name}" for i, name in enumerate(x))
+    cells = materialize(cells.selectExpr(*keys, *flat, "offset", "n", "n_won", "penalty"), "cells")
     # The models are fewer than the cells, so they are broadcast whenever the cells could be.
     hot = hot_keys_for_join(cells, cells, keys)
-    sizes = cells.groupBy(*keys).agg(
+    totals = cells.groupBy(*keys).agg(
         F.expr("sum(n) AS n_examples"),
         F.expr("sum(n_won) AS n_won"),
         F.expr("max(penalty) AS penalty"),
         F.expr(f"ceil(count(*) / {cells_per_task}) AS n_shares"),
     )
+    # Once Spark knows how small this is, it picks each first share without shuffling the others.
+    sizes = materialize(totals, "sizes")
     first_share = salted_join(cells, sizes.select(*keys, "n_shares"), keys, hot=hot).where(
-        "pmod(xxhash64(features, offset, n, n_won), n_shares) = 0"
+        f"pmod(xxhash64({', '.join(x)}, offset, n, n_won), n_shares) = 0"
     )
-    key_types = {name: kind for name, kind in cells.dtypes if name in keys}
+
+    def fit_each_set(key: tuple, share: pd.DataFrame) -> pd.DataFrame:
+        features = share[x].to_numpy()
+        fits = ((name, _fit_share(share, features * used)) for name, used in masks.items())
+        return pd.DataFrame([(*key, *fit) for fit in fits])
+
+    key_types = {name: dict(cells.dtypes)[name] for name in keys} | {"_set": "string"}
     starts = first_share.groupBy(*keys).applyInPandas(
-        _fit_share, ddl(key_types | {"start": "array<double>"})
+        fit_each_set, ddl(key_types | {"start": "array<double>"})
     )
-    models = sizes.join(starts, list(keys), "left").selectExpr(
+    each_set = (F.struct(F.lit(name), F.lit(used)) for name, used in masks.items())
+    wanted = sizes.select("*", F.inline(F.array(*each_set)).alias("_set", "_used"))
+    model_keys = list(key_types)
+    models = wanted.join(starts, model_keys, "left").selectExpr(
         "* EXCEPT (n_shares, start)",
         f"nvl(start, array_repeat(0D, {n_features})) AS coefficients",
         "coefficients AS best",
@@ -72,15 +95,16 @@ def fit_logistic(
     )
 
     finished = []
+    labels = keys if feature_sets is None else [*keys, "_set AS feature_set"]
     for _ in range(MAX_STEPS):
         models = materialize(models, "models")
         finished.append(models.where("converged"))
         models = models.where("NOT converged")
         if models.isEmpty():
-            return union_all(finished).select(*keys, "n_examples", "n_won", "coefficients")
-        scored = salted_join(cells, models.select(*keys, "coefficients"), keys, hot=hot)
-        derivatives = _derivatives(scored, keys, n_features)
-        models = models.join(derivatives, list(keys)).mapInPandas(_step_each, models.schema)
+            return union_all(finished).selectExpr(*labels, "n_examples", "n_won", "coefficients")
+        scored = salted_join(cells, models.select(*model_keys, "coefficients"), keys, hot=hot)
+        derivatives = _derivatives(scored, model_keys, x)
+        models = models.join(derivatives, model_keys).mapInPandas(_step_each, models.schema)
     raise ArithmeticError(f"A logistic regression did not converge in {MAX_STEPS} steps.")
 
 
@@ -99,9 +123,9 @@ def _newton_step(model: dict, log_loss: float, gradient: np.ndarray, hessian: np
     }
 
 
-def _fit_share(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-    """Solve one model on a share of its cells, weighted to stand for all of them."""
-    x, offset = np.stack(cells["features"]), cells["offset"].to_numpy()
+def _fit_share(cells: pd.DataFrame, x: np.ndarray) -> np.ndarray:
+    """Solve one model on a share of its cells with features `x`, weighted to stand for them all."""
+    offset = cells["offset"].to_numpy()
     n, won = ((cells[count] * cells["n_shares"]).to_numpy(float) for count in ("n", "n_won"))
     penalty = cells["penalty"].iloc[0]
     model = dict(coefficients=np.zeros(x.shape[1]), penalty=penalty, best_loss=np.inf)
@@ -118,19 +142,22 @@ def _fit_share(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
         moved = np.abs(x @ (model["coefficients"] - model["best"])).max()
         if model["converged"] and moved < STEP_TOLERANCE:
             break
-    return pd.DataFrame([(*key, model["coefficients"])])
+    return model["coefficients"]
 
 
 def _step_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Take a `_newton_step` for each row of a model and its `_derivatives`."""
     for models in batches:
-        sums = models.pop("log_loss"), models.pop("gradient"), map(np.stack, models.pop("hessian"))
+        used = models["_used"]
+        gradients = map(np.multiply, models.pop("gradient"), used)
+        hessians = (np.stack(h) * np.outer(u, u) for h, u in zip(models.pop("hessian"), used))
+        sums = models.pop("log_loss"), gradients, hessians
         yield pd.DataFrame(map(_newton_step, models.to_dict("records"), *sums))
 
 
-def _derivatives(scored: DataFrame, keys: Sequence[str], n_features: int) -> DataFrame:
+def _derivatives(scored: DataFrame, keys: Sequence[str], x: Sequence[str]) -> DataFrame:
     """Each model's `log_loss`, `gradient` and `hessian` at its coefficients, without penalty."""
-    x = [f"features[{i}]" for i in range(n_features)]
+    log_odds = " + ".join(["offset", *(f"{name} * coefficients[{i}]" for i, name in enumerate(x))])
 
     def array(items) -> str:
         return f"array({', '.join(items)})"
@@ -138,7 +165,7 @@ def _derivatives(scored: DataFrame, keys: Sequence[str], n_features: int) -> Dat
     # With the factors in a fixed order, Spark sums each mirrored pair of entries once.
     hessian = array(array(f"sum(curvature * {min(a, b)} * {max(a, b)})" for b in x) for a in x)
     return (
-        scored.selectExpr("*", f"{log_odds_sql(n_features)} AS z", "1 / (1 + exp(-z)) AS p")
+        scored.selectExpr("*", f"{log_odds} AS z", "1 / (1 + exp(-z)) AS p")
         .selectExpr("*", "n * p - n_won AS residual", "n * p * (1 - p) AS curvature")
         .groupBy(*keys)
         .agg(

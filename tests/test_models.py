@@ -282,3 +282,23 @@ def test_an_absurd_weight_hardly_tilts_a_line_and_a_rare_sex_borrows_one(spark):
     rows = [*men * 5, (50, "male", "", "180", "1e300"), (51, None, "", "190", None)]
     predicted = predict_weights(bio(spark, *rows)).where("athlete_id >= 50")
     assert_rows(predicted.select("athlete_id", "predicted_weight"), [(50, 80.0), (51, 90.0)], 0.01)
+
+
+@pytest.mark.parametrize("cells_per_task", [100, 1000])
+def test_feature_sets_are_fitted_from_one_copy_of_the_cells(spark, cells_per_task):
+    random = np.random.default_rng(5)
+    x = np.column_stack([np.ones(300), random.normal(size=(300, 2))])
+    won = random.random(300) < brute_force.chances(x, np.array([-1, 1, 0.5]))
+    rows = [("judo", *row[1:], int(w)) for row, w in zip(x, won)]
+    cells = table(spark, "key string, a double, b double, n_won bigint", rows).selectExpr(
+        "*", "array(1D, a, b) AS features", "0D AS offset", "1L AS n", "1D AS penalty"
+    )
+    sets = {"without a": [0, 2], "all": [0, 1, 2]}
+    fitted = fit_logistic(cells, ["key"], 3, cells_per_task, feature_sets=sets)
+    for _, name, n_examples, n_won, coefficients in tuples(fitted):
+        used, expected = sets.pop(name), np.zeros(3)
+        expected[used] = brute_force.ridge_logistic(x[:, used], won)
+        assert coefficients == pytest.approx(expected, abs=1e-8)
+        assert list(np.flatnonzero(coefficients)) == used
+        assert (n_examples, n_won) == (300, won.sum())
+    assert not sets
