head_to_head: shuffle entries once for each step

Symptom: head_to_head shuffled about ten times the bytes of the results table.
Evidence: On 0.04 GB it wrote and read 454 MB. Entries crossed two shuffles by contest, three by athlete and two by tile, and the meetings were scattered row by row (176 MB).
Fix: Each step shares one shuffle of the entries, and meetings are dealt by the contest they look up, so they compress better. Crowded contests and hot athletes are still spread, and no broadcast is forced.
Effect: at 1 GB of input CPU 1004 -> 738 s, shuffle 5.98 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.19 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 218 -> 252 MB; at 6 GB of input CPU 3532 -> 3043 s, shuffle 38.16 -> 16.56 GB, spill 16.28 -> 3.13 GB, read 9.00 -> 7.12 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 1376 -> 906 MB; with hot keys, at 1 GB of input CPU 917 -> 721 s, shuffle 6.41 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.06 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 210 -> 185 MB.

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from podiumflow.domain import MEASURES, RESULTS, WON
 from podiumflow.functions.times import utc_date
-from podiumflow.operators.joins import hot_keys_for_join, salted_join
+from podiumflow.operators.joins import PIECES_PER_TASK, HotKeys, hot_keys_for_join, salted_join
+from podiumflow.operators.ordered import earliest_per_key
 from podiumflow.plans.silver import Silver, to_silver
 from podiumflow.session import tasks_for
 from podiumflow.sources.dataset import read_table
@@ -89,29 +90,30 @@ def repeated_meetings(
     The pairs are counted before they are made, and get as many tasks as their number calls for.
     """
     placed = results.dropna(subset=["contest_id", "athlete_id", "place"])
-    best = placed.groupBy("contest_id", "athlete_id").agg(F.expr("min(place) AS place"))
-    sizes = placed.groupBy("contest_id").agg(F.expr("count(*) AS size"))
-    hot_contests = hot_keys_for_join(placed, sizes, ["contest_id"])
-    places = materialize(salted_join(best, sizes, ["contest_id"], hot=hot_contests), "places")
+    places = materialize(_best_places(placed), "places")
     hot_athletes = hot_keys_for_join(places, places, ["athlete_id"])
-    largest = places.groupBy("athlete_id").agg(
-        F.expr("max(struct(size, contest_id, place)) AS largest")
-    )
-    searched = materialize(
-        salted_join(places, largest, ["athlete_id"], hot=hot_athletes).where(
-            "contest_id != largest.contest_id"
-        ),
-        "searched",
-    )
+    searched = materialize(_outside_largest_contest(places, hot_athletes), "searched")
     fields = searched.groupBy("contest_id").agg(F.expr("count(*) AS n"))
     (n_pairs,) = fields.selectExpr("nvl(sum(n * (n - 1) / 2), 0)").first()
-    n_tasks = tasks_for(results.sparkSession, n_pairs + places.count(), pairs_per_task)
+    n_rows = n_pairs + places.count()
+    n_tasks = tasks_for(results.sparkSession, n_rows, pairs_per_task)
+
+    # Dealt by contest alone, a rival's meetings stay side by side and compress well. Only a crowded
+    # contest is spread by athlete, and only there is a hot athlete's place copied to several tasks.
+    crowded = _crowded_sql(searched, n_rows, n_tasks)
+    n_salts = f"IF({crowded}, least({hot_athletes.pieces_sql()}, {n_tasks}), 1)"
+    first_task = f"hash(contest_id, IF({crowded}, athlete_id, NULL))"
+
+    def dealt(rows: DataFrame, salt: str) -> DataFrame:
+        task = f"nvl(int(pmod({first_task} + bigint(salt), {n_tasks})), 0) AS task"
+        salted = rows.selectExpr("*", f"{salt} AS salt")
+        return salted.selectExpr(task, "* EXCEPT (salt)").repartitionById(n_tasks, "task")
+
     # All meetings of a pair ask for the same place, so one shuffle serves to count and to look up.
-    lookup = ["contest_id", "athlete_id", "salt"]
+    lookup = ["contest_id", "athlete_id", "task"]
+    meetings = _meetings(searched, entrants_per_task, n_tasks)
     records = (
-        _meetings(searched, entrants_per_task, n_tasks)
-        .selectExpr("*", f"{hot_athletes.salt_sql(['rival_id'])} AS salt")
-        .repartition(n_tasks, *lookup)
+        dealt(meetings, salt=f"pmod(xxhash64(rival_id), {n_salts})")
         .groupBy(*lookup, "rival_id", "rival_place")
         .agg(
             F.expr("count(*) AS n_meetings"),
@@ -119,8 +121,8 @@ def repeated_meetings(
             F.expr("count_if(lead < 0) AS losses"),
         )
     )
-    salts = f"explode(sequence(0, {hot_athletes.pieces_sql()} - 1)) AS salt"
-    salted_places = places.selectExpr("* EXCEPT (size)", salts).repartition(n_tasks, *lookup)
+    salts = f"explode(sequence(0, {n_salts} - 1))"
+    salted_places = dealt(places.select("contest_id", "athlete_id", "place"), salts)
     return (
         records.join(salted_places.hint("shuffle_hash"), lookup, "left")
         .selectExpr(
@@ -142,38 +144,78 @@ def repeated_meetings(
     )
 
 
+def _best_places(placed: DataFrame) -> DataFrame:
+    """Each athlete's best place in each contest, with the contest's `size` in rows."""
+    entries = placed.select("contest_id", "athlete_id", "place")
+    sizes = entries.groupBy("contest_id").agg(F.expr("count(*) AS size"))
+    hot_contests = hot_keys_for_join(entries, sizes, ["contest_id"])
+    if not hot_contests.pieces:
+        # No contest has to be split, so one shuffle serves to drop repeats and to join.
+        entries = entries.repartition("contest_id")
+    best = earliest_per_key(entries, ["contest_id", "athlete_id"], ["place"])
+    return salted_join(best, sizes, ["contest_id"], hot=hot_contests)
+
+
+def _outside_largest_contest(places: DataFrame, hot_athletes: HotKeys) -> DataFrame:
+    """All but each athlete's place in their largest contest, which is added as `largest_*`.
+
+    A hot athlete's career is split over tasks, so none of it is left out and those are null.
+    """
+    piece = hot_athletes.salt_sql(["contest_id"])
+    career = f"PARTITION BY athlete_id, {piece} ORDER BY size DESC, contest_id DESC"
+    is_hot = f"{hot_athletes.pieces_sql()} > 1"
+    largest = (
+        f"IF({is_hot}, NULL, first({name}) OVER ({career})) AS largest_{name}"
+        for name in ("size", "contest_id", "place")
+    )
+    return places.selectExpr("*", *largest).where("contest_id IS DISTINCT FROM largest_contest_id")
+
+
+def _crowded_sql(searched: DataFrame, n_rows: float, n_tasks: int) -> str:
+    """An SQL test of whether a contest may be looked up more often than one piece of work allows.
+
+    Only the most crowded are listed, as many as there are pieces at most. This only spreads work.
+    """
+    n_pieces = n_tasks * PIECES_PER_TASK
+    # An entry gives no more meetings than its contest has rows.
+    loads = searched.groupBy(F.expr("xxhash64(largest_contest_id) AS key")).agg(
+        F.expr("sum(size) AS n_lookups")
+    )
+    crowded = loads.where(f"n_lookups > {n_rows / n_pieces}D").orderBy(F.desc("n_lookups"))
+    keys = ", ".join(f"{key}L" for key, _ in crowded.take(n_pieces))
+    return f"xxhash64(contest_id) IN ({keys})" if keys else "false"
+
+
 def _meetings(searched: DataFrame, entrants_per_task: int, n_tasks: int) -> DataFrame:
     """A row per meeting in the searched entries; a large contest is paired tile by tile.
 
     `lead` is positive if the athlete beat the rival. A missed meeting can only be in the smaller
     of their largest contests: that is `contest_id`, and the rival is the one whose largest it is.
+    It is null if neither had a contest left out.
     """
     n_shares = f"least(ceil(size / {entrants_per_task}), {_MAX_SHARES})"
     entrants = searched.selectExpr(
         "contest_id",
-        "struct(largest, athlete_id AS athlete, place) AS entrant",
+        """struct(largest_size IS NULL AS is_hot, largest_size, largest_contest_id, largest_place,
+            athlete_id, place) AS entrant""",
         f"nvl(pmod(xxhash64(athlete_id), {n_shares}), 0) AS share",
-        f"{n_shares} - 1 AS last_share",
-    )
-    # Of a tile and its mirror image only the one with `low` <= `high` is built.
-    ones = entrants.selectExpr(
-        "contest_id", "entrant AS one", "share AS low", "explode(sequence(share, last_share)) high"
-    )
-    others = entrants.selectExpr(
-        "contest_id", "entrant AS other", "explode(sequence(0, share)) AS low", "share AS high"
+        f"explode(sequence(0, {n_shares} - 1)) AS facing",
     )
+    # A tile holds the entrants of both its shares, so one shuffle serves both sides of the join.
     tile = ["contest_id", "low", "high"]
+    tiles = entrants.selectExpr(
+        "contest_id", "least(share, facing) low", "greatest(share, facing) high", "share", "entrant"
+    ).repartition(n_tasks, *tile)
     return (
-        ones.repartition(n_tasks, *tile)
-        .join(others.repartition(n_tasks, *tile), tile)
-        .where("low < high OR one.athlete < other.athlete")
-        .selectExpr("greatest(one, other) AS own", "least(one, other) AS rival")
+        tiles.toDF(*tile, "rival_share", "rival")
+        .join(tiles.toDF(*tile, "own_share", "own"), tile)
+        .where("(low = high OR rival_share != own_share) AND rival < own")
         .selectExpr(
-            "rival.largest.contest_id AS contest_id",
-            "own.athlete AS athlete_id",
-            "rival.athlete AS rival_id",
-            "rival.largest.place AS rival_place",
-            "int(own.place < rival.place) - int(own.place > rival.place) AS lead",
+            "rival.largest_contest_id AS contest_id",
+            "rival.athlete_id AS rival_id",
+            "rival.largest_place AS rival_place",
+            "tinyint(own.place < rival.place) - tinyint(own.place > rival.place) AS lead",
+            "own.athlete_id AS athlete_id",
         )
     )
 

@@ -1,7 +1,8 @@
 """Building the lake and keeping it current."""
 
 import datetime as dt
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 from pathlib import Path
 
 import pytest
@@ -215,3 +216,29 @@ def test_more_pairs_get_more_tasks_rather_than_larger_ones(spark):
     assert_rows([row[:-1] for row in rows], expected)
     loads = Counter(row[-1] for row in rows)
     assert len(loads) > 16 and max(loads.values()) < len(rows) / 5
+
+
+def test_records_skip_nulls_and_take_the_best_of_repeated_rows(spark, unfriendly):
+    columns = "contest_id athlete_id place"
+    placed = [(1, 1, 3), (1, 1, 1), (1, 2, 2), (1, 2, 2), (2, 1, 4), (2, 2, 4), (2, 3, 1)]
+    unusable = [(None, 1, 1), (None, 3, 2), (1, None, 1), (2, None, 1), (1, 3, None)]
+    starts = results(spark, columns, *placed, *unusable)
+    assert_rows(repeated_meetings(starts), [(1, 2, 2, 1, 0, 1)])
+    assert_rows(repeated_meetings(results(spark, columns, *unusable)), [])
+    assert_rows(repeated_meetings(results(spark, columns)), [])
+
+
+@pytest.mark.parametrize("mass_entrants", [0, 400])
+def test_hot_athletes_miss_no_meeting_and_count_none_twice(spark, unfriendly, mass_entrants):
+    # Athletes 0 and 1 enter every contest, each time with two or three of forty others.
+    fields = {c: {0, 1, 2 + c % 40, 2 + c * 3 % 40, 2 + c * c % 37} for c in range(150)}
+    fields[-1] = set(range(mass_entrants))
+    places = {(c, a): (c * 7 + a * a + c * a) % 5 for c, field in fields.items() for a in field}
+    leads = defaultdict(list)
+    for c, field in fields.items():
+        for a, b in combinations(sorted(field), 2):
+            leads[a, b].append((places[c, a] < places[c, b]) - (places[c, a] > places[c, b]))
+    expected = [(*pair, len(met), *map(met.count, (1, -1, 0))) for pair, met in leads.items()]
+    starts = results(spark, "contest_id athlete_id place", *((*k, p) for k, p in places.items()))
+    meetings = repeated_meetings(starts, entrants_per_task=100)
+    assert_rows(meetings, [record for record in expected if record[2] >= 2])

@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from podiumflow.domain import BIO, RESULTS
-from podiumflow.plans.athlete_features import athlete_form, head_to_head
+from podiumflow.plans.athlete_features import athlete_form, head_to_head, repeated_meetings
 from podiumflow.plans.group_features import subtotals
 from podiumflow.plans.lake import gold_features, join_results_to_bio
 from podiumflow.plans.result_quality import standing_results
@@ -31,6 +32,19 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def written_plans(monkeypatch, plan_of) -> list[str]:
+    """The plan of every Parquet write during a test, in order."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **named):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **named)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
 @pytest.fixture
 def stored_silver(spark, awkward_dir):
     return Silver(*(read_table(spark, awkward_dir, name) for name in (RESULTS, BIO)))
@@ -78,6 +92,21 @@ def test_pairs_and_fallbacks_are_found_by_equi_joins(spark, awkward_dir, plan_of
     plan_of(nearest_subtotals(gold.select(*PEERS), gold, min_rows=30))
 
 
+def test_entries_are_shuffled_once_for_each_step_of_the_pairing(spark, plan_of, written_plans):
+    # Each of 500 clubs of four athletes holds three contests.
+    starts = spark.range(6000).selectExpr(
+        "id DIV 4 AS contest_id", "id % 2000 AS athlete_id", "int(id % 4) AS place"
+    )
+    records = repeated_meetings(starts).selectExpr("*", "spark_partition_id() AS task")
+    rows = records.collect()
+    # Two bring the entries and the sizes together by contest, one the entries by athlete.
+    assert [steps(plan, "Exchange") for plan in written_plans] == [2, 1]
+    as_run, _, _ = plan_of(records).partition("== Initial Plan ==")
+    assert as_run.count("- Exchange") == 3 and as_run.count("- ReusedExchange") == 1
+    # The pairs of a club look up the same contest, so they are counted in the same task.
+    assert len(rows) == 500 * 6 and len({(row.athlete_a // 4, row.task) for row in rows}) == 500
+
+
 def test_standing_results_shuffle_no_message_bodies(spark, awkward_dir, plan_of):
     messages, columns = read_table(spark, awkward_dir, RESULT_MESSAGES), ["athlete_id", "medal"]
     whole, narrow = standing_results(messages), standing_results(messages, columns)
