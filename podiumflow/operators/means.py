@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from podiumflow.operators.joins import HotKeys, salted_join
+
 
 @dataclass(frozen=True)
 class Means:
@@ -49,17 +51,23 @@ class Means:
         fact_groups: Sequence[str],
         dimension_groups: Sequence[str],
         times: str = "1",
+        hot: HotKeys | None = None,
     ) -> DataFrame:
         """Totals of the dimension's measures over the inner join of the two, by all groups.
 
         Each side is reduced to one row per key and group before the join, so a hot key brings
         no more rows to it than there are groups, and repeats multiply as numbers, not as rows.
         Each fact counts `times` over.
+
+        Where a key has few facts in each group, counting them costs a shuffle and saves little.
+        Given their `hot` keys, the facts go to the join uncounted, with those keys split.
         """
-        fact_counts = facts.groupBy(key, *fact_groups).agg(F.expr(f"sum({times}) AS n_facts"))
         dimension_totals = dimension.groupBy(key, *dimension_groups).agg(*self.totals())
-        return (
-            fact_counts.join(dimension_totals, key)
-            .groupBy(*fact_groups, *dimension_groups)
-            .agg(*self.merged(times="n_facts"))
-        )
+        if hot is None:
+            fact_counts = facts.groupBy(key, *fact_groups).agg(F.expr(f"sum({times}) AS n_facts"))
+            joined = fact_counts.join(dimension_totals, key)
+        else:
+            weighted = facts.withColumn("n_facts", F.expr(times))
+            fact_rows = weighted.drop(*dimension_groups, *self.total_types)
+            joined = salted_join(fact_rows, dimension_totals, [key], hot=hot)
+        return joined.groupBy(*fact_groups, *dimension_groups).agg(*self.merged(times="n_facts"))

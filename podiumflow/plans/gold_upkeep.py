@@ -20,7 +20,7 @@ from podiumflow.domain import (
 )
 from podiumflow.functions.times import utc_year
 from podiumflow.operators.cleaning import clean_text, respell, with_doubles
-from podiumflow.operators.joins import null_safe_join, rows_missing_from, salted_join
+from podiumflow.operators.joins import HotKeys, null_safe_join, rows_missing_from, salted_join
 from podiumflow.plans.athlete_history import RECORD, last_changes, surviving_ids
 from podiumflow.plans.lake import TABLES, write_silver
 from podiumflow.plans.silver import RESULT_GROUP, Silver, to_silver, with_numeric_id
@@ -198,7 +198,9 @@ class YearlyGold:
 
     def write_all(self, silver: Silver, run_no: int) -> None:
         """Replace the whole table."""
-        rows = _yearly_features(silver.results, silver.bio, run_no).hint("rebalance", "held_year")
+        # An athlete has too few results per year and group to repay a shuffle that counts them.
+        features = _yearly_features(silver.results, silver.bio, run_no, silver.hot_athletes)
+        rows = features.hint("rebalance", "held_year")
         rows.write.parquet(self._path, mode="overwrite", partitionBy="held_year")
 
     def rebuild_year(self, silver: Silver, year: int, run_no: int) -> None:
@@ -214,9 +216,11 @@ class YearlyGold:
         return self._spark.read.schema(ddl(types)).parquet(self._path).select(*types)
 
 
-def _yearly_features(results: DataFrame, bio: DataFrame, run_no: int) -> DataFrame:
+def _yearly_features(
+    results: DataFrame, bio: DataFrame, run_no: int, hot: HotKeys | None = None
+) -> DataFrame:
     dated = Silver(results.withColumn("held_year", utc_year("held_at")), bio)
-    return dated.gold_totals(["held_year", *RESULT_GROUP]).select(
+    return dated.gold_totals(["held_year", *RESULT_GROUP], hot).select(
         "held_year", *GROUP, "n_rows", *BUILD.means(), F.lit(run_no).alias("run_no")
     )
 
@@ -246,6 +250,8 @@ def gold_after_merges(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_yearly_backfill(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """Write gold per year, then rebuild one year without touching the others."""
     silver = Silver.from_dataset(spark, data_dir)
+    # Both runs join the whole athlete table.
+    silver = silver.with_stored_bio()
     gold = YearlyGold(spark, scratch_folder(spark, "gold"))
     gold.write_all(silver, run_no=1)
     gold.rebuild_year(silver, year, run_no=2)

@@ -100,10 +100,15 @@ class Silver:
             return bio.join(result_counts, "athlete_id")
         return salted_join(bio, result_counts, ["athlete_id"], hot=self._hot_records)
 
-    def gold_totals(self, result_groups: Sequence[str] = RESULT_GROUP) -> DataFrame:
-        """Totals of the joined rows by `result_groups` and sex; NaN and Infinity propagate."""
+    def gold_totals(
+        self, result_groups: Sequence[str] = RESULT_GROUP, hot: HotKeys | None = None
+    ) -> DataFrame:
+        """Totals of the joined rows by `result_groups` and sex; NaN and Infinity propagate.
+
+        Given the `hot` athletes, the results are joined without being counted first.
+        """
         bio = with_doubles(self.bio, MEASURES)
-        return BUILD.over_join(self.results, bio, "athlete_id", result_groups, ["sex"])
+        return BUILD.over_join(self.results, bio, "athlete_id", result_groups, ["sex"], hot=hot)
 
 
 def with_numeric_id(table: DataFrame) -> DataFrame:

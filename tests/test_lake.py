@@ -1,6 +1,7 @@
 """Building the lake and keeping it current."""
 
 import datetime as dt
+import math
 from collections import Counter, defaultdict
 from itertools import combinations
 from pathlib import Path
@@ -164,6 +165,31 @@ def test_rebuilding_a_year_touches_no_other(spark, tmp_path):
     assert_rows(gold.read().select("held_year", "run_no"), [(2019, 1), (2021, 1), (None, 1)])
 
 
+def test_both_yearly_runs_treat_nulls_and_repeats_alike(spark, unfriendly, tmp_path):
+    held = at("2020-06-01")
+    hot = [(number, 1, "Judo", held) for number in range(30)]
+    odd = [(0, 1, " JUDO", held), (30, 2, None, held), (31, 2, "Judo", None)]
+    unmatched = [(32, None, "Judo", held), (33, 9, "Judo", held)]
+    starts = results(spark, "result_id athlete_id sport held_at", *hot, *odd, *odd, *unmatched)
+    repeated = [(1, "m", "", "180", "80"), (1, "M ", "", "180", "80"), (1, "m", "", "170", "")]
+    athletes = bio(spark, *repeated, (2, None, "", "NaN", None), (None, "m", "", "1", "1"))
+    silver = Silver.from_bronze(starts, athletes).with_stored_bio()
+    of_2020 = [
+        (2020, "judo", None, "m", None, 60, 175.0, 80.0),
+        (2020, None, None, None, None, 1, math.nan, None),
+    ]
+    undated = (None, "judo", None, None, None, 1, math.nan, None, 1)
+
+    gold = YearlyGold(spark, str(tmp_path))
+    gold.write_all(silver, run_no=1)
+    assert_rows(gold.read(), [undated, *((*row, 1) for row in of_2020)])
+    gold.rebuild_year(silver, 2020, run_no=2)
+    assert_rows(gold.read(), [undated, *((*row, 2) for row in of_2020)])
+    for tables in ((starts.limit(0), athletes), (starts, bio(spark))):
+        gold.write_all(Silver.from_bronze(*tables).with_stored_bio(), run_no=3)
+        assert_rows(gold.read(), [])
+
+
 def test_changes_can_be_merged_in_any_order_and_again(spark, tmp_path):
     log = [
         (1, 1, "upsert", "2024-01-01", "old"),

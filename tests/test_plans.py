@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from podiumflow.domain import BIO, RESULTS
 from podiumflow.plans.athlete_features import athlete_form, head_to_head, repeated_meetings
+from podiumflow.plans.gold_upkeep import gold_yearly_backfill
 from podiumflow.plans.group_features import subtotals
 from podiumflow.plans.lake import gold_features, join_results_to_bio
 from podiumflow.plans.result_quality import standing_results
@@ -107,6 +108,17 @@ def test_entries_are_shuffled_once_for_each_step_of_the_pairing(spark, plan_of,
     assert len(rows) == 500 * 6 and len({(row.athlete_a // 4, row.task) for row in rows}) == 500
 
 
+def test_a_backfill_cleans_the_bio_once_and_joins_results_uncounted(
+    spark, awkward_dir, written_plans
+):
+    gold_yearly_backfill(spark, awkward_dir)
+    shuffled = [re.findall(r"\) Exchange\nInput .*", plan) for plan in written_plans]
+    assert sum("full_name" in columns for plan in shuffled for columns in plan) == 1
+    *_, all_years, _ = shuffled
+    to_compare, to_join = (rows for rows in all_years if "athlete_id" in rows and "sport" in rows)
+    assert "result_id" in to_compare and "result_id" not in to_join and "salt" in to_join
+
+
 def test_standing_results_shuffle_no_message_bodies(spark, awkward_dir, plan_of):
     messages, columns = read_table(spark, awkward_dir, RESULT_MESSAGES), ["athlete_id", "medal"]
     whole, narrow = standing_results(messages), standing_results(messages, columns)
