stream_bet_liability: go over each batch fewer times

Symptom: stream_bet_liability went over the same rows of a micro-batch again and again, although it read the bets only once.
Evidence: Its plans had 20 cache scans and ran 22 stages. A batch with no earlier bets to take out was cached twice, and contest stakes and podium payouts each had their own scan and shuffle.
Fix: The second cache is made only when there are counted ids to compare with. One ranked pass gives both contest totals, and a hot contest is first ranked in pieces.
Effect: at 1 GB of input CPU 498 -> 504 s, shuffle 1.23 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.18 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 256 -> 187 MB; at 6 GB of input CPU 1161 -> 1025 s, shuffle 7.24 -> 7.13 GB, spill 0.00 -> 0.00 GB, read 19.05 -> 13.00 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 388 -> 336 MB; with hot keys, at 1 GB of input CPU 512 -> 488 s, shuffle 1.24 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.21 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 256 -> 187 MB.

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumflow.domain import MEDALS
 from podiumflow.operators.cleaning import with_finite
-from podiumflow.operators.joins import rows_missing_from, salted_join
+from podiumflow.operators.joins import HotKeys, hot_keys_for_join, rows_missing_from, salted_join
 from podiumflow.sources.dataset import BETS, stream_table
 from podiumflow.sources.versioned import BatchLog, KeyedTable, id_ranges
 from podiumflow.streaming.job import StreamJob, cached
@@ -46,7 +48,9 @@ class BetBook:
         def book(batch: DataFrame, batch_no: int) -> None:
             with cached(batch.distinct()) as distinct:
                 counted = self._counted.read(before=batch_no, near=distinct)
-                with cached(rows_missing_from(distinct, counted, ["bet_id"])) as new:
+                missing = rows_missing_from(distinct, counted, ["bet_id"])
+                # With no counted ids to take out, these are the rows that are cached already.
+                with cached(missing) if counted.inputFiles() else nullcontext(missing) as new:
                     self._add(new, batch_no)
                     self._counted.append_once(new, batch_no)
 
@@ -79,21 +83,36 @@ class BetBook:
             self._book.upsert(self._with_contest_totals(totals), batch_no)
 
     def _with_contest_totals(self, picks: DataFrame) -> DataFrame:
-        staked = picks.groupBy("contest_id").agg(F.expr("sum(staked) AS contest_staked"))
-        # Spark applies the limit on the rank in every task before it shuffles a contest's rows.
-        rank = "row_number() OVER (PARTITION BY contest_id ORDER BY liability DESC) AS rank"
-        payouts = (
-            picks.selectExpr("contest_id", "liability", rank)
-            .where(f"rank <= {len(MEDALS)}")
-            .groupBy("contest_id")
-            .agg(F.expr("sum(liability) AS podium_payout"))
+        hot = hot_keys_for_join(picks, picks, ["contest_id"])
+        ranked = _ranked(_condensed(picks, hot) if hot.pieces else picks, "contest_id")
+        contests = ranked.groupBy("contest_id").agg(
+            F.expr("sum(staked) AS contest_staked"),
+            F.expr(f"sum(liability) FILTER (WHERE rank <= {len(MEDALS)}) AS podium_payout"),
         )
         implied = f"contest_staked / ({len(MEDALS)} * {1 + self._margin}D * staked)"
-        return salted_join(picks, staked.join(payouts, "contest_id"), ["contest_id"]).selectExpr(
+        return salted_join(picks, contests, ["contest_id"], hot=hot).selectExpr(
             "*", f"greatest(1D, {implied}) AS money_odds"
         )
 
 
+def _ranked(picks: DataFrame, within: str) -> DataFrame:
+    rank = f"row_number() OVER (PARTITION BY {within} ORDER BY liability DESC) AS rank"
+    return picks.selectExpr("*", rank)
+
+
+def _condensed(picks: DataFrame, hot: HotKeys) -> DataFrame:
+    """The dearest picks in each piece of a contest, the last of them with the stakes of the rest.
+
+    They give the same contest totals, so no task has to rank the whole of a hot contest.
+    """
+    pieces = picks.selectExpr("*", f"{hot.salt_sql(['athlete_id'])} AS salt")
+    return (
+        _ranked(pieces, "contest_id, salt")
+        .groupBy("contest_id", "salt", F.expr(f"least(rank, {len(MEDALS)}) AS medal_no"))
+        .agg(F.expr("sum(staked) AS staked"), F.expr("max(liability) AS liability"))
+    )
+
+
 def stream_bet_liability(spark: SparkSession, data_dir: str, margin: float = 0.05) -> DataFrame:
     """Keep the book live as bets arrive: each entrant's liability and the odds of the money."""
     book = BetBook(spark, scratch_folder(spark, "bets"), margin)

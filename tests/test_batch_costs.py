@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from podiumflow.operators.messages import encode_messages
 from podiumflow.sources.versioned import BatchLog, KeyedTable
+from podiumflow.streaming import bets
 from podiumflow.streaming.job import StreamJob
 from podiumflow.streaming.landing import load_new_results, silver_results_log
 from podiumflow.streaming.lookups import build_totals, join_athletes, live_results
@@ -83,3 +84,18 @@ def test_stored_rows_are_narrowed_to_the_wanted_keys_and_then_sorted_once(spark,
     above_the_join, _, below_the_join = capsys.readouterr().out.partition("LeftSemi")
     assert above_the_join.count("Sort [") == 1 and "Sort" not in below_the_join
     assert_rows(rows, [(None, "new"), (1, "new"), (2, "old")])
+
+
+def test_new_bets_are_cached_once_and_their_contests_totalled_in_one_pass(spark, awkward_dir):
+    scans = []
+
+    def count_scans(rows, batch_no):
+        scans.append(rows._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+
+    with (
+        mock.patch.object(bets, "cached", wraps=bets.cached) as caches,
+        mock.patch.object(KeyedTable, "upsert", side_effect=count_scans),
+    ):
+        bets.stream_bet_liability(spark, awkward_dir)
+    # The bets and their sums per pick are cached; the sums are read to be totalled and joined.
+    assert (caches.call_count, scans) == (2, [2])

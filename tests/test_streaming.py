@@ -12,6 +12,7 @@ from podiumflow.plans.measures import totals_by_stream_rules
 from podiumflow.plans.silver import silver_profiles
 from podiumflow.session import side_by_side
 from podiumflow.sources.dataset import (
+    BET_TYPES,
     BETS,
     CHANGE_TYPES,
     FEATURE_MESSAGES,
@@ -41,6 +42,7 @@ from podiumflow.streaming.podiums import PODIUM_TYPES, announce_podiums
 from podiumflow.streaming.readers import read_feature_topic, topic_replay_throttled
 from podiumflow.streaming.settlement import ContestRuns
 from podiumflow.streaming.variants import CorrectedFeatures, RunningTotals
+from tests import builders
 from tests.builders import Feed, at, bio, changes, crash_after_next, entry, results
 from tests.compare import assert_matches_sql, assert_rows, sql_rows, tuples
 
@@ -280,6 +282,27 @@ def test_a_bet_counts_once_across_batches_and_a_crash(spark, awkward_dir, tmp_pa
     assert_matches_sql(BetBook(spark, output).read(), SQL["stream_bet_liability"], awkward_dir)
 
 
+def test_the_book_skips_odd_bets_and_totals_a_hot_contest_whole(
+    spark, unfriendly, tmp_path, output
+):
+    book = BetBook(spark, output, margin=0)
+
+    def book_after(*bets):
+        rows = [(n, 1, c, a, "Judo", at("2024-03-01"), *money) for n, c, a, *money in bets]
+        builders.table(spark, BET_TYPES, rows).write.parquet(f"{tmp_path}/bets", mode="append")
+        book.follow(spark.readStream.schema(ddl(BET_TYPES)).parquet(f"{tmp_path}/bets")).drain()
+        return book.read()
+
+    odd = [(90, None, 1, 5, 2), (91, 1, None, 5, 2), (92, 1, 1, None, 2), (93, 1, 1, 5, math.nan)]
+    assert_rows(book_after(*odd), [])
+    # Two of the forty entrants tie at each of the odds from 1 to 20.
+    hot = [(a, 1, a, 3, 1 + a // 2) for a in range(40)]
+    book_after(*hot[:30], *hot[:5])
+    expected = [(1, a, 1, 3.0, 3.0 * odds, 1.0 * odds, 120.0, 177.0, 40 / 3) for a, *_, odds in hot]
+    lone = (2, 7, 1, 4.0, 8.0, 2.0, 4.0, 8.0, 1.0)
+    assert_rows(book_after(*hot[20:], *odd, (50, 2, 7, 4, 2)), [*expected, lone])
+
+
 def test_starters_wait_across_a_restart_for_either_stream(spark, awkward_dir, tmp_path, output):
     entries, topic = read_table(spark, awkward_dir, START_LISTS), scratch_topic(spark)
     for half in (1, 0):
